@@ -11,13 +11,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialyard.operators import graph_tasks
 from trialyard.operators.counts import group_count
-from trialyard.operators.skew import fits_broadcast, hot_keys, hot_keys_if_large, skew_join
+from trialyard.operators.skew import estimated_bytes, fits_broadcast, hot_keys, hot_keys_if_large, skew_join
 from trialyard.storage.scratch import materialize
 
 # PageRank iterations that run as one query, sharing one shuffle of the edges.
 ITERATIONS_PER_QUERY = 5
 
+# The least amount of stored edges worth a task. The more a task sees, the further it gets without a shuffle.
+MIN_TASK_BYTES = 1 << 20
+
+# Each step up the chains of parents looks this many times further than the one before.
+LOOKAHEAD_FACTOR = 4
+
 
 def undirected(links: DataFrame) -> DataFrame:
     """Edges from rows of ``src`` and ``dst`` that may repeat, run either way or be loops."""
@@ -28,23 +35,23 @@ def undirected(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``vertex`` with its ``component``, which is named after one of its vertices.
 
-    Every step merges each vertex into whichever of it and its neighbours hashes lowest, with a new hash each
-    time. That shrinks a graph of any shape by a constant factor, so even a long chain takes only
-    logarithmically many steps (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Every step merges each vertex into the lowest-hashing one that any task finds it connected to, with a new
+    hash each time. Neighbours alone would shrink a graph of any shape by a constant factor, so even a long chain
+    takes only logarithmically many steps (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     for step in count():
-        merged = edges.groupBy("src").agg(F.expr(f"min(struct(xxhash64({step}, dst), dst)) AS lowest"))
-        merged = merged.selectExpr("src", f"if(lowest.col1 < xxhash64({step}, src), lowest.dst, src) AS label")
-        merges.append(merged if fits_broadcast(merged) else materialize(merged, "merges"))
-        edges = materialize(undirected(_relabelled(edges, merges[-1])), "edges")
+        hashed = _gathered(edges).selectExpr("*", *(f"xxhash64({step}, {end}) AS {end}_hash" for end in edges.columns))
+        offers = hashed.mapInArrow(graph_tasks.label_components, "vertex string, label_hash bigint, label string")
+        lowest = offers.groupBy("vertex").agg(F.expr("min(struct(label_hash, label)).label AS label"))
+        merges.append(materialize(lowest, "merges"))
+        edges = materialize(undirected(_relabelled(edges, merges[-1], only="src < dst")), "edges")
         if edges.isEmpty():
             break
     labels = merges.pop()
     for merged in reversed(merges):
-        hot = hot_keys_if_large(merged, ["label"])
-        later = skew_join(merged, labels.toDF("label", "final"), "label", "left", hot)
-        labels = later.selectExpr("src", "coalesce(final, label) AS label")
+        later = skew_join(merged, labels.toDF("label", "final"), "label", "left", hot_keys_if_large(merged, ["label"]))
+        labels = later.selectExpr("vertex", "coalesce(final, label) AS label")
     return labels.toDF("vertex", "component")
 
 
@@ -69,43 +76,60 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``vertex`` within reach of ``sources``, the ``hops`` to the nearest, and the lowest such ``source``."""
-    levels = [materialize(sources.selectExpr("vertex", "0 AS hops", "vertex AS source"), "level")]
-    hubs = hot_keys_if_large(edges, ["src"])
-    for hops in count(1):
-        frontier = levels[-1].selectExpr("vertex AS src", "source")
-        reached = skew_join(edges, frontier, "src", hot=() if fits_broadcast(frontier) else hubs)
-        nearest = reached.groupBy("dst").agg(F.lit(hops), F.min("source")).toDF("vertex", "hops", "source")
-        # Links run both ways, so a vertex that was reached before lies in one of the last two levels.
-        fresh = nearest.join(reduce(DataFrame.union, levels[-2:]), "vertex", "left_anti")
-        level = materialize(fresh, "level")
-        if level.isEmpty():
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
+    """Each ``vertex`` within reach of ``sources``, the ``hops`` to the nearest, and the lowest such ``source``.
+
+    Every step extends the ways found in the step before, by one hop at least and further where a task has the
+    edges. Vertices that can no longer improve leave with their edges, so the later steps are small and long.
+    """
+    ways = materialize(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"), "ways")
+    settled = []
+    while True:
+        starts = ways.where("fresh").selectExpr("vertex AS src", "hops", "source")
+        offers = skew_join(_gathered(edges), starts, "src", "left").mapInArrow(
+            graph_tasks.extend_paths, "vertex string, hops int, source string"
+        )
+        rivals = ways.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
+        best = rivals.groupBy("vertex").agg(F.expr("min(struct(hops, source, fresh)) AS way"))
+        ways = materialize(best.select("vertex", "way.*"), "ways")
+        shortest_fresh = ways.where("fresh").agg(F.min("hops")).first()[0]
+        if shortest_fresh is None:
+            return reduce(DataFrame.union, settled, ways).drop("fresh")
+        # Any way still to be found extends a fresh one, and so is longer than these.
+        settled.append(ways.where(f"hops <= {shortest_fresh}"))
+        ways = ways.where(f"hops > {shortest_fresh}")
+        edges = materialize(skew_join(edges, settled[-1].selectExpr("vertex AS dst"), "dst", "left_anti"), "edges")
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """From one row per ``node`` with its ``parent`` or null, find each node's ``root`` and ``depth``.
 
-    Both are null if the chain runs into a loop. Each step doubles the distance that a node has looked ahead.
-    While any node is still short of its root, a step brings at least one there; the rest are on loops.
+    Both are null if the chain runs into a loop. Each node keeps the highest ancestor that it knows, and jumps on
+    to the highest that this one knows, so the number of steps is logarithmic in the depth.
     """
-    state = pointers.selectExpr(
+    start = pointers.selectExpr(
         "node", "coalesce(parent, node) AS top", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
     )
-    waiting = None
-    while True:
-        state = materialize(state, "chains")
-        waited, waiting = waiting, state.where("NOT done").count()
-        if waiting in (0, waited):
+    state = materialize(start, "chains")
+    for step in count(1):
+        known = state.toDF("top", "its_top", "its_depth", "its_done")
+        climbing = state.where("NOT done")
+        for _ in range(LOOKAHEAD_FACTOR - 1):
+            climbing = skew_join(climbing, known, "top").selectExpr(
+                "node", "its_top AS top", "depth + its_depth AS depth", "its_done AS done"
+            )
+        state = materialize(state.where("done").union(climbing), "chains")
+        # Nodes are now done down to this depth. If none is that deep, none is deeper, and the rest are on loops.
+        if state.where(f"done AND depth = {LOOKAHEAD_FACTOR**step - 1}").isEmpty():
             return state.selectExpr("node", "if(done, top, NULL) AS root", "if(done, int(depth), NULL) AS depth")
-        ahead = skew_join(state.where("NOT done"), state.toDF("top", "its_top", "its_depth", "its_done"), "top")
-        state = state.where("done").union(ahead.selectExpr("node", "its_top", "depth + its_depth", "its_done"))
 
 
-def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge, given a table of vertex and label. The hubs are the same at both ends."""
+def _gathered(edges: DataFrame) -> DataFrame:
+    return edges.coalesce(min(1 + estimated_bytes(edges) // MIN_TASK_BYTES, 1 << 30))
+
+
+def _relabelled(edges: DataFrame, labels: DataFrame, only: str = "true") -> DataFrame:
+    """Replace both ends of the edges, given a table of vertex and label. The hubs are the same at both ends."""
     hubs = [] if fits_broadcast(labels) else hot_keys(edges, ["src"])
-    from_label = skew_join(edges, labels.toDF("src", "src_label"), "src", hot=hubs)
+    from_label = skew_join(edges.where(only), labels.toDF("src", "src_label"), "src", hot=hubs)
     both = skew_join(from_label, labels.toDF("dst", "dst_label"), "dst", hot=hubs)
     return both.selectExpr("src_label AS src", "dst_label AS dst")

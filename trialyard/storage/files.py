@@ -1,6 +1,9 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +54,19 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that goes away when the Spark application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a random name, which goes away when the Spark application ends."""
+        path = self.qualify(f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
+        return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A ``new_folder`` that goes away when the block ends."""
+        path = self.new_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+            self._fs.cancelDeleteOnExit(self._path(path))

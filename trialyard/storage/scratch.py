@@ -2,18 +2,24 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialyard.storage.files import FileSystem
+from trialyard.storage.files import FileSystem, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself in each shared folder.
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path under ``spark.checkpoint.dir``. What is put there lasts until the application ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -25,7 +31,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark, label)
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that this thread takes within the block, as a job that never ends must."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = FileSystem(spark, shared).new_folder(shared, "trialyard")
+    return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,11 +61,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
-
-
-@cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    files = FileSystem(spark, shared_folder)
-    folder = files.qualify(f"{shared_folder}/trialyard-{uuid.uuid4().hex}")
-    files.make_temporary_folder(folder)
-    return folder

@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialyard.schema import TABLE_SCHEMAS
+from trialyard.session import default_settings
+from trialyard.storage.scratch import materialize, temporary_scratch
 from trialyard.storage.table import Table
 
+# State that never expires belongs on disk rather than on the heap. A session's own choice takes precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Reads Parquet files as they arrive in an inbox, and keeps its checkpoint and results under ``folder``.
@@ -26,7 +36,10 @@ class StreamJob(ABC):
         """Look for new files at every ``interval``, or without one, stop after those that are there now."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # The query takes a copy of the session's settings as it starts.
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int) -> DataFrame:
         """Process the files that have arrived, and return the result so far."""
@@ -65,7 +78,8 @@ class RevisionJob(StreamJob):
         """Update the tables from one batch of ``transform``'s output. After a failure, it gets that batch again."""
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        self.apply(rows, batch)
+        with temporary_scratch(self.spark):
+            self.apply(rows, batch)
 
 
 class CountingJob(RevisionJob):
@@ -91,9 +105,6 @@ class CountingJob(RevisionJob):
         return seen.where("is_new").drop("is_new")
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # Computing the batch is what saves its state, so that happens once, even if every write is skipped.
-        try:
-            rows.persist().write.save(format="noop", mode="append")
-            self.apply(rows, batch)
-        finally:
-            rows.unpersist()
+        # Computing the batch is what saves its state, so that happens just once, even if every write is skipped.
+        with temporary_scratch(self.spark):
+            self.apply(materialize(rows, "sightings"), batch)
