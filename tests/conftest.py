@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests import awkward_registry
-from tests.support import settings, write_tables
-from trialyard.operators.skew import HOT_ROWS_SETTING
+from tests import awkward_registry, sample_delivery
+from tests.support import AS_IF_LARGE, settings, write_tables
 from trialyard.session import build_session
 
 
@@ -16,6 +15,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs spend most of their time compiling code and setting file permissions.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,13 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small tables down the paths meant for large ones: no broadcasts, salted keys, sliced groups."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_ROWS_SETTING: "1",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -61,3 +59,12 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def delivery(tmp_path_factory):
+    """A folder with the sample export, one over-long line added, as ``trials.csv`` and the company list."""
+    folder = tmp_path_factory.mktemp("delivery")
+    (folder / "trials.csv").write_text(sample_delivery.EXPORT + sample_delivery.LONG_LINE)
+    (folder / "pharma.csv").write_text(sample_delivery.COMPANIES)
+    return str(folder)

@@ -9,8 +9,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from trialyard.operators.skew import HOT_ROWS_SETTING
 from trialyard.schema import TABLE_SCHEMAS
 
+# These send small tables down the paths meant for large ones: no broadcasts, salted keys, sliced groups.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_ROWS_SETTING: "1",
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -1,10 +1,12 @@
 """Every plan whose result SQL can state gives the same rows as DuckDB does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.support import bag, listed, run_sql, settings
+from tests.support import AS_IF_LARGE, bag, listed, run_sql, settings
 from trialyard.plans import all_plans, exploration, overview
 
 
@@ -13,6 +15,11 @@ def sql_of(plan):
 
 
 WITH_SQL = [plan for plan in all_plans().values() if sql_of(plan)]
+SCENARIOS = {
+    "sample": ("small_dir", {}),
+    "awkward and skewed": ("awkward_dir", {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Apia"}),
+    "empty": ("empty_dir", {}),
+}
 ORDERED = [
     overview.study_type_counts,
     overview.top_conditions,
@@ -28,27 +35,29 @@ ORDERED = [
 ]
 
 
-def assert_matches_sql(spark, plan, data_dir):
-    result = plan(spark, data_dir)
-    columns, rows = run_sql(data_dir, sql_of(plan))
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """A folder of tables and the results of the selected plans on it. Side by side, they keep all cores busy."""
+    tables, values = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(tables)
+    selected = [item.callspec.params for item in request.session.items if "scenario" in item.fixturenames]
+    plans = [params["plan"] for params in selected if params["scenario"] == request.param]
 
+    @inheritable_thread_target(spark)
+    def run(plan):
+        result = plan(spark, data_dir)
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize("plan", WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, plan):
-    assert_matches_sql(spark, plan, small_dir)
-
-
-@pytest.mark.parametrize("plan", WITH_SQL)
-def test_on_awkward_skewed_tables_in_another_time_zone(spark, awkward_dir, as_if_large, plan):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        assert_matches_sql(spark, plan, awkward_dir)
+    with settings(spark, values), ThreadPoolExecutor(6) as pool:
+        return data_dir, {plan: pool.submit(run, plan) for plan in plans}
 
 
 @pytest.mark.parametrize("plan", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_matches_sql(spark, plan, empty_dir)
+def test_same_rows_as_sql(scenario, plan):
+    data_dir, results = scenario
+    (columns, rows), (sql_columns, sql_rows) = results[plan].result(), run_sql(data_dir, sql_of(plan))
+    assert columns == sql_columns
+    assert bag(rows) == bag(sql_rows)
 
 
 @pytest.mark.parametrize("plan", ORDERED)

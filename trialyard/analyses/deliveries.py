@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialyard.analyses.overview import sponsor_counts
 from trialyard.cleaning import TOO_LONG, WRAPPING, clean_records, clean_trials, parse_export
 from trialyard.functions.text import field_count, split_literal
 from trialyard.operators.counts import first_per_group, group_count
-from trialyard.operators.joins import semi_join
+from trialyard.operators.joins import flag_matches, semi_join
 from trialyard.operators.skew import skew_join
 from trialyard.schema import DETAIL_COLUMNS, FIELD_SEPARATOR, TRIAL_COLUMNS
 from trialyard.storage.scratch import materialize
@@ -52,6 +53,17 @@ def cleaning_differences(lines: DataFrame, table_header: str | None, record_head
     return values.where("NOT table_value <=> record_value")
 
 
+def parent_reading_differences(trials: DataFrame, parsed: DataFrame, positional: DataFrame) -> DataFrame:
+    """The sponsors that are a parent company by only one of two readings of the company list, with their rows.
+
+    Splitting at every comma loses parents such as "Labs, Inc.", which then rank as non-pharmaceutical.
+    """
+    sponsors = sponsor_counts(trials)
+    for flag, parents in {"is_parsed_parent": parsed, "is_positional_parent": positional}.items():
+        sponsors = flag_matches(sponsors, parents, "sponsor", "parent_company", flag, hot=())
+    return sponsors.where("is_parsed_parent != is_positional_parent")
+
+
 def one_row_per_study(trials: DataFrame) -> DataFrame:
     """Each study's most complete row, with its numbers of rows, distinct rows and filled columns.
 

@@ -9,7 +9,8 @@ from trialyard.analyses.overview import condition_mentions, sponsor_counts
 from trialyard.functions.dates import parse_date
 from trialyard.functions.text import computed_once
 from trialyard.functions.values import parse_enrollment
-from trialyard.operators.sketches import BloomFilter, heavy_hitters, merge_lane
+from trialyard.operators.bloom import BloomFilter
+from trialyard.operators.sketches import heavy_hitters, merge_lane
 
 # 2^14 registers: a standard error of 0.8% in 16 KB at most.
 HLL_PRECISION = 14
@@ -48,8 +49,9 @@ def approx_study_counts(summaries: DataFrame) -> DataFrame:
 
 
 def approx_frequent_conditions(trials: DataFrame, share: float = 0.005) -> DataFrame:
-    """The conditions that make up at least ``share`` of all mentions, with estimated counts."""
-    return heavy_hitters(condition_mentions(trials), "condition", share).withColumnRenamed("total", "total_tokens")
+    """The conditions that make up at least ``share`` of all mentions, with counts good to a tenth of that share."""
+    leaders = heavy_hitters(condition_mentions(trials), "condition", share, error=share / 10)
+    return leaders.withColumnRenamed("total", "total_tokens")
 
 
 def approx_enrollment_quantiles(trials: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

@@ -69,7 +69,7 @@ def top_non_pharma_sponsors(
 ) -> DataFrame:
     """The sponsors with the most rows among those that are no parent company.
 
-    Counting comes first, so the join sees each sponsor once, however many studies it has.
+    Counting comes first, so a shuffled join sees each sponsor once, however many studies it has.
     """
     others = anti_join(sponsor_counts(trials, sponsor_col), pharma, sponsor_col, parent_col, hot=())
     return top_k(others, sponsor_col, k)

@@ -48,15 +48,18 @@ def sponsor_scorecard(trials: DataFrame) -> DataFrame:
     start = parse_date("start_date")
     totals = rows.groupBy("sponsor").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT id) AS n_studies"),
         *outcome_counts(),
         F.sum(parse_enrollment("enrollment")).alias("total_enrollment"),
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
     )
-    studied = rows.select("sponsor", F.explode_outer(distinct_items("conditions")))
-    variety = studied.groupBy("sponsor").agg(F.expr("count(DISTINCT col) AS n_conditions"))
-    return totals.join(variety, "sponsor").select(*totals.columns[:3], "n_conditions", *totals.columns[3:])
+    # Ids and conditions go through one distinct together; the id is the value at position 0.
+    values = F.array_prepend(F.coalesce(distinct_items("conditions"), F.array()), F.col("id"))
+    seen = rows.select("sponsor", F.posexplode(values)).selectExpr("sponsor", "pos = 0 AS is_id", "col").distinct()
+    variety = seen.groupBy("sponsor").agg(
+        F.expr("count_if(is_id) AS n_studies"), F.expr("count_if(NOT is_id) AS n_conditions")
+    )
+    return totals.join(variety, "sponsor").select("sponsor", "n_rows", "n_studies", "n_conditions", *totals.columns[2:])
 
 
 def overdue_by_sponsor(trials: DataFrame, as_of: date) -> DataFrame:

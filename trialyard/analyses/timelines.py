@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from trialyard.functions.dates import parse_date
 from trialyard.functions.text import computed_once, distinct_items
 from trialyard.operators.counts import fill_missing_months, group_count
+from trialyard.operators.intervals import open_intervals, with_open_at_start
 from trialyard.operators.rows import date_parts
-from trialyard.operators.skew import hot_keys_if_large, skew_join
-from trialyard.operators.summaries import open_intervals
-from trialyard.storage.scratch import materialize
 
 PERIOD = ("start_date", "completion_date")
 
@@ -60,10 +58,6 @@ def competing_studies(trials: DataFrame) -> DataFrame:
     """
     periods = with_period(trials.where("id != '' AND sponsor != ''")).where("start_date <= completion_date")
     studied = periods.select("id", "sponsor", F.explode(distinct_items("conditions")).alias("condition"), *PERIOD)
-    entries = counted = materialize(studied.distinct(), "entries")
-    for name, keys in {"n_all": ["condition"], "n_own": ["condition", "sponsor"]}.items():
-        days = open_intervals(entries, keys, *PERIOD).where("n_started > 0 AND n_running > 1")
-        running = days.selectExpr(*keys, "point AS start_date", f"n_running AS {name}")
-        on = [*keys, "start_date"]
-        counted = skew_join(counted, running, on, "left", hot_keys_if_large(entries, on))
-    return counted.selectExpr(*entries.columns, "coalesce(n_all, 1) - coalesce(n_own, 1) AS n_competing")
+    keys = {"n_all": ["condition"], "n_own": ["condition", "sponsor"]}
+    counted = with_open_at_start(studied, keys, *PERIOD)
+    return counted.selectExpr(*studied.columns, "n_all - n_own AS n_competing")

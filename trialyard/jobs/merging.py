@@ -9,6 +9,7 @@ from trialyard.jobs.loading import split_export, triage_export
 from trialyard.operators.counts import first_per_group
 from trialyard.operators.joins import anti_join
 from trialyard.schema import TRIAL_COLUMNS
+from trialyard.storage.scratch import materialize
 from trialyard.storage.table import Table
 
 # The columns that tell where a stored row came from, with their values for a row of the initial load.
@@ -43,8 +44,8 @@ class StudyStore:
         self.quarantine.replace(split_export(triage_export(lines, header)).quarantined)
         rows = clean_trials(lines, header).where("id != ''")
         winners = first_per_group(rows, ["id"], [F.desc("line_id")]).withColumn("from_export", F.lit(True))
-        others = anti_join(self.table.read(), rows, "id", "id")
-        self.table.replace(others.unionByName(_as_stored(winners)))
+        winners = materialize(_as_stored(winners), "export")
+        self.table.replace(anti_join(self.table.read(), winners, "id", "id").unionByName(winners))
 
     def apply_revisions(self, updates: DataFrame) -> None:
         """Give each revised study its latest revision as its only row.

@@ -7,13 +7,13 @@ from trialyard.functions.dates import parse_date
 from trialyard.functions.values import parse_enrollment
 from trialyard.jobs.quarantine import OUTCOME, Triaged, split_by_outcome, with_outcome
 from trialyard.operators.counts import group_count
-from trialyard.operators.skew import skew_join
+from trialyard.operators.joins import flag_matches
 from trialyard.storage.table import Table, same_row_count
 
 # Each rule's name, the column that it checks, and the condition under which a row breaks it.
 RULES = {
     "blank_id": ("id", "id = ''"),
-    "repeated_id": ("id", "_id_rows > 1"),
+    "repeated_id": ("id", "_repeated"),
     "no_sponsor": ("sponsor", "coalesce(sponsor, '') = ''"),
     "bad_enrollment": ("enrollment", "enrollment != '' AND _enrollment IS NULL"),
     "bad_start": ("start_date", "start_date != '' AND _start IS NULL"),
@@ -25,8 +25,8 @@ RULES = {
 
 def with_broken_rules(trials: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that each row breaks."""
-    repeated = group_count(trials.where("id != ''"), "id").where("n > 1").toDF("id", "_id_rows")
-    parsed = skew_join(trials, repeated, "id", "left").withColumns(
+    repeated = group_count(trials.where("id != ''"), "id").where("n > 1")
+    parsed = flag_matches(trials, repeated, "id", "id", "_repeated").withColumns(
         {
             "_enrollment": parse_enrollment("enrollment"),
             "_start": parse_date("start_date"),

@@ -40,11 +40,12 @@ def sponsor_profiles(trials: DataFrame) -> DataFrame:
 def sponsor_segments(trials: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each sponsor's profile and its ``segment`` of similar profiles, by k-means."""
     profiles = materialize(sponsor_profiles(trials).drop("n"), "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*PROFILE_SHARES))
     # Small sponsors share a few profiles, so each distinct one is a single point with a weight.
-    points = group_count(profiles, *PROFILE_SHARES).withColumn("features", features)
+    points = materialize(group_count(profiles, *PROFILE_SHARES), "points").withColumn("features", features)
+    if points.count() <= segments:
+        each_alone = points.agg(F.sort_array(F.collect_list(F.array(*PROFILE_SHARES)))).scalar()
+        return profiles.withColumn("segment", (F.array_position(each_alone, F.array(*PROFILE_SHARES)) - 1).cast("int"))
     model = KMeans(k=segments, weightCol="n", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed).fit(points)
     return model.transform(profiles.withColumn("features", features)).drop("features")
 

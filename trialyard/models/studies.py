@@ -32,7 +32,7 @@ def termination_risk(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Dat
     rows = with_period(trials).select(
         "id", "status", _used_for(closed, "completion_date", holdout_year), study_plan_tokens()
     )
-    examples = _training(rows, f"status = '{TERMINATED}'")
+    examples = _training(rows, F.col("status") == TERMINATED)
     model = fit_tokens(examples, logistic_regression(), vocabulary=4096, min_examples=50)
     return model.score(rows, positive_probability()).withColumnRenamed("score", "risk")
 
@@ -46,7 +46,7 @@ def duration_estimate(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Da
     )
     # With a vocabulary this small, the normal equations give the fit in one pass.
     learner = LinearRegression(regParam=0.01, solver="normal")
-    model = fit_tokens(_training(rows, "ln(actual_days)"), learner, vocabulary=512, min_examples=20)
+    model = fit_tokens(_training(rows, F.ln("actual_days")), learner, vocabulary=512, min_examples=20)
     estimate = F.expr(f"exp(least(greatest(score, 0), {_LONGEST_LOG_DAYS}))")
     return model.score(rows, F.col("prediction")).withColumn("estimated_days", estimate).drop("score")
 
@@ -56,16 +56,18 @@ def fill_study_type(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Data
 
     Those fields come early in a line, so they survive when it is cut short.
     """
-    types = f"array{STUDY_TYPES}"
     rows = with_period(trials).select(
         "id",
         "study_type",
         _used_for(f"study_type IN {STUDY_TYPES}", "start_date", holdout_year),
         token_set(part_tokens("title", "study_title", " "), intervention_kind_tokens()),
     )
-    examples = _training(rows, f"array_position({types}, study_type) - 1")
+    # Naive Bayes numbers only the classes that it has seen, so the labels must do the same.
+    seen = rows.where("used_for = 'train'").agg(F.collect_set("study_type")).first()[0]
+    types = F.lit(sorted(seen or STUDY_TYPES[:1]))
+    examples = _training(rows, F.array_position(types, F.col("study_type")) - 1)
     model = fit_tokens(examples, NaiveBayes(), vocabulary=4096, min_examples=20)
-    predicted = F.expr(f"{types}[int(round(score))]")
+    predicted = F.get(types, F.expr("int(round(score))"))
     return model.score(rows, F.col("prediction")).withColumn("predicted_type", predicted).drop("score")
 
 
@@ -73,5 +75,5 @@ def _used_for(labelled: str, date: str, holdout_year: int) -> Column:
     return F.expr(f"if({labelled}, if(year({date}) >= {holdout_year}, 'test', 'train'), 'score') AS used_for")
 
 
-def _training(rows: DataFrame, label: str) -> DataFrame:
-    return rows.where("used_for = 'train'").withColumn("label", F.expr(label))
+def _training(rows: DataFrame, label: Column) -> DataFrame:
+    return rows.where("used_for = 'train'").withColumn("label", label)

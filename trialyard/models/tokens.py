@@ -13,8 +13,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialyard.functions.text import distinct_items
-
 # Studies from this year on are held out from training, to test on.
 HOLDOUT_YEAR = 2022
 
@@ -36,8 +34,8 @@ def intervention_kind_tokens() -> Column:
 
 
 def token_set(*sources: Column) -> Column:
-    """All the tokens from the given sources, in lower case, as the column ``tokens``."""
-    return distinct_items(F.lower(F.concat_ws(_GAP, *sources)), _GAP).alias("tokens")
+    """All the tokens from the given sources, as the column ``tokens``."""
+    return F.split(F.concat_ws(_GAP, *sources), _GAP).alias("tokens")
 
 
 def study_plan_tokens() -> Column:
@@ -83,8 +81,8 @@ def fit_tokens(examples: DataFrame, learner: Estimator, vocabulary: int, min_exa
         varies, mean = examples.selectExpr("min(label) < max(label)", "coalesce(avg(label), 0d)").first()
         if not varies:
             return TokenModel(None, mean)
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, minDF=min_examples)
-        encoding = encoder.fit(examples)
+        encoder = CountVectorizer(vocabSize=vocabulary, minDF=min_examples, binary=True)
+        encoding = encoder.setInputCol("tokens").setOutputCol("features").fit(examples)
         features = encoding.transform(examples)
         if not features.schema["features"].metadata["ml_attr"]["num_attrs"]:
             return TokenModel(None, mean)

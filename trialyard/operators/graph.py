@@ -82,13 +82,13 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     edges. Vertices that can no longer improve leave with their edges, so the later steps are small and long.
     """
     ways = materialize(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"), "ways")
-    settled = []
+    settled, unsettled = [], ways
     while True:
         starts = ways.where("fresh").selectExpr("vertex AS src", "hops", "source")
         offers = skew_join(_gathered(edges), starts, "src", "left").mapInArrow(
             graph_tasks.extend_paths, "vertex string, hops int, source string"
         )
-        rivals = ways.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
+        rivals = unsettled.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
         best = rivals.groupBy("vertex").agg(F.expr("min(struct(hops, source, fresh)) AS way"))
         ways = materialize(best.select("vertex", "way.*"), "ways")
         shortest_fresh = ways.where("fresh").agg(F.min("hops")).first()[0]
@@ -96,7 +96,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, settled, ways).drop("fresh")
         # Any way still to be found extends a fresh one, and so is longer than these.
         settled.append(ways.where(f"hops <= {shortest_fresh}"))
-        ways = ways.where(f"hops > {shortest_fresh}")
+        unsettled = ways.where(f"hops > {shortest_fresh}")
         edges = materialize(skew_join(edges, settled[-1].selectExpr("vertex AS dst"), "dst", "left_anti"), "edges")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.operators.skew import HotKeys, fits_broadcast, hot_keys, is_hot, skew_join
+from trialyard.storage.scratch import materialize
 
 
 def key_set(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -34,12 +35,12 @@ def left_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: HotKeys = None) -> DataFrame:
     """The left rows whose key equals no right key. Null keys match nothing, so those rows stay."""
-    return skew_join(left, key_set(right, right_key, left_key), left_key, "left_anti", hot).select(*left.columns)
+    return _join_keys(left, key_set(right, right_key, left_key), "left_anti", hot).select(*left.columns)
 
 
 def semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: HotKeys = None) -> DataFrame:
     """The left rows whose key equals some right key, each once."""
-    return skew_join(left, key_set(right, right_key, left_key), left_key, "left_semi", hot).select(*left.columns)
+    return _join_keys(left, key_set(right, right_key, left_key), "left_semi", hot).select(*left.columns)
 
 
 def flag_matches(
@@ -47,7 +48,7 @@ def flag_matches(
 ) -> DataFrame:
     """``left`` with a column ``flag``, never null, that tells whether its key equals some right key."""
     marked = key_set(right, right_key, left_key).withColumn(flag, F.lit(True))
-    return skew_join(left, marked, left_key, "left", hot).select(*left.columns, F.isnotnull(flag).alias(flag))
+    return _join_keys(left, marked, "left", hot).select(*left.columns, F.isnotnull(flag).alias(flag))
 
 
 def not_in_table(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: HotKeys = None) -> DataFrame:
@@ -60,3 +61,10 @@ def not_in_table(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     has_null = right.where(F.isnull(right_key)).exists()
     passes = ~right.exists() | (F.isnotnull(left_key) & ~has_null)
     return anti_join(left, right, left_key, right_key, hot).where(passes)
+
+
+def _join_keys(left: DataFrame, keys: DataFrame, how: str, hot: HotKeys) -> DataFrame:
+    if hot is None and not fits_broadcast(keys):
+        # Distinct keys are often far fewer than Spark guesses. Their true size may spare ``left`` its shuffle.
+        keys = materialize(keys, "keys")
+    return skew_join(left, keys, keys.columns[0], how, hot)

@@ -1,8 +1,8 @@
 """Lag, lead and running sums over groups that may be too large for one task.
 
 A window sends each group to a single task. Here a hot group is first cut into consecutive slices. The
-window runs within each slice, and one summary row per slice carries values across the cuts. There are
-fewer hot groups than shuffle partitions and as many cuts at most, so the summaries can be broadcast.
+window runs within each slice, and one summary row per slice carries values across the cuts. The number
+of shuffle partitions bounds both the hot groups and the cuts, so the summaries can be broadcast.
 """
 
 from collections.abc import Sequence

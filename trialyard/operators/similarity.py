@@ -11,11 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.operators.skew import fits_broadcast, skew_join
+from trialyard.operators.skew import fits_broadcast, shuffle_partitions, skew_join
 from trialyard.storage.scratch import materialize
 
 # A bucket that would need more comparisons than this is split again.
-BUCKET_PAIRS = 4096
+BUCKET_PAIRS = 1 << 16
+
+# One of 64 bits for each two adjacent characters of a text.
+_BIGRAMS = """aggregate(regexp_extract_all(text, '(?s)(?=(..)).', 1), 0L,
+                        (bits, bigram) -> bits | shiftleft(1L, hash(bigram) & 63))"""
 
 
 def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
@@ -23,10 +27,14 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_p
 
     Each input is one column of distinct texts. The right one costs several times more per row.
     """
+    texts = left.toDF("text").selectExpr("text", "false AS seeks").union(right.toDF("text").selectExpr("text", "true"))
+    # Texts are few bytes but much work, so the number of tasks is fixed rather than left to their size.
+    texts = texts.repartition(shuffle_partitions(left.sparkSession), "text").withColumn("bigrams", F.expr(_BIGRAMS))
     # A right text seeks partners of every length in range; it is longer than they are by ``surplus``.
-    cut = left.toDF("text").selectExpr("text", "false AS seeks", "0 AS surplus")
-    seeking = right.toDF("text").selectExpr("text", "true", f"explode(sequence({-max_distance}, {max_distance}))")
-    entries = materialize(cut.union(seeking), "texts").selectExpr("*", "text AS rest", "0L AS bucket")
+    surpluses = f"if(seeks, sequence({-max_distance}, {max_distance}), array(0))"
+    entries = materialize(texts, "texts").selectExpr(
+        "*", f"explode({surpluses}) AS surplus", "text AS rest", "0L AS bucket"
+    )
     settled = []
     while True:
         split = _split_buckets(entries, max_distance)
@@ -37,7 +45,8 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_p
         settled.append(members.where("NOT crowded"))
         entries = members.where("crowded")
         if entries.isEmpty():
-            return _compare(reduce(DataFrame.union, settled), max_distance)
+            # Stored, or Spark would push the caller's filters down and try them on every candidate.
+            return materialize(_compare(reduce(DataFrame.union, settled), max_distance), "similar-texts")
 
 
 def _split_buckets(entries: DataFrame, k: int) -> DataFrame:
@@ -54,6 +63,7 @@ def _split_buckets(entries: DataFrame, k: int) -> DataFrame:
     ).where("begin >= 0 AND end <= width + surplus")
     return placed.selectExpr(
         "text",
+        "bigrams",
         "seeks",
         "surplus",
         "left(rest, begin) || substr(rest, end + 1) AS rest",
@@ -70,8 +80,10 @@ def _shared_buckets(split: DataFrame, bucket_pairs: int) -> DataFrame:
 
 
 def _compare(members: DataFrame, k: int) -> DataFrame:
-    lefts = members.where("NOT seeks").selectExpr("bucket", "text AS left_text")
-    rights = members.where("seeks").selectExpr("bucket", "text AS right_text")
-    pairs = lefts.join(rights, "bucket").where("left_text != right_text")
-    measured = pairs.selectExpr("left_text", "right_text", f"levenshtein(left_text, right_text, {k}) AS distance")
+    lefts = members.where("NOT seeks").selectExpr("bucket", "text AS left_text", "bigrams AS a")
+    rights = members.where("seeks").selectExpr("bucket", "text AS right_text", "bigrams AS b")
+    # An edit destroys two bigrams at most. That rules out most candidates at a fraction of the cost of measuring.
+    possible = f"bit_count(a & ~b) <= {2 * k} AND bit_count(b & ~a) <= {2 * k} AND left_text != right_text"
+    distance = f"if({possible}, levenshtein(left_text, right_text, {k}), -1) AS distance"
+    measured = lefts.join(rights, "bucket").selectExpr("left_text", "right_text", distance)
     return measured.where("distance > 0").distinct()

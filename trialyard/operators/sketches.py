@@ -5,29 +5,22 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.operators.joins import key_set
-from trialyard.storage.table import Table
-
 # How many tasks' sketches one task merges, before the results are merged in turn.
 MERGE_FAN_IN = 256
 
-# With these, about one absent key in 700 is taken for a member.
-BLOOM_BITS_PER_KEY = 24
-BLOOM_HASHES = 7
-
 
 def merge_lane() -> Column:
     """A grouping column for merging sketches in two steps, so that no task gets one from every other task."""
     return F.expr(f"spark_partition_id() div {MERGE_FAN_IN} AS lane")
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """Every value in at least ``share`` of the rows, with its estimated count ``n`` and the exact ``total``.
 
-    One pass over the data, shuffling only sketches. An estimate is too high by a tenth of ``share`` of the
-    total at most, and never too low, so values just below the share may be listed too.
+    One pass over the data, shuffling only sketches. An estimate is never too low, and too high by at most
+    ``error`` times the total, so values just below the share may be listed too. Keep ``error`` below half the share.
     """
-    tracked = math.ceil(30 / share)
+    tracked = math.ceil(3 / error)
     lanes = df.select(column, merge_lane()).groupBy("lane")
     sketches = lanes.agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.expr("count(*) AS n"))
     # Grouped by a constant, because combining no sketches at all is an error in Spark.
@@ -37,35 +30,3 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     )
     leaders = merged.selectExpr(f"inline(leaders) AS ({column}, n)", "total")
     return leaders.where(f"n >= total * {share!r}BD")
-
-
-class BloomFilter:
-    """A Bloom filter stored as a table of 64-bit words, at three bytes of words for each key.
-
-    All the bits of a key lie in one word. So building is a group-by and asking is a join, and the filter may
-    be larger than any one machine's memory.
-    """
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def build(self, df: DataFrame, column: str) -> None:
-        """Replace the filter by one of the non-null values of ``column``."""
-        keys = key_set(df, column, "key")
-        n_words = 64 + keys.count() * BLOOM_BITS_PER_KEY // 64
-        words = keys.select(*_word_and_bits("key", n_words)).groupBy("word").agg(F.expr("bit_or(bits) AS set_bits"))
-        self.table.replace(words.withColumn("n_words", F.lit(n_words)))
-
-    def screen(self, df: DataFrame, column: str, flag: str) -> DataFrame:
-        """Add ``flag`` to rows with distinct keys: true for every member, and false for nearly all others."""
-        words = self.table.read()
-        any_word = words.first()
-        probes = df.select("*", *_word_and_bits(column, any_word.n_words if any_word else 1))
-        found = probes.join(words.drop("n_words"), "word", "left")
-        return found.selectExpr(*df.columns, f"(set_bits & bits) <=> bits AS {flag}")
-
-
-def _word_and_bits(column: str, n_words: int) -> list[Column]:
-    # A shift uses the lowest six bits of its distance, so each term takes another six from the one hash.
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {column}), {6 * i}) & 63))" for i in range(BLOOM_HASHES))
-    return [F.expr(f"pmod(xxhash64({column}), {n_words}) AS word"), F.expr(f"{' | '.join(bits)} AS bits")]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialyard.operators.sketches import heavy_hitters
+
 # A key with no more rows than this is never worth splitting.
 HOT_ROWS_SETTING = "spark.trialyard.minHotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
@@ -12,6 +14,8 @@ DEFAULT_HOT_ROWS = 10_000
 # The result of ``hot_keys``, or None where it is not known yet.
 HotKeys = Sequence[int] | None
 
+# Keeps the sketch small on the largest clusters.
+_MOST_SHARES = 10_000
 _SALT = "_salt"
 
 
@@ -33,17 +37,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more rows than a shuffle partition's fair share.
 
-    There are fewer such keys than partitions. A key that shares a hash with one of them is treated as
-    hot too, which costs a little and changes no result.
+    They are found with a sketch, in one pass that shuffles no rows, and there are at most twice as many as
+    partitions. Now and then another key is taken for hot too, which costs a little and changes no result.
     """
     spark = df.sparkSession
-    partitions = shuffle_partitions(spark)
+    share = 1 / min(shuffle_partitions(spark), _MOST_SHARES)
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sizes = df.groupBy(F.xxhash64(*keys).alias("key")).count()
-    # Every key also counts towards the key null, which so holds the total and comes first.
-    counted = sizes.selectExpr("count", f"explode(if(count > {floor}, array(NULL, key), array(NULL))) AS key")
-    largest = counted.groupBy("key").agg(F.expr("sum(count) AS n")).orderBy(F.desc("n"), "key").take(partitions + 1)
-    return [key for key, size in largest[1:] if size * partitions > largest[0].n]
+    largest = heavy_hitters(df.select(F.xxhash64(*keys)).toDF("key"), "key", share, error=share / 3)
+    return sorted(row.key for row in largest.where(f"n > {floor}").collect())
 
 
 def hot_keys_if_large(df: DataFrame, keys: Sequence[str]) -> list[int]:

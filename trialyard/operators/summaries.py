@@ -42,15 +42,3 @@ def distribution(df: DataFrame, keys: Sequence[str], column: str, percentiles: M
         F.expr(f"sum(double({column}) * n) / sum(n) AS mean"),
         *(F.expr(f"min(if(up_to * 100 >= total * {pct}, {column}, NULL)) AS {name}") for name, pct in percentiles.items()),
     )
-
-
-def open_intervals(df: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
-    """Sweep over intervals that include both ends, without pairing them up or listing their points.
-
-    For each key and each ``point`` at which an interval starts or ends: ``n_started``, ``n_ended``, and the
-    ``n_running`` that contain it. A key has one row per distinct point at most, however many intervals it has.
-    """
-    ends = df.selectExpr(*keys, f"posexplode(array({first}, {last})) AS (is_end, point)")
-    points = ends.groupBy(*keys, "point").agg(F.expr("sum(1 - is_end) AS n_started"), F.expr("sum(is_end) AS n_ended"))
-    still_open = F.sum(F.expr("n_started - n_ended")).over(Window.partitionBy(*keys).orderBy("point"))
-    return points.withColumn("n_running", still_open + F.col("n_ended"))

@@ -6,6 +6,7 @@ from trialyard import cleaning
 from trialyard.analyses import deliveries
 from trialyard.functions.text import field_count
 from trialyard.jobs import loading, reports, staging
+from trialyard.jobs.quarantine import Triaged
 from trialyard.operators.records import first_line, project_positions, split_onto_columns
 from trialyard.plans import overview
 from trialyard.plans.sql_parts import ALL_COLUMNS, CLEAN_RECORDS, CLEAN_ROWS, COMPANY_ROWS, FIELDS_AS_COLUMNS
@@ -75,9 +76,18 @@ CLEAN_TRIALS_SQL = f"SELECT {ALL_COLUMNS} FROM {CLEAN_ROWS}"
 
 def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study table as loaded from the export's text files."""
-    folder = scratch_folder(spark, "delivery")
-    header = _restore(spark, data_dir, _EXPORT, folder)
-    return loading.load_export(spark, folder, _EXPORT, scratch_folder(spark, "studies"), header).accepted
+    return _load_export(spark, data_dir).accepted
+
+
+QUARANTINED_LINES_SQL = """
+SELECT line AS raw_line, len(string_split(line, chr(9)))::INTEGER AS n_fields FROM trial_lines
+WHERE n_fields > 14 AND line <> (SELECT arg_min(line, line_id) FROM trial_lines)
+"""
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The over-long lines that loading the export sets aside, for sending back to the supplier."""
+    return _load_export(spark, data_dir).quarantined
 
 
 CLEAN_RECORDS_SQL = f"""
@@ -121,6 +131,11 @@ def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_archives(spark, _landing(spark, data_dir), scratch_folder(spark, "staging")).accepted
 
 
+def damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that must be delivered again, and what is wrong with each. No lines are unpacked."""
+    return archives.damaged_archives(archives.unpack_archives(read_table(spark, data_dir, "trial_archives"), None))
+
+
 def _ranked_section_sql(name: str, key: str, ranking: str) -> str:
     return f"SELECT '{name}', row_number() OVER (ORDER BY n DESC, {key} NULLS LAST)::INTEGER, {key}, n FROM ({ranking})"
 
@@ -207,6 +222,23 @@ def cleaning_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.cleaning_differences(lines, first_line(lines), first_line(lines, containing=FIELD_SEPARATOR))
 
 
+PARENT_READING_DIFFERENCES_SQL = f"""
+SELECT sponsor, count(*) AS n,
+       sponsor IN (SELECT parent_company FROM {COMPANY_ROWS} WHERE parent_company IS NOT NULL) AS is_parsed_parent,
+       sponsor IN (SELECT parent_field FROM ({SCAN_POSITIONAL_SQL})) AS is_positional_parent
+FROM trials WHERE sponsor IS NOT NULL GROUP BY sponsor HAVING is_parsed_parent <> is_positional_parent
+"""
+
+
+def parent_reading_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sponsors that the two reports class differently, because they read the company list differently."""
+    lines = read_table(spark, data_dir, _COMPANIES)
+    records = cleaning.company_records(lines, first_line(lines, containing=","))
+    positional = records.withColumnRenamed("parent_field", "parent_company")
+    trials = read_table(spark, data_dir, "trials")
+    return deliveries.parent_reading_differences(trials, pharma_parents(spark, data_dir), positional)
+
+
 def dataset_status_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How studies moved between statuses from each zipped dataset to the next."""
     unpacked = archives.unpack_archives(read_table(spark, data_dir, "trial_archives"))
@@ -220,6 +252,12 @@ def _restore(spark: SparkSession, data_dir: str, table: str, folder: str) -> str
     return first_line(lines)
 
 
+def _load_export(spark: SparkSession, data_dir: str) -> Triaged:
+    folder = scratch_folder(spark, "delivery")
+    header = _restore(spark, data_dir, _EXPORT, folder)
+    return loading.load_export(spark, folder, _EXPORT, scratch_folder(spark, "studies"), header)
+
+
 def _landing(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "landing")
     restore_archives(read_table(spark, data_dir, "trial_archives"), folder)

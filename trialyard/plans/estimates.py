@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialyard.analyses import estimates
 from trialyard.models import forecast, sponsors, studies
 from trialyard.models.tokens import HOLDOUT_YEAR
-from trialyard.operators.sketches import BloomFilter
+from trialyard.operators.bloom import BloomFilter
 from trialyard.sources.tables import read_table, trials_and_pharma
 from trialyard.storage.scratch import scratch_folder
 from trialyard.storage.table import Table

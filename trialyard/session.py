@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -22,11 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give these values to those of the settings that the session has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

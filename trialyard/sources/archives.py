@@ -7,7 +7,9 @@ line as ``header``, and ``damage``. A damaged archive gives one row with the rea
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,8 +28,8 @@ SPLIT_BYTES = 32 << 20
 _EMPTY_NAME = "%-"
 
 
-def unpack_archives(archives: DataFrame, members: str = CSV_MEMBERS) -> DataFrame:
-    """Unpack a table of ``dataset``, ``archive_name`` and ``zip_bytes``."""
+def unpack_archives(archives: DataFrame, members: str | None = CSV_MEMBERS) -> DataFrame:
+    """Unpack a table of ``dataset``, ``archive_name`` and ``zip_bytes``. Without ``members``, only look for damage."""
     return _lines(_read(archives.select("dataset", "archive_name", "zip_bytes"), members))
 
 
@@ -42,17 +44,14 @@ def scan_zipped_text(
     paths = [dataset_path(spark, landing, name, ".zip") for name in dict.fromkeys(datasets or ())]
     found = spark.read.load(paths or escape_glob(landing), "binaryFile", recursiveFileLookup=True)
     root = FileSystem(spark, landing).qualify(landing).rstrip("/")
-    parts = F.split(F.expr(f"substr(path, {len(root) + 2})"), "/", 2)
-    top, below = F.get(parts, 0), F.get(parts, 1)
-    files = found.withColumns(
-        {
-            "dataset": _from_path_name(F.nvl2(below, top, F.regexp_replace(top, r"\.zip\z", ""))),
-            "archive_name": _from_path_name(F.coalesce(below, top)),
-        }
-    )
-    small = files.where(f"length <= {split_bytes}").withColumnRenamed("content", "zip_bytes")
-    lines = unpack_archives(small, members)
-    if estimated_bytes(found) <= split_bytes:
+    files = _with_origin(found, root)
+    small = files.where(f"length <= {split_bytes}").selectExpr("dataset", "archive_name", "content AS zip_bytes")
+    if (empty := _empty_files(found)) is not None:
+        small = small.union(_with_origin(empty, root).selectExpr("dataset", "archive_name", "X''"))
+    total_bytes = estimated_bytes(found)
+    # Left alone, Spark gives a task no more than a few dozen files, however tiny they are.
+    lines = unpack_archives(small.coalesce(max(shuffle_partitions(spark), 4 * total_bytes // split_bytes)), members)
+    if total_bytes <= split_bytes:
         return lines
     return lines.union(_unpack_large(files.where(f"length > {split_bytes}"), members, split_bytes))
 
@@ -77,6 +76,26 @@ def _from_path_name(segment: Column) -> Column:
     return F.when(segment == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, segment))
 
 
+def _with_origin(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``dataset`` and ``archive_name`` that each ``path`` below the landing folder stands for."""
+    parts = F.split(F.expr(f"substr(path, {len(root) + 2})"), "/", 2)
+    top, below = F.get(parts, 0), F.get(parts, 1)
+    return files.withColumns(
+        {
+            "dataset": _from_path_name(F.nvl2(below, top, F.regexp_replace(top, r"\.zip\z", ""))),
+            "archive_name": _from_path_name(F.coalesce(below, top)),
+        }
+    )
+
+
+def _empty_files(found: DataFrame) -> DataFrame | None:
+    """The ``path`` of any files of no bytes, as a failed upload leaves them. Spark lists but does not read them."""
+    listed = [unquote(url).replace("file:///", "file:/") for url in found.inputFiles()]
+    if len(listed) == found.count():
+        return None
+    return found.sparkSession.createDataFrame(pa.table({"path": listed})).subtract(found.select("path"))
+
+
 def _unpack_large(files: DataFrame, members: str, split_bytes: int) -> DataFrame:
     """Damage to any member voids its archive, so all byte ranges are checked before any is unpacked."""
     tasks = shuffle_partitions(files.sparkSession)

@@ -5,6 +5,7 @@ text for every column. So the lines are filtered first and then handed to Spark'
 """
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from trialyard.sources.text import BYTE_ORDER_MARK, read_header, scan_text
 # The types that inference tries, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double")
 
+# Spark's parser fails on a line with more fields than this, even if they are surplus.
+_PARSER_MAX_FIELDS = 20_480
+
 
 def scan_csv(
     spark: SparkSession,
@@ -54,7 +58,10 @@ def parse_csv(lines: DataFrame, names: Sequence[str], sep: str = ",") -> DataFra
     and surplus ones are ignored.
     """
     schema = ", ".join(f"_c{position} string" for position in range(len(names)))
-    record = F.from_csv("line", schema, {"sep": sep, "escape": '"', "mode": "PERMISSIVE"})
+    field = f'(?:"(?:[^"]++|"")*+")?[^{re.escape(sep)}]*+{re.escape(sep)}'
+    without_surplus = F.regexp_extract("line", f"(?s)^(?:(?:{field}){{{len(names)}}}|.*)", 0)
+    line = F.when(F.expr(f"octet_length(line) >= {_PARSER_MAX_FIELDS}"), without_surplus).otherwise(F.col("line"))
+    record = F.from_csv(line, schema, {"sep": sep, "escape": '"', "mode": "PERMISSIVE"})
     records = lines.where("trim(line) != ''").select(computed_once(record).alias("record"))
     return records.select("record.*").toDF(*names)
 

@@ -27,9 +27,9 @@ class FileSystem:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def last_name(self, folder: str) -> str | None:
-        """The name that sorts last in a folder, or None if the folder is empty or absent."""
-        entries = self._fs.globStatus(self._path(f"{escape_glob(folder)}/*"))
+    def last_name(self, folder: str, pattern: str = "*") -> str | None:
+        """The matching name that sorts last in a folder, or None if there is none."""
+        entries = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, path: str) -> str:

@@ -94,13 +94,18 @@ class Table:
         return [f"{self.path}/{folder['name']}" for folder in folders]
 
     def _read(self, folders: list[dict], schema: StructType) -> DataFrame:
-        rows = self.spark.read.load([escape_glob(path) for path in self._paths(folders)], self.file_format, schema)
+        paths = self._paths([folder for folder in folders if not folder["empty"]])
+        if not paths:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.load([escape_glob(path) for path in paths], self.file_format, schema)
+        # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _write(self, df: DataFrame, partition_by: Sequence[str] = (), generation: int = 0) -> dict:
         name = f"data-{uuid.uuid4().hex}"
         df.write.partitionBy(*partition_by).save(f"{self.path}/{name}", self.file_format)
-        return {"name": name, "generation": generation}
+        empty = bool(partition_by) and self._files.last_name(f"{self.path}/{name}", "*=*") is None
+        return {"name": name, "generation": generation, "empty": empty}
 
     def _commit(self, head: dict, folders: list[dict], schema: StructType, batch: int | None) -> None:
         version = head["version"] + 1
