@@ -27,7 +27,10 @@ CONDITIONS = ["Asthma", "Obesity", "Stroke", "Pain", "Gout", " Asthma", "asthma"
 INTERVENTIONS = ["DRUG: A", "DRUG: B", "OTHER: Arm: C", "no kind", ": bare", "DRUG:tight", "DRUG: ", ""]
 DESIGNS = ["Masking: NONE", " Masking : NONE ", "Masking:", "Model: A: B", ":", "free text", ""]
 STATUSES = ["COMPLETED", "TERMINATED", "TERMINATED", "RECRUITING", "NOT_YET_RECRUITING", "WITHDRAWN", "Completed", ""]
-ENROLLMENTS = ["40", "0", "007", "999999999", "1000000000", "-1", "40.0", "12,000", " 5", "NaN", "\N{BENGALI DIGIT FOUR}", ""]
+ENROLLMENTS = [
+    *("40", "0", "007", "999999999"),
+    *("1000000000", "-1", "40.0", "12,000", " 5", "NaN", "\N{BENGALI DIGIT FOUR}", ""),
+]
 ODD_DATES = [
     *("2023", "2023-5", "2023-5-7", " 2023-11 ", "2024-02-29", "1900-01", "2099-12-31", "1582-10-10", "0999-03"),
     *("2023-02-30", "2023-13", "2023-00", "2023-", "2023-01-01T", "2023-01-01 10:00", "+2023", "12023", "0000"),
@@ -39,7 +42,12 @@ def tables(seed):
     rng = random.Random(seed)
     trials = [_study(rng) for _ in range(400)]
     pharma = [
-        (_maybe(rng, _skewed(rng, NAMES[8:])), _maybe(rng, _skewed(rng, NAMES[2::3])), _maybe(rng, rng.randrange(3)), 1.5)
+        (
+            _maybe(rng, _skewed(rng, NAMES[8:])),
+            _maybe(rng, _skewed(rng, NAMES[2::3])),
+            _maybe(rng, rng.randrange(3)),
+            1.5,
+        )
         for _ in range(60)
     ]
     return {
@@ -142,7 +150,7 @@ def _archives(rng, trials):
         ("one.zip", "2023", zipped({"a.csv": member() + b"\n", "in/a folder/b+%.csv": member("\r\n")})),
         ("_hidden.zip", "2023", zipped({"a.csv": member("\r") + b"\xff\xe2\x82", "notes.txt": b"x", "B.CSV": b"x"})),
         ("../up: [a]*+%20.zip", "007", zipped({"a.csv": member(), "empty.csv": b"", "header.csv": HEADER})),
-        ("no extension", "a/b c=d", zipped({"a.csv": b"\n\n" + member(), "t\tab.csv": "x\x0b\x85 y"})),
+        ("no extension", "a/b c=d", zipped({"a.csv": b"\n\n" + member(), "t\tab.csv": "x\x0b\x85\N{LINE SEPARATOR}y"})),
         ("", "", whole),
         ("cut.zip", "2023", whole[:-30]),
         ("headless.zip", "only damaged", whole[10:]),

@@ -119,7 +119,8 @@ def test_any_damage_voids_the_whole_archive(spark):
 def test_lines_survive_any_chunk_boundary(monkeypatch, chunk_size):
     monkeypatch.setattr(zip_tasks, "CHUNK_SIZE", chunk_size)
     content = "hé\r\n\r\nlonger line\r\rx\n\n".encode() + b"\xff"
-    archive = pa.RecordBatch.from_pylist([{"dataset": "d", "archive_name": "a", "zip_bytes": zipped({"m.csv": content})}])
+    row = {"dataset": "d", "archive_name": "a", "zip_bytes": zipped({"m.csv": content})}
+    archive = pa.RecordBatch.from_pylist([row])
     chunks = [chunk for batch in zip_tasks.read_archives([archive], "*.csv") for chunk in batch.to_pylist()]
     lines = [line for chunk in chunks for line in enumerate(chunk["text"].split("\n"), chunk["first_line_no"])]
     assert lines == list(enumerate(["hé", "", "longer line", "", "x", "", "\N{REPLACEMENT CHARACTER}"], 1))

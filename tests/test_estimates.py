@@ -64,7 +64,8 @@ def test_enrollment_quantiles(spark, data_dir):
         if row["study_type"] is not None and re.fullmatch("[0-9]{1,9}", row["enrollment"] or ""):
             sizes[row["study_type"]].append(int(row["enrollment"]))
     found = plans.approx_enrollment_quantiles(spark, data_dir).collect()
-    assert bag(row[:3] for row in found) == bag((kind, pct, len(sizes[kind])) for kind in sizes for pct in (25, 50, 75, 90, 99))
+    expected = [(kind, pct, len(values)) for kind, values in sizes.items() for pct in (25, 50, 75, 90, 99)]
+    assert bag(row[:3] for row in found) == bag(expected)
     for kind, pct, n, value in found:
         assert value in sizes[kind]
         assert sum(size <= value for size in sizes[kind]) * 100 >= (pct - 1) * n

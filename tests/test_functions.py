@@ -81,5 +81,6 @@ def test_name_keys(gives):
     gives(names.name_key, {decomposed: "université sa", "ΟΔΟΣ": "οδος", ".,": "", None: None})
     gives(names.name_key, {None: None})
     gives(names.loose_key, {decomposed: "universite sa", "A&B (St. Mary's)": "a and b st marys", "β-X 病院": "β x 病院"})
-    gives(names.without_legal_form, {"the oak co ltd": "oak", "co op inc": "co op", "oak incline": "oak incline", "ltd": "ltd"})
+    cores = {"the oak co ltd": "oak", "co op inc": "co op", "oak incline": "oak incline", "ltd": "ltd"}
+    gives(names.without_legal_form, cores)
     gives(names.qualifiers, {"hepatitis b": ["b"], "diabetes type 2": ["2"], "gout stage iii": ["iii"], "gout": []})

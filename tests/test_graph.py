@@ -95,11 +95,14 @@ def test_roots_beside_loops(spark, as_if_large, depth):
         *((node, "c0", 2) for node, _ in units),
         *((node, None, None) for node, _ in looped),
     ]
-    assert bag(graph.follow_to_roots(frame(spark, "node string, parent string", chain + units + looped))) == bag(expected)
+    pointers = frame(spark, "node string, parent string", chain + units + looped)
+    assert bag(graph.follow_to_roots(pointers)) == bag(expected)
 
 
 def test_a_task_holds_a_bounded_number_of_edges(monkeypatch):
     monkeypatch.setattr(graph_tasks, "CHUNK_EDGES", 2)
-    edges = arrow_table("src string, dst string, src_hash bigint, dst_hash bigint", [("a", "b", 1, 2), ("b", "c", 2, 3), ("c", "d", 3, 4)])
+    chain = [("a", "b", 1, 2), ("b", "c", 2, 3), ("c", "d", 3, 4)]
+    edges = arrow_table("src string, dst string, src_hash bigint, dst_hash bigint", chain)
     chunks = [batch.to_pydict() for batch in graph_tasks.label_components(edges.to_batches(max_chunksize=1))]
-    assert [dict(zip(chunk["vertex"], chunk["label"])) for chunk in chunks] == [dict.fromkeys("abc", "a"), dict.fromkeys("cd", "c")]
+    labels = [dict(zip(chunk["vertex"], chunk["label"])) for chunk in chunks]
+    assert labels == [dict.fromkeys("abc", "a"), dict.fromkeys("cd", "c")]

@@ -97,7 +97,8 @@ def test_forecast_ignores_the_year_that_it_forecasts(spark, awkward_dir):
         ),
         (
             plans.duration_estimate,
-            """id, if(status = 'COMPLETED' AND ended > started, if(year(ended) < 2022, 'train', 'test'), 'score') AS use,
+            """id,
+               if(status = 'COMPLETED' AND ended > started, if(year(ended) < 2022, 'train', 'test'), 'score') AS use,
                if(use = 'score', NULL, ended - started)""",
             lambda days: 0 < days < np.inf,
         ),

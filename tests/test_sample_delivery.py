@@ -87,7 +87,8 @@ def test_headline_rankings(trials, parents):
     assert listed(overview.study_count(trials)) == [(9,)]
     assert listed(overview.study_type_counts(trials)) == types
     assert listed(overview.study_type_counts(trials, k=2)) == types[:2]
-    assert listed(overview.top_conditions(trials)) == [("Asthma", 4), ("Obesity", 4), ("Stroke", 3), ("Pain", 2), ("", 1)]
+    conditions = [("Asthma", 4), ("Obesity", 4), ("Stroke", 3), ("Pain", 2), ("", 1)]
+    assert listed(overview.top_conditions(trials)) == conditions
     assert listed(overview.top_non_pharma_sponsors(trials, parents)) == [*leaders, ("acme pharma", 1)]
     assert listed(overview.top_sponsors(trials, k=4)) == [*leaders, ("Acme Pharma", 1), ("Beta Labs, Inc.", 1)]
 

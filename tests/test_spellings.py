@@ -99,7 +99,8 @@ def test_conditions_are_merged_by_spelling_and_context(spark):
         for _ in range(n)
     ]
     merged = spellings.condition_synonyms(frame(spark, "trials", [*rows, {"id": "y"}])).collect()
-    assert {row.condition: (row.n, row.main_name) for row in merged} == {name: (v[0], v[3]) for name, v in names.items()}
+    expected = {name: (n, main_name) for name, (n, _, _, main_name) in names.items()}
+    assert {row.condition: (row.n, row.main_name) for row in merged} == expected
     leaders = {(row.place, row.main_name, row.merged_n) for row in merged if row.place <= 3}
     assert leaders == {(1, "Hypertension", 23), (2, "Leukemia", 17), (3, "Diabetes, Type 2", 10)}
 
@@ -113,7 +114,8 @@ def test_planted_typos_are_traced_back_to_their_sponsors(spark, small_dir):
         at = rng.choice([at for at, letter in enumerate(name) if letter.isalpha()])
         planted[name[:at] + "q" + name[at + 1 :]] = name
     trials = frame(spark, "trials", rows + [{"id": "x", "sponsor": typo} for typo in planted])
-    resolved = dict(listed(spellings.resolve_organisations(trials, frame(spark, "pharma", [])).select("name", "organisation")))
+    identities = spellings.resolve_organisations(trials, frame(spark, "pharma", []))
+    resolved = dict(listed(identities.select("name", "organisation")))
     assert len(planted) > 30
     assert {typo: resolved[typo] for typo in planted} == planted
 

@@ -54,7 +54,8 @@ def test_replayed_batches_are_skipped_and_folders_merged(spark, table):
         table.append(rows, batch=batch)
     table.replace(spark.range(0), batch=0)
     assert len(table.folders()) == 2
-    assert sorted(row.id for row in table.read().collect()) == [*range(MERGE_FACTOR + 1), MERGE_FACTOR, MERGE_FACTOR + 1]
+    compacted, appended = [*range(MERGE_FACTOR + 1)], [MERGE_FACTOR, MERGE_FACTOR + 1]
+    assert sorted(row.id for row in table.read().collect()) == compacted + appended
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -17,7 +17,8 @@ from trialyard.streaming.monitors import DailyActivity, NonPharmaSponsors, Weekl
 from trialyard.streaming.studies import ClosedByMonth, CurrentStudies, StatusChanges
 
 LATE_REVISIONS_SQL = """
-SELECT DISTINCT update_id, id, revised_at, released_at FROM trial_updates WHERE released_at > revised_at + INTERVAL 7 DAYS
+SELECT DISTINCT update_id, id, revised_at, released_at FROM trial_updates
+WHERE released_at > revised_at + INTERVAL 7 DAYS
 """
 
 

@@ -25,14 +25,20 @@ def texts(without):
 
 
 @few_examples
-@given(st.lists(st.tuples(texts('\t,"'), *[texts("\t")] * 12, texts('\t,"')), min_size=10, max_size=20), st.integers(0, 9))
+@given(
+    rows=st.lists(st.tuples(texts('\t,"'), *[texts("\t")] * 12, texts('\t,"')), min_size=10, max_size=20),
+    commas=st.integers(0, 9),
+)
 def test_cleaning_undoes_the_export_format(spark, rows, commas):
     lines = frame(spark, "line string", [('"' + "\t".join(row) + '"' + "," * commas,) for row in rows])
     assert listed(clean_trials(lines, header=None)) == rows
 
 
 @few_examples
-@given(st.lists(st.tuples(*[texts("")] * 3), min_size=50, max_size=80), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    rows=st.lists(st.tuples(*[texts("")] * 3), min_size=50, max_size=80),
+    quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_csv_parsing_undoes_csv_writing(spark, rows, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting, lineterminator="\n").writerows(rows)
@@ -54,7 +60,8 @@ def test_types_are_inferred_despite_repeated_headers(spark, tmp_path):
     assert [dtype for _, dtype in table.dtypes] == ["int", "bigint", "double", "string", "string", "string"]
     assert listed(table) == [(1, 1, 1.0, "1", None, "x"), (None, 9999999999, 0.5, "NaN", None, None)]
     assert listed(missing_value_profile(table)) == [(1, 0, 0, 1, 2, 1)]
-    assert listed(scan_csv(spark, str(tmp_path), ";", {"word": "int"}).select("big", "word")) == [("1", 1), ("9999999999", None)]
+    declared = scan_csv(spark, str(tmp_path), sep=";", schema={"word": "int"})
+    assert listed(declared.select("big", "word")) == [("1", 1), ("9999999999", None)]
 
 
 def test_company_columns_follow_the_header(spark, tmp_path):

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trialyard.analyses.overview import sponsor_counts
 from trialyard.functions.dates import parse_date
-from trialyard.operators.counts import first_per_group, group_count
+from trialyard.operators.counts import first_per_group, group_count, most_frequent
 from trialyard.operators.graph import follow_to_roots
-from trialyard.operators.joins import flag_matches, semi_join
+from trialyard.operators.joins import flag_matches
 from trialyard.operators.skew import hot_keys_if_large, skew_join
 from trialyard.storage.scratch import materialize
 
@@ -36,26 +36,20 @@ def parent_portfolios(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     listed = pharma.where("parent_company IS NOT NULL").selectExpr(
         "parent_company", "explode(array(parent_company, company)) AS sponsor"
     )
-    members = listed.where("sponsor IS NOT NULL").distinct()
-    sponsored = semi_join(trials.select("sponsor", "id"), members, "sponsor", "sponsor")
-    studies = materialize(group_count(sponsored, "sponsor", "id"), "studies")
+    members = materialize(listed.where("sponsor IS NOT NULL").distinct(), "members")
+    owned = group_count(members, "sponsor").withColumnRenamed("n", "n_owners")
+    sponsored = skew_join(trials.select("sponsor", "id"), owned, "sponsor")
+    studies = materialize(group_count(sponsored, "sponsor", "n_owners", "id"), "studies")
 
     per_sponsor = studies.groupBy("sponsor").agg(F.expr("sum(n) AS n_rows"), F.expr("count(*) AS n_ids"))
-    credited = skew_join(members, per_sponsor, "sponsor", "left", hot_keys_if_large(pharma, ["company"])).fillna(0)
+    credited = skew_join(members, per_sponsor, "sponsor", "left", hot_keys_if_large(members, ["sponsor"])).fillna(0)
     totals = credited.groupBy("parent_company").agg(
         F.expr("count_if(sponsor != parent_company) AS n_units"),
         F.expr("sum(if(sponsor = parent_company, n_rows, 0)) AS own_rows"),
         F.expr("sum(if(sponsor != parent_company, n_rows, 0)) AS unit_rows"),
         F.expr("sum(n_ids) AS n_ids"),
     )
-
-    shared = semi_join(studies, group_count(studies, "id").where("n > 1"), "id", "id")
-    overlaps = (
-        skew_join(shared, members, "sponsor")
-        .groupBy("parent_company")
-        .agg(F.expr("count(*) - count(DISTINCT id) AS n_twice"))
-    )
-    return totals.join(overlaps, "parent_company", "left").selectExpr(
+    return totals.join(_counted_twice(studies, members), "parent_company", "left").selectExpr(
         "parent_company", "n_units", "own_rows", "unit_rows", "n_ids - coalesce(n_twice, 0) AS n_studies"
     )
 
@@ -74,3 +68,20 @@ def ultimate_parents(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     """Each listed name's topmost owner, the steps up to it, and its own rows. Circular ownership gives nulls."""
     tops = follow_to_roots(direct_owners(pharma).toDF("node", "parent")).toDF("company", "ultimate_parent", "depth")
     return tops.join(sponsor_counts(trials).toDF("company", "n_trials"), "company", "left").fillna({"n_trials": 0})
+
+
+def _counted_twice(studies: DataFrame, members: DataFrame) -> DataFrame:
+    """For each parent, by how much the sum of its members' studies exceeds their distinct studies.
+
+    A study's sponsor with the most owners, its anchor, is looked up only for the parents that the others lead to.
+    """
+    anchors = studies.groupBy("id").agg(F.expr("count(*) > 1 AS shared"), most_frequent("sponsor", "n_owners"))
+    shared = skew_join(studies, anchors.where("shared").drop("shared").toDF("id", "anchor"), "id")
+    reached = (
+        skew_join(shared.where("sponsor != anchor"), members, "sponsor")
+        .groupBy("parent_company", "anchor")
+        .agg(F.expr("count(*) AS n_credits"), F.expr("count(DISTINCT id) AS n_ids"))
+    )
+    owns_anchor = members.selectExpr("parent_company", "sponsor AS anchor", "true AS owns_anchor")
+    checked = reached.join(owns_anchor, ["parent_company", "anchor"], "left")
+    return checked.groupBy("parent_company").agg(F.expr("sum(n_credits - if(owns_anchor, 0, n_ids)) AS n_twice"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.analyses.overview import condition_mentions, sponsor_counts
-from trialyard.functions.dates import parse_date
+from trialyard.functions.dates import parse_date, year_token
 from trialyard.functions.text import computed_once
 from trialyard.functions.values import parse_enrollment
 from trialyard.operators.bloom import BloomFilter
@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 1000
 
 def period_summaries(trials: DataFrame) -> DataFrame:
     """One row per start year (``none`` without a date), with mergeable sketches of its studies and sponsors."""
-    period = F.coalesce(F.date_format(parse_date("start_date"), "yyyy"), F.lit("none")).alias("period")
+    period = F.nvl2(parse_date("start_date"), year_token(F.trim("start_date")), F.lit("none")).alias("period")
     # The sketches skip '', which counts here, so they are given hashes.
     lanes = trials.select(period, "id", "sponsor", merge_lane()).groupBy("period", "lane")
     sketches = lanes.agg(
@@ -60,7 +60,8 @@ def approx_enrollment_quantiles(trials: DataFrame, percents: Sequence[int] = (25
     types = sized.where("people IS NOT NULL").groupBy("study_type")
     quantiles = F.percentile_approx("people", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     found = types.agg(F.expr("count(*) AS n"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
-    return found.selectExpr("*", "explode(quantiles) AS (pct, enrollment)").select("study_type", "pct", "n", "enrollment")
+    rows = found.selectExpr("*", "explode(quantiles) AS (pct, enrollment)")
+    return rows.select("study_type", "pct", "n", "enrollment")
 
 
 def approx_pharma_screen(trials: DataFrame, parents: BloomFilter) -> DataFrame:

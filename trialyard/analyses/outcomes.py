@@ -50,7 +50,8 @@ def registry_cube(trials: DataFrame) -> DataFrame:
     studies = distinct_cube(trials, CUBE_DIMENSIONS, "id").withColumnRenamed("n_distinct", "n_studies")
     sponsors = distinct_cube(trials, CUBE_DIMENSIONS, "sponsor").selectExpr(*cell, "n_distinct AS n_sponsors")
     both = studies.unionByName(sponsors, allowMissingColumns=True)
-    return both.groupBy(*cell).agg(*(F.expr(f"max({name}) AS {name}") for name in ("n_rows", "n_studies", "n_sponsors")))
+    measures = (F.expr(f"max({name}) AS {name}") for name in ("n_rows", "n_studies", "n_sponsors"))
+    return both.groupBy(*cell).agg(*measures)
 
 
 def duration_stats(trials: DataFrame, pharma: DataFrame) -> DataFrame:

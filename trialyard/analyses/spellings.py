@@ -7,7 +7,7 @@ from trialyard.analyses.conditions import by_condition
 from trialyard.analyses.overview import sponsor_counts
 from trialyard.functions.names import is_one_slip, loose_key, name_key, qualifiers, without_legal_form
 from trialyard.functions.text import distinct_items
-from trialyard.operators.counts import first_per_group, group_count, most_frequent, rank_all
+from trialyard.operators.counts import first_per_group, most_frequent, rank_all
 from trialyard.operators.graph import follow_to_roots
 from trialyard.operators.joins import anti_join, key_set, semi_join
 from trialyard.operators.similarity import similar_texts
@@ -41,7 +41,8 @@ def near_miss_parents(trials: DataFrame, pharma: DataFrame, max_distance: int =
     """The sponsors that are no parent company but lie within a few edits of one."""
     parents = key_set(pharma.where("parent_company != ''"), "parent_company", "parent_company")
     sponsors = anti_join(sponsor_counts(trials.where("sponsor != ''")), parents, "sponsor", "parent_company", hot=())
-    pairs = similar_texts(sponsors.select("sponsor"), parents, max_distance).toDF("sponsor", "parent_company", "distance")
+    near = similar_texts(sponsors.select("sponsor"), parents, max_distance)
+    pairs = near.toDF("sponsor", "parent_company", "distance")
     return pairs.join(sponsors, "sponsor")
 
 
@@ -86,7 +87,13 @@ def resolve_organisations(trials: DataFrame, pharma: DataFrame) -> DataFrame:
         "root", "organisation", "organisation_n", "is_pharma", "non_pharma_place"
     )
     return skew_join(members, ranked, "root").selectExpr(
-        "name", "organisation", _match_kind("name", "organisation"), "n", "organisation_n", "is_pharma", "non_pharma_place"
+        "name",
+        "organisation",
+        _match_kind("name", "organisation"),
+        "n",
+        "organisation_n",
+        "is_pharma",
+        "non_pharma_place",
     )
 
 
@@ -149,7 +156,8 @@ def _shared_context(candidates: DataFrame, names: DataFrame, rows: DataFrame) ->
     keyed = skew_join(tried, materialize(involved.select("condition", "key"), "involved"), "condition")
     context = materialize(keyed.select("key", "intervention").distinct(), "context")
     own = skew_join(context, candidates.select("key", "other"), "key")
-    both = own.join(context.selectExpr("key AS other", "intervention", "true AS also"), ["other", "intervention"], "left")
+    theirs = context.selectExpr("key AS other", "intervention", "true AS also")
+    both = own.join(theirs, ["other", "intervention"], "left")
     return both.groupBy("key", "other").agg(F.expr("count(also) / count(*) AS shared"))
 
 

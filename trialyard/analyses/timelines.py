@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialyard.functions.dates import parse_date
+from trialyard.functions.dates import month_index, parse_date
 from trialyard.functions.text import computed_once, distinct_items
 from trialyard.operators.counts import fill_missing_months, group_count
 from trialyard.operators.intervals import open_intervals, with_open_at_start
@@ -39,9 +39,10 @@ def running_studies_by_month(trials: DataFrame) -> DataFrame:
         "study_type", "trunc(start_date, 'month') AS first", "trunc(completion_date, 'month') AS last"
     )
     changes = open_intervals(periods.where("first <= last"), ["study_type"], "first", "last")
-    spans = changes.withColumn("until", F.lead("point").over(Window.partitionBy("study_type").orderBy("point")))
+    next_change = F.lead("point").over(Window.partitionBy("study_type").orderBy("point"))
+    spans = changes.withColumn("span", month_index(next_change) - month_index("point"))
     # Nothing starts or ends in the months before the next change.
-    months = spans.selectExpr("*", "explode(sequence(0, coalesce(int(months_between(until, point)) - 1, 0))) AS later")
+    months = spans.selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS later")
     return months.selectExpr(
         "study_type",
         "add_months(point, later) AS month_start",

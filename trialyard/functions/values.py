@@ -7,6 +7,8 @@ from trialyard.functions.text import as_column
 
 _NAN_TEXT = r"^\s*[Nn][Aa][Nn]\s*\z"
 _ENROLLMENT_SHAPE = r"^[0-9]{1,9}\z"
+# A failing cast throws and catches an exception, which costs far more than this check.
+_WHOLE_SHAPE = r"^\s*[+-]?[0-9]+\s*\z"
 # Spark's cast alone also takes NaN, Infinity and Java literals such as 12d.
 _DECIMAL_SHAPE = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
@@ -30,6 +32,8 @@ def parse_as(column: Column | str, dtype: str) -> Column:
     """The text read as ``dtype``, null where it is unreadable."""
     if dtype == "double":
         return _cast_if(column, _DECIMAL_SHAPE, dtype)
+    if dtype in ("int", "bigint"):
+        return _cast_if(column, _WHOLE_SHAPE, dtype)
     return as_column(column).try_cast(dtype)
 
 

@@ -50,7 +50,8 @@ def completions_forecast(trials: DataFrame, year: int) -> DataFrame:
         "sum(level) OVER (PARTITION BY condition) AS level",
         "sum(n_earlier) OVER (PARTITION BY condition) AS n_earlier",
     )
-    return months.where("n_earlier > 0").select("condition", "month", "n_actual", (factor * F.col("level")).alias("forecast"))
+    forecast = (factor * F.col("level")).alias("forecast")
+    return months.where("n_earlier > 0").select("condition", "month", "n_actual", forecast)
 
 
 def _monthly_factors(levels: list[float], level_before: float) -> list[float]:

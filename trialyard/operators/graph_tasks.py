@@ -34,7 +34,7 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def extend_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the task's edges from each ``src`` that has ``hops`` and a ``source``; give the best way to each vertex."""
+    """The best way to each vertex over the task's edges, from any ``src`` that has ``hops`` and a ``source``."""
     for edges, names, src, dst in _chunks(batches):
         known = edges["hops"].is_valid()
         starts = edges.filter(known)

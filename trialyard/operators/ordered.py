@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trialyard.operators.skew import hot_keys, is_hot
+from trialyard.operators.skew import hot_key_pieces, hot_keys, is_hot
 from trialyard.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -30,12 +30,13 @@ class OrderedGroups:
     def slice(self, df: DataFrame) -> DataFrame:
         """Cut the hot groups into slices. Without keys, the whole table is one hot group."""
         if not self.keys:
-            return self._cut(df)
+            return _as_slices(df.repartitionByRange(*self.order))
         hot = hot_keys(df, self.keys)
         if not hot:
             return df
         large = is_hot(self.keys, hot)
-        return df.where(~large).unionByName(self._cut(df.where(large)), allowMissingColumns=True)
+        ranges = df.where(large).repartitionByRange(hot_key_pieces(df.sparkSession), *self.keys, *self.order)
+        return df.where(~large).unionByName(_as_slices(ranges), allowMissingColumns=True)
 
     def with_previous(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add ``name``: the never-null ``column`` of the row before, or null in a group's first row."""
@@ -56,11 +57,6 @@ class OrderedGroups:
         totals = {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in amounts}
         return self._with_carry(local, sliced, offsets).withColumns(totals).drop("_carry")
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        # Range boundaries differ from run to run, so the slices are stored before anything refers to them.
-        ranges = df.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-
     def _within_slice(self, sliced: DataFrame) -> WindowSpec:
         keys = [*self.keys, _SLICE] if _SLICE in sliced.columns else self.keys
         return Window.partitionBy(*keys).orderBy(*self.order)
@@ -81,3 +77,8 @@ class OrderedGroups:
         summaries = sliced.where(F.isnotnull(_SLICE)).groupBy(*self.keys, _SLICE).agg(carry.alias("_carry"))
         carried = F.broadcast(summaries.select(which, "_carry"))
         return rows.select("*", which).join(carried, "_which", "left").drop("_which")
+
+
+def _as_slices(ranges: DataFrame) -> DataFrame:
+    # Range boundaries differ from run to run, so the slices are stored before anything refers to them.
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")

@@ -23,6 +23,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_pieces(spark: SparkSession) -> int:
+    """Into how many pieces a hot key is split. Pieces go to partitions by hash, so only several each come out even."""
+    return 4 * shuffle_partitions(spark)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of ``df``. No job runs."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -79,7 +84,7 @@ def skew_join(
         hot = [] if fits_broadcast(right) else hot_keys(left, keys)
     if not hot:
         return left.join(right, keys, how)
-    salts = F.when(is_hot(keys, hot), shuffle_partitions(left.sparkSession)).otherwise(1)
+    salts = F.when(is_hot(keys, hot), hot_key_pieces(left.sparkSession)).otherwise(1)
     # The partition number separates exact copies. Unlike a random number, it is the same when a task reruns.
     salted = left.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

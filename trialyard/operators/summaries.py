@@ -40,5 +40,8 @@ def distribution(df: DataFrame, keys: Sequence[str], column: str, percentiles: M
     return histogram.groupBy(*keys).agg(
         F.expr("sum(n) AS n"),
         F.expr(f"sum(double({column}) * n) / sum(n) AS mean"),
-        *(F.expr(f"min(if(up_to * 100 >= total * {pct}, {column}, NULL)) AS {name}") for name, pct in percentiles.items()),
+        *(
+            F.expr(f"min(if(up_to * 100 >= total * {percent}, {column}, NULL)) AS {name}")
+            for name, percent in percentiles.items()
+        ),
     )

@@ -23,7 +23,8 @@ def study_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
 LEADING_SPONSORS_BY_CONDITION_SQL = f"""
 SELECT condition, row_number() OVER (PARTITION BY condition ORDER BY count(*) DESC, sponsor)::INTEGER AS place,
        sponsor, count(*) AS n
-FROM (SELECT sponsor, {items_of("conditions")} AS condition FROM trials WHERE sponsor <> '' AND sponsor NOT IN {PARENTS})
+FROM (SELECT sponsor, {items_of("conditions")} AS condition FROM trials)
+WHERE sponsor <> '' AND sponsor NOT IN {PARENTS}
 GROUP BY condition, sponsor QUALIFY place <= 3
 """
 
@@ -36,7 +37,9 @@ def leading_sponsors_by_condition(spark: SparkSession, data_dir: str) -> DataFra
 TOP_CONDITIONS_BY_YEAR_SQL = f"""
 WITH counts AS (
     SELECT *, count(*) AS n
-    FROM (SELECT year({date_of("start_date")})::INTEGER AS start_year, {items_of("conditions")} AS condition FROM trials)
+    FROM (
+        SELECT year({date_of("start_date")})::INTEGER AS start_year, {items_of("conditions")} AS condition FROM trials
+    )
     WHERE start_year IS NOT NULL GROUP BY ALL
 )
 SELECT a.start_year, row_number() OVER (PARTITION BY a.start_year ORDER BY a.n DESC, a.condition)::INTEGER AS place,

@@ -30,7 +30,9 @@ def delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.filter_min_fields(_raw_records(spark, data_dir), 2).drop("fields")
 
 
-LINE_WIDTHS_SQL = "SELECT len(string_split(line, chr(9)))::INTEGER AS n_fields, count(*) AS n FROM trial_lines GROUP BY 1"
+LINE_WIDTHS_SQL = """
+SELECT len(string_split(line, chr(9)))::INTEGER AS n_fields, count(*) AS n FROM trial_lines GROUP BY 1
+"""
 
 
 def line_widths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from trialyard.sources.tables import read_table, trials_and_pharma
 
 
 def _name_key_sql(column: str) -> str:
-    return f"""trim(regexp_replace(translate(lower(nfc_normalize({column})), '.,"', ''), '[[:space:]]+', ' ', 'g'), ' ')"""
+    plain = f"""translate(lower(nfc_normalize({column})), '.,"', '')"""
+    return f"trim(regexp_replace({plain}, '[[:space:]]+', ' ', 'g'), ' ')"
 
 
 SPONSOR_NAME_VARIANTS_SQL = f"""
@@ -38,7 +39,8 @@ WITH candidates AS MATERIALIZED (
         ON abs(length(sponsor) - length(parent_company)) <= 2 AND levenshtein(sponsor, parent_company) <= 8
 )
 SELECT sponsor, parent_company,
-       levenshtein({_one_byte_letters_sql("sponsor")}, {_one_byte_letters_sql("parent_company")})::INTEGER AS distance, n
+       levenshtein({_one_byte_letters_sql("sponsor")}, {_one_byte_letters_sql("parent_company")})::INTEGER AS distance,
+       n
 FROM candidates WHERE distance <= 2
 """
 

@@ -26,7 +26,8 @@ def sponsor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPONSOR_SCORECARD_SQL = f"""
 WITH variety AS (
-    SELECT sponsor, count(DISTINCT condition) AS n FROM (SELECT sponsor, {items_of("conditions")} AS condition FROM trials)
+    SELECT sponsor, count(DISTINCT condition) AS n
+    FROM (SELECT sponsor, {items_of("conditions")} AS condition FROM trials)
     GROUP BY 1
 )
 SELECT sponsor, count(*) AS n_rows, count(DISTINCT id) AS n_studies, coalesce(max(variety.n), 0) AS n_conditions,

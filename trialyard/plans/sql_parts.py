@@ -38,7 +38,7 @@ def missing(column: str) -> str:
 FIELDS_AS_COLUMNS = ", ".join(f"fields[{position}] AS {name}" for position, name in enumerate(TRIAL_COLUMNS, 1))
 
 CLEAN_ROWS = f"""(
-    SELECT * REPLACE (replace(id, '"', '') AS id, replace(replace(completion_date, '"', ''), ',', '') AS completion_date)
+    SELECT * REPLACE (replace(id, '"', '') AS id, translate(completion_date, '",', '') AS completion_date)
     FROM (
         SELECT line_id, file_name, {FIELDS_AS_COLUMNS}
         FROM (SELECT *, string_split(trim(line, ',"'), chr(9)) AS fields FROM trial_lines)

@@ -7,7 +7,8 @@ from trialyard.plans.sql_parts import PARENTS, date_of, items_of
 from trialyard.sources.tables import read_table, trials_and_pharma
 
 _DATED = f"""(
-    SELECT * REPLACE ({date_of("start_date")} AS start_date, {date_of("completion_date")} AS completion_date) FROM trials
+    SELECT * REPLACE ({date_of("start_date")} AS start_date, {date_of("completion_date")} AS completion_date)
+    FROM trials
 )"""
 
 DESIGN_OUTCOMES_SQL = """
@@ -46,7 +47,8 @@ DURATION_STATS_SQL = f"""
 SELECT study_type, is_pharma, count(*) AS n, avg(days) AS mean_days,
        list(days ORDER BY days)[(n + 1) // 2] AS median_days, list(days ORDER BY days)[(9 * n + 9) // 10] AS p90_days
 FROM (
-    SELECT study_type, coalesce(sponsor IN {PARENTS}, false) AS is_pharma, (completion_date - start_date)::INTEGER AS days
+    SELECT study_type, coalesce(sponsor IN {PARENTS}, false) AS is_pharma,
+           (completion_date - start_date)::INTEGER AS days
     FROM {_DATED} WHERE status = 'COMPLETED' AND completion_date >= start_date
 )
 GROUP BY study_type, is_pharma
@@ -80,7 +82,8 @@ RUNNING_STUDIES_BY_MONTH_SQL = f"""
 SELECT study_type, (date_trunc('month', start_date) + to_months(later::INTEGER))::DATE AS month_start,
        count(*) AS n_running, count(*) FILTER (later = 0) AS n_started, count(*) FILTER (later = span) AS n_ended
 FROM (
-    SELECT study_type, start_date, datediff('month', start_date, completion_date) AS span, unnest(range(span + 1)) AS later
+    SELECT study_type, start_date, datediff('month', start_date, completion_date) AS span,
+           unnest(range(span + 1)) AS later
     FROM {_DATED} WHERE study_type IS NOT NULL
 )
 GROUP BY 1, 2

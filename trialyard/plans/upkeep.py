@@ -45,7 +45,8 @@ def publish_typed_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONE_ROW_PER_STUDY_SQL = f"""
-SELECT {ALL_COLUMNS}, sum(copies) OVER (PARTITION BY id)::BIGINT AS n_rows, count(*) OVER (PARTITION BY id) AS n_versions,
+SELECT {ALL_COLUMNS}, sum(copies) OVER (PARTITION BY id)::BIGINT AS n_rows,
+       count(*) OVER (PARTITION BY id) AS n_versions,
        len([value FOR value IN [{ALL_COLUMNS}] IF value <> ''])::INTEGER AS n_filled
 FROM (SELECT *, count(*) AS copies FROM trials WHERE id <> '' GROUP BY ALL)
 QUALIFY row_number() OVER (
@@ -119,9 +120,11 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATUS_HISTORY_SQL = """
 WITH revisions AS (
-    SELECT DISTINCT update_id, id, revised_at, removed, CASE WHEN NOT removed THEN status END AS status FROM trial_updates
+    SELECT DISTINCT update_id, id, revised_at, removed, CASE WHEN NOT removed THEN status END AS status
+    FROM trial_updates
 ), marked AS (
-    SELECT *, removed IS DISTINCT FROM lag(removed) OVER study OR status IS DISTINCT FROM lag(status) OVER study AS starts
+    SELECT *, removed IS DISTINCT FROM lag(removed) OVER study
+              OR status IS DISTINCT FROM lag(status) OVER study AS starts
     FROM revisions WINDOW study AS (PARTITION BY id ORDER BY revised_at, update_id)
 ), numbered AS (
     SELECT *, sum(starts::INTEGER) OVER (PARTITION BY id ORDER BY revised_at, update_id)::INTEGER AS run_no FROM marked

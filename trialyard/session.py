@@ -22,6 +22,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give these values to those of the settings that the session has not set."""

@@ -68,12 +68,11 @@ def parse_csv(lines: DataFrame, names: Sequence[str], sep: str = ",") -> DataFra
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """For each column that has values, the narrowest number type that reads them all, if there is one."""
-    trials = [(name, dtype) for name in text.columns for dtype in INFERRED_TYPES]
-    fits = text.select(
-        *(F.bool_and(F.when(F.isnotnull(as_column(name)), F.isnotnull(parse_as(name, dtype)))) for name, dtype in trials)
-    ).first()
+    guesses = [(name, dtype) for name in text.columns for dtype in INFERRED_TYPES]
+    readable = (F.when(F.isnotnull(as_column(name)), F.isnotnull(parse_as(name, dtype))) for name, dtype in guesses)
+    fits = text.select(*map(F.bool_and, readable)).first()
     types: dict[str, str] = {}
-    for (name, dtype), fit in zip(trials, fits):
+    for (name, dtype), fit in zip(guesses, fits):
         if fit:
             types.setdefault(name, dtype)
     return types

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialyard.session import is_local
 from trialyard.storage.files import FileSystem, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,6 +59,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"

@@ -24,7 +24,8 @@ class ExportIngest(StreamJob):
         self.path = f"{folder}/lines"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return triage_export(stream, self.header).writeStream.format("parquet").partitionBy(OUTCOME).option("path", self.path)
+        rows = triage_export(stream, self.header)
+        return rows.writeStream.format("parquet").partitionBy(OUTCOME).option("path", self.path)
 
     def result(self) -> DataFrame:
         return self._stored().accepted

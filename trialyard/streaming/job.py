@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialyard.schema import TABLE_SCHEMAS
-from trialyard.session import default_settings
+from trialyard.session import default_settings, is_local
 from trialyard.storage.scratch import materialize, temporary_scratch
 from trialyard.storage.table import Table
 
@@ -37,8 +37,12 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        defaults = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition has a state store to commit in each batch, and Spark's 200 overwhelm one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # The query takes a copy of the session's settings as it starts.
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, defaults):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int) -> DataFrame:

@@ -88,7 +88,8 @@ class StatusChanges(RevisionJob):
             .agg(F.expr("max_by(struct(from_status), batch) AS stored"))
         )
         changed = with_previous_status(revisions).where("NOT stored <=> struct(from_status)")
-        links.append(changed.drop("stored").withColumn("batch", F.expr(f"{batch}L")), compact=_latest_links, batch=batch)
+        stamped = changed.drop("stored").withColumn("batch", F.expr(f"{batch}L"))
+        links.append(stamped, compact=_latest_links, batch=batch)
 
     def result(self) -> DataFrame:
         changes = _latest_links(self.table("links").read(self._LINKS)).where("from_status != status")
