@@ -16,6 +16,7 @@ from trialyard.jobs.reports import archive_report
 from trialyard.jobs.staging import read_staged, stage_archives
 from trialyard.plans import deliveries
 from trialyard.sources import archives, zip_tasks
+from trialyard.sources.tables import read_table
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
@@ -138,6 +139,13 @@ def test_large_archives_are_split_among_tasks_with_the_same_result(spark, tmp_pa
     assert bag(split) == bag(archives.scan_zipped_text(spark, str(tmp_path)))
     sizes = {"whole 100%.zip": 12 * 13, "late damage.zip": 1, "cut.zip": 1, "tiny.zip": 1}
     assert Counter(row.archive_name for row in split) == sizes
+    alone = archives.scan_zipped_text(spark, str(tmp_path / "tiny.zip"))
+    assert listed(alone) == [("tiny", "tiny.zip", "a.csv", 1, "x", "x", None)]
+
+
+def test_large_archives_in_a_table_give_the_same_lines(spark, awkward_dir):
+    table = read_table(spark, awkward_dir, "trial_archives")
+    assert bag(archives.unpack_archives(table, split_bytes=2000)) == bag(archives.unpack_archives(table))
 
 
 @pytest.fixture

@@ -70,6 +70,17 @@ def ultimate_parents(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     return tops.join(sponsor_counts(trials).toDF("company", "n_trials"), "company", "left").fillna({"n_trials": 0})
 
 
+def ultimate_parent_totals(trials: DataFrame, pharma: DataFrame) -> DataFrame:
+    """Each topmost owner's number of companies at any depth, and the rows that it and they sponsor."""
+    owned = ultimate_parents(trials, pharma).where("ultimate_parent IS NOT NULL")
+    return owned.groupBy("ultimate_parent").agg(
+        F.expr("count_if(depth > 0) AS n_units"),
+        F.expr("max(depth) AS max_depth"),
+        F.expr("sum(if(depth = 0, n_trials, 0)) AS own_rows"),
+        F.expr("sum(if(depth > 0, n_trials, 0)) AS unit_rows"),
+    )
+
+
 def _counted_twice(studies: DataFrame, members: DataFrame) -> DataFrame:
     """For each parent, by how much the sum of its members' studies exceeds their distinct studies.
 

@@ -11,7 +11,8 @@ from trialyard.functions.text import computed_once, distinct_items, split_litera
 from trialyard.operators.baskets import frequent_itemsets, pair_counts
 from trialyard.operators.counts import by_count, first_per_group, group_count, most_frequent
 from trialyard.operators.joins import anti_join
-from trialyard.operators.skew import fits_broadcast, hot_keys, skew_join
+from trialyard.operators.sizing import fits_broadcast
+from trialyard.operators.skew import hot_keys, skew_join
 from trialyard.schema import LIST_COLUMNS, LIST_SEPARATOR
 from trialyard.storage.scratch import materialize
 

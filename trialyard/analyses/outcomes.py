@@ -1,14 +1,17 @@
 """How studies end and how long they take, by their kind."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialyard.analyses.timelines import with_period
+from trialyard.functions.dates import month_index
 from trialyard.functions.text import distinct_items
 from trialyard.operators.counts import group_count
 from trialyard.operators.joins import flag_matches
 from trialyard.operators.summaries import distinct_cube, distribution
-from trialyard.schema import COMPLETED, TERMINATED
+from trialyard.schema import CLOSED_STATUSES, COMPLETED, OPEN_STATUSES, TERMINATED
 
 CUBE_DIMENSIONS = ("status", "study_type", "funder_type")
 
@@ -62,3 +65,29 @@ def duration_stats(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     rows = flag_matches(completed.where("days >= 0"), pharma, "sponsor", "parent_company", "is_pharma")
     stats = distribution(rows, ["study_type", "is_pharma"], "days", {"median_days": 50, "p90_days": 90})
     return stats.withColumnRenamed("mean", "mean_days")
+
+
+def closure_curves(trials: DataFrame, as_of: date) -> DataFrame:
+    """For each type, the shares of studies still running, completed and terminated so many months after starting.
+
+    Durations of finished studies alone are too short, since the long ones are more often still open. Here an open
+    study counts for as long as it has been seen to run by ``as_of`` (the Aalen-Johansen estimator).
+    """
+    last_seen = f"""CASE WHEN status IN {CLOSED_STATUSES} THEN completion_date
+                         WHEN status IN {OPEN_STATUSES} THEN DATE '{as_of}' END"""
+    followed = with_period(trials.where("study_type IS NOT NULL")).withColumn("last_seen", F.expr(last_seen))
+    exits = (
+        followed.where(f"last_seen BETWEEN start_date AND DATE '{as_of}'")
+        .groupBy("study_type", (month_index("last_seen") - month_index("start_date")).alias("months"))
+        .agg(F.expr("count(*) AS n"), *outcome_counts())
+    )
+    so_far = Window.partitionBy("study_type").orderBy("months")
+    from_here = Window.partitionBy("study_type").orderBy(F.desc("months"))
+    curves = (
+        exits.withColumn("n_at_risk", F.sum("n").over(from_here))
+        .withColumn("running_share", F.product(F.expr("1 - (n_completed + n_terminated) / n_at_risk")).over(so_far))
+        .withColumn("weight", F.lag("running_share", default=1.0).over(so_far) / F.col("n_at_risk"))
+    )
+    ends = ("completed", "terminated")
+    shares = (F.sum(F.expr(f"weight * n_{end}")).over(so_far).alias(f"{end}_share") for end in ends)
+    return curves.select("study_type", "months", "n_at_risk", "n_completed", "n_terminated", "running_share", *shares)

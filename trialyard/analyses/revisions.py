@@ -1,14 +1,21 @@
 """What the feed of revisions says about each study, whatever order the revisions arrived in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialyard.functions.dates import month_index, parse_date
+from trialyard.functions.text import computed_once
 from trialyard.operators.counts import first_per_group
 from trialyard.operators.ordered import OrderedGroups
 
 # Two revisions of a study may have the same time; then the higher update_id is the later one.
 REVISION_ORDER = ("revised_at", "update_id")
 
+# The fields whose edits move a study between the headline counts.
+WATCHED_COLUMNS = ("status", "sponsor", "start_date", "completion_date")
+
 _BY_STUDY = OrderedGroups(["id"], REVISION_ORDER)
 
 
@@ -39,3 +46,39 @@ def status_history(updates: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_revisions"),
     )
     return runs.withColumn("run_no", F.expr("int(run_no)"))
+
+
+def reverted_edits(updates: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
+    """Each value that a revision entered and the study's next revision took back. Removals are passed over.
+
+    These are most likely mistakes, and any report made between ``revised_at`` and ``reverted_at`` contains them.
+    """
+    revisions = updates.where("NOT removed").select("id", *REVISION_ORDER, *columns).distinct()
+    rows = _BY_STUDY.slice(revisions).withColumn("record", F.struct("revised_at", *columns))
+    rows = _BY_STUDY.with_next(_BY_STUDY.with_previous(rows, "record", "before"), "record", "after")
+    values = ", ".join(f"'{name}', {name}, before.{name}, after.{name}" for name in columns)
+    edits = rows.where("before IS NOT NULL AND after IS NOT NULL").selectExpr(
+        "update_id",
+        "id",
+        "revised_at",
+        "after.revised_at AS reverted_at",
+        f"stack({len(columns)}, {values}) AS (column_name, entered_value, kept_value, next_value)",
+    )
+    return edits.where("kept_value <=> next_value AND NOT kept_value <=> entered_value").drop("next_value")
+
+
+def completion_slippage(updates: DataFrame) -> DataFrame:
+    """For each sponsor, how many studies' completion months were put back or brought forward, and by how much.
+
+    A study's first revision with a completion date is compared with its last, whose sponsor it counts for.
+    """
+    dated = updates.where("NOT removed AND id != ''").withColumn("due", computed_once(parse_date("completion_date")))
+    plan = F.struct(*REVISION_ORDER, month_index("due").alias("month"), "sponsor")
+    studies = dated.where("due IS NOT NULL").groupBy("id").agg(F.min(plan).alias("first"), F.max(plan).alias("last"))
+    shifts = studies.selectExpr("last.sponsor", "last.month - first.month AS months")
+    return shifts.groupBy("sponsor").agg(
+        F.expr("count(*) AS n_studies"),
+        F.expr("count_if(months > 0) AS n_delayed"),
+        F.expr("count_if(months < 0) AS n_advanced"),
+        F.expr("avg(if(months > 0, months, NULL)) AS mean_delay_months"),
+    )

@@ -24,7 +24,7 @@ def sponsor_ranking(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     """Every sponsor's place by number of rows, and the share of all rows that it and those ahead of it hold."""
     counts = sponsor_counts(trials)
     ranked = rank_all(with_pharma_flag(counts, pharma), "sponsor")
-    share = F.col("n_so_far") / trials.agg(F.count("sponsor")).scalar()
+    share = F.col("n_so_far") / counts.agg(F.sum("n")).scalar()
     return ranked.select("sponsor", "n", "place", share.alias("cumulative_share"), "is_pharma")
 
 

@@ -8,6 +8,7 @@ from trialyard.cleaning import clean_trials
 from trialyard.jobs.loading import split_export, triage_export
 from trialyard.operators.counts import first_per_group
 from trialyard.operators.joins import anti_join
+from trialyard.operators.sizing import use_all_cores
 from trialyard.schema import TRIAL_COLUMNS
 from trialyard.storage.scratch import materialize
 from trialyard.storage.table import Table
@@ -30,7 +31,7 @@ class StudyStore:
 
     def load(self, trials: DataFrame) -> None:
         """Start over from these rows. Every revision counts as newer than they are."""
-        self.table.replace(_as_stored(trials.select(*TRIAL_COLUMNS)))
+        self.table.replace(_as_stored(use_all_cores(trials).select(*TRIAL_COLUMNS)))
 
     def studies(self) -> DataFrame:
         """The rows of the studies now on the registry, with ``from_export``, ``update_id`` and ``revised_at``."""

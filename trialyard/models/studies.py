@@ -20,6 +20,7 @@ from trialyard.models.tokens import (
     study_plan_tokens,
     token_set,
 )
+from trialyard.operators.sizing import use_all_cores
 from trialyard.schema import CLOSED_STATUSES, COMPLETED, STUDY_TYPES, TERMINATED
 
 # The logarithm of the days from the first to the last date that the registry can hold.
@@ -29,7 +30,7 @@ _LONGEST_LOG_DAYS = 15.2
 def termination_risk(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Each study's ``risk`` of being terminated, by logistic regression on how closed studies were planned."""
     closed = f"status IN {CLOSED_STATUSES} AND completion_date IS NOT NULL"
-    rows = with_period(trials).select(
+    rows = with_period(use_all_cores(trials)).select(
         "id", "status", _used_for(closed, "completion_date", holdout_year), study_plan_tokens()
     )
     examples = _training(rows, F.col("status") == TERMINATED)
@@ -40,7 +41,7 @@ def termination_risk(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Dat
 def duration_estimate(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Each study's ``estimated_days``, by ridge regression of the logarithm of completed studies' durations."""
     days = f"if(status = '{COMPLETED}' AND completion_date > start_date, datediff(completion_date, start_date), NULL)"
-    timed = with_period(trials).withColumn("actual_days", F.expr(days))
+    timed = with_period(use_all_cores(trials)).withColumn("actual_days", F.expr(days))
     rows = timed.select(
         "id", _used_for("actual_days IS NOT NULL", "completion_date", holdout_year), "actual_days", study_plan_tokens()
     )
@@ -56,7 +57,7 @@ def fill_study_type(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Data
 
     Those fields come early in a line, so they survive when it is cut short.
     """
-    rows = with_period(trials).select(
+    rows = with_period(use_all_cores(trials)).select(
         "id",
         "study_type",
         _used_for(f"study_type IN {STUDY_TYPES}", "start_date", holdout_year),

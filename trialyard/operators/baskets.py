@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.operators.counts import group_count
-from trialyard.operators.skew import shuffle_partitions, skew_join
+from trialyard.operators.sizing import shuffle_partitions
+from trialyard.operators.skew import skew_join
 from trialyard.storage.scratch import materialize
 
 # A basket with more items is hashed into blocks of about this many.

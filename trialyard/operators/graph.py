@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trialyard.operators import graph_tasks
 from trialyard.operators.counts import group_count
-from trialyard.operators.skew import estimated_bytes, fits_broadcast, hot_keys, hot_keys_if_large, skew_join
+from trialyard.operators.sizing import estimated_bytes, fits_broadcast
+from trialyard.operators.skew import hot_keys, hot_keys_if_large, skew_join
 from trialyard.storage.scratch import materialize
 
 # PageRank iterations that run as one query, sharing one shuffle of the edges.

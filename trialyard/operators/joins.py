@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.operators.skew import HotKeys, fits_broadcast, hot_keys, is_hot, skew_join
+from trialyard.operators.sizing import fits_broadcast
+from trialyard.operators.skew import HotKeys, hot_keys, is_hot, skew_join
 from trialyard.storage.scratch import materialize
 
 

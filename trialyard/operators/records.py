@@ -13,9 +13,11 @@ def first_line(lines: DataFrame, containing: str = "") -> str | None:
 
     That is nearly always the very first line, which is fetched without reading the text of the others.
     """
-    lowest = lines.agg(F.min("line_id")).scalar()
-    line = lines.where(F.col("line_id") == lowest).agg(F.min("line")).first()[0]
-    if line is None or containing in line:
+    lowest = lines.select("line_id").orderBy("line_id").first()
+    if lowest is None:
+        return None
+    line = lines.where(f"line_id = {lowest.line_id}").first().line
+    if containing in line:
         return line
     return lines.where(F.col("line").contains(containing)).agg(F.min_by("line", "line_id")).first()[0]
 

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.operators.skew import fits_broadcast, shuffle_partitions, skew_join
+from trialyard.operators.sizing import fits_broadcast, use_all_cores
+from trialyard.operators.skew import skew_join
 from trialyard.storage.scratch import materialize
 
 # A bucket that would need more comparisons than this is split again.
@@ -28,13 +29,10 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_p
     Each input is one column of distinct texts. The right one costs several times more per row.
     """
     texts = left.toDF("text").selectExpr("text", "false AS seeks").union(right.toDF("text").selectExpr("text", "true"))
-    # Texts are few bytes but much work, so the number of tasks is fixed rather than left to their size.
-    texts = texts.repartition(shuffle_partitions(left.sparkSession), "text").withColumn("bigrams", F.expr(_BIGRAMS))
+    texts = use_all_cores(materialize(texts, "texts")).withColumn("bigrams", F.expr(_BIGRAMS))
     # A right text seeks partners of every length in range; it is longer than they are by ``surplus``.
     surpluses = f"if(seeks, sequence({-max_distance}, {max_distance}), array(0))"
-    entries = materialize(texts, "texts").selectExpr(
-        "*", f"explode({surpluses}) AS surplus", "text AS rest", "0L AS bucket"
-    )
+    entries = texts.selectExpr("*", f"explode({surpluses}) AS surplus", "text AS rest", "0L AS bucket")
     settled = []
     while True:
         split = _split_buckets(entries, max_distance)
@@ -43,10 +41,10 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_p
         members = skew_join(split, F.broadcast(shared) if fits_broadcast(shared) else shared.hint("merge"), "bucket")
         members = materialize(members, "members")
         settled.append(members.where("NOT crowded"))
-        entries = members.where("crowded")
-        if entries.isEmpty():
+        if shared.where("crowded").isEmpty():
             # Stored, or Spark would push the caller's filters down and try them on every candidate.
             return materialize(_compare(reduce(DataFrame.union, settled), max_distance), "similar-texts")
+        entries = use_all_cores(members.where("crowded"))
 
 
 def _split_buckets(entries: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialyard.operators.sizing import fits_broadcast, shuffle_partitions
 from trialyard.operators.sketches import heavy_hitters
 
 # A key with no more rows than this is never worth splitting.
@@ -19,26 +20,11 @@ _MOST_SHARES = 10_000
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_pieces(spark: SparkSession) -> int:
     """Into how many pieces a hot key is split. Pieces go to partitions by hash, so only several each come out even."""
     return 4 * shuffle_partitions(spark)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``df``. No job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True if Spark would broadcast ``df`` by itself, going by ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more rows than a shuffle partition's fair share.
 

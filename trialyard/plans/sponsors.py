@@ -1,16 +1,12 @@
 """Sponsors, their collaborators, and the companies that own them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trialyard.analyses import companies, sponsors
 from trialyard.plans.sql_parts import PARENTS, date_of, items_of, number_of
+from trialyard.schema import LOADED_ON
 from trialyard.sources.tables import read_table, trials_and_pharma
 
-# The day on which the study table was loaded.
-LOADED_ON = date(2023, 10, 31)
-
 SPONSOR_RANKING_SQL = f"""
 SELECT sponsor, n, row_number() OVER ranking AS place, sum(n) OVER ranking / sum(n) OVER () AS cumulative_share,
        sponsor IN {PARENTS} AS is_pharma
@@ -89,7 +85,7 @@ FROM pairs a LEFT JOIN pairs b ON a.sponsor = b.collaborator AND a.collaborator
 
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who works with whom, how often, and how often the other way round."""
+    """Who works with whom, how often, and how often with the roles swapped."""
     return sponsors.collaboration_pairs(read_table(spark, data_dir, "trials"))
 
 
@@ -147,3 +143,15 @@ FROM names LEFT JOIN descent USING (company)
 def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of each listed company's chain of owners."""
     return companies.ultimate_parents(*trials_and_pharma(spark, data_dir))
+
+
+ULTIMATE_PARENT_TOTALS_SQL = f"""
+SELECT ultimate_parent, count(*) - 1 AS n_units, max(depth) AS max_depth, arg_min(n_trials, depth) AS own_rows,
+       sum(n_trials)::BIGINT - own_rows AS unit_rows
+FROM ({ULTIMATE_PARENTS_SQL}) WHERE depth IS NOT NULL GROUP BY ultimate_parent
+"""
+
+
+def ultimate_parent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studies of each whole group of companies, credited to its topmost owner."""
+    return companies.ultimate_parent_totals(*trials_and_pharma(spark, data_dir))

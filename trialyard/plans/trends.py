@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialyard.analyses import outcomes, timelines
 from trialyard.plans.sql_parts import PARENTS, date_of, items_of
+from trialyard.schema import LOADED_ON
 from trialyard.sources.tables import read_table, trials_and_pharma
 
 _DATED = f"""(
@@ -60,6 +61,40 @@ def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.duration_stats(*trials_and_pharma(spark, data_dir))
 
 
+CLOSURE_CURVES_SQL = f"""
+WITH followed AS (
+    SELECT study_type, status, datediff('month', start_date, last_seen)::INTEGER AS months
+    FROM (
+        SELECT *, completion_date AS last_seen FROM {_DATED} WHERE status IN ('COMPLETED', 'TERMINATED')
+        UNION ALL
+        SELECT *, DATE '2023-10-31' FROM {_DATED}
+        WHERE status IN ('RECRUITING', 'NOT_YET_RECRUITING', 'ACTIVE_NOT_RECRUITING')
+    )
+    WHERE study_type IS NOT NULL AND start_date <= last_seen AND last_seen <= DATE '2023-10-31'
+), exits AS (
+    SELECT study_type, months,
+           (SELECT count(*) FROM followed b WHERE b.study_type = a.study_type AND b.months >= a.months) AS n_at_risk,
+           count(*) FILTER (status = 'COMPLETED') AS n_completed,
+           count(*) FILTER (status = 'TERMINATED') AS n_terminated
+    FROM followed a GROUP BY study_type, months
+), curves AS (
+    SELECT *, product(1 - (n_completed + n_terminated) / n_at_risk) OVER (PARTITION BY study_type ORDER BY months)
+              AS running_share
+    FROM exits
+)
+SELECT * EXCLUDE (weight), sum(weight * n_completed) OVER so_far AS completed_share,
+       sum(weight * n_terminated) OVER so_far AS terminated_share
+FROM (SELECT *, lag(running_share, 1, 1) OVER (PARTITION BY study_type ORDER BY months) / n_at_risk AS weight
+      FROM curves)
+WINDOW so_far AS (PARTITION BY study_type ORDER BY months)
+"""
+
+
+def closure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a study of each type is running, completed or terminated after each number of months."""
+    return outcomes.closure_curves(read_table(spark, data_dir, "trials"), LOADED_ON)
+
+
 STATUS_CALENDAR_SQL = f"""
 WITH t AS MATERIALIZED (
     SELECT status, year(completion_date)::INTEGER AS year, month(completion_date) AS month

@@ -140,6 +140,44 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.status_history(read_table(spark, data_dir, "trial_updates"))
 
 
+def _reverted_sql(column: str) -> str:
+    return f"""
+    SELECT update_id, id, revised_at, lead(revised_at) OVER study AS reverted_at, '{column}' AS column_name,
+           {column} AS entered_value, lag({column}) OVER study AS kept_value
+    FROM (SELECT DISTINCT * FROM trial_updates WHERE NOT removed)
+    WINDOW study AS (PARTITION BY id ORDER BY revised_at, update_id)
+    QUALIFY row_number() OVER study > 1 AND reverted_at IS NOT NULL
+        AND kept_value IS DISTINCT FROM entered_value AND kept_value IS NOT DISTINCT FROM lead({column}) OVER study
+    """
+
+
+REVERTED_EDITS_SQL = "UNION ALL".join(f"({_reverted_sql(column)})" for column in revisions.WATCHED_COLUMNS)
+
+
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses, sponsors and dates that one revision entered and the next took back."""
+    return revisions.reverted_edits(read_table(spark, data_dir, "trial_updates"))
+
+
+COMPLETION_SLIPPAGE_SQL = f"""
+SELECT sponsor, count(*) AS n_studies, count(*) FILTER (months > 0) AS n_delayed,
+       count(*) FILTER (months < 0) AS n_advanced, avg(months) FILTER (months > 0) AS mean_delay_months
+FROM (
+    SELECT last(sponsor ORDER BY revised_at, update_id) AS sponsor,
+           datediff('month', first(due ORDER BY revised_at, update_id), last(due ORDER BY revised_at, update_id))
+               AS months
+    FROM (SELECT *, {date_of("completion_date")} AS due FROM trial_updates)
+    WHERE NOT removed AND id <> '' AND due IS NOT NULL GROUP BY id
+)
+GROUP BY sponsor
+"""
+
+
+def completion_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each sponsor has moved its studies' completion dates."""
+    return revisions.completion_slippage(read_table(spark, data_dir, "trial_updates"))
+
+
 def _loaded_store(spark: SparkSession, data_dir: str) -> StudyStore:
     store = StudyStore(spark, scratch_folder(spark, "store"))
     store.load(read_table(spark, data_dir, "trials"))

@@ -5,6 +5,7 @@ Unpacking gives rows of ``dataset``, ``archive_name``, ``member``, ``line_no``,
 line as ``header``, and ``damage``. A damaged archive gives one row with the reason in ``damage`` and no lines.
 """
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -14,23 +15,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trialyard.operators.skew import estimated_bytes, shuffle_partitions
+from trialyard.operators.sizing import estimated_bytes, shuffle_partitions
 from trialyard.sources import zip_tasks
 from trialyard.sources.text import dataset_path
 from trialyard.storage.files import FileSystem, escape_glob
 
 CSV_MEMBERS = "*.csv"
 
-# An archive file above this size is not loaded whole, and its members are shared out among tasks.
+# The work on an archive above this size is shared out among tasks, and as a file it is never loaded whole.
 SPLIT_BYTES = 32 << 20
 
+_ARCHIVE = ["dataset", "archive_name"]
 # Stands for '' in a path. Percent-encoding never gives it.
 _EMPTY_NAME = "%-"
 
 
-def unpack_archives(archives: DataFrame, members: str | None = CSV_MEMBERS) -> DataFrame:
+def unpack_archives(
+    archives: DataFrame, members: str | None = CSV_MEMBERS, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Unpack a table of ``dataset``, ``archive_name`` and ``zip_bytes``. Without ``members``, only look for damage."""
-    return _lines(_read(archives.select("dataset", "archive_name", "zip_bytes"), members))
+    archives = archives.select(*_ARCHIVE, "zip_bytes")
+    if members is None or estimated_bytes(archives) <= split_bytes:
+        return _lines(_read(archives, members))
+    large = F.octet_length("zip_bytes") > split_bytes
+    return _lines(_read(archives.where(~large), members).union(_spread(_read(archives.where(large), members))))
 
 
 def scan_zipped_text(
@@ -40,17 +48,18 @@ def scan_zipped_text(
     members: str = CSV_MEMBERS,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """Unpack the archives of the named datasets, or of all, in a landing folder."""
+    """Unpack the archives of the named datasets, or of all, in a landing folder. A single zip file will do too."""
     paths = [dataset_path(spark, landing, name, ".zip") for name in dict.fromkeys(datasets or ())]
     found = spark.read.load(paths or escape_glob(landing), "binaryFile", recursiveFileLookup=True)
-    root = FileSystem(spark, landing).qualify(landing).rstrip("/")
+    root = re.sub(r"/([^/]*\.zip)?$", "", FileSystem(spark, landing).qualify(landing))
     files = _with_origin(found, root)
-    small = files.where(f"length <= {split_bytes}").selectExpr("dataset", "archive_name", "content AS zip_bytes")
+    small = files.where(f"length <= {split_bytes}").selectExpr(*_ARCHIVE, "content AS zip_bytes")
     if (empty := _empty_files(found)) is not None:
-        small = small.union(_with_origin(empty, root).selectExpr("dataset", "archive_name", "X''"))
+        small = small.union(_with_origin(empty, root).selectExpr(*_ARCHIVE, "X''"))
     total_bytes = estimated_bytes(found)
     # Left alone, Spark gives a task no more than a few dozen files, however tiny they are.
-    lines = unpack_archives(small.coalesce(max(shuffle_partitions(spark), 4 * total_bytes // split_bytes)), members)
+    tasks = max(shuffle_partitions(spark), 4 * total_bytes // split_bytes)
+    lines = _lines(_read(small.coalesce(tasks), members))
     if total_bytes <= split_bytes:
         return lines
     return lines.union(_unpack_large(files.where(f"length > {split_bytes}"), members, split_bytes))
@@ -61,7 +70,7 @@ def intact_lines(unpacked: DataFrame) -> DataFrame:
 
 
 def damaged_archives(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where("damage IS NOT NULL").selectExpr("dataset", "archive_name", "damage AS reason")
+    return unpacked.where("damage IS NOT NULL").selectExpr(*_ARCHIVE, "damage AS reason")
 
 
 def to_path_name(name: Column | str) -> Column:
@@ -99,15 +108,13 @@ def _empty_files(found: DataFrame) -> DataFrame | None:
 def _unpack_large(files: DataFrame, members: str, split_bytes: int) -> DataFrame:
     """Damage to any member voids its archive, so all byte ranges are checked before any is unpacked."""
     tasks = shuffle_partitions(files.sparkSession)
-    archive = ["dataset", "archive_name"]
     ranges = files.selectExpr(
-        *archive, "path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
-    ).selectExpr(*archive, "path", "start", f"if(start + {split_bytes} < length, start + {split_bytes}, NULL) AS end")
+        *_ARCHIVE, "path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
+    ).selectExpr(*_ARCHIVE, "path", "start", f"if(start + {split_bytes} < length, start + {split_bytes}, NULL) AS end")
     checked = _read(ranges.repartition(tasks, "path", "start"), members=None)
-    damaged = checked.groupBy(*archive).agg(F.min("damage").alias("damage"))
-    intact = ranges.join(damaged, archive, "left_anti").repartition(tasks, "path", "start")
-    # One member inflates in one task, but whatever is done with its lines need not stay there.
-    chunks = _read(intact, members, verify=False).repartition(tasks, *archive, "member", "first_line_no")
+    damaged = checked.groupBy(*_ARCHIVE).agg(F.min("damage").alias("damage"))
+    intact = ranges.join(damaged, _ARCHIVE, "left_anti").repartition(tasks, "path", "start")
+    chunks = _spread(_read(intact, members, verify=False))
     return _lines(chunks.unionByName(damaged, allowMissingColumns=True))
 
 
@@ -116,7 +123,12 @@ def _read(archives: DataFrame, members: str | None, verify: bool = True) -> Data
     return archives.mapInArrow(task, from_arrow_schema(zip_tasks.CHUNK_SCHEMA))
 
 
+def _spread(chunks: DataFrame) -> DataFrame:
+    """One member inflates in one task, but whatever is done with its lines need not stay there."""
+    return chunks.repartition(shuffle_partitions(chunks.sparkSession), *_ARCHIVE, "member", "first_line_no")
+
+
 def _lines(chunks: DataFrame) -> DataFrame:
     return chunks.selectExpr("*", "posexplode_outer(split(text, '\\n', -1)) AS (offset, line)").selectExpr(
-        "dataset", "archive_name", "member", "first_line_no + offset AS line_no", "line", "header", "damage"
+        *_ARCHIVE, "member", "first_line_no + offset AS line_no", "line", "header", "damage"
     )

@@ -37,7 +37,7 @@ def scan_csv(
     """
     header = read_header(spark, path) if header is None else header
     if header is None:
-        raise ValueError(f"{path} holds no header line")
+        return spark.range(0).select()
     text = parse_csv(drop_header_rows(scan_text(spark, path), header), column_names(header, sep), sep)
     return apply_types(text, schema)
 
