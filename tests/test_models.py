@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, run_sql
 from trialyard.models import forecast, sponsors, studies
 from trialyard.plans import estimates as plans
-from trialyard.plans.sql_parts import date_of, items_of
+from trialyard.plans.sql_parts import PARENTS, date_of, items_of
 from trialyard.schema import STUDY_TYPES
 from trialyard.sources.tables import read_table, trials_and_pharma
 
@@ -68,6 +68,18 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
     assert to_own.sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_awkward_sponsors_are_described_exactly(spark, awkward_dir):
+    shares = ", ".join(f"avg(if({rows}, 1, 0))" for rows in sponsors.PROFILE_SHARES.values())
+    per_sponsor = "SELECT sponsor, {} FROM trials WHERE sponsor <> '' GROUP BY sponsor"
+    segments = plans.sponsor_segments(spark, awkward_dir).collect()
+    assert bag(row[:-1] for row in segments) == bag(run_sql(awkward_dir, per_sponsor.format(shares))[1])
+    assert len({row[1:] for row in segments}) == len({row[1:-1] for row in segments})
+
+    scores = plans.unlisted_pharma_scores(spark, awkward_dir).collect()
+    labels = run_sql(awkward_dir, per_sponsor.format(f"count(*), sponsor IN {PARENTS}"))[1]
+    assert bag(row[:-1] for row in scores) == bag(labels) and all(0 <= row.score <= 1 for row in scores)
+
+
 def test_forecast_beats_repeating_last_year(spark, medium_dir):
     columns, exact = run_sql(medium_dir, MONTHLY_COMPLETIONS_SQL)
     found = plans.completions_forecast(spark, medium_dir).toPandas()

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.support import bag, frame, listed, read_rows
-from trialyard.analyses import spellings
+from trialyard.analyses import resolution
 from trialyard.operators.similarity import similar_texts
 from trialyard.plans import spellings as plans
 
@@ -60,9 +60,10 @@ def test_organisations_are_resolved_before_they_are_ranked(spark, as_if_large):
         None: 2,
     }
     rows = [{"id": "x", "sponsor": name} for name, n in sponsors.items() for _ in range(n)]
-    trials = frame(spark, "trials", [*rows, {"id": "y", "collaborators": "Helper Trust||N.I.H."}])
+    lookalikes = [{"id": "z", "collaborators": "Halton Clinic|Walton Clinic"}] * 10
+    trials = frame(spark, "trials", [*rows, {"id": "y", "collaborators": "Helper Trust||N.I.H."}, *lookalikes])
     pharma = frame(spark, "pharma", [("Twig GmbH", "The Birchwod Labs Company"), (None, None)])
-    resolved = {row.name: row for row in spellings.resolve_organisations(trials, pharma).collect()}
+    resolved = {row.name: row for row in resolution.resolve_organisations(trials, pharma).collect()}
 
     birchwood, marlowe = ("Birchwood Labs, Inc.", 13, True, None), ("Université de Marlowe", 7, False, 1)
     assert {name: (row.organisation, *row[4:]) for name, row in resolved.items()} == {
@@ -72,8 +73,7 @@ def test_organisations_are_resolved_before_they_are_ranked(spark, as_if_large):
         **dict.fromkeys(["NIH", "N.I.H."], ("NIH", 3, False, 3)),
         "???": ("???", 1, False, 4),
         "NIA": ("NIA", 1, False, 5),
-        "Helper Trust": ("Helper Trust", 0, False, None),
-        "Twig GmbH": ("Twig GmbH", 0, False, None),
+        **{name: (name, 0, False, None) for name in ("Helper Trust", "Twig GmbH", "Halton Clinic", "Walton Clinic")},
     }
     assert [resolved[name].matched_by for name in list(sponsors)[:3]] == ["main", "format", "spelling"]
 
@@ -98,7 +98,7 @@ def test_conditions_are_merged_by_spelling_and_context(spark):
         for name, (n, title, intervention, _) in names.items()
         for _ in range(n)
     ]
-    merged = spellings.condition_synonyms(frame(spark, "trials", [*rows, {"id": "y"}])).collect()
+    merged = resolution.condition_synonyms(frame(spark, "trials", [*rows, {"id": "y"}])).collect()
     expected = {name: (n, main_name) for name, (n, _, _, main_name) in names.items()}
     assert {row.condition: (row.n, row.main_name) for row in merged} == expected
     leaders = {(row.place, row.main_name, row.merged_n) for row in merged if row.place <= 3}
@@ -114,7 +114,7 @@ def test_planted_typos_are_traced_back_to_their_sponsors(spark, small_dir):
         at = rng.choice([at for at, letter in enumerate(name) if letter.isalpha()])
         planted[name[:at] + "q" + name[at + 1 :]] = name
     trials = frame(spark, "trials", rows + [{"id": "x", "sponsor": typo} for typo in planted])
-    identities = spellings.resolve_organisations(trials, frame(spark, "pharma", []))
+    identities = resolution.resolve_organisations(trials, frame(spark, "pharma", []))
     resolved = dict(listed(identities.select("name", "organisation")))
     assert len(planted) > 30
     assert {typo: resolved[typo] for typo in planted} == planted

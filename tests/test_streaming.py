@@ -23,7 +23,8 @@ WHERE released_at > revised_at + INTERVAL 7 DAYS
 
 
 @pytest.fixture(autouse=True)
-def two_partitions(spark):
+def few_partitions_and_frequent_compaction(spark, monkeypatch):
+    monkeypatch.setattr("trialyard.storage.table.MERGE_FACTOR", 2)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 

@@ -5,11 +5,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import bag, frame, listed
+from tests.awkward_registry import COMPANY_HEADER
+from tests.support import bag, frame, listed, read_rows
 from trialyard.cleaning import clean_trials
 from trialyard.jobs.loading import load_companies
 from trialyard.operators.counts import missing_value_profile
 from trialyard.operators.records import first_line
+from trialyard.plans import deliveries
 from trialyard.sources import text
 from trialyard.sources.csv import parse_csv, scan_csv
 from trialyard.sources.restore import restore_lines
@@ -64,6 +66,14 @@ def test_types_are_inferred_despite_repeated_headers(spark, tmp_path):
     assert listed(declared.select("big", "word")) == [("1", 1), ("9999999999", None)]
 
 
+def test_the_awkward_company_list_reads_as_with_the_standard_library(spark, awkward_dir):
+    lines = [row["line"] for row in read_rows(awkward_dir, "pharma_lines")]
+    records = csv.reader(line for line in lines if line != COMPANY_HEADER and line.strip(" "))
+    table = deliveries.scan_csv(spark, awkward_dir)
+    assert table.columns == COMPANY_HEADER.split(",")
+    assert bag(table) == bag([value or None for value in [*record, *[""] * 5][:5]] for record in records)
+
+
 def test_company_columns_follow_the_header(spark, tmp_path):
     (tmp_path / "list.csv").write_text('Stake,No"te,Parent_Company\n51.5,x,"The ""D"" Co"\n')
     companies = load_companies(spark, str(tmp_path))

@@ -39,7 +39,7 @@ def collaboration_influence(trials: DataFrame, iterations: int = 20) -> DataFram
 
 def distance_to_pharma(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     """Each organisation's fewest links to a parent company, and which one that is; nulls if there is no way."""
-    names = organisations(trials)
+    names = materialize(organisations(trials), "organisations")
     parents = semi_join(names, pharma, "vertex", "parent_company", hot=())
     reached = nearest_sources(collaboration_edges(trials), parents)
     return names.join(reached, "vertex", "left").toDF("organisation", "hops", "nearest_pharma")

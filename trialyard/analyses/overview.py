@@ -93,10 +93,12 @@ def status_by_month(trials: DataFrame, status: str, year: int = REPORT_YEAR, den
 
 
 def completed_by_month(trials: DataFrame, year: int = REPORT_YEAR, dense: bool = True) -> DataFrame:
+    """Completed studies in each month of a year."""
     return status_by_month(trials, COMPLETED, year, dense)
 
 
 def terminated_by_month(trials: DataFrame, year: int = REPORT_YEAR, dense: bool = True) -> DataFrame:
+    """Terminated studies in each month of a year, dated by their completion field."""
     return status_by_month(trials, TERMINATED, year, dense)
 
 

@@ -43,12 +43,6 @@ def field_at(fields: Column | str, position: int) -> Column:
     return F.get(fields, position) if position >= 0 else F.try_element_at(fields, F.lit(position))
 
 
-def is_filled(column: Column | str) -> Column:
-    """True if the text is neither null nor empty. Never null."""
-    column = as_column(column)
-    return F.isnotnull(column) & (column != "")
-
-
 def distinct_items(column: Column | str, sep: str = LIST_SEPARATOR) -> Column:
     """The distinct non-empty tokens of a multi-valued cell, untrimmed; null for a null cell."""
     return F.array_distinct(F.array_remove(split_literal(column, sep), ""))

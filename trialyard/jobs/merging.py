@@ -40,7 +40,8 @@ class StudyStore:
     def merge_export(self, lines: DataFrame, header: str | None) -> None:
         """Replace or add each study of a raw export, taking its line with the highest ``line_id``.
 
-        Lines without an id are ignored. The quarantine is left holding this export's over-long lines.
+        Lines without an id are ignored. The quarantine is left holding this export's over-long lines. An export
+        does not say when a study was edited, so any revision applied afterwards counts as newer.
         """
         self.quarantine.replace(split_export(triage_export(lines, header)).quarantined)
         rows = clean_trials(lines, header).where("id != ''")

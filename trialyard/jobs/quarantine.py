@@ -13,6 +13,8 @@ OUTCOME = "outcome"
 
 
 class Triaged(NamedTuple):
+    """The rows that a job took in, and those that it set aside."""
+
     accepted: DataFrame
     quarantined: DataFrame
 
@@ -23,4 +25,5 @@ def with_outcome(df: DataFrame, failed: str) -> DataFrame:
 
 
 def split_by_outcome(stored: DataFrame) -> Triaged:
+    """The two sides of a table that was partitioned by outcome."""
     return Triaged(*(stored.where(f"{OUTCOME} = '{side}'").drop(OUTCOME) for side in Triaged._fields))

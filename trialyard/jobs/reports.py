@@ -31,6 +31,8 @@ COMPANY_DATASET = "pharma"
 
 
 class Report(NamedTuple):
+    """A report's rows, and the input that could not go into them."""
+
     rows: DataFrame
     left_out: DataFrame
 

@@ -30,6 +30,7 @@ def part_tokens(name: str, text: Column | str, separator: str) -> Column:
 
 
 def intervention_kind_tokens() -> Column:
+    """One token for the kind of each intervention, such as ``DRUG``."""
     return part_tokens("kind", F.regexp_replace("interventions", ":[^|]*", ""), "|")
 
 
@@ -51,6 +52,7 @@ def study_plan_tokens() -> Column:
 
 
 def logistic_regression() -> LogisticRegression:
+    """A classifier with a light ridge penalty, which keeps the weights of the rarer tokens in check."""
     return LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
 
 

@@ -125,6 +125,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 
 
 def _gathered(edges: DataFrame) -> DataFrame:
+    """The edges in no more tasks than their size is worth."""
     return edges.coalesce(min(1 + estimated_bytes(edges) // MIN_TASK_BYTES, 1 << 30))
 
 

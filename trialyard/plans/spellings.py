@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialyard.analyses import spellings
+from trialyard.analyses import resolution, spellings
 from trialyard.plans.sql_parts import PARENTS
 from trialyard.sources.tables import read_table, trials_and_pharma
 
@@ -52,9 +52,9 @@ def near_miss_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation behind every name, and the ranking of non-pharmaceutical sponsors that follows."""
-    return spellings.resolve_organisations(*trials_and_pharma(spark, data_dir))
+    return resolution.resolve_organisations(*trials_and_pharma(spark, data_dir))
 
 
 def condition_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition behind every written name, and the ranking of conditions that follows."""
-    return spellings.condition_synonyms(read_table(spark, data_dir, "trials"))
+    return resolution.condition_synonyms(read_table(spark, data_dir, "trials"))

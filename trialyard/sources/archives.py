@@ -66,10 +66,12 @@ def scan_zipped_text(
 
 
 def intact_lines(unpacked: DataFrame) -> DataFrame:
+    """The lines among the unpacked rows."""
     return unpacked.where("damage IS NULL").drop("damage")
 
 
 def damaged_archives(unpacked: DataFrame) -> DataFrame:
+    """The damaged archives among the unpacked rows, each with the ``reason``."""
     return unpacked.where("damage IS NOT NULL").selectExpr(*_ARCHIVE, "damage AS reason")
 
 

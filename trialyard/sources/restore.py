@@ -24,8 +24,10 @@ def restore_lines(lines: DataFrame, folder: str) -> None:
 
 
 def restore_archives(archives: DataFrame, landing: str) -> None:
-    """Write each archive to ``<landing>/<dataset>/<archive_name>``, from the executors."""
+    """Write each archive to ``<landing>/<dataset>/<archive_name>`` in a new folder, from the executors."""
     files = FileSystem(archives.sparkSession, landing)
+    if files.exists(landing):
+        raise FileExistsError(landing)
     files.make_folder(landing)
     path = F.concat_ws("/", F.lit(files.qualify(landing)), to_path_name("dataset"), to_path_name("archive_name"))
     contents = archives.select(path, "zip_bytes").toDF("path", "content")
