@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from trialyard.analyses.outcomes import outcome_counts
 from trialyard.analyses.overview import sponsor_counts
-from trialyard.functions.dates import month_index, parse_date
+from trialyard.functions.dates import parse_date
 from trialyard.functions.text import distinct_items
 from trialyard.functions.values import parse_enrollment
 from trialyard.operators.counts import group_count, most_frequent, rank_all
 from trialyard.operators.joins import anti_join, flag_matches, not_in_table, semi_join
+from trialyard.operators.rows import date_parts
 from trialyard.schema import OPEN_STATUSES
 
 
@@ -64,9 +65,9 @@ def sponsor_scorecard(trials: DataFrame) -> DataFrame:
 
 def overdue_by_sponsor(trials: DataFrame, as_of: date) -> DataFrame:
     """The sponsors with studies still open although their completion month lies before the month of ``as_of``."""
-    months_late = month_index(F.lit(as_of)) - month_index(parse_date("completion_date"))
-    still_open = trials.where(F.col("status").isin(*OPEN_STATUSES)).withColumn("months_late", months_late)
-    sponsors = still_open.groupBy("sponsor").agg(
+    still_open = date_parts(trials.where(F.col("status").isin(*OPEN_STATUSES)), "completion_date")
+    timed = still_open.withColumn("months_late", F.expr(f"({as_of.year} - year) * 12 + {as_of.month} - month"))
+    sponsors = timed.groupBy("sponsor").agg(
         F.expr("count(*) AS n_open"),
         F.expr("count_if(months_late > 0) AS n_overdue"),
         F.expr("max(months_late) AS max_months"),

@@ -17,7 +17,9 @@ def is_missing(column: Column | str, dtype: str = "string") -> Column:
     """True for null and for NaN, be it a number or that text in any case. ``''`` is not missing."""
     column = as_column(column)
     if dtype == "string":
-        return F.coalesce(F.rlike(column, F.lit(_NAN_TEXT)), F.lit(True))
+        # A look at the first byte spares nearly every value the pattern, which would cost more than the scan.
+        may_be_nan = (column < "!") | F.startswith(column, F.lit("N")) | F.startswith(column, F.lit("n"))
+        return F.coalesce(may_be_nan & F.rlike(column, F.lit(_NAN_TEXT)), F.lit(True))
     if dtype in ("float", "double"):
         return F.isnull(column) | F.isnan(column)
     return F.isnull(column)

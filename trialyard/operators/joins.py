@@ -56,12 +56,15 @@ def not_in_table(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     """The left rows that pass SQL's three-valued ``NOT IN``.
 
     All pass if ``right`` is empty, none if it holds a null, and otherwise those with an unmatched non-null
-    key. Spark's own ``NOT IN`` broadcasts the right side whatever its size, so this is an ordinary anti
-    join and two existence checks.
+    key. Spark's own ``NOT IN`` broadcasts the right side whatever its size, so here two counts of that side
+    decide the case, and only the last needs a join.
     """
-    has_null = right.where(F.isnull(right_key)).exists()
-    passes = ~right.exists() | (F.isnotnull(left_key) & ~has_null)
-    return anti_join(left, right, left_key, right_key, hot).where(passes)
+    n_rows, n_keys = right.agg(F.count("*"), F.count(right_key)).first()
+    if n_rows == 0:
+        return left
+    if n_keys < n_rows:
+        return left.where("false")
+    return anti_join(left.where(F.isnotnull(left_key)), right, left_key, right_key, hot)
 
 
 def _join_keys(left: DataFrame, keys: DataFrame, how: str, hot: HotKeys) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.functions.dates import month_token, parse_date, year_token
-from trialyard.functions.text import as_column, split_literal
+from trialyard.functions.text import as_column, computed_once, split_literal
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -38,8 +38,8 @@ def explode_values(df: DataFrame, column: str, sep: str, out: str) -> DataFrame:
 
 def date_parts(df: DataFrame, column: str) -> DataFrame:
     """Add the numbers ``year`` and ``month`` of a full or partial date; nulls if the text is no date."""
-    date = parse_date(column)
-    return df.withColumns({"year": F.year(date), "month": F.month(date)})
+    dated = df.withColumn("_date", computed_once(parse_date(column)))
+    return dated.withColumns({"year": F.year("_date"), "month": F.month("_date")}).drop("_date")
 
 
 def date_tokens(df: DataFrame, column: str) -> DataFrame:
