@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.operators.joins import key_set
 from trialyard.storage.table import Table
 
 # With these, about one absent key in 700 is taken for a member.
@@ -23,9 +22,10 @@ class BloomFilter:
 
     def build(self, df: DataFrame, column: str) -> None:
         """Replace the filter by one of the non-null values of ``column``."""
-        keys = key_set(df, column, "key")
-        n_words = 64 + keys.count() * BLOOM_BITS_PER_KEY // 64
-        words = keys.select(*_word_and_bits("key", n_words)).groupBy("word").agg(F.expr("bit_or(bits) AS set_bits"))
+        # A repeated key sets the same bits again, so the keys are never shuffled to make them distinct.
+        keys = df.where(F.isnotnull(column))
+        n_words = 64 + keys.agg(F.approx_count_distinct(column)).first()[0] * BLOOM_BITS_PER_KEY // 64
+        words = keys.select(*_word_and_bits(column, n_words)).groupBy("word").agg(F.expr("bit_or(bits) AS set_bits"))
         self.table.replace(words.withColumn("n_words", F.lit(n_words)))
 
     def screen(self, df: DataFrame, column: str, flag: str) -> DataFrame:
