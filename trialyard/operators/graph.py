@@ -40,10 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash each time. Neighbours alone would shrink a graph of any shape by a constant factor, so even a long chain
     takes only logarithmically many steps (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    merges = []
+    merges, kind = [], dict(edges.dtypes)["src"]
     for step in count():
         hashed = _gathered(edges).selectExpr("*", *(f"xxhash64({step}, {end}) AS {end}_hash" for end in edges.columns))
-        offers = hashed.mapInArrow(graph_tasks.label_components, "vertex string, label_hash bigint, label string")
+        offers = hashed.mapInArrow(graph_tasks.label_components, f"vertex {kind}, label_hash bigint, label {kind}")
         lowest = offers.groupBy("vertex").agg(F.expr("min(struct(label_hash, label)).label AS label"))
         merges.append(materialize(lowest, "merges"))
         edges = materialize(undirected(_relabelled(edges, merges[-1], only="src < dst")), "edges")

@@ -15,6 +15,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_EDGES = 1_000_000
 
 
+def lowest_connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the vertices 0 to ``n`` - 1, the lowest vertex that the links connect it to."""
+    root = np.arange(n)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root
+
+
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each vertex with the lowest-hashing vertex that the task's edges connect it to."""
     for edges, names, src, dst in _chunks(batches):
@@ -22,14 +34,7 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         hashes[src], hashes[dst] = edges["src_hash"].to_numpy(), edges["dst_hash"].to_numpy()
         by_hash = np.argsort(hashes)
         rank = np.argsort(by_hash)
-        src, dst, root = rank[src], rank[dst], np.arange(len(names))
-        while len(src):
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-            apart = root[src] != root[dst]
-            src, dst = root[src[apart]], root[dst[apart]]
-        label = by_hash[root]
+        label = by_hash[lowest_connected(len(names), rank[src], rank[dst])]
         yield pa.record_batch({"vertex": names.take(by_hash), "label_hash": hashes[label], "label": names.take(label)})
 
 

@@ -23,6 +23,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -39,13 +42,17 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str, draft: str) -> None:
-        """Make a new small file appear at ``path`` all at once, by way of the unused path ``draft``."""
-        stream = self._fs.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file where there is none yet."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, path: str, text: str, draft: str) -> None:
+        """Make a new small file appear at ``path`` all at once, by way of the unused path ``draft``."""
+        self.write_bytes(draft, text.encode())
         target = self._path(path)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):

@@ -17,9 +17,23 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The stores of one executor share their memory, however many partitions it serves.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a streaming query whose state may outgrow the executors' memory."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store to commit in each batch, and Spark's 200 overwhelm one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # The query takes a copy of the session's settings as it starts.
+    with default_settings(spark, defaults):
+        return writer.start()
+
+
 class StreamJob(ABC):
     """Reads Parquet files as they arrive in an inbox, and keeps its checkpoint and results under ``folder``.
 
@@ -37,13 +51,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        defaults = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # Every partition has a state store to commit in each batch, and Spark's 200 overwhelm one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        # The query takes a copy of the session's settings as it starts.
-        with default_settings(self.spark, defaults):
-            return writer.trigger(**trigger).start()
+        return start_with_state_on_disk(self.spark, writer.trigger(**trigger))
 
     def catch_up(self, inbox: str, files_per_batch: int) -> DataFrame:
         """Process the files that have arrived, and return the result so far."""
