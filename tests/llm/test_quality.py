@@ -25,12 +25,13 @@ def model(spark):
 
 def test_blocked_vote_equals_a_plain_one(model, monkeypatch):
     monkeypatch.setattr(quality, "BLOCK_ROWS", 7)
-    texts = pa.array([f"{prose(n, 2 * n + 1)} {spam(n + 100)}" for n in range(40)])
+    texts = pa.array([f"{prose(n, n * n + 1)} {spam(n + 100)}" for n in range(40)])
     expected = []
     for terms in quality._term_frequencies(texts):
         latent = terms @ model.projection
         nearest = sorted(zip(model.vectors @ latent / np.linalg.norm(latent), model.labels))[-model.neighbours :]
-        expected.append(sum(cosine * label for cosine, label in nearest) / sum(cosine for cosine, _ in nearest))
+        cosines, labels = np.array(nearest).T
+        expected.append(np.average(labels, weights=quality.vote_weight(cosines)))
     assert model.vote(texts) == pytest.approx(expected, abs=1e-5)
     assert min(expected) < 0.1 and max(expected) > 0.9
 

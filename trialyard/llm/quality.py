@@ -1,6 +1,6 @@
 """Document quality by a vote of the nearest labelled documents in a latent semantic space.
 
-A text is a bag of hashed terms of four kinds: its words, their shapes, its bytes, and how often its words and
+A text is a bag of hashed terms of four kinds: its words, their shapes, its bytes, and how soon its words and
 phrases recur. A truncated SVD of the labelled sample's TF-IDF matrix gives the space. The sample's vectors are
 broadcast, and every document is compared with all of them, a block at a time.
 """
@@ -38,7 +38,7 @@ class QualityModel:
     neighbours: int
 
     def vote(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean label of its nearest examples, weighted by their cosines with it."""
+        """For each text, the mean label of its nearest examples, weighted by their similarity to it."""
         terms = _term_frequencies(texts)
         scores = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
         k = min(self.neighbours, len(self.labels))
@@ -46,12 +46,17 @@ class QualityModel:
             block = slice(start, start + BLOCK_ROWS)
             cosines = _unit(terms[block] @ self.projection) @ self.vectors.T
             nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]
-            weights = np.take_along_axis(cosines, nearest, axis=1).clip(0).astype(np.float64)
+            weights = vote_weight(np.take_along_axis(cosines, nearest, axis=1).astype(np.float64))
             total = weights.sum(axis=1)
             np.divide((weights * self.labels[nearest]).sum(axis=1), total, out=scores[block], where=total > 0)
         return np.where(terms[:, :_WORDS].any(axis=1), scores.clip(0, 1), 0.0)
 
 
+def vote_weight(cosine: np.ndarray) -> np.ndarray:
+    """Steeply more for nearer examples, so that a rare kind of junk is not outvoted by distant good texts."""
+    return np.maximum(cosine, 0) / (1.01 - cosine) ** 2
+
+
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 64, neighbours: int = 9
 ) -> QualityModel:
@@ -116,14 +121,18 @@ def _term_frequencies(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack([kind / np.maximum(kind.sum(axis=1, keepdims=True), 1) for kind in kinds], dtype=np.float32))
 
 
-def _histograms(n: int, document: np.ndarray, term: np.ndarray, width: int, weights=None) -> np.ndarray:
-    return np.bincount(document * width + term.astype(np.int64), weights, n * width).reshape(n, width)
+def _histograms(n: int, document: np.ndarray, term: np.ndarray, width: int) -> np.ndarray:
+    return np.bincount(document * width + term.astype(np.int64), minlength=n * width).reshape(n, width)
 
 
 def _recurrences(n: int, document: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """How many of each text's items occur in it once, two or three times, four to seven times and so on."""
-    items, times = np.unique(document << 40 | (hashes >> np.uint64(24)).view(np.int64), return_counts=True)
-    return _histograms(n, items >> 40, np.minimum(np.log2(times), _RECURRENCES - 1), _RECURRENCES, times)
+    """How many of each text's items are new in it, and how many last occurred 1, 2 to 3, 4 to 7... places back."""
+    item = combine(hashes, document.view(np.uint64)).view(np.int64) >> 32
+    item, place = np.divmod(np.sort(item << 32 | np.arange(len(item))), 1 << 32)
+    again = (item[1:] == item[:-1]) & (document[place[1:]] == document[place[:-1]])
+    gaps = np.zeros(len(item))
+    gaps[place[1:][again]] = np.diff(place)[again]
+    return _histograms(n, document, np.minimum(np.frexp(gaps)[1], _RECURRENCES - 1), _RECURRENCES)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
