@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import bag, listed
 from trialyard.storage import scratch
+from trialyard.storage.files import escape_glob
 from trialyard.storage.table import MERGE_FACTOR, Table, same_row_count
 
 
@@ -76,3 +77,37 @@ def test_temporary_scratch_removes_only_what_was_made_in_it(spark):
         passing = scratch.materialize(spark.range(3), "passing").inputFiles()
     assert not any(local(file).exists() for file in passing)
     assert kept.count() == 3
+
+
+def test_rounds_keep_only_the_latest_result(spark):
+    rounds = scratch.Rounds(spark, "numbers")
+    first = rounds.store(spark.range(3))
+    files = first.inputFiles()
+    assert rounds.store(first.where("id > 0")).count() == 2
+    assert not any(local(file).exists() for file in files)
+
+
+def test_upserts_write_only_their_rows_until_they_outgrow_the_rest(spark, table, monkeypatch):
+    monkeypatch.setattr("trialyard.storage.table.MERGE_FACTOR", 4)
+    rows = lambda ids, value: spark.range(*ids, numPartitions=1).selectExpr("id", f"{value} AS value")
+    table.replace(rows((0, 3), 1).union(rows((0, 2), 1)).coalesce(1))
+    [loaded] = table.folders()
+    for ids, value in [((1, 2), 2), ((1, 2), 3), ((2, 3), 0)]:
+        table.upsert(rows(ids, value), ["id"], live="value > 0")
+    assert table.folders()[0] == loaded and spark.read.parquet(escape_glob(table.folders()[-1])).count() == 1
+    assert bag(table.read()) == bag([(0, 1), (0, 1), (1, 3)])
+    table.upsert(rows((10, 2000), 5), ["id"], live="value > 0")
+    assert len(table.folders()) == 1
+    assert bag(table.read().where("id < 10")) == bag([(0, 1), (0, 1), (1, 3)])
+    assert listed(table.look_up(lambda stored: stored.where("id = 2"))) == [(2, 0)]
+
+
+def test_a_run_expires_its_own_old_versions_and_lists_those_of_others(spark, table, monkeypatch):
+    monkeypatch.setattr("trialyard.storage.table.KEPT_VERSIONS", 1)
+    foreign = Path(table.path) / "data-of-another-run"
+    foreign.mkdir(parents=True)
+    for size in range(1, 5):
+        table.replace(spark.range(size))
+    assert len(list(Path(table.path).glob("data-*"))) == 3 and len(list(Path(table.path).glob("_commits/*.json"))) == 2
+    assert str(foreign) in table.superseded() and len(table.superseded()) == 3
+    assert not set(table.folders()) & set(table.superseded()) and table.read().count() == 4

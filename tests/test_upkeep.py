@@ -60,3 +60,11 @@ def test_revisions_may_come_newest_first_and_twice(spark, awkward_dir, store):
     for piece in ("revised_at >= '2024-01-03'", "revised_at < '2023-12-28'", "revised_at < '2024-01-05'"):
         store.apply_revisions(updates.where(piece))
     assert bag(store.studies().select(*TRIAL_COLUMNS, "update_id")) == bag(run_sql(awkward_dir, APPLY_UPDATES_SQL)[1])
+
+
+def test_one_revision_writes_one_row(spark, awkward_dir, store):
+    loaded, revision = store.table.folders(), read_table(spark, awkward_dir, "trial_updates").limit(1)
+    for written in (1, 0):
+        store.apply_revisions(revision)
+        assert store.table.folders()[:1] == loaded
+        assert spark.read.parquet(store.table.folders()[-1]).count() == written

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialyard.analyses.revisions import latest_revisions
-from trialyard.cleaning import clean_trials
+from trialyard.analyses.revisions import REVISION_ORDER, latest_revisions
 from trialyard.jobs.loading import split_export, triage_export
 from trialyard.operators.counts import first_per_group
-from trialyard.operators.joins import anti_join
 from trialyard.operators.sizing import use_all_cores
 from trialyard.schema import TRIAL_COLUMNS
 from trialyard.storage.scratch import materialize
@@ -23,7 +21,10 @@ _ORIGIN = {
 
 
 class StudyStore:
-    """The study table under ``folder``. Each change is all or nothing, and repeating one changes nothing."""
+    """The study table under ``folder``. Each change is all or nothing, and repeating one changes nothing.
+
+    A change writes only the rows that it adds or replaces.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/studies")
@@ -35,7 +36,7 @@ class StudyStore:
 
     def studies(self) -> DataFrame:
         """The rows of the studies now on the registry, with ``from_export``, ``update_id`` and ``revised_at``."""
-        return self.table.read().where("NOT removed").drop("removed")
+        return self.table.read().drop("removed")
 
     def merge_export(self, lines: DataFrame, header: str | None) -> None:
         """Replace or add each study of a raw export, taking its line with the highest ``line_id``.
@@ -43,11 +44,10 @@ class StudyStore:
         Lines without an id are ignored. The quarantine is left holding this export's over-long lines. An export
         does not say when a study was edited, so any revision applied afterwards counts as newer.
         """
-        self.quarantine.replace(split_export(triage_export(lines, header)).quarantined)
-        rows = clean_trials(lines, header).where("id != ''")
-        winners = first_per_group(rows, ["id"], [F.desc("line_id")]).withColumn("from_export", F.lit(True))
-        winners = materialize(_as_stored(winners), "export")
-        self.table.replace(anti_join(self.table.read(), winners, "id", "id").unionByName(winners))
+        accepted, quarantined = split_export(materialize(triage_export(lines, header), "export"))
+        self.quarantine.replace(quarantined)
+        winners = first_per_group(accepted.where("id != ''"), ["id"], [F.desc("line_id")])
+        self._upsert(winners.withColumn("from_export", F.lit(True)))
 
     def apply_revisions(self, updates: DataFrame) -> None:
         """Give each revised study its latest revision as its only row.
@@ -55,10 +55,13 @@ class StudyStore:
         A removal stays in the table as a hidden row, and stored revisions compete with the new ones. So a
         feed may be applied in pieces, in any order and more than once.
         """
-        stored = self.table.read()
-        revisions = stored.where("update_id IS NOT NULL").unionByName(_as_stored(updates))
-        others = anti_join(stored.where("update_id IS NULL"), updates, "id", "id")
-        self.table.replace(others.unionByName(latest_revisions(revisions)))
+        order = F.struct(*REVISION_ORDER)
+        applied = self.table.look_up().where("update_id IS NOT NULL").select("id", order.alias("applied"))
+        rivals = latest_revisions(updates).join(applied, "id", "left")
+        self._upsert(rivals.where(F.isnull("applied") | (order > F.col("applied"))))
+
+    def _upsert(self, rows: DataFrame) -> None:
+        self.table.upsert(_as_stored(rows), ["id"], live="NOT removed")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By folder, the paths that this process has made there. Nothing else is ever removed.
+_own_paths: dict[str, set[str]] = defaultdict(set)
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +17,22 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The URLs of the files that Spark has listed for ``df``, in order. They stay in the JVM until one is asked for."""
+    jvm = df.sparkSession._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    urls = jvm.java.util.ArrayList(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(listed))
+    urls.sort()
+    return urls
+
+
+def input_file_table(df: DataFrame) -> DataFrame:
+    """``input_files`` as a table with the column ``url``, made without passing through Python."""
+    spark = df.sparkSession
+    urls = spark._jsparkSession.createDataset(input_files(df), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(urls.toDF(), spark).toDF("url")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
 
@@ -30,9 +50,17 @@ class FileSystem:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The matching names in a folder, in order."""
+        return [entry.getPath().getName() for entry in self._glob(folder, pattern) or ()]
+
     def last_name(self, folder: str, pattern: str = "*") -> str | None:
         """The matching name that sorts last in a folder, or None if there is none."""
-        entries = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        entries = self._glob(folder, pattern)
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, path: str) -> str:
@@ -57,6 +85,19 @@ class FileSystem:
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(f"{path} was written by another job in the meantime")
+        _own_paths[path.rpartition("/")[0]].add(path)
+
+    def new_path(self, parent: str, prefix: str) -> str:
+        """An unused path with a random name, which ``remove_own`` may remove later."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        _own_paths[parent].add(path)
+        return path
+
+    def remove_own(self, parent: str, keep: Iterable[str] = ()) -> None:
+        """Remove from a folder what this process has put there by ``new_path`` or ``publish_text``, and no more."""
+        for path in _own_paths[parent] - set(keep):
+            self._fs.delete(self._path(path), True)
+            _own_paths[parent].discard(path)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -77,3 +118,6 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(path), True)
             self._fs.cancelDeleteOnExit(self._path(path))
+
+    def _glob(self, folder: str, pattern: str):
+        return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

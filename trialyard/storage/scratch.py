@@ -29,10 +29,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes any arbitrary choice made on the way, and shows Spark the result's
     true size when it picks a join strategy.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, label)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(df.schema).parquet(escape_glob(folder))
+    return _stored(df, scratch_folder(df.sparkSession, label))
+
+
+class Rounds:
+    """Scratch space for an iteration in which each result supersedes the one before."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._files = FileSystem(spark, self._folder)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result that was stored before can no longer be read afterwards."""
+        folder = self._files.new_path(self._folder, "round")
+        stored = _stored(df, folder)
+        self._files.remove_own(self._folder, keep=[folder])
+        return stored
 
 
 @contextmanager
@@ -47,6 +59,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

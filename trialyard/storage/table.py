@@ -2,33 +2,46 @@
 
 A plain folder cannot be overwritten safely: Spark deletes the old files first. Here every write goes to
 a new folder, and a small commit file then names the folders that make up the table. A job that stops
-midway leaves the earlier table in place. Nothing is ever deleted, and a table has one writer at a time.
+midway leaves the earlier table in place. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialyard.operators.counts import first_per_group
+from trialyard.operators.skew import skew_join
 from trialyard.storage.files import FileSystem, escape_glob
 
 # This many appended folders of one generation are merged into one folder of the next.
 MERGE_FACTOR = 8
 
+# A version stays readable while this many later ones are written.
+KEPT_VERSIONS = 10
+
+# Small pages let a filter on the leading key skip most of a file of upserted rows.
+_KEYED_PAGE_ROWS = 1000
+
+Selection = Callable[[DataFrame], DataFrame]
+
 
 class Table:
     """The table stored under ``path``.
 
-    Streaming jobs pass their ``batch`` number with each write. A batch that the table already holds is
-    skipped, which makes it safe for Spark to replay one after a restart.
+    A streaming job gives the id of its query as ``writer`` and its ``batch`` number with each write. A batch that the
+    table already holds is skipped, which makes it safe for Spark to replay one after a restart. The batches of
+    another query are refused, because a query that has lost its checkpoint numbers them from 0 again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", writer: str | None = None):
         self.spark = spark
         self.file_format = file_format
         self.path = path.rstrip("/")
+        self.writer = writer
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -38,14 +51,26 @@ class Table:
         """The folders that make up the table now, oldest first."""
         return self._paths(self._head()["folders"])
 
+    def superseded(self) -> list[str]:
+        """The folders and commit files that the table no longer needs, for removal while nothing uses it.
+
+        A job expires what it has written itself, but never what an earlier run has left.
+        """
+        head = self._head()
+        needed = {*self._paths(head["folders"]), self._commit_path(head["version"])}
+        places = ((self.path, "data-*"), (f"{self.path}/_commits", "*.json"))
+        found = (f"{folder}/{name}" for folder, pattern in places for name in self._files.names(folder, pattern))
+        return [path for path in found if path not in needed]
+
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
-        """The table's rows. Before the first write: no rows of the schema ``if_absent``, or an error."""
+        """The table's current rows. Before the first write: no rows of the schema ``if_absent``, or an error."""
         head = self._head()
-        if head["folders"]:
-            return self._read(head["folders"], StructType.fromJson(head["schema"]))
-        if if_absent is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        return no_rows(self.spark, if_absent)
+        rows = self._latest(head, if_absent)
+        return rows.where(head["live"]) if head.get("live") else rows
+
+    def look_up(self, select: Selection | None = None, if_absent: StructType | str | None = None) -> DataFrame:
+        """The latest rows, live or not, of the keys that ``select`` lets through. It is applied to the scans."""
+        return self._latest(self._head(), if_absent, select)
 
     def replace(
         self,
@@ -56,43 +81,91 @@ class Table:
     ) -> None:
         """Make ``df`` the whole table. ``check`` sees the written rows first and may raise to refuse them."""
         head = self._head()
-        if _holds(head, batch):
+        if self._holds(head, batch):
             return
         folders = [self._write(df, partition_by)]
         if check:
             check(self._read(folders, df.schema))
-        self._commit(head, folders, df.schema, batch)
+        self._commit(head | {"key": None, "live": None}, folders, df.schema, batch)
 
-    def append(
-        self,
-        df: DataFrame,
-        compact: Callable[[DataFrame], DataFrame] | None = None,
-        batch: int | None = None,
-    ) -> None:
+    def append(self, df: DataFrame, compact: Selection | None = None, batch: int | None = None) -> None:
         """Add ``df`` to the table without rewriting it.
 
         Now and then the latest folders are merged, so that their number, and the number of times a row is
         rewritten, grow only with the logarithm of the appends. ``compact`` may then drop superseded rows.
         """
         head = self._head()
-        if _holds(head, batch):
+        if self._holds(head, batch):
             return
         folders = [*head["folders"], self._write(df)]
-        while len(folders) >= MERGE_FACTOR and folders[-MERGE_FACTOR]["generation"] == folders[-1]["generation"]:
+        while _are_due_to_merge(folders):
             rows = self._read(folders[-MERGE_FACTOR:], df.schema)
             merged = self._write(compact(rows) if compact else rows, generation=folders[-1]["generation"] + 1)
             folders[-MERGE_FACTOR:] = [merged]
         self._commit(head, folders, df.schema, batch)
 
+    def upsert(self, df: DataFrame, key: Sequence[str], live: str | None = None, batch: int | None = None) -> None:
+        """Let each row of ``df`` take the place of all stored rows with its ``key``, which is unique and not null.
+
+        Only ``df`` is written. Rows that fail the SQL condition ``live`` are stored but hidden from ``read``. Upserts
+        are merged like appends, and into the other rows once they have outgrown them.
+        """
+        head = self._head() | {"key": list(key), "live": live}
+        if self._holds(head, batch):
+            return
+        base, changes = _base_and_changes([*head["folders"], self._write(df.sortWithinPartitions(*key), upserted=True)])
+        while _are_due_to_merge(changes):
+            merged = self._resolve(changes[-MERGE_FACTOR:], df.schema, key).orderBy(*key)
+            changes[-MERGE_FACTOR:] = [self._write(merged, generation=changes[-1]["generation"] + 1, upserted=True)]
+            if base and self._bytes(changes) > self._bytes(base):
+                base, changes = [self._write(self._resolve(base + changes, df.schema, key))], []
+        self._commit(head, base + changes, df.schema, batch)
+
     def _head(self) -> dict:
         name = self._files.last_name(f"{self.path}/_commits")
         if name is None:
             return {"version": 0, "batch": None, "folders": []}
         return json.loads(self._files.read_text(f"{self.path}/_commits/{name}"))
 
+    def _holds(self, head: dict, batch: int | None) -> bool:
+        if batch is None or head["batch"] is None:
+            return False
+        if head.get("writer", self.writer) != self.writer:
+            raise RuntimeError(f"{self.path} was written under another checkpoint; restore it or use a new folder")
+        return batch <= head["batch"]
+
     def _paths(self, folders: list[dict]) -> list[str]:
         return [f"{self.path}/{folder['name']}" for folder in folders]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:012}.json"
+
+    def _bytes(self, folders: list[dict]) -> int:
+        return sum(map(self._files.size, self._paths(folders)))
+
+    def _latest(self, head: dict, if_absent: StructType | str | None, select: Selection | None = None) -> DataFrame:
+        if head["folders"]:
+            return self._resolve(head["folders"], StructType.fromJson(head["schema"]), head.get("key"), select)
+        if if_absent is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return no_rows(self.spark, if_absent)
+
+    def _resolve(
+        self, folders: list[dict], schema: StructType, key: Sequence[str], select: Selection | None = None
+    ) -> DataFrame:
+        """The rows of these folders that no later upsert among them has replaced."""
+        select = select or (lambda rows: rows)
+        base, changes = _base_and_changes(folders)
+        if not changes:
+            return select(self._read(base, schema))
+        numbered = (self._read([folder], schema).withColumn("_nth", F.lit(n)) for n, folder in enumerate(changes))
+        changed = select(reduce(DataFrame.union, numbered))
+        latest = changed if len(changes) == 1 else first_per_group(changed, key, [F.desc("_nth")], place="_place")
+        if not base:
+            return latest.select(*schema.names)
+        untouched = skew_join(select(self._read(base, schema)), changed.select(*key), key, "left_anti")
+        return untouched.select(*schema.names).union(latest.select(*schema.names))
+
     def _read(self, folders: list[dict], schema: StructType) -> DataFrame:
         paths = self._paths([folder for folder in folders if not folder["empty"]])
         if not paths:
@@ -101,22 +174,30 @@ class Table:
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = (), generation: int = 0) -> dict:
-        name = f"data-{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).save(f"{self.path}/{name}", self.file_format)
-        empty = bool(partition_by) and self._files.last_name(f"{self.path}/{name}", "*=*") is None
-        return {"name": name, "generation": generation, "empty": empty}
+    def _write(self, df: DataFrame, partition_by: Sequence[str] = (), generation: int = 0, upserted=False) -> dict:
+        path = self._files.new_path(self.path, "data")
+        options = {"parquet.page.row.count.limit": _KEYED_PAGE_ROWS} if upserted else {}
+        df.write.partitionBy(*partition_by).save(path, self.file_format, **options)
+        empty = bool(partition_by) and self._files.last_name(path, "*=*") is None
+        return {"name": path.rpartition("/")[2], "generation": generation, "empty": empty, "upserted": upserted}
 
     def _commit(self, head: dict, folders: list[dict], schema: StructType, batch: int | None) -> None:
-        version = head["version"] + 1
-        commit = {
-            "version": version,
-            "batch": head["batch"] if batch is None else batch,
-            "folders": folders,
-            "schema": schema.jsonValue(),
-        }
+        commit = head | {"version": head["version"] + 1, "folders": folders, "schema": schema.jsonValue()}
+        if batch is not None:
+            commit |= {"batch": batch, "writer": self.writer}
         draft = f"{self.path}/{folders[-1]['name']}/_commit.json"
-        self._files.publish_text(f"{self.path}/_commits/{version:012}.json", json.dumps(commit), draft)
+        self._files.publish_text(self._commit_path(commit["version"]), json.dumps(commit), draft)
+        self._expire(oldest_kept=commit["version"] - KEPT_VERSIONS)
+
+    def _expire(self, oldest_kept: int) -> None:
+        """Remove what this run has written and no kept version needs."""
+        if oldest_kept < 2:
+            return
+        kept = [self._commit_path(version) for version in range(oldest_kept, oldest_kept + KEPT_VERSIONS + 1)]
+        commits = (json.loads(self._files.read_text(path)) for path in kept if self._files.exists(path))
+        needed = {path for commit in commits for path in self._paths(commit["folders"])}
+        for folder in (self.path, f"{self.path}/_commits"):
+            self._files.remove_own(folder, keep={*kept, *needed})
 
 
 def same_row_count(source: DataFrame) -> Callable[[DataFrame], None]:
@@ -135,5 +216,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _holds(head: dict, batch: int | None) -> bool:
-    return batch is not None and head["batch"] is not None and batch <= head["batch"]
+def _base_and_changes(folders: list[dict]) -> tuple[list[dict], list[dict]]:
+    changes = [folder for folder in folders if folder.get("upserted")]
+    return [folder for folder in folders if folder not in changes], changes
+
+
+def _are_due_to_merge(folders: list[dict]) -> bool:
+    return len(folders) >= MERGE_FACTOR and folders[-MERGE_FACTOR]["generation"] == folders[-1]["generation"]
