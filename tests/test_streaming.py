@@ -1,17 +1,20 @@
 """Streaming jobs that fail halfway through a batch and resume must end with the same result as one batch query."""
 
 import random
+import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_registry import HEADER
-from tests.support import arrow_table, bag, read_rows, run_sql, settings
+from tests.support import arrow_table, bag, frame, listed, read_rows, run_sql, settings
 from trialyard.plans import streams
 from trialyard.sources.restore import restore_feed
 from trialyard.sources.tables import read_table
 from trialyard.storage.files import FileSystem
+from trialyard.storage.table import Table
 from trialyard.streaming.ingest import ExportIngest
 from trialyard.streaming.monitors import DailyActivity, NonPharmaSponsors, WeeklyConditions
 from trialyard.streaming.studies import ClosedByMonth, CurrentStudies, StatusChanges
@@ -97,3 +100,50 @@ def test_a_restored_feed_takes_several_batches(spark, small_dir, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+
+
+@pytest.mark.parametrize("kind, name", [(CurrentStudies, "studies"), (StatusChanges, "links")])
+def test_a_stored_table_shows_current_rows_and_refuses_a_new_checkpoint(spark, awkward_dir, tmp_path, kind, name):
+    inbox = deliveries(awkward_dir, "trial_updates", tmp_path / "inbox")(0, 1, 2)
+    result = kind(spark, str(tmp_path / "job")).catch_up(inbox, files_per_batch=1)
+    assert bag(Table(spark, str(tmp_path / "job" / name)).read().select("update_id")) == bag(result.select("update_id"))
+    shutil.copytree(tmp_path / "job" / name, tmp_path / "without checkpoint" / name)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        kind(spark, str(tmp_path / "without checkpoint")).catch_up(inbox, files_per_batch=3)
+
+
+def made_up_revisions(numbers):
+    common = {"revised_at": datetime(2024, 1, 1), "removed": False, "status": "COMPLETED", "completion_date": "2023-04"}
+    rows = [{"update_id": n, "id": f"S{n}", "sponsor": f"P{n}", "conditions": f"C{n}", **common} for n in numbers]
+    return arrow_table("trial_updates", rows)
+
+
+def rows_read_by(spark, query):
+    """How many rows the tasks of one run of a stream have read from files."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("kind", [CurrentStudies, ClosedByMonth, StatusChanges, NonPharmaSponsors, WeeklyConditions])
+def test_a_small_batch_does_not_read_the_history(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr("trialyard.storage.table.MERGE_FACTOR", 8)
+    inbox, history = tmp_path / "inbox", 30_000
+    inbox.mkdir()
+    job = kind(spark, str(tmp_path / "job"), *([frame(spark, "pharma", [])] if kind is NonPharmaSponsors else []))
+    for name, numbers in (("large", range(history)), ("small", [7, history])):
+        pq.write_table(made_up_revisions(numbers), inbox / f"{name}.parquet")
+        query = job.start(str(inbox), files_per_batch=1)
+        query.awaitTermination()
+    assert 0 < rows_read_by(spark, query) < history / 5
+
+
+def test_a_new_company_list_ranks_all_sponsors_again(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for numbers, parents, leader in (([1, 2, 3], ["P1"], "P2"), ([4], ["P1"], "P2"), ([5], ["P2"], "P1")):
+        pq.write_table(made_up_revisions(numbers), tmp_path / "inbox" / f"{numbers[0]}.parquet")
+        pharma = frame(spark, "pharma", [("unit", parent) for parent in parents])
+        job = NonPharmaSponsors(spark, str(tmp_path / "job"), pharma, k=1)
+        assert listed(job.catch_up(str(tmp_path / "inbox"), files_per_batch=1)) == [(leader, 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialyard.analyses.timelines import with_period
-from trialyard.functions.dates import month_index
+from trialyard.functions.dates import month_index, parse_date
 from trialyard.functions.text import distinct_items
 from trialyard.operators.counts import group_count
 from trialyard.operators.joins import flag_matches
@@ -16,6 +16,14 @@ from trialyard.schema import CLOSED_STATUSES, COMPLETED, OPEN_STATUSES, TERMINAT
 CUBE_DIMENSIONS = ("status", "study_type", "funder_type")
 
 
+def closure_month(year: int) -> Column:
+    """The month of ``year`` in which a record says that its study was completed or terminated, or else null."""
+    # The text test spares the other years' dates from being parsed.
+    candidate = F.col("status").isin(*CLOSED_STATUSES) & F.contains("completion_date", F.lit(f"{year:04}"))
+    day = parse_date("completion_date")
+    return F.when(candidate, F.when(F.year(day) == year, F.month(day)))
+
+
 def outcome_counts(weight: str = "1") -> list[Column]:
     """The aggregates ``n_completed``, ``n_terminated`` and ``termination_rate``, for rows that count ``weight``."""
     completed, terminated = (f"sum(if(status = '{status}', {weight}, 0))" for status in (COMPLETED, TERMINATED))

@@ -1,5 +1,6 @@
 """What all the streaming jobs have in common: reading an inbox, checkpointing, and dropping second deliveries."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialyard.schema import TABLE_SCHEMAS
 from trialyard.session import default_settings, is_local
+from trialyard.storage.files import FileSystem
 from trialyard.storage.scratch import materialize, temporary_scratch
 from trialyard.storage.table import Table
 
@@ -74,49 +76,42 @@ class RevisionJob(StreamJob):
     """
 
     source = "trial_updates"
+    _query_id: str | None = None
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", writer=self._query_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
 
+    @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query."""
-        return feed
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Update the tables from one batch of ``transform``'s output. After a failure, it gets that batch again."""
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        metadata = f"{self.folder}/checkpoint/metadata"
+        self._query_id = json.loads(FileSystem(self.spark, metadata).read_text(metadata))["id"]
+        # Computing the batch is what saves its state, so that happens just once, even if every write is skipped.
         with temporary_scratch(self.spark):
-            self.apply(rows, batch)
-
+            self.apply(materialize(rows, "batch"), batch)
 
-class CountingJob(RevisionJob):
-    """A job that counts things once, however often the feed delivers them.
-
-    Spark's state store remembers what has been seen, so ``apply`` gets each distinct row of ``sightings`` in
-    one batch only, with its number of ``copies`` in that batch.
-    """
 
-    @abstractmethod
-    def sightings(self, feed: DataFrame) -> DataFrame:
-        """One row for each occurrence of a thing to be counted."""
+def first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each ``key``, ever. Tasks drop the repeats that they see, so a hot key hardly loads the shuffle."""
+    thinned = stream.mapInPandas(lambda frames: (frame.drop_duplicates(key) for frame in frames), stream.schema)
+    return thinned.dropDuplicates(key)
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        # dropDuplicates would send all copies of a row to one task, while an aggregate combines them before the
-        # shuffle. In a stream, current_timestamp is the batch's own, and is the same when the batch is replayed.
-        sightings = self.sightings(feed)
-        seen = (
-            sightings.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*sightings.columns)
-            .agg(F.expr("count(*) AS copies"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        )
-        return seen.where("is_new").drop("is_new")
 
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # Computing the batch is what saves its state, so that happens just once, even if every write is skipped.
-        with temporary_scratch(self.spark):
-            self.apply(materialize(rows, "sightings"), batch)
+def new_with_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the first batch that has it, with its number of ``copies`` in that batch."""
+    # In a stream, current_timestamp is the batch's own, and is the same when the batch is replayed.
+    seen = (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("count(*) AS copies"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+    return seen.where("is_new").drop("is_new")

@@ -1,4 +1,10 @@
-"""Jobs that count what passes through the feed of revisions. Each batch adds its new sightings to stored counts."""
+"""Jobs that count what passes through the feed of revisions.
+
+Running counts live in the state store, which passes on only those that a batch has changed. Counts never fall, so
+the new leaders are among the old leaders and the changed counts, and no batch reads the history.
+"""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,43 +12,49 @@ from pyspark.sql import functions as F
 from trialyard.analyses.conditions import by_condition
 from trialyard.operators.counts import by_count, first_per_group, group_count, sort_by_count, top_k
 from trialyard.operators.joins import anti_join
-from trialyard.streaming.job import CountingJob
+from trialyard.streaming.job import RevisionJob, first_deliveries, new_with_copies
 
 # A revision is late if the feed first sent it more than this many hours after the edit.
 LATE_AFTER_HOURS = 168
 
 
-class NonPharmaSponsors(CountingJob):
+class NonPharmaSponsors(RevisionJob):
     """Keeps the non-pharmaceutical sponsors with the most studies that have ever been revised under their name.
 
-    All sponsors are counted and the ranking is screened afterwards, so a new company list applies at once.
+    All sponsors' counts are stored, and are ranked in full again when the company list or ``k`` has changed.
     """
 
-    _COUNTS = "sponsor string, n bigint"
+    _RANKING = "sponsor string, n bigint, screened_by string"
 
     def __init__(self, spark: SparkSession, folder: str, pharma: DataFrame, k: int = 10):
         super().__init__(spark, folder)
         self.pharma = pharma
         self.k = k
 
-    def sightings(self, feed: DataFrame) -> DataFrame:
-        return feed.where("NOT removed AND sponsor IS NOT NULL").select("sponsor", "id")
+    @cached_property
+    def _screen(self) -> str:
+        """A fingerprint of what the ranking depends on besides the counts."""
+        parents = self.pharma.select("parent_company").distinct()
+        return f"{self.k}:{parents.agg(F.expr('bit_xor(xxhash64(parent_company))')).first()[0]}"
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        studies = feed.where("NOT removed AND sponsor IS NOT NULL").select("sponsor", "id")
+        return group_count(first_deliveries(studies, ["sponsor", "id"]), "sponsor")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        counts = self.table("counts")
-        counts.append(group_count(rows, "sponsor"), compact=_add_up, batch=batch)
-        others = anti_join(_add_up(counts.read()), self.pharma, "sponsor", "parent_company", hot=())
-        self.table("ranking").replace(top_k(others, "sponsor", self.k), batch=batch)
+        counts, ranking = self.table("counts"), self.table("ranking")
+        counts.upsert(rows, ["sponsor"], batch=batch)
+        leaders = ranking.read(self._RANKING).where(F.col("screened_by") == self._screen).drop("screened_by")
+        rivals = counts.read() if leaders.isEmpty() else _highest(leaders.union(rows))
+        others = anti_join(rivals, self.pharma, "sponsor", "parent_company", hot=())
+        ranking.replace(top_k(others, "sponsor", self.k).withColumn("screened_by", F.lit(self._screen)), batch=batch)
 
     def result(self) -> DataFrame:
-        return sort_by_count(self.table("ranking").read(self._COUNTS), "sponsor")
+        return sort_by_count(self.table("ranking").read(self._RANKING).drop("screened_by"), "sponsor")
 
 
-class WeeklyConditions(CountingJob):
-    """Keeps the conditions with the most revisions in each week from Monday to Sunday.
-
-    Only the weeks in which a batch has revisions are ranked again.
-    """
+class WeeklyConditions(RevisionJob):
+    """Keeps the conditions with the most revisions in each week from Monday to Sunday. ``k`` is fixed for a folder."""
 
     _RANKING = "week_start date, place int, condition string, n bigint"
 
@@ -50,26 +62,23 @@ class WeeklyConditions(CountingJob):
         super().__init__(spark, folder)
         self.k = k
 
-    def sightings(self, feed: DataFrame) -> DataFrame:
-        return feed.where("NOT removed AND conditions != ''").selectExpr(
+    def transform(self, feed: DataFrame) -> DataFrame:
+        revisions = feed.where("NOT removed AND conditions != ''").selectExpr(
             "update_id", "date_sub(date(revised_at), weekday(date(revised_at))) AS week_start", "conditions"
         )
+        return group_count(by_condition(first_deliveries(revisions, ["update_id"])), "week_start", "condition")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        counts = self.table("counts")
-        counts.append(group_count(by_condition(rows), "week_start", "condition"), compact=_add_up, batch=batch)
-        # The calendar bounds the number of weeks.
-        weeks = F.broadcast(rows.select("week_start").distinct())
-        totals = _add_up(counts.read().join(weeks, "week_start", "left_semi"))
-        leaders = first_per_group(totals, ["week_start"], by_count("condition"), self.k)
-        ranking = self.result().join(weeks, "week_start", "left_anti").unionByName(leaders)
-        self.table("ranking").replace(ranking, batch=batch)
+        before = self.result()
+        rivals = _highest(before.drop("place").union(rows))
+        leaders = first_per_group(rivals, ["week_start"], by_count("condition"), self.k)
+        self.table("ranking").replace(leaders.select(*before.columns), batch=batch)
 
     def result(self) -> DataFrame:
         return self.table("ranking").read(self._RANKING)
 
 
-class DailyActivity(CountingJob):
+class DailyActivity(RevisionJob):
     """Keeps each day's numbers of revisions, second deliveries, removals, late releases and revised studies."""
 
     _MEASURES = {
@@ -82,10 +91,10 @@ class DailyActivity(CountingJob):
     _DAYS = "revised_day date, " + ", ".join(f"{name} bigint" for name in _MEASURES)
     _LATE = "update_id bigint, id string, revised_at timestamp_ntz, released_at timestamp_ntz"
 
-    def sightings(self, feed: DataFrame) -> DataFrame:
+    def transform(self, feed: DataFrame) -> DataFrame:
         """Each row is a sighting of a revision, of a study on a day, and of that day's deliveries in this batch."""
         late = f"released_at > revised_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
-        return feed.selectExpr(
+        sightings = feed.selectExpr(
             "date(revised_at) AS revised_day",
             f"""stack(3,
                 'revision', update_id, id, revised_at, released_at, removed, {late}, NULL,
@@ -93,6 +102,7 @@ class DailyActivity(CountingJob):
                 'deliveries', NULL, NULL, NULL, NULL, NULL, NULL, current_timestamp()
             ) AS (kind, update_id, id, revised_at, released_at, removed, late, delivered_at)""",
         )
+        return new_with_copies(sightings)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         late = rows.where("late").select("update_id", "id", "revised_at", "released_at")
@@ -109,5 +119,5 @@ class DailyActivity(CountingJob):
         return self.table("late_revisions").read(self._LATE)
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*(name for name in counts.columns if name != "n")).agg(F.expr("sum(n) AS n"))
+def _highest(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*(name for name in counts.columns if name != "n")).agg(F.expr("max(n) AS n"))

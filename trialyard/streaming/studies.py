@@ -1,38 +1,46 @@
 """Jobs that follow each study through its revisions. A batch writes only what it changes."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialyard.analyses.revisions import REVISION_ORDER, latest_revisions, with_previous_status
-from trialyard.operators.counts import fill_missing_months, first_per_group
+from trialyard.analyses.outcomes import closure_month
+from trialyard.analyses.revisions import REVISION_ORDER, with_previous_status
+from trialyard.operators.counts import fill_missing_months
 from trialyard.operators.joins import semi_join
-from trialyard.operators.rows import date_parts
-from trialyard.schema import CLOSED_STATUSES, COMPLETED, REPORT_YEAR, TABLE_SCHEMAS, TRIAL_COLUMNS
+from trialyard.schema import COMPLETED, REPORT_YEAR, TABLE_SCHEMAS, TRIAL_COLUMNS
+from trialyard.storage.scratch import materialize
 from trialyard.streaming.job import RevisionJob
 
 
 class CurrentStudies(RevisionJob):
     """Keeps every study's current record.
 
-    An upsert appends the batch's latest revision of each study, which supersedes earlier ones when the table is
-    read or compacted. Removals are stored too, so that an older revision that arrives later cannot undo one.
+    The state store holds each study's latest revision, and a batch upserts those that it has replaced. Removals
+    are remembered too, so that an older revision that arrives later cannot undo one.
     """
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        # In a stream, current_timestamp is the batch's own. Of two deliveries of a revision, the earlier one wins.
+        stamped = feed.withColumn("age", F.expr("-unix_micros(current_timestamp())"))
+        latest = F.max(F.struct(*REVISION_ORDER, "age", F.struct(*feed.columns).alias("record"))).alias("latest")
+        touched = stamped.groupBy("id").agg(latest, F.expr("min(age) AS this_batch"))
+        return touched.where("latest.age = this_batch").select("latest.record.*")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table("studies").append(latest_revisions(rows), compact=latest_revisions, batch=batch)
+        self.table("studies").upsert(rows, ["id"], live="NOT removed", batch=batch)
 
     def result(self) -> DataFrame:
-        latest = latest_revisions(self.table("studies").read(TABLE_SCHEMAS[self.source]))
-        return latest.where("NOT removed").select(*TRIAL_COLUMNS, "update_id", "revised_at")
+        return self.table("studies").read(TABLE_SCHEMAS[self.source]).select(*TRIAL_COLUMNS, "update_id", "revised_at")
 
 
 class ClosedByMonth(RevisionJob):
     """Keeps a year's monthly counts of completed and terminated studies, going by current records.
 
-    It stores where each study is counted. When a newer revision moves the study, one count falls and one rises.
+    The state store holds where each study is counted. When a newer revision moves it, one count falls and one rises.
     """
 
-    _PLACEMENTS = "id string, revised_at timestamp_ntz, update_id bigint, month int, completed boolean"
+    _PLACEMENT = "revised_at bigint, update_id bigint, month int, completed int"
     _COUNTS = "month int, n_completed bigint, n_terminated bigint"
 
     def __init__(self, spark: SparkSession, folder: str, year: int = REPORT_YEAR):
@@ -40,28 +48,33 @@ class ClosedByMonth(RevisionJob):
         self.year = year
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return date_parts(feed, "completion_date").selectExpr(
+        # Local functions travel to the executors with their code, so the package need not be installed there.
+        def thin_out(frames):
+            return (frame.sort_values(list(REVISION_ORDER)).drop_duplicates("id", keep="last") for frame in frames)
+
+        def move(_, frames, state):
+            before = tuple(state.get) if state.exists else None
+            after = max(row[1:] for frame in frames for row in frame.itertuples(index=False, name=None))
+            if before is None or after > before:
+                state.update(after)
+                counted = [(*place[2:], by) for place, by in ((before, -1), (after, 1)) if place and place[2]]
+                if changes := [(month, by * done, by * (1 - done)) for month, done, by in counted]:
+                    yield pd.DataFrame(changes, columns=["month", "n_completed", "n_terminated"])
+
+        placements = feed.select(
             "id",
-            *REVISION_ORDER,
-            f"if(NOT removed AND status IN {CLOSED_STATUSES} AND year = {self.year}, month, NULL) AS month",
-            f"status = '{COMPLETED}' AS completed",
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', revised_at) AS revised_at"),
+            "update_id",
+            F.coalesce(F.when(~F.col("removed"), closure_month(self.year)), F.lit(0)).alias("month"),
+            F.expr(f"int(status <=> '{COMPLETED}') AS completed"),
         )
+        by_study = placements.mapInPandas(thin_out, placements.schema).groupBy("id")
+        return by_study.applyInPandasWithState(move, self._COUNTS, self._PLACEMENT, "update", "NoTimeout")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        placements, counts = self.table("placements"), self.table("counts")
-        known = semi_join(placements.read(self._PLACEMENTS), rows, "id", "id", hot=())
-        revisions = known.withColumn("known", F.lit(True)).union(rows.withColumn("known", F.lit(False)))
-        placement = f"struct({', '.join(REVISION_ORDER)}, month, completed)"
-        moves = revisions.groupBy("id").agg(
-            F.expr(f"max(if(known, {placement}, NULL)) AS before"), F.expr(f"max({placement}) AS after")
-        )
-        changes = moves.selectExpr("stack(2, before, -1, after, 1) AS (placement, change)").selectExpr(
-            "placement.month", "if(placement.completed, change, 0)", "if(placement.completed, 0, change)"
-        )
-        totals = counts.read(self._COUNTS).union(changes.where("month IS NOT NULL")).groupBy("month")
-        # The counts go first: if the batch is replayed before they are stored, it needs the placements unchanged.
+        counts = self.table("counts")
+        totals = counts.read(self._COUNTS).union(rows).groupBy("month")
         counts.replace(totals.agg(*(F.sum(name).alias(name) for name in ("n_completed", "n_terminated"))), batch=batch)
-        placements.append(latest_revisions(rows), compact=latest_revisions, batch=batch)
 
     def result(self) -> DataFrame:
         return fill_missing_months(self.table("counts").read(self._COUNTS))
@@ -71,30 +84,36 @@ class StatusChanges(RevisionJob):
     """Keeps the revisions that changed a study's status.
 
     Every revision is stored with the status before it. A batch relinks just the studies that it touches, and
-    appends the links that are new or, because a late revision has come in between, different.
+    upserts the links that are new or, because a late revision has come in between, different.
+
+    One study's history may be too long for one entry of the state store, so the links are a table. It is sorted by a
+    hash of the study, the ``bucket``, which lets a batch skip the pages that hold none of its studies.
     """
 
-    _LINKS = "update_id bigint, id string, revised_at timestamp_ntz, status string, from_status string, batch bigint"
+    # A batch with more studies than this touches so many pages that it may as well scan.
+    MAX_LOOKUPS = 20_000
+
+    _LINKS = "bucket int, update_id bigint, id string, revised_at timestamp_ntz, status string, from_status string"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.where("NOT removed AND status != ''").select("update_id", "id", "revised_at", "status")
+        revisions = feed.where("NOT removed AND status != ''")
+        return revisions.selectExpr("hash(id) AS bucket", "update_id", "id", "revised_at", "status")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        known = self.history_of(rows).selectExpr(*rows.columns, "struct(from_status) AS stored")
+        revisions = known.unionByName(rows, allowMissingColumns=True).groupBy(*rows.columns)
+        touched = materialize(revisions.agg(F.expr("max(stored) AS stored")), "revisions")
+        changed = with_previous_status(touched).where("NOT stored <=> struct(from_status)").drop("stored")
+        self.table("links").upsert(changed, ["bucket", "update_id"], live="from_status != status", batch=batch)
+
+    def history_of(self, studies: DataFrame) -> DataFrame:
+        """All stored links, changes or not, of the studies with these values of ``id``."""
+        buckets = studies.select(F.hash("id")).distinct().limit(self.MAX_LOOKUPS + 1).collect()
+        listed = f"bucket IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})"
+        wanted = listed if len(buckets) <= self.MAX_LOOKUPS else "true"
         links = self.table("links")
-        known = semi_join(links.read(self._LINKS), rows, "id", "id")
-        revisions = (
-            known.unionByName(rows, allowMissingColumns=True)
-            .groupBy(*rows.columns)
-            .agg(F.expr("max_by(struct(from_status), batch) AS stored"))
-        )
-        changed = with_previous_status(revisions).where("NOT stored <=> struct(from_status)")
-        stamped = changed.drop("stored").withColumn("batch", F.expr(f"{batch}L"))
-        links.append(stamped, compact=_latest_links, batch=batch)
+        return links.look_up(lambda stored: semi_join(stored.where(wanted), studies, "id", "id"), self._LINKS)
 
     def result(self) -> DataFrame:
-        changes = _latest_links(self.table("links").read(self._LINKS)).where("from_status != status")
+        changes = self.table("links").read(self._LINKS)
         return changes.selectExpr("update_id", "id", "revised_at", "from_status", "status AS to_status")
-
-
-def _latest_links(links: DataFrame) -> DataFrame:
-    return first_per_group(links, ["update_id"], [F.desc("batch")]).drop("place")
