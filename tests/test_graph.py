@@ -45,12 +45,11 @@ def edges_of(spark, links):
 
 @pytest.fixture(params=["one task", "many tasks"])
 def links(request, monkeypatch):
-    """A graph that one task sees whole, with a very long chain, or one of which each task sees only a few edges."""
-    if request.param == "one task":
-        return LINKS + list(pairwise(["chain08", *(f"far{number}" for number in range(500))]))
-    request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(graph, "MIN_TASK_BYTES", 1)
-    return LINKS
+    """A graph with a very long chain, which one task sees whole or of which each task sees only a few edges."""
+    if request.param == "many tasks":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(graph, "MIN_TASK_BYTES", 1)
+    return LINKS + list(pairwise(["chain08", *(f"far{number}" for number in range(500))]))
 
 
 def test_components(spark, links):
@@ -62,14 +61,18 @@ def test_components(spark, links):
     assert sum(map(len, members.values())) == len(neighbours)
 
 
-def test_nearest_sources(spark, links):
-    sources = ["spoke7", "spoke3", "v1", "v2", "alone"]
+def test_nearest_sources(spark, links, monkeypatch):
+    sources = ["spoke7", "spoke3", "v1", "v2", "alone", "ring0", "ring40"]
+    links += pairwise(f"ring{number % 100}" for number in range(101))
+    stored, store = [], graph.Rounds.store
+    monkeypatch.setattr(graph.Rounds, "store", lambda self, df: stored.append(df) or store(self, df))
     ways = defaultdict(list)
     for source in sources:
         for vertex, hops in hops_from(source, neighbours_of(links)).items():
             ways[vertex].append((hops, source))
     found = graph.nearest_sources(edges_of(spark, links), frame(spark, "vertex string", [(name,) for name in sources]))
     assert bag(found) == bag((vertex, *min(options)) for vertex, options in ways.items())
+    assert len(stored) < 25
 
 
 def test_page_rank(spark, as_if_large):

@@ -5,7 +5,7 @@ step gathers the neighbours of a vertex, and joins salt the hubs, so a vertex ma
 Iterations are written to shared scratch space, so a lost executor costs a part of one of them at most.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from trialyard.operators import graph_tasks
 from trialyard.operators.counts import group_count
 from trialyard.operators.sizing import estimated_bytes, fits_broadcast
 from trialyard.operators.skew import hot_keys, hot_keys_if_large, skew_join
-from trialyard.storage.scratch import materialize
+from trialyard.storage.scratch import Rounds, materialize
 
 # PageRank iterations that run as one query, sharing one shuffle of the edges.
 ITERATIONS_PER_QUERY = 5
@@ -26,6 +26,9 @@ MIN_TASK_BYTES = 1 << 20
 # Each step up the chains of parents looks this many times further than the one before.
 LOOKAHEAD_FACTOR = 4
 
+# Most searches end within this many steps, and need no shortcuts.
+STEPS_BEFORE_SHORTCUTS = 6
+
 
 def undirected(links: DataFrame) -> DataFrame:
     """Edges from rows of ``src`` and ``dst`` that may repeat, run either way or be loops."""
@@ -70,7 +73,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     for done in range(iterations):
         if done and done % ITERATIONS_PER_QUERY == 0:
             scores = materialize(scores, "scores")
-        shares = scores.selectExpr("label", "score / degree AS share").hint("shuffle_hash")
+        shares = scores.selectExpr("label", "score / degree AS share")
         received = skew_join(links, shares, "label", hot=hubs)
         scores = received.groupBy("target", "degree").agg(new_score).toDF("label", "degree", "score")
     return vertices.join(scores.select("label", "score"), "label").selectExpr("src AS vertex", "degree", "score")
@@ -79,26 +82,23 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``vertex`` within reach of ``sources``, the ``hops`` to the nearest, and the lowest such ``source``.
 
-    Every step extends the ways found in the step before, by one hop at least and further where a task has the
-    edges. Vertices that can no longer improve leave with their edges, so the later steps are small and long.
+    Each step joins only the vertices that have just improved to the stored edges, which are never rewritten. A
+    search that goes on for long also gets shortcuts along chains, each twice as long as the last, so it crosses a
+    chain in a number of steps that is logarithmic in its length. There is no limit on the hops.
     """
-    ways = materialize(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"), "ways")
-    settled, unsettled = [], ways
-    while True:
-        starts = ways.where("fresh").selectExpr("vertex AS src", "hops", "source")
-        offers = skew_join(_gathered(edges), starts, "src", "left").mapInArrow(
-            graph_tasks.extend_paths, "vertex string, hops int, source string"
-        )
-        rivals = unsettled.withColumn("fresh", F.lit(False)).union(offers.withColumn("fresh", F.lit(True)))
-        best = rivals.groupBy("vertex").agg(F.expr("min(struct(hops, source, fresh)) AS way"))
-        ways = materialize(best.select("vertex", "way.*"), "ways")
-        shortest_fresh = ways.where("fresh").agg(F.min("hops")).first()[0]
-        if shortest_fresh is None:
-            return reduce(DataFrame.union, settled, ways).drop("fresh")
-        # Any way still to be found extends a fresh one, and so is longer than these.
-        settled.append(ways.where(f"hops <= {shortest_fresh}"))
-        unsettled = ways.where(f"hops > {shortest_fresh}")
-        edges = materialize(skew_join(edges, settled[-1].selectExpr("vertex AS dst"), "dst", "left_anti"), "edges")
+    rounds = Rounds(edges.sparkSession, "ways")
+    ways = rounds.store(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"))
+    moves, shortcuts = edges.withColumn("length", F.lit(1)), _chain_shortcuts(edges)
+    hubs = hot_keys_if_large(edges, ["src"])
+    for step in count():
+        frontier = ways.where("fresh").selectExpr("vertex AS src", "hops", "source")
+        if frontier.isEmpty():
+            return ways.drop("fresh")
+        if step >= STEPS_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
+            moves = moves.union(longer)
+        offers = skew_join(moves, frontier, "src", hot=hubs).selectExpr("dst", "hops + length", "source", "true")
+        best = ways.withColumn("fresh", F.lit(False)).union(offers).groupBy("vertex")
+        ways = rounds.store(best.agg(F.expr("min(struct(hops, source, fresh)) AS way")).select("vertex", "way.*"))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
@@ -124,6 +124,23 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
             return state.selectExpr("node", "if(done, top, NULL) AS root", "if(done, int(depth), NULL) AS depth")
 
 
+def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """The ways of 2, 4, 8... links whose inner vertices have just two links, by pointer doubling.
+
+    A way remembers the vertices next to its ends, so that it is never continued back along itself.
+    """
+    inner = group_count(edges, "src").where("n = 2").select("src")
+    ways = edges.selectExpr("src", "dst", "dst AS after_src", "src AS before_dst")
+    onward = materialize(skew_join(ways, inner, "src", "left_semi"), "shortcuts")
+    # A ring could be gone round for ever, but no shortest way is longer than an int.
+    for doublings in range(1, 30):
+        both = onward.join(onward.toDF("dst", "far", "after_dst", "before_far"), "dst").where("after_dst != before_dst")
+        onward = materialize(both.selectExpr("src", "far AS dst", "after_src", "before_far AS before_dst"), "shortcuts")
+        if onward.isEmpty():
+            return
+        yield onward.selectExpr("src", "dst", f"{1 << doublings} AS length")
+
+
 def _gathered(edges: DataFrame) -> DataFrame:
     """The edges in no more tasks than their size is worth."""
     return edges.coalesce(min(1 + estimated_bytes(edges) // MIN_TASK_BYTES, 1 << 30))

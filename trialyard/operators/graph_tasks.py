@@ -5,7 +5,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship this module with each task, so that the package need not be installed on the executors.
@@ -38,29 +37,6 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"vertex": names.take(by_hash), "label_hash": hashes[label], "label": names.take(label)})
 
 
-def extend_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best way to each vertex over the task's edges, from any ``src`` that has ``hops`` and a ``source``."""
-    for edges, names, src, dst in _chunks(batches):
-        known = edges["hops"].is_valid()
-        starts = edges.filter(known)
-        sources = starts["source"].unique().sort()
-        # One number stands for a way, so that fewer hops win and then the lower source.
-        hop = max(len(sources), 1)
-        given = np.full(len(names), np.iinfo(np.int64).max)
-        lowest_first = pc.index_in(starts["source"], sources).to_numpy()
-        given[src[known.to_numpy()]] = starts["hops"].to_numpy().astype(np.int64) * hop + lowest_first
-        best, improved = given, given < np.iinfo(np.int64).max
-        while improved.any():
-            onward, before, best = improved[src], best, best.copy()
-            np.minimum.at(best, dst[onward], before[src[onward]] + hop)
-            improved = best < before
-        found = np.flatnonzero(best < given)
-        hops, source = np.divmod(best[found], hop)
-        yield pa.record_batch(
-            {"vertex": names.take(found), "hops": hops.astype(np.int32), "source": sources.take(source)}
-        )
-
-
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Array, np.ndarray, np.ndarray]]:
     """Chunks of edges, each with its distinct vertices and the positions of ``src`` and ``dst`` among them."""
     held: list[pa.RecordBatch] = []
