@@ -161,3 +161,12 @@ def test_too_few_rows_to_learn_from(spark, size):
     for result in results:
         assert [row[-1] is not None for row in result.collect()] == [True] * size
     assert forecast.completions_forecast(trials, 2022).isEmpty()
+
+
+def test_the_rarest_of_many_tokens_still_moves_the_score(spark):
+    common = [(f"sponsor {n}", ["COMPLETED", "TERMINATED"][n % 2]) for n in range(6000)] * 2
+    rare = [pair for n in range(20) for pair in ((f"safe {n}", "COMPLETED"), (f"risky {n}", "TERMINATED"))]
+    rows = [{"id": name, "sponsor": name, "status": end, "completion_date": "2020"} for name, end in common + rare]
+    risks = studies.termination_risk(frame(spark, "trials", rows)).toPandas()
+    safe, risky = (risks[risks.id.str.startswith(word)].risk.median() for word in ("safe", "risky"))
+    assert safe + 0.002 < risks.risk.mean() < risky - 0.002

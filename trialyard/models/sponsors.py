@@ -1,7 +1,7 @@
 """Models of sponsors, from the make-up of their portfolios."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
@@ -69,7 +69,7 @@ def unlisted_pharma_scores(trials: DataFrame, pharma: DataFrame, folds: int = 4)
     @inheritable_thread_target(trials.sparkSession)
     def score_fold(fold: int) -> DataFrame:
         examples = sponsors.where(f"fold != {fold}").withColumnRenamed("is_pharma", "label")
-        model = fit_tokens(examples, logistic_regression(), vocabulary=4096, min_examples=10)
+        model = fit_tokens(examples, partial(logistic_regression, penalty=3))
         return model.score(sponsors.where(f"fold = {fold}").drop("fold"), positive_probability())
 
     with ThreadPoolExecutor(folds) as pool:

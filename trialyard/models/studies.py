@@ -4,8 +4,6 @@ Each learns from the earlier studies only. ``used_for`` tells whether a row was
 known answer but was held out (``test``), or has none (``score``), so quality can be measured on the output.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,10 @@ from trialyard.models.tokens import (
     fit_tokens,
     intervention_kind_tokens,
     logistic_regression,
+    naive_bayes,
     part_tokens,
     positive_probability,
+    ridge_regression,
     study_plan_tokens,
     token_set,
 )
@@ -34,7 +34,7 @@ def termination_risk(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Dat
         "id", "status", _used_for(closed, "completion_date", holdout_year), study_plan_tokens()
     )
     examples = _training(rows, F.col("status") == TERMINATED)
-    model = fit_tokens(examples, logistic_regression(), vocabulary=4096, min_examples=50)
+    model = fit_tokens(examples, logistic_regression)
     return model.score(rows, positive_probability()).withColumnRenamed("score", "risk")
 
 
@@ -45,9 +45,7 @@ def duration_estimate(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Da
     rows = timed.select(
         "id", _used_for("actual_days IS NOT NULL", "completion_date", holdout_year), "actual_days", study_plan_tokens()
     )
-    # With a vocabulary this small, the normal equations give the fit in one pass.
-    learner = LinearRegression(regParam=0.01, solver="normal")
-    model = fit_tokens(_training(rows, F.ln("actual_days")), learner, vocabulary=512, min_examples=20)
+    model = fit_tokens(_training(rows, F.ln("actual_days")), ridge_regression)
     estimate = F.expr(f"exp(least(greatest(score, 0), {_LONGEST_LOG_DAYS}))")
     return model.score(rows, F.col("prediction")).withColumn("estimated_days", estimate).drop("score")
 
@@ -67,7 +65,7 @@ def fill_study_type(trials: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Data
     seen = rows.where("used_for = 'train'").agg(F.collect_set("study_type")).first()[0]
     types = F.lit(sorted(seen or STUDY_TYPES[:1]))
     examples = _training(rows, F.array_position(types, F.col("study_type")) - 1)
-    model = fit_tokens(examples, NaiveBayes(), vocabulary=4096, min_examples=20)
+    model = fit_tokens(examples, naive_bayes)
     predicted = F.get(types, F.expr("int(round(score))"))
     return model.score(rows, F.col("prediction")).withColumn("predicted_type", predicted).drop("score")
 

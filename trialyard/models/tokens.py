@@ -1,24 +1,38 @@
 """Learning from rows that are described by sets of tokens, such as ``sponsor=Acme`` or ``title=pilot``.
 
-A null input gives no token and an unseen one is ignored, so every row can be scored. The vocabulary has a fixed
-largest size, which bounds the model however much data it learns from.
+Every token reaches the model, however rare: tokens are hashed to features, and a penalty keeps the weights of rare
+ones in check. A null input gives no token and an unseen one has next to no weight, so every row can be scored.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Studies from this year on are held out from training, to test on.
 HOLDOUT_YEAR = 2022
 
+# There are about this many features for each distinct token, up to a number at which more tokens share one.
+FEATURES_PER_TOKEN, MAX_FEATURES = 8, 1 << 22
+
 _GAP = "\t"
 
 
+class TrainingSize(NamedTuple):
+    """What a learner's penalty must be scaled to."""
+
+    examples: int
+    tokens: int
+    features: int
+
+
 def value_token(name: str, value: Column | str) -> Column:
     """One token for a whole value."""
     return F.concat(F.lit(f"{name}="), F.trim(value))
@@ -51,9 +65,20 @@ def study_plan_tokens() -> Column:
     )
 
 
-def logistic_regression() -> LogisticRegression:
-    """A classifier with a light ridge penalty, which keeps the weights of the rarer tokens in check."""
-    return LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
+def logistic_regression(size: TrainingSize, penalty: float = 20) -> LogisticRegression:
+    """A classifier with a ridge penalty that a token outweighs only by occurring in many examples."""
+    return LogisticRegression(regParam=min(penalty / size.examples, 0.01), standardization=False, maxIter=40, tol=1e-4)
+
+
+def ridge_regression(size: TrainingSize, penalty: float = 30) -> LinearRegression:
+    """A regression that shrinks a token's weight by half if it occurs in only ``penalty`` examples."""
+    strength = min(penalty / size.examples, 0.01)
+    return LinearRegression(regParam=strength, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
+
+
+def naive_bayes(size: TrainingSize) -> NaiveBayes:
+    """A classifier with add-one smoothing for each token, spread over the features, most of which are empty."""
+    return NaiveBayes(smoothing=min(size.tokens / size.features, 1))
 
 
 def positive_probability() -> Column:
@@ -76,19 +101,18 @@ class TokenModel:
         return self.fitted.transform(rows).select(*kept, output.alias("score"))
 
 
-def fit_tokens(examples: DataFrame, learner: Estimator, vocabulary: int, min_examples: int) -> TokenModel:
-    """Fit to ``tokens`` and ``label``, using the commonest tokens of those in at least ``min_examples`` rows."""
+def fit_tokens(examples: DataFrame, learner: Callable[[TrainingSize], Estimator]) -> TokenModel:
+    """Fit to ``tokens`` and ``label``."""
     examples = examples.selectExpr("tokens", "double(label) AS label").persist()
     try:
-        varies, mean = examples.selectExpr("min(label) < max(label)", "coalesce(avg(label), 0d)").first()
+        varies, mean, n = examples.selectExpr("min(label) < max(label)", "coalesce(avg(label), 0d)", "count(*)").first()
         if not varies:
             return TokenModel(None, mean)
-        encoder = CountVectorizer(vocabSize=vocabulary, minDF=min_examples, binary=True)
-        encoding = encoder.setInputCol("tokens").setOutputCol("features").fit(examples)
-        features = encoding.transform(examples)
-        if not features.schema["features"].metadata["ml_attr"]["num_attrs"]:
-            return TokenModel(None, mean)
-        return TokenModel(PipelineModel([encoding, _without_summary(learner.fit(features))]), mean)
+        distinct = examples.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
+        features = min(1 << (1024 + FEATURES_PER_TOKEN * distinct).bit_length() - 1, MAX_FEATURES)
+        hashing = HashingTF(numFeatures=features, binary=True, inputCol="tokens", outputCol="features")
+        fitted = learner(TrainingSize(n, distinct, features)).fit(hashing.transform(examples))
+        return TokenModel(PipelineModel([hashing, _without_summary(fitted)]), mean)
     finally:
         examples.unpersist()
 
