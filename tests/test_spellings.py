@@ -123,3 +123,45 @@ def test_planted_typos_are_traced_back_to_their_sponsors(spark, small_dir):
 @pytest.mark.parametrize("plan", [plans.resolve_organisations, plans.condition_synonyms])
 def test_nothing_to_resolve(spark, empty_dir, plan):
     assert plan(spark, empty_dir).isEmpty()
+
+
+def identities(spark, rows, pharma=()):
+    resolved = resolution.resolve_organisations(frame(spark, "trials", rows), frame(spark, "pharma", pharma))
+    return dict(listed(resolved.select("name", "organisation")))
+
+
+def test_lookalike_organisations_stay_apart_and_short_slips_do_not(spark):
+    sizes = {"Clinic": (2, 2, 2), "Hospital": (9, 9, 9), "Institute": (10, 10, 10), "Foundation": (2, 9, 10)}
+    towns = ("Halton", "Walton", "Dalton")
+    apart = {f"{town} {kind}": n for kind, counts in sizes.items() for town, n in zip(towns, counts)}
+    apart |= {"NIH": 300, "NIA": 4, "Zentra": 200, "Corvid Trust": 1, "Corvin Trust": 1}
+    rows = [{"sponsor": name, "conditions": "Flu"} for name, n in (apart | {"Zentar": 1}).items() for _ in range(n)]
+    rows += [{"sponsor": name, "conditions": "Gout|Mumps"} for name in ("Marlowe College", "Marlwoe College")]
+    merged = {"Zentar": "Zentra", "Marlwoe College": "Marlowe College", "Marlowe College": "Marlowe College"}
+    assert identities(spark, rows, [(None, "Zentra")]) == {name: name for name in apart} | merged
+
+
+def test_conditions_need_distinctive_evidence(spark):
+    # Each written name: its rows, the name in their titles, their drugs, and the name that it should get.
+    names = {
+        "Asthma": (30, "Asthma", "A", "Asthma"),
+        "Astma": (1, "Asthma", "A", "Asthma"),
+        "Diabetes": (30, "Diabetes", "B", "Diabetes"),
+        "Diabtes": (1, "Diabetes", "B", "Diabetes"),
+        "Breast Cancer": (30, "Breast Cancer", "C|D", "Breast Cancer"),
+        "Cancer, Breast": (20, "Cancer, Breast", "C|D", "Breast Cancer"),
+        "Hypertension": (200, "Hypertension", "E|Exercise|Diet", "Hypertension"),
+        "Hypotension": (150, "Hypotension", "F|Exercise|Diet", "Hypotension"),
+        "Obesity": (400, "Obesity", "Exercise|Diet", "Obesity"),
+        "Stroke after Fall": (9, "", "G", "Stroke after Fall"),
+        "Fall after Stroke": (5, "", "H", "Fall after Stroke"),
+        "ALS": (40, "ALS", "I", "ALS"),
+        "AMS": (3, "", "J", "AMS"),
+    }
+    rows = [
+        {"conditions": name, "study_title": f"A study of {title}", "interventions": f"{drugs}|DRUG: Placebo"}
+        for name, (n, title, drugs, _) in names.items()
+        for _ in range(n)
+    ]
+    merged = resolution.condition_synonyms(frame(spark, "trials", rows)).select("condition", "main_name")
+    assert dict(listed(merged)) == {name: entry[-1] for name, entry in names.items()}

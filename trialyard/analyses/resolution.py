@@ -11,30 +11,37 @@ from pyspark.sql import functions as F
 from trialyard.analyses.conditions import by_condition
 from trialyard.functions.names import is_one_slip, loose_key, qualifiers, without_legal_form
 from trialyard.functions.text import distinct_items
-from trialyard.operators.counts import first_per_group, most_frequent, rank_all
+from trialyard.operators.counts import first_per_group, group_count, most_frequent, rank_all
 from trialyard.operators.graph import follow_to_roots
 from trialyard.operators.joins import semi_join
 from trialyard.operators.similarity import similar_texts
 from trialyard.operators.skew import skew_join
+from trialyard.schema import LIST_SEPARATOR
 from trialyard.storage.scratch import materialize
 
-# In a shorter name, such as an acronym, one letter makes a different name.
-MIN_FUZZY_LENGTH = 8
-# A misspelling is at least this many times rarer than the right spelling.
-TYPO_RARITY = 3
-# Below this many mentions, counts say too little to tell a real organisation from a misspelling.
-ESTABLISHED_MENTIONS = 10
-# The share of a condition's interventions that must also be tried for another to suggest that they are one.
+# A misspelling is at least this many times rarer than the right spelling: if it occurs once, and if more often, since
+# the very same slip is seldom made twice.
+TYPO_RARITY, REPEATED_TYPO_RARITY = 3, 15
+# Short names have many real neighbours, so each character below this length doubles the rarity that is asked for.
+DISTINCTIVE_LENGTH = 8
+# An item of context is distinctive of two names if they account for this share of its uses.
+DISTINCTIVE_SHARE = 0.5
+# The share of a name's context that must be distinctive of it and another to suggest that they are one.
 MIN_SHARED_CONTEXT = 0.5
+# Interventions that studies of any condition are compared against.
+COMPARATORS = r"(?i)\b(placebo|sham|control|usual care|standard (of )?care|no (intervention|treatment))\b"
+
+_SEVERAL_SHARED = f"coalesce(n_shared >= 2 AND shared >= {MIN_SHARED_CONTEXT}, false)"
 
 
 def resolve_organisations(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     """Give every sponsor, collaborator, company and parent ``name`` the ``organisation`` that it stands for.
 
-    Names are one organisation if they differ only in case, accents, punctuation and legal form, or if a rare
-    one is a typing slip away from a more common one. The organisation takes its most common spelling. ``n``
-    counts the rows that the name sponsors and ``organisation_n`` those of all its spellings. ``non_pharma_place``
-    ranks the sponsoring organisations of which no spelling is a parent company.
+    Names are one organisation if they differ only in case, accents, punctuation and legal form, or if one is a
+    typing slip away from another that is far more common. Less of a difference will do where the two have several
+    distinctive conditions or partners in common. The organisation takes its most common spelling. ``n`` counts the
+    rows that the name sponsors and ``organisation_n`` those of all its spellings. ``non_pharma_place`` ranks the
+    sponsoring organisations of which no spelling is a parent company.
     """
     counted = _organisation_names(trials, pharma)
     names = materialize(_with_form(counted, "name").withColumn("key", without_legal_form("form")), "names")
@@ -43,8 +50,10 @@ def resolve_organisations(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     # A slip may be in the legal form itself, so names are compared both with and without it.
     slips = _near_keys(names.selectExpr("explode(array(form, key))")).where("one_slip")
     pairs = slips.select(without_legal_form("key"), without_legal_form("other")).toDF("key", "other")
-    looks_like_typo = f"weight < {ESTABLISHED_MENTIONS} OR other_weight >= {TYPO_RARITY} * weight"
-    members = skew_join(names, _merge(keys, _towards_weightier(pairs, keys).where(looks_like_typo)), "key")
+    typo_odds = _typo_odds("weight", "other_weight")
+    candidates = _towards_weightier(pairs.distinct(), keys).where(f"{TYPO_RARITY} * {typo_odds} >= 1")
+    evidence = _with_shared_context(candidates, names.select("name", "key"), _organisation_context(trials, pharma))
+    members = skew_join(names, _merge(keys, evidence.where(f"{typo_odds} >= 1 OR {_SEVERAL_SHARED}")), "key")
 
     identities = members.groupBy("root").agg(
         most_frequent("name", "mentions").alias("organisation"),
@@ -71,10 +80,12 @@ def condition_synonyms(trials: DataFrame) -> DataFrame:
     """Give every written ``condition`` the ``main_name`` of the condition that it stands for.
 
     Names that differ only in case, accents and punctuation are always merged. Different diseases can be spelled
-    much alike, so a name within two edits of a better established one needs evidence from its studies too:
-    either they mostly try the same interventions, or the name is a single slip away, appears in none of their
-    titles, and the other does or is far more common. Names with different numbers or letters, as in "Type 1"
-    and "Type 2", stay apart. ``n`` counts a name's rows, ``merged_n`` sums them, and ``place`` ranks the sums.
+    much alike, so a name within two edits of a better established one, or with its words in another order, needs
+    evidence from its studies too. Either they mostly try several interventions that are distinctive of the two, where
+    comparators such as a placebo never count. Or the name is a single slip or reordering away, and tries nothing but
+    such interventions, or appears in none of their titles while the other does or is far more common. Names with
+    different numbers or letters, as in "Type 1" and "Type 2", stay apart. ``n`` counts a name's rows, ``merged_n``
+    sums them, and ``place`` ranks the sums.
     """
     rows = by_condition(trials)
     counted = rows.groupBy("condition").agg(
@@ -83,11 +94,13 @@ def condition_synonyms(trials: DataFrame) -> DataFrame:
     names = materialize(_with_form(counted, "condition").withColumnRenamed("form", "key"), "names")
     keys = names.groupBy("key").agg(F.expr("struct(sum(n_titled) > 0 AS titled, sum(n) AS n) AS weight"))
 
-    candidates = materialize(_towards_weightier(_near_keys(names.select("key")), keys), "candidates")
-    looks_like_typo = f"""one_slip AND NOT weight.titled
-                          AND (other_weight.titled OR other_weight.n >= {TYPO_RARITY} * weight.n)"""
-    evidence = candidates.join(_shared_context(candidates, names, rows), ["key", "other"], "left")
-    links = evidence.where(f"shared >= {MIN_SHARED_CONTEXT} OR ({looks_like_typo})")
+    pairs = _near_keys(names.select("key")).union(_reordered_keys(keys))
+    candidates = _towards_weightier(pairs.groupBy("key", "other").agg(F.expr("max(one_slip) AS one_slip")), keys)
+    treatments = F.filter(distinct_items("interventions"), lambda name: ~name.rlike(COMPARATORS))
+    context = trials.select(distinct_items("conditions").alias("names"), treatments.alias("items"))
+    evidence = _with_shared_context(candidates, names.select("condition", "key"), context)
+    typo_odds = f"if(other_weight.titled, {REPEATED_TYPO_RARITY}, 1) * {_typo_odds('weight.n', 'other_weight.n')}"
+    links = evidence.where(f"{_SEVERAL_SHARED} OR one_slip AND (shared = 1 OR NOT weight.titled AND {typo_odds} >= 1)")
     members = skew_join(names, _merge(keys, links), "key")
 
     merged = members.groupBy("root").agg(
@@ -117,6 +130,14 @@ def _organisation_names(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     )
 
 
+def _organisation_context(trials: DataFrame, pharma: DataFrame) -> DataFrame:
+    """The ``names`` in each study or entry, and as their ``items`` each other and what is studied."""
+    team = distinct_items(F.concat_ws(LIST_SEPARATOR, "sponsor", "collaborators"))
+    topics = distinct_items(F.concat_ws(LIST_SEPARATOR, "sponsor", "collaborators", "conditions"))
+    entry = F.array_compact(F.array_distinct(F.array("company", "parent_company")))
+    return trials.select(team.alias("names"), topics.alias("items")).union(pharma.select(entry, entry))
+
+
 def _with_form(names: DataFrame, column: str) -> DataFrame:
     """Add ``form``, the loose key. A name of punctuation alone stays as it is and matches no other."""
     keyed = names.withColumn("form", loose_key(column))
@@ -125,28 +146,50 @@ def _with_form(names: DataFrame, column: str) -> DataFrame:
 
 def _near_keys(keys: DataFrame) -> DataFrame:
     """Each ``key`` with every ``other`` within two edits that has the same qualifiers."""
-    texts = keys.toDF("key").where(f"length(key) >= {MIN_FUZZY_LENGTH}").distinct()
+    texts = keys.toDF("key").distinct()
     pairs = similar_texts(texts, texts, 2).toDF("key", "other", "distance")
     alike = pairs.where(qualifiers("key") == qualifiers("other"))
     return alike.select("key", "other", is_one_slip("key", "other", "distance").alias("one_slip"))
 
 
+def _reordered_keys(keys: DataFrame) -> DataFrame:
+    """Each ``key`` with the weightiest ``other`` that has the same words, which counts as one slip."""
+    bags = keys.withColumn("words", F.struct(F.sort_array(F.split("key", " ")), qualifiers("key")))
+    leaders = bags.groupBy("words").agg(F.expr("min_by(key, struct(NOT weight.titled, -weight.n, key)) AS other"))
+    return bags.join(leaders, "words").where("key != other").selectExpr("key", "other", "true AS one_slip")
+
+
+def _typo_odds(n: str, other_n: str) -> str:
+    """SQL for how many times commoner ``other`` is than it must be for ``key`` to pass for a misspelling of it."""
+    shortness = f"pow(2, greatest({DISTINCTIVE_LENGTH} - length(other), 0))"
+    return f"{other_n} / ({n} * if({n} = 1, {TYPO_RARITY}, {REPEATED_TYPO_RARITY}) * {shortness})"
+
+
 def _towards_weightier(pairs: DataFrame, keys: DataFrame) -> DataFrame:
     """The pairs whose ``other`` outweighs their ``key``. Following these can never lead in a circle."""
     weighed = pairs.join(keys, "key").join(keys.toDF("other", "other_weight"), "other")
     return weighed.where("other_weight > weight OR (other_weight = weight AND other < key)")
 
 
-def _shared_context(candidates: DataFrame, names: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each pair, the part ``shared`` of the interventions for ``key`` that are also tried for ``other``."""
+def _with_shared_context(candidates: DataFrame, names: DataFrame, context: DataFrame) -> DataFrame:
+    """Add ``n_shared``, the items distinctive of ``key`` and ``other``, and ``shared``, their part in the key's uses.
+
+    ``names`` has each name and its key, and ``context`` has rows of ``names`` that go with ``items``.
+    """
+    candidates = materialize(candidates, "candidates")
     involved = semi_join(names, candidates.selectExpr("explode(array(key, other)) AS key"), "key", "key")
-    tried = rows.select("condition", F.explode(distinct_items("interventions")).alias("intervention"))
-    keyed = skew_join(tried, materialize(involved.select("condition", "key"), "involved"), "condition")
-    context = materialize(keyed.select("key", "intervention").distinct(), "context")
-    own = skew_join(context, candidates.select("key", "other"), "key")
-    theirs = context.selectExpr("key AS other", "intervention", "true AS also")
-    both = own.join(theirs, ["other", "intervention"], "left")
-    return both.groupBy("key", "other").agg(F.expr("count(also) / count(*) AS shared"))
+    mentions = context.selectExpr("explode(names) AS name", "items")
+    keyed = skew_join(mentions, materialize(involved.toDF("name", "key"), "involved"), "name")
+    own_items = keyed.selectExpr("key", "explode(array_remove(items, name)) AS item")
+    overall = group_count(context.selectExpr("explode(items) AS item"), "item").toDF("item", "n_overall")
+    uses = materialize(group_count(own_items, "key", "item").join(overall, "item"), "context")
+    own = skew_join(uses, candidates.select("key", "other"), "key")
+    both = own.join(uses.selectExpr("key AS other", "item", "n AS other_n"), ["other", "item"], "left")
+    distinctive = f"n + other_n >= {DISTINCTIVE_SHARE} * n_overall"
+    shared = both.groupBy("key", "other").agg(
+        F.expr(f"count_if({distinctive}) AS n_shared"), F.expr(f"sum(if({distinctive}, n, 0)) / sum(n) AS shared")
+    )
+    return candidates.join(shared, ["key", "other"], "left")
 
 
 def _merge(keys: DataFrame, links: DataFrame) -> DataFrame:
