@@ -10,10 +10,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.sample_delivery import EXPORT
-from tests.support import bag, frame, listed, read_rows, zipped
-from trialyard.jobs.reports import archive_report
-from trialyard.jobs.staging import read_staged, stage_archives
+from tests.sample_delivery import EXPORT, HEADER, LONG_LINE
+from tests.support import bag, frame, listed, read_rows, run_sql, write_tables, zipped
+from trialyard.jobs.reports import archive_report, registry_report
+from trialyard.jobs.staging import read_staged, stage_archives, stage_exports
 from trialyard.plans import deliveries
 from trialyard.sources import archives, zip_tasks
 from trialyard.sources.tables import read_table
@@ -174,3 +174,69 @@ def test_report_on_chosen_datasets_and_year(spark, landing, delivery):
     assert listed(report.rows.where("section = 'COMPLETED' AND n > 0")) == [("autumn", "COMPLETED", 12, "Dec", 1)]
     assert report.left_out.isEmpty()
     assert archive_report(spark, landing, f"{delivery}/pharma.csv", ["spring"]).left_out.count() == 2
+
+
+def test_any_flipped_bit_has_the_same_effect_in_memory_and_in_storage(tmp_path, monkeypatch):
+    def outcome(**source):
+        batch = pa.RecordBatch.from_pylist([{"dataset": "d", "archive_name": "a", **source}])
+        chunks = [chunk for part in zip_tasks.read_archives([batch], "*.csv") for chunk in part.to_pylist()]
+        return [(chunk["damage"] is None, chunk["member"], chunk["text"]) for chunk in chunks]
+
+    sound, file = zipped({"a.csv": "h\nx\n" * 9, "b.txt": "note"}), tmp_path / "a.zip"
+    for at, bit in product(range(len(sound)), range(8)):
+        # Deliberately corrupted for the test.
+        content = sound[:at] + bytes([sound[at] ^ 1 << bit]) + sound[at + 1 :]
+        file.write_bytes(content)
+        with monkeypatch.context() as patch:
+            patch.setattr(zip_tasks, "HELD_BYTES", 0)
+            stored = outcome(path=f"file:{file}", start=0, end=None)
+        assert stored == outcome(zip_bytes=content), (at, bit)
+
+
+def test_a_wrong_compression_method_is_damage_at_any_size(spark, tmp_path):
+    content = bytearray(zipped({f"{number}.csv": EXPORT for number in range(6)}))
+    # Deliberately corrupted for the test: the directory now claims that a deflated member is bzip2.
+    content[content.index(b"PK\x01\x02") + 10] ^= 4
+    (tmp_path / "bad.zip").write_bytes(content)
+    small, large = (listed(archives.scan_zipped_text(spark, str(tmp_path), split_bytes=size)) for size in (10**6, 1000))
+    assert small == large and [row[-1] for row in small] == ["OSError: Invalid data stream"]
+
+
+def test_long_names_come_back_unchanged(spark, tmp_path):
+    names = [("臨床試験" * 40 + ".zip", "登録" * 100), ("~" + "0" * 64, ""), ("plain.zip", "登録" * 100)]
+    data_dir = write_tables(tmp_path, {"trial_archives": [(*pair, zipped({"a.csv": "x"})) for pair in names]})
+    split = archives.scan_zipped_text(spark, deliveries._landing(spark, data_dir), split_bytes=50)
+    for lines in (deliveries.stage_archives(spark, data_dir), split):
+        assert bag(lines.select("archive_name", "dataset")) == bag(names)
+
+
+def test_staged_exports_are_plain_files_that_the_table_report_takes(spark, delivery, tmp_path):
+    (tmp_path / "landing" / "the autumn").mkdir(parents=True)
+    later = zipped({"z.csv": f"{LONG_LINE}\n{HEADER}", "marked.csv": f"\ufeff{LONG_LINE}"})
+    (tmp_path / "landing" / "the autumn" / "2.zip").write_bytes(later)
+    (tmp_path / "landing" / "the autumn" / "1.zip").write_bytes(zipped({"z.csv": EXPORT}))
+    staged = stage_exports(spark, str(tmp_path / "landing"), str(tmp_path / "staging"))
+    rows, set_aside = registry_report(spark, staged.folder, "the autumn", companies_folder=delivery)
+    assert bag(rows) == bag(registry_report(spark, delivery, "trials").rows)
+    assert bag(set_aside.select("raw_line")) == bag([(LONG_LINE,), (f"\ufeff{LONG_LINE}",)])
+
+
+def test_staged_report_of_each_dataset(spark, data_dir, tmp_path):
+    exports = defaultdict(list)
+    for dataset, _, _, lines in sorted(members_of(data_dir)):
+        exports[dataset] += lines
+    by_company = deliveries.REGISTRY_REPORT_SQL.replace(
+        "fields[1] AS company, fields[2] AS parent_company", "fields[1] AS company, fields[1] AS parent_company"
+    )
+    expected, companies = [], read_rows(data_dir, "pharma_lines")
+    for dataset, lines in filter(lambda export: export[1], exports.items()):
+        numbered = [(number, "file", line) for number, line in enumerate(lines)]
+        alone = write_tables(tmp_path, {"trial_lines": numbered, "pharma_lines": companies})
+        rows = run_sql(alone, deliveries.REGISTRY_REPORT_SQL)[1]
+        screened = [row[1:] for row in run_sql(alone, by_company)[1] if row[0] == "top_non_pharma_sponsors"]
+        rows += [("top_non_company_sponsors", *row) for row in screened]
+        fates = Counter("set_aside" if line.count("\t") > 13 else "loaded" for line in lines if line != lines[0])
+        fates["header"] = lines.count(lines[0])
+        rows += [("lines", place, fate, fates[fate]) for place, fate in enumerate(["header", "set_aside", "loaded"], 1)]
+        expected += [(dataset, *row) for row in rows]
+    assert bag(deliveries.staged_registry_report(spark, data_dir)) == bag(expected)

@@ -47,6 +47,9 @@ def test_archive_commands(output_of, delivery, tmp_path):
     assert output_of("stage-archives", landing, tmp_path / "staging").count() == 12
     report = output_of("archive-report", landing, f"{delivery}/pharma.csv", "--dataset", "autumn")
     assert listed(report.where("section = 'studies'")) == [("autumn", "studies", 1, None, 9)]
+    staged = output_of("staged-report", landing, f"{delivery}/pharma.csv", "--staging", tmp_path / "exports")
+    assert listed(staged.where("section = 'study_count'")) == [("autumn", "study_count", 1, None, 9)]
+    assert output_of("superseded", tmp_path / "exports").isEmpty()
 
 
 def test_stream_command(output_of, small_dir, tmp_path):
@@ -55,5 +58,6 @@ def test_stream_command(output_of, small_dir, tmp_path):
     pq.write_table(arrow_table("trial_updates", read_rows(small_dir, "trial_updates")), inbox / "all.parquet")
     current = output_of("stream", "current-studies", inbox, tmp_path / "job")
     assert current.count() == len(run_sql(small_dir, STREAM_CURRENT_STUDIES_SQL)[1])
+    assert output_of("publish", tmp_path / "job" / "studies", tmp_path / "typed").count() == current.count()
     with pytest.raises(SystemExit, match="needs --pharma"):
         output_of("stream", "non-pharma-sponsors", inbox, tmp_path / "other")

@@ -8,12 +8,12 @@ from hypothesis import strategies as st
 from tests.awkward_registry import COMPANY_HEADER
 from tests.support import bag, frame, listed, read_rows
 from trialyard.cleaning import clean_trials
-from trialyard.jobs.loading import load_companies
+from trialyard.jobs.loading import load_companies, pharma_parents
 from trialyard.operators.counts import missing_value_profile
 from trialyard.operators.records import first_line
 from trialyard.plans import deliveries
 from trialyard.sources import text
-from trialyard.sources.csv import parse_csv, scan_csv
+from trialyard.sources.csv import describe_types, parse_csv, scan_csv, scan_multiline_csv
 from trialyard.sources.restore import restore_lines
 
 # Every example costs a Spark job, so there are few examples of many rows each.
@@ -56,11 +56,11 @@ def test_broken_quoting_still_gives_one_row_per_line(spark):
 
 def test_types_are_inferred_despite_repeated_headers(spark, tmp_path):
     header = "a.b;big;ratio;word;;WORD"
-    (tmp_path / "list.csv").write_text(f"{header}\n1;1;1;1;;x\n\n{header}\n;9999999999;0.5;NaN\n")
+    (tmp_path / "list.csv").write_text(f"{header}\n1;1;1;1;;x\n\n{header}\n;9999999999;0.5;NAN\n")
     table = scan_csv(spark, str(tmp_path), sep=";")
     assert table.columns == ["a.b", "big", "ratio", "word", "_c4", "WORD_c5"]
     assert [dtype for _, dtype in table.dtypes] == ["int", "bigint", "double", "string", "string", "string"]
-    assert listed(table) == [(1, 1, 1.0, "1", None, "x"), (None, 9999999999, 0.5, "NaN", None, None)]
+    assert listed(table) == [(1, 1, 1.0, "1", None, "x"), (None, 9999999999, 0.5, "NAN", None, None)]
     assert listed(missing_value_profile(table)) == [(1, 0, 0, 1, 2, 1)]
     declared = scan_csv(spark, str(tmp_path), sep=";", schema={"word": "int"})
     assert listed(declared.select("big", "word")) == [("1", 1), ("9999999999", None)]
@@ -109,3 +109,33 @@ def test_restored_lines_read_back_unchanged(spark, tmp_path):
     rows = [(text.BYTE_ORDER_MARK + "a",), ("",), (" \x0b\x85",), (text.BYTE_ORDER_MARK,), ("",)] * 5
     restore_lines(frame(spark, "line string", rows).repartition(3, "line"), str(tmp_path / "lines"))
     assert bag(text.scan_text(spark, str(tmp_path / "lines"))) == bag(rows)
+
+
+def test_inference_takes_the_first_type_that_fits_every_value(spark, tmp_path):
+    # Two values of a column, its type, and how many distinct values they are under it.
+    cases = [
+        ("+7", "007", "int", 1),
+        ("1", "2147483648", "bigint", 2),
+        ("NaN", "9" * 20, "double", 2),
+        ("-0.0", "0e3", "double", 1),
+        ("TRUE", "true", "boolean", 1),
+        ("2024-02-29", "", "date", 1),
+        ("2024-02-29", "2024-02-29T00:00:00.000", "timestamp", 1),
+        ("2023-02-29", "2023-02-28", "string", 2),
+        ("1", " 1", "string", 2),
+        ("yes", "no", "string", 2),
+        ('"1\n"', '"1\r\n"', "string", 2),
+        ("", '""', "string", 0),
+    ]
+    rows = [[f"c{pos}" for pos in range(len(cases))], *list(zip(*cases))[:2]]
+    (tmp_path / "typed.csv").write_bytes("".join(",".join(row) + "\n" for row in rows).encode())
+    described = describe_types(scan_multiline_csv(spark, str(tmp_path))).orderBy("pos")
+    assert listed(described.select("inferred_type", "n_distinct")) == [case[2:] for case in cases]
+
+
+def test_the_parent_column_is_chosen_by_name_or_position(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("Owner,Company\nBig,Small\n")
+    chosen = [listed(pharma_parents(spark, str(tmp_path), column)) for column in ("Owner", "company", 1)]
+    assert chosen == [[("Big",)], [("Small",)], [("Small",)]]
+    with pytest.raises(ValueError, match="no column 'Parent_Company'"):
+        pharma_parents(spark, str(tmp_path))

@@ -53,11 +53,29 @@ def stage_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def registry_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report missing values and the headline answers for an export."""
-    rows, set_aside = reports.registry_report(spark, args.folder, args.dataset, args.year, args.companies)
+    rows, set_aside = reports.registry_report(
+        spark,
+        args.folder,
+        args.dataset,
+        args.year,
+        args.companies,
+        parent_column=args.parent_column,
+        companies_folder=args.companies_folder,
+    )
     _show_if_any("Lines set aside", set_aside, args)
     return rows.orderBy("section", "place")
 
 
+def staged_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Unpack each zipped dataset into plain export files, and report missing values and the headline answers."""
+    exclusions = reports.EXCLUSIONS | {"top_non_pharma_sponsors": args.parent_column}
+    rows, damaged = reports.staged_registry_report(
+        spark, args.landing, args.companies, args.dataset, args.year, exclusions, args.staging
+    )
+    _show_if_any("Damaged archives", damaged, args)
+    return rows.orderBy("dataset", "section", "place")
+
+
 def archive_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report the headline answers for each zipped dataset."""
     rows, damaged = reports.archive_report(spark, args.landing, args.companies, args.dataset, args.year)
@@ -97,6 +115,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders and files that a stored table no longer needs."""
+    return spark.createDataFrame([(path,) for path in Table(spark, args.table).superseded()], "path string")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialyard", description="Spark jobs for a registry of clinical studies.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,8 +142,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_export, "folder", "dataset", "target")
     report = add(registry_report, "folder", "dataset", year=True)
     report.add_argument("--companies", default=reports.COMPANY_DATASET, help="the dataset name of the company list")
-    for zipped in (add(stage_archives, "landing", "staging"), add(archive_report, "landing", "companies", year=True)):
+    report.add_argument("--companies-folder", help="where the company list lies, if not beside the export")
+    staged = add(staged_report, "landing", "companies", year=True)
+    staged.add_argument("--staging", help="keep the plain export files under this folder")
+    for screened in (report, staged):
+        screened.add_argument("--parent-column", default=loading.PARENT_COLUMN, help="the column of excluded names")
+    by_position = add(archive_report, "landing", "companies", year=True)
+    for zipped in (add(stage_archives, "landing", "staging"), by_position, staged):
         zipped.add_argument("--dataset", action="append", help="only this dataset; may be repeated")
+    add(superseded, "table")
     add(validate, "trials", "target")
     add(publish, "trials", "target")
     updates = add(update, "store")
@@ -148,11 +178,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=60 if len(result.columns) > 1 else False)
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Plain Parquet, or the accepted rows of a table that another command has stored."""
+    """Plain Parquet, or the current, accepted rows of a table that another command has stored."""
     stored = Table(spark, path)
     if not stored.exists():
         return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)

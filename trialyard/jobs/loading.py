@@ -1,12 +1,12 @@
 """Load the delivered registry export and company list."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialyard.cleaning import TOO_LONG, company_records, parse_export
+from trialyard.functions.text import as_column
 from trialyard.jobs.quarantine import OUTCOME, Triaged, split_by_outcome, with_outcome
 from trialyard.operators.records import drop_header_rows
 from trialyard.operators.rows import drop_columns_containing
@@ -15,7 +15,7 @@ from trialyard.sources.csv import apply_types, column_names, parse_csv
 from trialyard.sources.text import dataset_path, read_header, scan_text
 from trialyard.storage.table import Table
 
-log = logging.getLogger(__name__)
+PARENT_COLUMN = "Parent_Company"
 
 
 def load_export(spark: SparkSession, folder: str, dataset: str, target: str, header: str | None = None) -> Triaged:
@@ -44,25 +44,40 @@ def split_export(stored: DataFrame) -> Triaged:
 
 
 def load_companies(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, header: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str] | None = None,
+    header: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The company list from CSV files, under the header's names in lower case.
+    """The company list from CSV files, under the header's names in lower case, or by position under ``columns``.
 
     Columns whose name holds a double quote are dropped. The others get the types in ``schema``, or inferred
-    ones without it. ``header`` defaults to the first line of the first file.
+    ones without it. ``header`` defaults to the first line of the first file. A list without one has the usual columns.
     """
     header = read_header(spark, path) if header is None else header
-    names = [name.lower() for name in column_names(header or "")]
-    if "parent_company" not in names:
-        log.warning("The header of %s names no parent company; assuming the columns %s", path, list(COMPANY_TYPES))
-        names = list(COMPANY_TYPES)
+    names = columns or [name.lower() for name in column_names(header or "")] or list(COMPANY_TYPES)
     text = parse_csv(drop_header_rows(scan_text(spark, path), header), names)
     return apply_types(drop_columns_containing(text, '"'), schema)
 
 
-def pharma_parents(spark: SparkSession, path: str, quote_aware: bool = True, header: str | None = None) -> DataFrame:
-    """The ``parent_company`` of each entry of the company list: by name, or as field 1 of a plain split."""
-    if quote_aware:
-        return load_companies(spark, path, COMPANY_TYPES, header).select("parent_company")
+def pharma_parents(
+    spark: SparkSession,
+    path: str,
+    column: str | int = PARENT_COLUMN,
+    quote_aware: bool = True,
+    header: str | None = None,
+) -> DataFrame:
+    """One ``column`` of each entry of the company list, as ``parent_company``.
+
+    The column is given by its position from 0, or by its name in any case; a name that the header lacks is an error.
+    Without ``quote_aware``, it is always field 1 of a plain split.
+    """
     header = read_header(spark, path) if header is None else header
-    return company_records(scan_text(spark, path), header).selectExpr("parent_field AS parent_company")
+    if not quote_aware:
+        return company_records(scan_text(spark, path), header).selectExpr("parent_field AS parent_company")
+    by_position = [str(position) for position in range(column + 1)] if isinstance(column, int) else None
+    companies, name = load_companies(spark, path, {}, header, by_position), str(column).lower()
+    if name not in companies.columns:
+        raise ValueError(f"The company list at {path} has no column {column!r}, only {companies.columns}")
+    return companies.select(as_column(name).alias("parent_company"))

@@ -1,34 +1,37 @@
-"""Whole analyses, from delivered files to one long table of ``section``, ``place``, ``item`` and ``n``."""
+"""Whole analyses, from delivered files to one long table of ``section``, ``place``, ``item`` and ``n``.
 
-from collections.abc import Sequence
+A report reads its text once. Each line gives a few items of different kinds, such as its sponsor and its conditions,
+all of which are counted in one aggregation. The sections are then drawn from that small tally.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialyard.analyses import overview
-from trialyard.cleaning import clean_records
-from trialyard.functions.dates import month_short_name, month_token, token_of_month, year_token
+from trialyard.analyses.outcomes import closure_month
+from trialyard.cleaning import TOO_LONG, clean_records, parse_export
+from trialyard.functions.dates import MONTH_NAMES, month_token, year_token
 from trialyard.functions.text import split_literal
-from trialyard.jobs.loading import load_export, pharma_parents
-from trialyard.operators.counts import (
-    by_count,
-    fill_missing_months,
-    first_per_group,
-    group_count,
-    missing_value_profile,
-    rank_all,
-)
+from trialyard.functions.values import is_missing
+from trialyard.jobs.loading import PARENT_COLUMN, pharma_parents, split_export, triage_export
+from trialyard.jobs.staging import stage_exports
+from trialyard.operators.counts import by_count, first_per_group, group_count
 from trialyard.operators.joins import anti_join
 from trialyard.operators.records import project_positions
-from trialyard.schema import CLOSED_STATUSES, LIST_SEPARATOR, REPORT_YEAR, TRIAL_COLUMNS
-from trialyard.sources.archives import damaged_archives, intact_lines, scan_zipped_text
-from trialyard.sources.text import dataset_path
+from trialyard.schema import CLOSED_STATUSES, COMPLETED, LIST_SEPARATOR, REPORT_YEAR, TRIAL_COLUMNS
+from trialyard.sources.archives import scan_zipped_text
+from trialyard.sources.text import dataset_path, read_header, scan_text
 from trialyard.storage.scratch import materialize, scratch_folder
 
 COMPANY_DATASET = "pharma"
 
+# The sections that rank sponsors after an exclusion, and the column of the company list that each excludes by.
+EXCLUSIONS = {"top_non_pharma_sponsors": PARENT_COLUMN, "top_non_company_sponsors": "Company"}
+
 
 class Report(NamedTuple):
     """A report's rows, and the input that could not go into them."""
@@ -37,6 +40,15 @@ class Report(NamedTuple):
     left_out: DataFrame
 
 
+class _Total(NamedTuple):
+    """A row that every report has, whose count is the sum of the tallies that meet a SQL ``condition``."""
+
+    section: str
+    place: int
+    item: str | None
+    condition: str
+
+
 def registry_report(
     spark: SparkSession,
     folder: str,
@@ -45,30 +57,47 @@ def registry_report(
     companies: str = COMPANY_DATASET,
     header: str | None = None,
     companies_header: str | None = None,
+    parent_column: str | int = PARENT_COLUMN,
+    companies_folder: str | None = None,
 ) -> Report:
     """Missing values and the headline answers for an export, and the over-long lines that they leave out.
 
-    ``folder`` holds the datasets ``dataset`` and ``companies``. The text is parsed once into a columnar
-    table, of which each section reads only what it needs.
+    ``folder`` holds the dataset ``dataset``, and ``companies`` too unless that has a folder of its own. Sponsors
+    that the company list names under ``parent_column`` are pharmaceutical.
     """
-    trials, set_aside = load_export(spark, folder, dataset, scratch_folder(spark, "export"), header)
-    parents = pharma_parents(spark, dataset_path(spark, folder, companies), header=companies_header)
-    columns = ", ".join(f"{place}, '{name}', {name}" for place, name in enumerate(TRIAL_COLUMNS, 1))
-    sections = {
-        "missing_value_profile": missing_value_profile(trials).selectExpr(f"stack({len(TRIAL_COLUMNS)}, {columns})"),
-        "study_count": overview.study_count(trials).selectExpr("1", "string(NULL)", "n"),
-        "study_type_counts": rank_all(overview.study_type_counts(trials), "study_type").selectExpr(
-            "int(place)", "study_type", "n"
-        ),
-        "top_conditions": _placed(overview.top_conditions(trials), "condition"),
-        "top_non_pharma_sponsors": _placed(overview.top_non_pharma_sponsors(trials, parents), "sponsor"),
-        "top_sponsors": _placed(overview.top_sponsors(trials), "sponsor"),
-        "completed_by_month": overview.completed_by_month(trials, year, dense=False).select("month", "month_name", "n"),
+    path = dataset_path(spark, folder, dataset)
+    header = read_header(spark, path) if header is None else header
+    lines = scan_text(spark, path)
+    companies_path = dataset_path(spark, companies_folder or folder, companies)
+    parents = pharma_parents(spark, companies_path, parent_column, header=companies_header)
+    tally = _tally_export(lines.withColumns({"dataset": F.lit(""), "header": F.lit(header).cast("string")}), year)
+    # An export without lines still gets its zeros.
+    tally = tally.union(spark.sql("SELECT '', 'lines', 'loaded', 0L"))
+    rows = _export_sections(tally, {"top_non_pharma_sponsors": parents}).where("section != 'lines'").drop("dataset")
+    return Report(rows, split_export(triage_export(lines, header)).quarantined)
+
+
+def staged_registry_report(
+    spark: SparkSession,
+    landing: str,
+    companies_path: str,
+    datasets: Sequence[str] | None = None,
+    year: int = REPORT_YEAR,
+    exclusions: Mapping[str, str] = EXCLUSIONS,
+    staging: str | None = None,
+    companies_header: str | None = None,
+) -> Report:
+    """``registry_report`` for each zipped dataset by way of plain export files, and the damaged archives.
+
+    The files stay under ``staging`` if that is given. ``exclusions`` names each section that leaves out listed
+    sponsors, and the column that lists them. The section ``lines`` tells what became of the dataset's lines.
+    """
+    listed = {
+        section: pharma_parents(spark, companies_path, column, header=companies_header)
+        for section, column in exclusions.items()
     }
-    named = (
-        rows.toDF("place", "item", "n").selectExpr(f"'{section}' AS section", "*") for section, rows in sections.items()
-    )
-    return Report(reduce(DataFrame.union, named), set_aside)
+    staged = stage_exports(spark, landing, staging or scratch_folder(spark, "exports"), datasets)
+    return Report(_export_sections(_tally_export(staged.lines, year), listed), staged.damaged)
 
 
 def archive_report(
@@ -81,53 +110,113 @@ def archive_report(
 ) -> Report:
     """The headline answers for each zipped dataset, and the damaged archives that they leave out.
 
-    This needs no schema: fields are picked by position, and dates are split but not validated. The archives
-    are unpacked once, and only the six fields in use are kept.
+    This needs no schema: fields are picked by position, and dates are split but not validated.
     """
     unpacked = scan_zipped_text(spark, landing, datasets)
     # A damaged archive's row passes through the cleaning as a blank line.
     cleaned = clean_records(unpacked.fillna({"line": ""}), F.col("header"), min_fields=1)
     positions = {name: TRIAL_COLUMNS.index(name) for name in ("id", "status", "conditions", "sponsor", "study_type")}
-    picked = project_positions(cleaned, {**positions, "last_field": -1})
-    stored = materialize(picked.select("dataset", "archive_name", "damage", *positions, "last_field"), "records")
-
-    records = intact_lines(stored)
+    closed = F.col("status").isin(*CLOSED_STATUSES) & (year_token("last_field") == str(year))
+    tally = _tally(
+        project_positions(cleaned, {**positions, "last_field": -1}),
+        studies=F.expr("if(damage IS NULL, id, NULL)"),
+        types=F.col("study_type"),
+        non_pharma=F.col("sponsor"),
+        closed=F.when(closed, F.concat("status", F.lit(" "), month_token("last_field"))),
+        damaged=F.expr("if(damage IS NULL, NULL, to_json(struct(archive_name, damage)))"),
+    )
     parents = pharma_parents(spark, companies_path, quote_aware=False, header=companies_header)
-    conditions = F.explode(split_literal(F.expr("nullif(conditions, '')"), LIST_SEPARATOR))
-    non_pharma = anti_join(_item_counts(records, "sponsor"), parents, "item", "parent_company", hot=())
-    sections = [
-        group_count(records.select("dataset", "id").distinct(), "dataset").selectExpr(
-            "dataset", "'studies' AS section", "1 AS place", "string(NULL) AS item", "n"
-        ),
-        _leaders(_item_counts(records, "study_type"), "types", 4),
-        _leaders(_item_counts(records, conditions), "conditions", 5),
-        _leaders(non_pharma, "non_pharma", 10),
-        _closed_by_month(records, year),
-    ]
-    return Report(reduce(DataFrame.unionByName, sections), damaged_archives(stored))
+    rankings = tally.where("kind IN ('types', 'conditions')").union(_not_listed(tally, "non_pharma", parents))
+    months = (
+        _Total(status, month, name[:3], f"kind = 'closed' AND item = '{status} {month:02}'")
+        for status in CLOSED_STATUSES
+        for month, name in enumerate(MONTH_NAMES, 1)
+    )
+    studies = _Total("studies", 1, None, "kind = 'studies'")
+    totals = _totals(tally.where("kind IN ('studies', 'closed')"), [studies, *months])
+    damage = F.from_json("item", "archive_name string, damage string").alias("damaged")
+    damaged = tally.where("kind = 'damaged'").select("dataset", damage).select("dataset", "damaged.*")
+    rows = totals.union(_leaders(rankings, {"types": 4, "conditions": 5, "non_pharma": 10}))
+    return Report(rows, damaged.withColumnRenamed("damage", "reason"))
 
 
-def _placed(top: DataFrame, key: str) -> DataFrame:
-    """Number the few rows of a top-k table."""
-    entries = top.selectExpr(f"sort_array(collect_list(struct(-n, {key} IS NULL, {key}, n))) AS entries")
-    return entries.selectExpr("posexplode(entries)").selectExpr("pos + 1", f"col.{key}", "col.n")
+def _tally(records: DataFrame, **items: Column) -> DataFrame:
+    """The number ``n`` of each ``item`` that is not null, by ``dataset`` and ``kind``; conditions are always counted.
 
+    The items of the kind ``studies`` are ids, of which only the number of distinct ones is kept.
+    """
+    lists = {kind: F.array(item) for kind, item in items.items()}
+    lists["conditions"] = split_literal(F.expr("nullif(conditions, '')"), LIST_SEPARATOR)
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), listed.alias("items")) for kind, listed in lists.items()))
+    found = records.select("dataset", F.inline(kinds)).selectExpr("dataset", "kind", "explode(items) AS item")
+    counts = group_count(found.where("item IS NOT NULL"), "dataset", "kind", "item")
+    folded = counts.groupBy("dataset", "kind", F.expr("if(kind = 'studies', '', item) AS item"))
+    return materialize(folded.agg(F.expr("sum(if(kind = 'studies', 1, n)) AS n")), "tally")
 
-def _item_counts(records: DataFrame, item: Column | str) -> DataFrame:
-    items = records.select("dataset", item).toDF("dataset", "item")
-    return group_count(items.where("item IS NOT NULL"), "dataset", "item")
 
+def _tally_export(lines: DataFrame, year: int) -> DataFrame:
+    """``_tally`` after table-style cleaning of rows of ``dataset``, ``header`` and ``line``.
 
-def _leaders(counts: DataFrame, section: str, k: int) -> DataFrame:
-    return first_per_group(counts, ["dataset"], by_count("item"), k).withColumn("section", F.lit(section))
+    An item of the kind ``missing`` has a 1 for each column that a row lacks and a 0 for each other.
+    """
+    fate = F.expr(f"CASE WHEN raw_line = header THEN 'header' WHEN {TOO_LONG} THEN 'set_aside' ELSE 'loaded' END")
+    rows = parse_export(lines, None).withColumn("fate", fate)
+    loaded = F.col("fate") == "loaded"
+    return _tally(
+        rows.withColumns({name: F.when(loaded, F.col(name)) for name in TRIAL_COLUMNS}),
+        lines=F.col("fate"),
+        missing=F.when(loaded, F.concat(*(F.when(is_missing(name), "1").otherwise("0") for name in TRIAL_COLUMNS))),
+        studies=F.col("id"),
+        types=F.col("study_type"),
+        sponsors=F.col("sponsor"),
+        no_sponsor=F.when(loaded & F.isnull("sponsor"), ""),
+        completed=F.when(F.col("status") == COMPLETED, closure_month(year).cast("string")),
+    )
 
 
-def _closed_by_month(records: DataFrame, year: int) -> DataFrame:
-    token = month_token("last_field")
-    in_year = (year_token("last_field") == str(year)) & F.isnotnull(month_short_name(token))
-    # Other records fall into month 0, so that a dataset without closed studies gets its zeros too.
-    counts = records.groupBy("dataset", F.when(in_year, token.try_cast("int")).otherwise(0).alias("month")).agg(
-        *(F.expr(f"count_if(status = '{status}') AS {status}") for status in CLOSED_STATUSES)
+def _export_sections(tally: DataFrame, exclusions: Mapping[str, DataFrame]) -> DataFrame:
+    totals = [_Total("study_count", 1, None, "kind = 'studies'")]
+    for place, name in enumerate(TRIAL_COLUMNS, 1):
+        is_flagged = f"kind = 'missing' AND substr(item, {place}, 1) = '1'"
+        totals.append(_Total("missing_value_profile", place, name, is_flagged))
+    for month, name in enumerate(MONTH_NAMES, 1):
+        totals.append(_Total("completed_by_month", month, name, f"kind = 'completed' AND item = '{month}'"))
+    for place, fate in enumerate(("header", "set_aside", "loaded"), 1):
+        totals.append(_Total("lines", place, fate, f"kind = 'lines' AND item = '{fate}'"))
+    fixed = _totals(tally.where("kind IN ('studies', 'missing', 'completed', 'lines')"), totals)
+
+    unscreened = tally.where("kind IN ('conditions', 'sponsors', 'no_sponsor')").selectExpr(
+        "dataset",
+        "if(kind = 'conditions', 'top_conditions', 'top_sponsors') AS kind",
+        "if(kind = 'no_sponsor', NULL, item) AS item",
+        "n",
+    )
+    screened = (
+        _not_listed(tally, "sponsors", names).withColumn("kind", F.lit(kind)) for kind, names in exclusions.items()
     )
-    months = fill_missing_months(counts, by=["dataset"]).unpivot(["dataset", "month"], CLOSED_STATUSES, "section", "n")
-    return months.withColumn("item", month_short_name(token_of_month("month"))).withColumnRenamed("month", "place")
+    places = {"top_conditions": 5, "top_sponsors": 5, **dict.fromkeys(exclusions, 10)}
+    type_place = F.row_number().over(Window.partitionBy("dataset").orderBy(*by_count("item")))
+    return (
+        fixed.where("n > 0 OR section != 'completed_by_month'")
+        .union(tally.where("kind = 'types'").select("dataset", F.lit("study_type_counts"), type_place, "item", "n"))
+        .union(_leaders(reduce(DataFrame.union, screened, unscreened), places))
+    )
+
+
+def _totals(tally: DataFrame, totals: Sequence[_Total]) -> DataFrame:
+    sums = ", ".join(f"sum(if({total.condition}, n, 0))" for total in totals)
+    labels = (f"'{total.section}', {total.place}, {f"'{total.item}'" if total.item else 'NULL'}" for total in totals)
+    rows = ", ".join(f"{label}, sums[{at}]" for at, label in enumerate(labels))
+    summed = tally.groupBy("dataset").agg(F.expr(f"array({sums}) AS sums"))
+    return summed.selectExpr("dataset", f"stack({len(totals)}, {rows}) AS (section, place, item, n)")
+
+
+def _not_listed(tally: DataFrame, kind: str, listed: DataFrame) -> DataFrame:
+    return anti_join(tally.where(F.col("kind") == kind), listed, "item", "parent_company", hot=())
+
+
+def _leaders(counts: DataFrame, places: Mapping[str, int]) -> DataFrame:
+    """Each kind as a section with so many ``places``."""
+    ranked = first_per_group(counts, ["dataset", "kind"], by_count("item"), max(places.values()))
+    last_place = F.create_map(*map(F.lit, chain.from_iterable(places.items())))[F.col("kind")]
+    return ranked.where(F.col("place") <= last_place).select("dataset", "kind", "place", "item", "n")

@@ -1,24 +1,42 @@
 """Unpack delivered zip archives once, into text that later jobs can split among tasks."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialyard.jobs.quarantine import OUTCOME, Triaged, split_by_outcome, with_outcome
-from trialyard.sources.archives import scan_zipped_text
+from trialyard.operators.counts import first_per_group
+from trialyard.operators.skew import skew_join
+from trialyard.sources.archives import damaged_archives, intact_lines, scan_zipped_text
+from trialyard.sources.text import BYTE_ORDER_MARK
+from trialyard.storage.names import to_path_name
+from trialyard.storage.scratch import materialize
 from trialyard.storage.table import Table
 
 
+class StagedExports(NamedTuple):
+    """The ``folder`` of the exports, each ``line`` there with its ``dataset`` and ``header``, and the damage."""
+
+    folder: str
+    lines: DataFrame
+    damaged: DataFrame
+
+
 def stage_archives(spark: SparkSession, landing: str, staging: str, datasets: Sequence[str] | None = None) -> Triaged:
     """Write the lines of the archives' CSV members to one text folder per dataset, replacing earlier staging.
 
-    Each staged line starts with three tab-separated fields that tell its origin: archive, member (both
-    URL-encoded) and line number. A damaged archive gives no lines and is listed with the reason instead.
+    Each staged line starts with four tab-separated fields that tell its origin: the dataset if its folder could not
+    be named after it, the archive, the member (all URL-encoded) and the line number. A damaged archive gives no lines
+    and is listed with the reason instead.
     """
-    records = with_outcome(scan_zipped_text(spark, landing, datasets), "damage IS NOT NULL").selectExpr(
-        "concat_ws('\\t', url_encode(archive_name), url_encode(coalesce(damage, member)), line_no, line) AS value",
+    unpacked = with_outcome(scan_zipped_text(spark, landing, datasets), "damage IS NOT NULL")
+    names = ["if(folder = dataset, '', '=' || dataset)", "archive_name", "coalesce(damage, member)"]
+    records = unpacked.withColumn("folder", to_path_name("dataset")).selectExpr(
+        f"concat_ws('\\t', {', '.join(f'url_encode({name})' for name in names)}, line_no, line) AS value",
         OUTCOME,
-        "dataset",
+        "folder AS dataset",
     )
     Table(spark, staging, "text").replace(records, partition_by=[OUTCOME, "dataset"])
     return read_staged(spark, staging)
@@ -26,17 +44,47 @@ def stage_archives(spark: SparkSession, landing: str, staging: str, datasets: Se
 
 def read_staged(spark: SparkSession, staging: str) -> Triaged:
     """The staged lines, and the damaged archives with their reasons."""
-    # A partition folder cannot tell '' from null, and no dataset is null.
-    records = (
-        Table(spark, staging, "text")
-        .read()
-        .selectExpr(OUTCOME, "coalesce(dataset, '') AS dataset", "split(value, '\\t', 4) AS fields")
-    )
+    records = Table(spark, staging, "text").read().selectExpr(OUTCOME, "dataset", "split(value, '\\t', 5) AS fields")
     lines, damaged = split_by_outcome(records)
-    origin = ["dataset", "url_decode(fields[0]) AS archive_name"]
+    origin = [
+        "if(fields[0] = '', dataset, substr(url_decode(fields[0]), 2)) AS dataset",
+        "url_decode(fields[1]) AS archive_name",
+    ]
     return Triaged(
         lines.selectExpr(
-            *origin, "url_decode(fields[1]) AS member", "bigint(fields[2]) AS line_no", "fields[3] AS line"
+            *origin, "url_decode(fields[2]) AS member", "bigint(fields[3]) AS line_no", "fields[4] AS line"
         ),
-        damaged.selectExpr(*origin, "url_decode(fields[1]) AS reason"),
+        damaged.selectExpr(*origin, "url_decode(fields[2]) AS reason"),
     )
+
+
+def stage_exports(
+    spark: SparkSession, landing: str, staging: str, datasets: Sequence[str] | None = None
+) -> StagedExports:
+    """Unpack each dataset into plain export files that hold nothing but its lines, replacing earlier staging.
+
+    ``load_export`` and ``registry_report`` take the resulting folder and a dataset's name. The first line of a
+    dataset, by archive, member and line number, opens its first file, where those jobs look for the header. The
+    other lines are in no order, so they are not shuffled.
+    """
+    unpacked = materialize(scan_zipped_text(spark, landing, datasets).drop("header"), "unpacked")
+    lines = intact_lines(unpacked)
+    openings = first_per_group(lines.where("line_no = 1"), ["dataset"], ["archive_name", "member"])
+    firsts = materialize(openings.withColumn("folder", to_path_name("dataset")), "headers")
+    origin = F.struct("archive_name", "member", "line_no")
+    placed = skew_join(lines, firsts.select("dataset", "folder", origin.alias("first")), "dataset")
+    marked = placed.select("line", F.col("folder").alias("dataset"), (origin == F.col("first")).alias("is_first"))
+
+    # Readers drop a byte order mark that opens a file. So the few lines that have one go behind the first line,
+    # which gets a second mark if it has one itself.
+    has_mark = F.startswith("line", F.lit(BYTE_ORDER_MARK))
+    guarded = F.concat_ws("", F.when(F.col("is_first") & has_mark, BYTE_ORDER_MARK), "line")
+    leading = marked.where(F.col("is_first") | has_mark).withColumn("line", guarded).repartition(1)
+    rest = marked.where(~F.col("is_first") & ~has_mark)
+    ordered = leading.union(rest).sortWithinPartitions("dataset", F.desc("is_first"))
+    table = Table(spark, staging, "text")
+    table.replace(ordered.selectExpr("line AS value", "dataset"), partition_by=["dataset"])
+
+    headers = firsts.selectExpr("folder", "dataset", "line AS header")
+    staged = skew_join(table.read().toDF("line", "folder"), headers, "folder")
+    return StagedExports(table.folders()[0], staged.drop("folder"), damaged_archives(unpacked))

@@ -18,6 +18,8 @@ from trialyard.storage.scratch import scratch_folder
 
 _EXPORT = "trial_lines"
 _COMPANIES = "pharma_lines"
+# The stored company lines have their fields in the usual order, whatever their first line says.
+_PARENT_POSITION = list(COMPANY_TYPES).index("parent_company")
 
 SCAN_TEXT_SQL = "SELECT line FROM trial_lines"
 
@@ -113,7 +115,7 @@ def load_pharma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table as loaded from its CSV files."""
     folder = scratch_folder(spark, "delivery")
     header = _restore(spark, data_dir, _COMPANIES, folder)
-    return loading.load_companies(spark, f"{folder}/{_COMPANIES}", COMPANY_TYPES, header)
+    return loading.load_companies(spark, f"{folder}/{_COMPANIES}", COMPANY_TYPES, header, _columns_unless_named(header))
 
 
 PHARMA_PARENTS_SQL = f"SELECT parent_company FROM {COMPANY_ROWS}"
@@ -123,7 +125,7 @@ def pharma_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent company of every entry in the company files."""
     folder = scratch_folder(spark, "delivery")
     header = _restore(spark, data_dir, _COMPANIES, folder)
-    return loading.pharma_parents(spark, f"{folder}/{_COMPANIES}", header=header)
+    return loading.pharma_parents(spark, f"{folder}/{_COMPANIES}", _PARENT_POSITION, header=header)
 
 
 def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +162,23 @@ def registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     header = _restore(spark, data_dir, _EXPORT, folder)
     companies_header = _restore(spark, data_dir, _COMPANIES, folder)
     return reports.registry_report(
-        spark, folder, _EXPORT, companies=_COMPANIES, header=header, companies_header=companies_header
+        spark,
+        folder,
+        _EXPORT,
+        companies=_COMPANIES,
+        header=header,
+        companies_header=companies_header,
+        parent_column=_PARENT_POSITION,
     ).rows
 
 
+def staged_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and all the headline answers for each zipped dataset, by way of plain export files."""
+    folder = scratch_folder(spark, "delivery")
+    header, landing = _restore(spark, data_dir, _COMPANIES, folder), _landing(spark, data_dir)
+    return reports.staged_registry_report(spark, landing, f"{folder}/{_COMPANIES}", companies_header=header).rows
+
+
 def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline answers for each zipped dataset."""
     lines = read_table(spark, data_dir, _COMPANIES)
@@ -252,6 +267,12 @@ def _restore(spark: SparkSession, data_dir: str, table: str, folder: str) -> str
     return first_line(lines)
 
 
+def _columns_unless_named(header: str | None) -> list[str] | None:
+    """The usual columns for stored company lines whose first line is not the usual header."""
+    named = [name.lower() for name in csv.column_names(header or "") if '"' not in name]
+    return None if named == list(COMPANY_TYPES) else list(COMPANY_TYPES)
+
+
 def _load_export(spark: SparkSession, data_dir: str) -> Triaged:
     folder = scratch_folder(spark, "delivery")
     header = _restore(spark, data_dir, _EXPORT, folder)

@@ -6,19 +6,16 @@ line as ``header``, and ``damage``. A damaged archive gives one row with the rea
 """
 
 import re
-from collections.abc import Sequence
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trialyard.operators.sizing import estimated_bytes, shuffle_partitions
 from trialyard.sources import zip_tasks
 from trialyard.sources.text import dataset_path
-from trialyard.storage.files import FileSystem, escape_glob
+from trialyard.storage.files import FileSystem, escape_glob, input_file_table, input_files
 
 CSV_MEMBERS = "*.csv"
 
@@ -26,8 +23,6 @@ CSV_MEMBERS = "*.csv"
 SPLIT_BYTES = 32 << 20
 
 _ARCHIVE = ["dataset", "archive_name"]
-# Stands for '' in a path. Percent-encoding never gives it.
-_EMPTY_NAME = "%-"
 
 
 def unpack_archives(
@@ -53,13 +48,13 @@ def scan_zipped_text(
     found = spark.read.load(paths or escape_glob(landing), "binaryFile", recursiveFileLookup=True)
     root = re.sub(r"/([^/]*\.zip)?$", "", FileSystem(spark, landing).qualify(landing))
     files = _with_origin(found, root)
-    small = files.where(f"length <= {split_bytes}").selectExpr(*_ARCHIVE, "content AS zip_bytes")
+    small = files.where(f"length <= {split_bytes}").selectExpr(*_ARCHIVE, "path", "content AS zip_bytes")
     if (empty := _empty_files(found)) is not None:
-        small = small.union(_with_origin(empty, root).selectExpr(*_ARCHIVE, "X''"))
+        small = small.union(_with_origin(empty, root).selectExpr(*_ARCHIVE, "path", "X''"))
     total_bytes = estimated_bytes(found)
     # Left alone, Spark gives a task no more than a few dozen files, however tiny they are.
     tasks = max(shuffle_partitions(spark), 4 * total_bytes // split_bytes)
-    lines = _lines(_read(small.coalesce(tasks), members))
+    lines = _lines(_read(small.coalesce(tasks), members, prepare=zip_tasks.with_true_names))
     if total_bytes <= split_bytes:
         return lines
     return lines.union(_unpack_large(files.where(f"length > {split_bytes}"), members, split_bytes))
@@ -75,42 +70,32 @@ def damaged_archives(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("damage IS NOT NULL").selectExpr(*_ARCHIVE, "damage AS reason")
 
 
-def to_path_name(name: Column | str) -> Column:
-    """Any name as one harmless path segment that Spark's file listing does not hide."""
-    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), r"^_|_\z", "%5F")
-    return F.regexp_replace(visible, r"^\z", _EMPTY_NAME)
-
-
-def _from_path_name(segment: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    return F.when(segment == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, segment))
-
-
 def _with_origin(files: DataFrame, root: str) -> DataFrame:
     """Add the ``dataset`` and ``archive_name`` that each ``path`` below the landing folder stands for."""
     parts = F.split(F.expr(f"substr(path, {len(root) + 2})"), "/", 2)
     top, below = F.get(parts, 0), F.get(parts, 1)
     return files.withColumns(
         {
-            "dataset": _from_path_name(F.nvl2(below, top, F.regexp_replace(top, r"\.zip\z", ""))),
-            "archive_name": _from_path_name(F.coalesce(below, top)),
+            "dataset": F.nvl2(below, top, F.regexp_replace(top, r"\.zip\z", "")),
+            "archive_name": F.coalesce(below, top),
         }
     )
 
 
 def _empty_files(found: DataFrame) -> DataFrame | None:
     """The ``path`` of any files of no bytes, as a failed upload leaves them. Spark lists but does not read them."""
-    listed = [unquote(url).replace("file:///", "file:/") for url in found.inputFiles()]
-    if len(listed) == found.count():
+    if len(input_files(found)) == found.count():
         return None
-    return found.sparkSession.createDataFrame(pa.table({"path": listed})).subtract(found.select("path"))
+    path = "replace(url_decode(replace(url, '+', '%2B')), ':///', ':/') AS path"
+    return input_file_table(found).selectExpr(path).subtract(found.select("path"))
 
 
 def _unpack_large(files: DataFrame, members: str, split_bytes: int) -> DataFrame:
     """Damage to any member voids its archive, so all byte ranges are checked before any is unpacked."""
     tasks = shuffle_partitions(files.sparkSession)
-    ranges = files.selectExpr(
+    listed = files.select(*_ARCHIVE, "path", "length")
+    named = listed.mapInArrow(zip_tasks.with_true_names, listed.schema)
+    ranges = named.selectExpr(
         *_ARCHIVE, "path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     ).selectExpr(*_ARCHIVE, "path", "start", f"if(start + {split_bytes} < length, start + {split_bytes}, NULL) AS end")
     checked = _read(ranges.repartition(tasks, "path", "start"), members=None)
@@ -120,9 +105,10 @@ def _unpack_large(files: DataFrame, members: str, split_bytes: int) -> DataFrame
     return _lines(chunks.unionByName(damaged, allowMissingColumns=True))
 
 
-def _read(archives: DataFrame, members: str | None, verify: bool = True) -> DataFrame:
-    task = partial(zip_tasks.read_archives, members=members, verify=verify)
-    return archives.mapInArrow(task, from_arrow_schema(zip_tasks.CHUNK_SCHEMA))
+def _read(archives: DataFrame, members: str | None, verify: bool = True, prepare: Callable = iter) -> DataFrame:
+    schema = from_arrow_schema(zip_tasks.CHUNK_SCHEMA)
+    read_archives = zip_tasks.read_archives
+    return archives.mapInArrow(lambda batches: read_archives(prepare(batches), members, verify), schema)
 
 
 def _spread(chunks: DataFrame) -> DataFrame:

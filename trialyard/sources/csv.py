@@ -16,8 +16,18 @@ from trialyard.functions.values import parse_as
 from trialyard.operators.records import drop_header_rows
 from trialyard.sources.text import BYTE_ORDER_MARK, read_header, scan_text
 
-# The types that inference tries, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double")
+_WHOLE = "[+-]?[0-9]+"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# The types that inference tries, in order, and the form of their values. Spark's casts alone accept much more.
+INFERRED_TYPES = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN",
+    "boolean": "(?i:true|false)",
+    "date": _DAY,
+    "timestamp_ntz": rf"{_DAY}(?:[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?",
+}
 
 # Spark's parser fails on a line with more fields than this, even if they are surplus.
 _PARSER_MAX_FIELDS = 20_480
@@ -42,6 +52,16 @@ def scan_csv(
     return apply_types(text, schema)
 
 
+def scan_multiline_csv(
+    spark: SparkSession, path: str, sep: str = ",", schema: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``scan_csv``, for files that each start with the header and may have line ends inside quoted fields.
+
+    Records end with a line feed. Such a file cannot be split among tasks, so a large table should come in many.
+    """
+    return apply_types(spark.read.csv(path, sep=sep, header=True, escape='"', multiLine=True, lineSep="\n"), schema)
+
+
 def column_names(header: str, sep: str = ",") -> list[str]:
     """The names in a header line. An empty or repeated one gets its position appended."""
     names: list[str] = []
@@ -67,18 +87,38 @@ def parse_csv(lines: DataFrame, names: Sequence[str], sep: str = ",") -> DataFra
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """For each column that has values, the narrowest number type that reads them all, if there is one."""
-    guesses = [(name, dtype) for name in text.columns for dtype in INFERRED_TYPES]
-    readable = (F.when(F.isnotnull(as_column(name)), F.isnotnull(parse_as(name, dtype))) for name, dtype in guesses)
-    fits = text.select(*map(F.bool_and, readable)).first()
-    types: dict[str, str] = {}
-    for (name, dtype), fit in zip(guesses, fits):
-        if fit:
-            types.setdefault(name, dtype)
-    return types
+    """For each column that has values, the first of ``INFERRED_TYPES`` that reads them all, if there is one."""
+    if not text.columns:
+        return {}
+    value = F.col("value")
+    fits = (
+        F.bool_and(F.isnotnull(F.when(value.rlike(rf"\A(?:{form})\z"), value.try_cast(dtype)))).alias(dtype)
+        for dtype, form in INFERRED_TYPES.items()
+    )
+    verdicts = _values(text).groupBy("pos").agg(*fits).collect()
+    fitting = {text.columns[row.pos]: [dtype for dtype in INFERRED_TYPES if row[dtype]] for row in verdicts}
+    return {name: dtypes[0] for name, dtypes in fitting.items() if dtypes}
 
 
 def apply_types(text: DataFrame, schema: Mapping[str, str] | None = None) -> DataFrame:
-    """Convert text columns to the given or inferred types. Unreadable values become null."""
-    types = infer_types(text) if schema is None else schema
-    return text.withColumns({name: parse_as(name, types[name]) for name in text.columns if name in types})
+    """Convert text columns to the inferred types, or to the given ones, under which unreadable values become null."""
+    if schema is None:
+        return text.withColumns({name: as_column(name).cast(dtype) for name, dtype in infer_types(text).items()})
+    return text.withColumns({name: parse_as(name, schema[name]) for name in text.columns if name in schema})
+
+
+def describe_types(table: DataFrame) -> DataFrame:
+    """Each column's ``pos`` from 0, ``column_name`` and ``inferred_type``, with its ``n_filled`` and ``n_distinct``."""
+    described = [(pos, name, dtype.removesuffix("_ntz")) for pos, (name, dtype) in enumerate(table.dtypes)]
+    columns = table.sparkSession.createDataFrame(described, "pos int, column_name string, inferred_type string")
+    # Adding zero turns a negative zero into zero. Any other two values differ just if their texts do.
+    plain = table.withColumns({name: as_column(name) + 0.0 for name, dtype in table.dtypes if dtype == "double"})
+    distinct = _values(plain).groupBy("pos", "value").count()
+    counts = distinct.groupBy("pos").agg(F.expr("sum(count) AS n_filled"), F.expr("count(*) AS n_distinct"))
+    return columns.join(counts, "pos", "left").fillna(0)
+
+
+def _values(table: DataFrame) -> DataFrame:
+    """Every ``value`` that is not null, as text, with the ``pos`` of its column."""
+    texts = F.array(*(as_column(name).cast("string") for name in table.columns)).cast("array<string>")
+    return table.select(F.posexplode(texts).alias("pos", "value")).where("value IS NOT NULL")

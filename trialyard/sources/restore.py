@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.sources import zip_tasks
-from trialyard.sources.archives import to_path_name
 from trialyard.sources.text import BYTE_ORDER_MARK
-from trialyard.storage.files import FileSystem, escape_glob
+from trialyard.storage.files import FileSystem, escape_glob, input_files
+from trialyard.storage.names import to_path_name
 
 
 def restore_lines(lines: DataFrame, folder: str) -> None:
@@ -24,14 +24,17 @@ def restore_lines(lines: DataFrame, folder: str) -> None:
 
 
 def restore_archives(archives: DataFrame, landing: str) -> None:
-    """Write each archive to ``<landing>/<dataset>/<archive_name>`` in a new folder, from the executors."""
+    """Write each archive to ``<landing>/<dataset>/<archive_name>`` in a new folder, from the executors.
+
+    A name that cannot be that of a file is replaced by its digest, and kept in a hidden file beside the archive.
+    """
     files = FileSystem(archives.sparkSession, landing)
     if files.exists(landing):
         raise FileExistsError(landing)
     files.make_folder(landing)
     path = F.concat_ws("/", F.lit(files.qualify(landing)), to_path_name("dataset"), to_path_name("archive_name"))
-    contents = archives.select(path, "zip_bytes").toDF("path", "content")
-    contents.mapInArrow(zip_tasks.write_files, "path string").write.save(format="noop", mode="append")
+    contents = archives.select(path.alias("path"), "dataset", "archive_name", "zip_bytes")
+    contents.mapInArrow(zip_tasks.write_archives, "path string").write.save(format="noop", mode="append")
 
 
 def restore_feed(rows: DataFrame, folder: str, batches: int) -> int:
@@ -40,5 +43,5 @@ def restore_feed(rows: DataFrame, folder: str, batches: int) -> int:
     Returns the number of files to read in each batch.
     """
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).inputFiles()
+    files = input_files(rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)))
     return max(1, math.ceil(len(files) / batches))

@@ -6,15 +6,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from trialyard.operators.records import split_onto_columns, split_records
-from trialyard.storage.files import FileSystem, escape_glob
+from trialyard.storage.files import FileSystem, escape_glob, input_files
+from trialyard.storage.names import path_name
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def dataset_path(spark: SparkSession, folder: str, dataset: str, extension: str = ".csv") -> str:
-    """Where a dataset lies in ``folder``: in a file of its name and extension, or else in a folder of its name."""
+    """Where a dataset lies in ``folder``: a file of its name and extension, a folder of its name, or a staged one."""
     files = FileSystem(spark, folder)
-    for path in (f"{folder}/{dataset}{extension}", f"{folder}/{dataset}"):
+    for path in (f"{folder}/{dataset}{extension}", f"{folder}/{dataset}", f"{folder}/dataset={path_name(dataset)}"):
         if files.exists(path):
             return escape_glob(path)
     raise FileNotFoundError(f"{folder} holds neither {dataset}{extension} nor a folder {dataset}")
@@ -27,7 +28,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_header(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file by name that has one, or None if there is none."""
-    for file in sorted(scan_text(spark, path).inputFiles()):
+    for file in input_files(scan_text(spark, path)):
         row = scan_text(spark, escape_glob(unquote(file))).first()
         if row is not None:
             return row.line

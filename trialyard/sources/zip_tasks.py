@@ -3,6 +3,7 @@
 import io
 import lzma
 import os
+import re
 import struct
 import sys
 import uuid
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from trialyard.storage.names import DIGEST_MARK
+
 # Ship this module with each task, so that the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +36,13 @@ CHUNK_SCHEMA = pa.schema(
 )
 CHUNK_SIZE = 1 << 20
 
+# No line is passed on before its whole archive is known to be sound. Up to this much text waits in memory for that,
+# and so is inflated only once. More is inflated a first time just to be checked.
+HELD_BYTES = 64 << 20
+
+_NAMES = ("dataset", "archive_name")
+_DIGEST_NAME = re.compile(f"{DIGEST_MARK}[0-9a-f]{{64}}")
+
 # What the standard library raises on malformed, encrypted or unsupported archives.
 _MALFORMED = (
     zipfile.BadZipFile,
@@ -41,12 +51,50 @@ _MALFORMED = (
     struct.error,
     EOFError,
     IndexError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
+class StorageError(Exception):
+    """An archive's bytes could not be fetched. That says nothing about the archive, so the task is retried."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage that behaves like one in memory, except that it fails with ``StorageError``."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        if whence == os.SEEK_SET and offset < 0:
+            raise ValueError(f"negative seek value {offset}")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def read_archives(
     batches: Iterable[pa.RecordBatch], members: str | None, verify: bool = True
 ) -> Iterator[pa.RecordBatch]:
@@ -68,39 +116,68 @@ def read_archives(
         yield pa.RecordBatch.from_pylist(pending, CHUNK_SCHEMA)
 
 
-def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its ``path``. A file appears whole, so tasks may fail or run twice."""
+def write_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``zip_bytes`` to its ``path``, after a hidden file for each name that the path only digests."""
     for batch in batches:
-        for file in batch.to_pylist():
-            files, path = _resolve(file["path"])
-            folder = os.path.dirname(path)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            files.create_dir(folder)
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            files.move(draft, path)
+        for archive in batch.to_pylist():
+            files, path = _resolve(archive["path"])
+            files.create_dir(os.path.dirname(path))
+            for column, written in zip(_NAMES, path.split("/")[-2:]):
+                if written != archive[column]:
+                    _write_whole(files, _name_file(path, written), archive[column].encode())
+            _write_whole(files, path, archive["zip_bytes"])
         yield batch.select(["path"])
 
 
+def with_true_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put back the names that ``write_archives`` has kept beside each ``path``."""
+    for batch in batches:
+        for column in _NAMES:
+            names = list(map(_true_name, batch["path"].to_pylist(), batch[column].to_pylist()))
+            batch = batch.set_column(batch.schema.get_field_index(column), column, pa.array(names, pa.string()))
+        yield batch
+
+
+def _true_name(archive_path: str, written: str) -> str:
+    if _DIGEST_NAME.fullmatch(written):
+        files, path = _resolve(_name_file(archive_path, written))
+        if files.get_file_info(path).is_file:
+            with files.open_input_file(path) as file:
+                return file.read().decode()
+    return written
+
+
+def _name_file(archive_path: str, written: str) -> str:
+    return f"{os.path.dirname(archive_path)}/.{written}"
+
+
+def _write_whole(files: fs.FileSystem, path: str, content: bytes) -> None:
+    """The file appears all at once, so tasks may fail or run twice."""
+    draft = f"{os.path.dirname(path)}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    files.move(draft, path)
+
+
 def _chunks(archive: dict, members: str | None, verify: bool) -> Iterator[dict]:
     if "zip_bytes" in archive:
-        stream, malformed = io.BytesIO(archive["zip_bytes"]), (*_MALFORMED, OSError)
+        stream = io.BytesIO(archive["zip_bytes"])
     else:
-        # Here an OSError comes from the storage. It fails the task, which Spark then retries.
         files, path = _resolve(archive["path"])
-        stream, malformed = io.BufferedReader(files.open_input_file(path), CHUNK_SIZE), _MALFORMED
+        stream = io.BufferedReader(_StoredFile(files.open_input_file(path)), CHUNK_SIZE)
     with stream:
         try:
             opened = zipfile.ZipFile(stream)
             entries = _entries(opened, archive.get("start", 0), archive.get("end"))
-            if verify:
-                _verify(opened, entries)
-        except malformed as error:
-            yield {"damage": f"{type(error).__name__}: {error}"}
-            return
-        for entry in entries:
-            if members and fnmatchcase(entry.filename, members):
-                yield from _member_chunks(opened, entry)
+            wanted = [entry for entry in entries if members and fnmatchcase(entry.filename, members)]
+            chunks = (chunk for entry in wanted for chunk in _member_chunks(opened, entry))
+            if verify and sum(entry.file_size for entry in wanted) <= HELD_BYTES:
+                chunks = _read_in_order(opened, entries, set(wanted))
+            elif verify:
+                _read_in_order(opened, entries, set())
+        except _MALFORMED as error:
+            chunks = [{"damage": f"{type(error).__name__}: {error}"}]
+        yield from chunks
 
 
 def _entries(opened: zipfile.ZipFile, start: int, end: int | None) -> list[zipfile.ZipInfo]:
@@ -112,12 +189,17 @@ def _entries(opened: zipfile.ZipFile, start: int, end: int | None) -> list[zipfi
     return [entry for entry in entries if start <= entry.header_offset and (end is None or entry.header_offset < end)]
 
 
-def _verify(opened: zipfile.ZipFile, entries: list[zipfile.ZipInfo]) -> None:
-    """Read the members to their ends, where their checksums are compared."""
+def _read_in_order(opened: zipfile.ZipFile, entries: list[zipfile.ZipInfo], held: set[zipfile.ZipInfo]) -> list[dict]:
+    """Read the members to their ends, where their checksums are compared, and return the ``held`` ones as chunks."""
+    chunks = []
     for entry in entries:
+        if entry in held:
+            chunks += _member_chunks(opened, entry)
+            continue
         with opened.open(entry) as member:
             while member.read(CHUNK_SIZE):
                 pass
+    return chunks
 
 
 def _member_chunks(opened: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
