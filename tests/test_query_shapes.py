@@ -59,3 +59,14 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(explain, plan):
 )
 def test_no_forced_broadcast_nested_loop_or_python(explain, as_if_large, plan):
     assert not re.search("Broadcast|Cartesian|Python|InArrow|InPandas", explain(plan))
+
+
+@pytest.mark.parametrize("plan", [deliveries.registry_report, deliveries.archive_report])
+def test_reports_draw_their_sections_from_one_tally(explain, plan):
+    scans = [line for line in explain(plan).splitlines() if "FileScan" in line]
+    assert sum("/tally-" not in scan for scan in scans) == 1, "only the company list is still to be read"
+
+
+def test_lists_are_unnested_once(explain):
+    assert explain(conditions.condition_interventions).count("FileScan") == 1
+    assert "explode" not in explain(sponsors.pharma_backed_sponsors)

@@ -64,6 +64,25 @@ def direct_owners(pharma: DataFrame) -> DataFrame:
     return first_per_group(claims, ["company"], latest_first).select("company", "owner")
 
 
+def owner_at_start(trials: DataFrame, pharma: DataFrame) -> DataFrame:
+    """Who owned each study's sponsor in the year of its start, who owns it now, and whether it has changed hands.
+
+    The owner at a time is the parent in the company's latest entry until then that names another firm, and the
+    lowest such parent if there are several. An entry without a year counts only for now, and only if no other does.
+    """
+    entries = pharma.where("parent_company != company").groupBy("company", "listed_year")
+    yearly = entries.agg(F.expr("min(parent_company) AS owner"))
+    # The calendar bounds a company's timeline, so each study is joined to one row.
+    timelines = yearly.groupBy("company").agg(F.expr("sort_array(collect_list(struct(listed_year, owner)), false)"))
+    studies = trials.select("id", "sponsor", F.year(parse_date("start_date")).alias("start_year"))
+    owners = skew_join(studies, materialize(timelines.toDF("sponsor", "timeline"), "timelines"), "sponsor", "left")
+    return owners.selectExpr(
+        *studies.columns,
+        "get(filter(timeline, entry -> entry.listed_year <= start_year), 0).owner AS owner_then",
+        "get(timeline, 0).owner AS owner_now",
+    ).withColumn("changed_hands", F.expr("owner_then != owner_now"))
+
+
 def ultimate_parents(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     """Each listed name's topmost owner, the steps up to it, and its own rows. Circular ownership gives nulls."""
     tops = follow_to_roots(direct_owners(pharma).toDF("node", "parent")).toDF("company", "ultimate_parent", "depth")

@@ -9,7 +9,7 @@ from trialyard.analyses.timelines import with_year_before
 from trialyard.functions.dates import parse_date
 from trialyard.functions.text import computed_once, distinct_items, split_literal
 from trialyard.operators.baskets import frequent_itemsets, pair_counts
-from trialyard.operators.counts import by_count, first_per_group, group_count, most_frequent
+from trialyard.operators.counts import by_count, first_per_group, group_count
 from trialyard.operators.joins import anti_join
 from trialyard.operators.sizing import fits_broadcast
 from trialyard.operators.skew import hot_keys, skew_join
@@ -50,20 +50,19 @@ def condition_interventions(trials: DataFrame) -> DataFrame:
     The kind is the text before the first ``': '``, and null without one.
     """
     tried = by_condition(trials.withColumn("intervention", F.explode(distinct_items("interventions"))))
-    # As a struct, a group with a null kind finds itself in the join.
+    # Each use counts for its intervention and, with a null in its place, for its kind as a whole.
     uses = tried.selectExpr(
-        "struct(condition, nullif(substring_index(intervention, ': ', 1), intervention) AS kind) AS key",
-        "intervention",
+        "condition",
+        "nullif(substring_index(intervention, ': ', 1), intervention) AS kind",
+        "explode(array(intervention, NULL)) AS choice",
         "id",
     )
-    studies = uses.groupBy("key").agg(F.expr("count(DISTINCT id) AS n_studies"))
-    choices = (
-        uses.groupBy("key", "intervention")
-        .agg(F.expr("count(DISTINCT id) AS n"))
-        .groupBy("key")
-        .agg(F.expr("count(*) AS n_interventions"), most_frequent("intervention").alias("top_intervention"))
+    counts = uses.groupBy("condition", "kind", "choice").agg(F.expr("count(DISTINCT id) AS n"))
+    return counts.groupBy("condition", "kind").agg(
+        F.expr("max(n) AS n_studies"),
+        F.expr("count(choice) AS n_interventions"),
+        F.expr("min_by(choice, struct(choice IS NULL, -n, choice)) AS top_intervention"),
     )
-    return studies.join(choices, "key").select("key.*", "n_studies", "n_interventions", "top_intervention")
 
 
 def condition_pairs(trials: DataFrame) -> DataFrame:

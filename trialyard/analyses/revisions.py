@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialyard.analyses.outcomes import closure_month
 from trialyard.functions.dates import month_index, parse_date
 from trialyard.functions.text import computed_once
-from trialyard.operators.counts import first_per_group
+from trialyard.operators.counts import first_per_group, group_count
 from trialyard.operators.ordered import OrderedGroups
+from trialyard.schema import COMPLETED, REPORT_YEAR, TERMINATED
 
 # Two revisions of a study may have the same time; then the higher update_id is the later one.
 REVISION_ORDER = ("revised_at", "update_id")
@@ -82,3 +84,38 @@ def completion_slippage(updates: DataFrame) -> DataFrame:
         F.expr("count_if(months < 0) AS n_advanced"),
         F.expr("avg(if(months > 0, months, NULL)) AS mean_delay_months"),
     )
+
+
+def closures_as_reported(trials: DataFrame, updates: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """A year's monthly counts of completed and terminated studies as they stood at each month end of the feed.
+
+    The registry ``as_of`` a day is ``trials`` with the revisions released until then applied. It is never rebuilt:
+    each study adds its own moves between the counts, and the moves are summed over time.
+    """
+    placement = [closure_month(year).alias("month"), "status"]
+    revisions = updates.withColumn("status", F.expr("if(removed, NULL, status)")).select(
+        "id", F.expr("last_day(date(released_at)) AS as_of"), F.struct(*REVISION_ORDER, *placement).alias("record")
+    )
+    # A study has one row for each month at most, so no study is hot from here on.
+    monthly = revisions.groupBy("id", "as_of").agg(F.max("record").alias("record"))
+    over_time = Window.partitionBy("id").orderBy("as_of")
+    known = monthly.withColumn("after", F.max("record").over(over_time))
+    known = known.withColumn("before", F.lag("after").over(over_time))
+    revised = known.selectExpr(
+        "as_of", "stack(2, before.month, before.status, -1L, after.month, after.status, 1L) AS (month, status, n)"
+    )
+    # The loaded rows count from the start, which has no date, until their study's first revision.
+    loaded = group_count(trials.select("id", *placement).where("month IS NOT NULL"), "id", "month", "status")
+    replaced = loaded.join(revisions.groupBy("id").agg(F.min("as_of").alias("until")), "id", "left")
+    original = replaced.selectExpr("stack(2, date(NULL), month, status, n, until, month, status, nvl2(until, -n, 0L))")
+    month_starts = "sequence(trunc(min(as_of), 'month'), max(as_of), INTERVAL 1 MONTH) AS starts"
+    calendar = revisions.selectExpr(month_starts).selectExpr("explode(starts) AS start")
+    zeros = calendar.selectExpr("last_day(start)", "explode(sequence(1, 12))", "''", "0L")
+    moves = revised.union(original).union(zeros)
+
+    outcomes = {"completed": COMPLETED, "terminated": TERMINATED}
+    sums = (F.expr(f"sum(if(status = '{status}', n, 0)) AS {name}_change") for name, status in outcomes.items())
+    changes = moves.where("month IS NOT NULL").groupBy("as_of", "month").agg(*sums)
+    so_far = Window.partitionBy("month").orderBy("as_of")
+    totals = (F.sum(f"{name}_change").over(so_far).alias(f"n_{name}") for name in outcomes)
+    return changes.select("as_of", "month", *totals, *changes.columns[2:]).where("as_of IS NOT NULL")

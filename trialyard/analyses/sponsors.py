@@ -14,6 +14,7 @@ from trialyard.operators.counts import group_count, most_frequent, rank_all
 from trialyard.operators.joins import anti_join, flag_matches, not_in_table, semi_join
 from trialyard.operators.rows import date_parts
 from trialyard.schema import OPEN_STATUSES
+from trialyard.storage.scratch import materialize
 
 
 def with_pharma_flag(sponsors: DataFrame, pharma: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def pharma_backed_sponsors(trials: DataFrame, pharma: DataFrame) -> DataFrame:
     rows = trials.where("sponsor != ''")
     teams = group_count(rows.where("collaborators != ''"), "sponsor", "collaborators")
     members = teams.withColumn("backer", F.explode(distinct_items("collaborators")))
-    backers = semi_join(members, pharma, "backer", "parent_company")
+    backers = materialize(semi_join(members, pharma, "backer", "parent_company"), "backers")
     backed = backers.drop("backer").distinct().groupBy("sponsor").agg(F.expr("sum(n) AS n_backed"))
     ties = (
         backers.groupBy("sponsor", "backer")

@@ -155,3 +155,23 @@ FROM ({ULTIMATE_PARENTS_SQL}) WHERE depth IS NOT NULL GROUP BY ultimate_parent
 def ultimate_parent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The studies of each whole group of companies, credited to its topmost owner."""
     return companies.ultimate_parent_totals(*trials_and_pharma(spark, data_dir))
+
+
+OWNER_AT_START_SQL = f"""
+WITH studies AS (SELECT id, sponsor, year({date_of("start_date")})::INTEGER AS start_year FROM trials),
+owners AS (
+    SELECT sponsor, start_year AS year,
+           first(parent_company ORDER BY listed_year DESC, parent_company) FILTER (listed_year <= start_year)
+               AS owner_then,
+           first(parent_company ORDER BY listed_year DESC NULLS LAST, parent_company) AS owner_now
+    FROM (SELECT DISTINCT sponsor, start_year FROM studies) JOIN pharma ON company = sponsor
+    WHERE parent_company <> company GROUP BY sponsor, start_year
+)
+SELECT studies.*, owner_then, owner_now, owner_then <> owner_now AS changed_hands
+FROM studies LEFT JOIN owners ON studies.sponsor = owners.sponsor AND start_year IS NOT DISTINCT FROM year
+"""
+
+
+def owner_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner of each study's sponsor when the study started, and whether it has another now."""
+    return companies.owner_at_start(*trials_and_pharma(spark, data_dir))

@@ -7,7 +7,7 @@ from trialyard.cleaning import clean_trials
 from trialyard.jobs import publishing, validation
 from trialyard.jobs.merging import StudyStore
 from trialyard.operators.records import first_line
-from trialyard.plans.sql_parts import ALL_COLUMNS, CLEAN_ROWS, LATEST_REVISIONS, date_of, number_of
+from trialyard.plans.sql_parts import ALL_COLUMNS, CLEAN_ROWS, LATEST_REVISIONS, MONTHS, date_of, number_of
 from trialyard.schema import DETAIL_COLUMNS, TRIAL_COLUMNS
 from trialyard.sources.tables import read_table
 from trialyard.storage.scratch import scratch_folder
@@ -182,3 +182,33 @@ def _loaded_store(spark: SparkSession, data_dir: str) -> StudyStore:
     store = StudyStore(spark, scratch_folder(spark, "store"))
     store.load(read_table(spark, data_dir, "trials"))
     return store
+
+
+CLOSURES_AS_REPORTED_SQL = f"""
+WITH days AS (
+    SELECT last_day(unnest(generate_series(
+        date_trunc('month', min(released_at)) - INTERVAL 1 MONTH, max(released_at), INTERVAL 1 MONTH
+    ))) AS as_of FROM trial_updates
+), latest AS (
+    SELECT as_of, id, removed, status, completion_date FROM days JOIN trial_updates ON released_at::DATE <= as_of
+    QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY revised_at DESC, update_id DESC) = 1
+), registry AS (
+    SELECT as_of AS known_at, status, {date_of("completion_date")} AS day FROM latest WHERE NOT removed
+    UNION ALL
+    SELECT as_of, status, {date_of("completion_date")} FROM (FROM days, trials) ANTI JOIN latest USING (as_of, id)
+), counts AS (
+    SELECT as_of, month, count(*) FILTER (status = 'COMPLETED') AS n_completed,
+           count(*) FILTER (status = 'TERMINATED') AS n_terminated
+    FROM (FROM days, {MONTHS}) LEFT JOIN registry ON known_at = as_of AND year(day) = 2023 AND month(day) = month
+    GROUP BY as_of, month
+)
+SELECT *, n_completed - lag(n_completed) OVER earlier AS completed_change,
+       n_terminated - lag(n_terminated) OVER earlier AS terminated_change
+FROM counts WINDOW earlier AS (PARTITION BY month ORDER BY as_of) QUALIFY completed_change IS NOT NULL
+"""
+
+
+def closures_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly closures of 2023 as they were known at each month end, and how late reports restated them."""
+    trials, updates = (read_table(spark, data_dir, name) for name in ("trials", "trial_updates"))
+    return revisions.closures_as_reported(trials, updates)
