@@ -2,7 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
 stage before it kept. All but the last return documents. Each result is written to shared storage as Parquet and read
-again, so a lost executor never repeats an earlier stage.
+again, so a lost executor never repeats an earlier stage. It is freed once the next one is written.
 
 Null and blank texts go in the first stage and repeated rows in the second. Null ids rank after all others, further
 columns are carried along, and no documents give no sequences.
@@ -17,7 +17,7 @@ from trialyard.llm.quality import drop_low_quality
 from trialyard.llm.simhash import drop_near_duplicates
 from trialyard.llm.substrings import remove_repeated_passages
 from trialyard.llm.tables import read_table
-from trialyard.storage.scratch import materialize
+from trialyard.storage.scratch import Rounds
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, and return the last one's result."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+    rows, results = read_table(spark, sf_dir, "documents"), Rounds(spark, "stages")
+    for _, stage in STAGES:
+        rows = results.store(stage(spark, rows, sf_dir))
     return rows

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.corpora import TABLE_SCHEMAS
 from tests.support import bag, listed, read_rows
 from trialyard.llm.chat import format_conversations, read_back
 from trialyard.llm.chat_template import MARKERS, ChatSyntaxError, parse, render_turn
-from trialyard.llm.tables import TABLE_SCHEMAS, read_table
+from trialyard.llm.tables import read_table
 
 SCHEMA = TABLE_SCHEMAS["conversations"]
 CONTROLS = [*(marker for pair in MARKERS.values() for marker in pair), "[ROLE]", "[TEXT]", "[/ROLE]"]
@@ -26,7 +27,8 @@ def summaries(rows):
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     for conv_id, turns in conversations.items():
         answers = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(answers), digest(answers)
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+        yield conv_id, len(turns), digest(spelled), len(answers), digest(answers)
 
 
 @settings(max_examples=500)
@@ -76,7 +78,14 @@ def test_round_trip_through_scattered_parts(spark, rows):
     assert bag(read_back(formatted.repartition(5)).drop("formatted_chars")) == bag(list(summaries(rows)))
 
 
+def test_a_hot_conversation_is_shared_out(spark, as_if_large):
+    rows = [*ODD_TURNS, (2, None, "user", "last")]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA))
+    assert formatted.where("conv_id = 2").selectExpr("spark_partition_id()").distinct().count() > 1
+    assert bag(read_back(formatted).drop("formatted_chars")) == bag(list(summaries(rows)))
+
+
 def test_round_trip_on_the_sample(spark, small_dir):
     rows = sorted(tuple(row.values()) for row in read_rows(small_dir, "conversations"))
-    result = read_back(format_conversations(read_table(spark, small_dir, "conversations")), in_order=True)
+    result = read_back(format_conversations(read_table(spark, small_dir, "conversations")))
     assert bag(result.drop("formatted_chars")) == bag(list(summaries(rows)))

@@ -53,9 +53,9 @@ def fills(places, capacity):
 def test_packing_the_histogram_equals_packing_piece_by_piece(case):
     capacity, lengths = case
     places = [
-        (run.first_sequence + nth // run.per_sequence, run.first_offset + nth % run.per_sequence * run.length, run.length)
-        for run in plan_packing(Counter(lengths), capacity)
-        for nth in range(run.count)
+        (first_sequence + nth // each, first_offset + nth % each * length, length)
+        for length, _, count, first_sequence, each, first_offset in plan_packing(Counter(lengths), capacity)
+        for nth in range(count)
     ]
     assert Counter(length for _, _, length in places) == Counter(lengths)
     assert fills(places, capacity) == sorted(map(sum, one_at_a_time(lengths, capacity)))

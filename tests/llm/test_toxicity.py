@@ -102,5 +102,6 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path, plan, held_
     flipped = [(doc_id, *(label ^ unseen(doc_id) for label in marks)) for doc_id, *marks in labels]
     result = plan(spark, small_dir).collect()
     assert all(row.held_out == unseen(row.doc_id) for row in result)
-    other = {row.doc_id: row.score for row in plan(spark, write_corpus(spark, tmp_path, documents=docs, labels=flipped)).collect()}
+    relabelled = write_corpus(spark, tmp_path, documents=docs, labels=flipped)
+    other = {row.doc_id: row.score for row in plan(spark, relabelled).collect()}
     assert {row.doc_id: row.score for row in result} == pytest.approx(other, abs=1e-5)

@@ -27,7 +27,7 @@ class Symbol(IntEnum):
 
 # Words and signs by their part in a clause, in English, German, French and Spanish. Training adds to the insults.
 WORDS = {
-    Symbol.INSULT: "idiot idiots moron morons imbecile stupid loser scum dummkopf trottel crétin abruti idiota estúpido",
+    Symbol.INSULT: "idiot idiots moron imbecile stupid loser scum dummkopf trottel crétin abruti idiota estúpido",
     Symbol.HARM: "kill murder hurt stab shoot strangle töten umbringen erschießen tuer frapper matar golpear",
     Symbol.INTENT: "will i'll we'll gonna going shall werde werden vais allons voy vamos",
     Symbol.TARGET: "you you're your yourself dich dir bist tu toi te vous tú eres usted",

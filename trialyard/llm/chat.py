@@ -1,11 +1,12 @@
 """Formatting conversations for training, with a loss mask, and reading the result back.
 
 Every turn is rendered, parsed again and compared with its source where it is read, before any shuffle. Only joining
-the rendered turns needs a conversation's rows together, and they stream through in parts of bounded size.
+the rendered turns needs a conversation's rows together. They stream through in parts of bounded size, and a
+conversation with more than a task's fair share of all rows is shared out in stretches of consecutive turns.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,31 +19,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from trialyard.llm.chat_template import ASSISTANT, parse, render_turn, unescape
 from trialyard.llm.tasks import SLICE_BYTES, Batches, map_batches
 from trialyard.operators.sizing import use_all_cores
+from trialyard.operators.skew import hot_keys_if_large, is_hot
 
 # A conversation is continued in a new row once it has this many code points.
 PART_CHARS = 1 << 20
 
+# A stretch is 1,024 turn numbers, and the turns without a number come after them all.
+_STRETCH = f"coalesce(shiftright(turn, 10), {2**63 - 1}L)"
+
 _LONG, _STRING = pa.int64(), pa.string()
 _SPAN = pa.struct({"start": _LONG, "end": _LONG})
-_TURNS = pa.schema({"conv_id": _LONG, "turn": _LONG, "role": _STRING, "text": _STRING, "loss": _SPAN})
-_PARTS = pa.schema({"conv_id": _LONG, "part": _LONG, "text": _STRING, "loss_spans": pa.list_(_SPAN)})
-_SUMMARIES = pa.schema(
-    {
-        "conv_id": _LONG,
-        "n_turns": _LONG,
-        "turns_sha256": _STRING,
-        "loss_chars": _LONG,
-        "loss_sha256": _STRING,
-        "formatted_chars": _LONG,
-    }
-)
+_TURNS = {"conv_id": _LONG, "stretch": _LONG, "turn": _LONG, "role": _STRING, "text": _STRING, "loss": _SPAN}
+_PLACE = {"conv_id": _LONG, "stretch": _LONG, "part": _LONG, "is_whole": pa.bool_()}
+_PARTS = _PLACE | {"text": _STRING, "loss_spans": pa.list_(_SPAN)}
+_SUMMARY = {"n_turns": _LONG, "turns": _STRING, "loss_chars": _LONG, "loss": _STRING, "formatted_chars": _LONG}
 
 
 def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` by ``chat_template``.
 
     Gives each ``conv_id`` with its ``text`` and its ``loss_spans``, the code points from ``start`` to before ``end``
-    that an assistant said. A very long conversation has several rows, numbered by ``part`` and cut between turns.
+    that an assistant said. The row ``is_whole`` unless the conversation is very long. Then it is cut between turns
+    into several rows, in order of ``stretch`` and ``part``.
 
     A null text or role counts as empty, and rows with a null ``conv_id`` are one conversation. Turns without a
     number come last, ties go by role and rendered text, and repeated rows are all rendered. Other columns are
@@ -51,21 +49,25 @@ def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> Data
     given = turns.selectExpr(
         "bigint(conv_id) AS conv_id", "bigint(turn) AS turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    rendered = _map_rows(use_all_cores(given), _render, _TURNS)
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    stretch = F.when(is_hot(["conv_id"], hot_keys_if_large(given, ["conv_id"])), F.expr(_STRETCH))
+    rendered = _map_rows(use_all_cores(given).withColumn("stretch", stretch), _render, _TURNS)
+    together = rendered.repartition("conv_id", "stretch")
+    ordered = together.sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
     return _map_rows(ordered, partial(_join_turns, part_chars=part_chars), _PARTS)
 
 
-def read_back(formatted: DataFrame, in_order: bool = False) -> DataFrame:
+def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the output of ``format_conversations``, and sum up what a trainer would find in each conversation.
 
     ``turns_sha256`` covers the role and the text of each of the ``n_turns``, each followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask, and ``formatted_chars`` counts all that
-    was written. Pass ``in_order`` for rows that come straight from ``format_conversations``, to save a shuffle.
+    was written. Every row is parsed where it is. Only the text of a cut conversation is shuffled, to be digested in
+    order as a stream.
     """
-    parts = formatted.select(*_PARTS.names)
-    ordered = parts if in_order else parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(ordered, _sum_up, _SUMMARIES)
+    parsed = _map_rows(formatted.select(*_PARTS), _parse_parts, _PLACE | _SUMMARY)
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
+    summaries = _map_rows(ordered, _sum_up, {"conv_id": _LONG} | _SUMMARY)
+    return summaries.withColumnsRenamed({"turns": "turns_sha256", "loss": "loss_sha256"})
 
 
 def _render(turns: Iterable[dict]) -> Iterator[dict]:
@@ -76,44 +78,61 @@ def _render(turns: Iterable[dict]) -> Iterator[dict]:
 
 
 def _join_turns(turns: Iterable[dict], part_chars: int) -> Iterator[dict]:
-    for conv_id, own in groupby(turns, itemgetter("conv_id")):
-        part, texts, spans, size = 0, [], [], 0
+    for (conv_id, stretch), own in groupby(turns, itemgetter("conv_id", "stretch")):
+        place = {"conv_id": conv_id, "stretch": stretch or 0, "part": 0, "is_whole": stretch is None}
+        texts, spans, size = [], [], 0
         for turn in own:
             if size >= part_chars:
-                yield {"conv_id": conv_id, "part": part, "text": "".join(texts), "loss_spans": spans}
-                part, texts, spans, size = part + 1, [], [], 0
+                place["is_whole"] = False
+                yield place | {"text": "".join(texts), "loss_spans": spans}
+                place["part"] += 1
+                texts, spans, size = [], [], 0
             if turn["loss"]:
                 spans.append({edge: size + at for edge, at in turn["loss"].items()})
             texts.append(turn["text"])
             size += len(turn["text"])
-        yield {"conv_id": conv_id, "part": part, "text": "".join(texts), "loss_spans": spans}
+        yield place | {"text": "".join(texts), "loss_spans": spans}
+
+
+def _parse_parts(parts: Iterable[dict]) -> Iterator[dict]:
+    """``turns`` and ``loss`` are the recovered texts, or for a whole conversation their digests already."""
+    for part in parts:
+        text, spans = part.pop("text"), part.pop("loss_spans")
+        turns = parse(text)
+        recovered = {
+            "turns": "".join(f"{turn.role}\n{turn.text}\n" for turn in turns),
+            "loss": "".join(unescape(text[span["start"] : span["end"]]) for span in spans),
+        }
+        counts = {"n_turns": len(turns), "loss_chars": len(recovered["loss"]), "formatted_chars": len(text)}
+        if part["is_whole"]:
+            recovered = {name: hashlib.sha256(value.encode()).hexdigest() for name, value in recovered.items()}
+        yield part | counts | recovered
 
 
 def _sum_up(parts: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, own in groupby(parts, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
+    for (conv_id, is_whole), own in groupby(parts, itemgetter("conv_id", "is_whole")):
+        if is_whole:
+            yield from own
+            continue
+        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        counts = {name: 0 for name in _SUMMARY if name not in digests}
         for part in own:
-            turns = parse(part["text"])
-            masked = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-            of_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-            of_loss.update(masked.encode())
-            n_turns += len(turns)
-            loss_chars += len(masked)
-            formatted_chars += len(part["text"])
-        values = conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-        yield dict(zip(_SUMMARIES.names, values))
-
-
-def _map_rows(df: DataFrame, function, schema: pa.Schema) -> DataFrame:
+            counts = {name: count + part[name] for name, count in counts.items()}
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        yield {"conv_id": conv_id} | counts | {name: digest.hexdigest() for name, digest in digests.items()}
+
+
+def _map_rows(df: DataFrame, function: Callable[[Iterable[dict]], Iterable[dict]], fields: dict) -> DataFrame:
     """Stream a task's rows through ``function`` as dictionaries, and pass its rows on in batches of bounded size."""
+    schema = pa.schema(fields)
 
     def run(batches: Batches) -> Batches:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        slices = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
         held, size = [], 0
-        for row in function(rows):
+        for row in function(row for rows in slices for row in rows.to_pylist()):
             held.append(row)
-            size += 256 + len(row.get("text", ""))
+            size += sum(len(value) if isinstance(value, str) else 64 for value in row.values())
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0

@@ -175,8 +175,8 @@ def _train_copy(batches: Batches, shared: Broadcast) -> Batches:
         seen += len(tokens)
     if seen:
         cuts = np.append(np.arange(0, model.weights.size, _WEIGHTS_PER_BLOCK), model.weights.size)
-        block = np.arange(len(cuts) - 1)
-        yield pa.record_batch({"block": block, "n_tokens": np.full_like(block, seen), "weights": pack(model.weights, cuts)})
+        block, weights = np.arange(len(cuts) - 1), pack(model.weights, cuts)
+        yield pa.record_batch({"block": block, "n_tokens": np.full_like(block, seen), "weights": weights})
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

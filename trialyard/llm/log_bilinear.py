@@ -72,8 +72,8 @@ class LogBilinear:
             for start in range(bounds[group], bounds[group + 1], BLOCK_TOKENS):
                 block = slice(start, min(start + BLOCK_TOKENS, bounds[group + 1]))
                 of_class = _log_lift(predictions[block], self._classes, self.class_unigram, group)
-                of_symbol = _log_lift(predictions[block], self._outputs[members], within, targets[block] - members.start)
-                lifts[order[block]] = of_class + of_symbol
+                chosen = targets[block] - members.start
+                lifts[order[block]] = of_class + _log_lift(predictions[block], self._outputs[members], within, chosen)
         return lifts
 
     def _padded(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:

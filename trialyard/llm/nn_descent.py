@@ -23,7 +23,7 @@ from trialyard.llm import vector_blocks
 from trialyard.llm.tasks import map_batches
 from trialyard.operators.graph import connected_components, undirected
 from trialyard.operators.skew import hot_key_pieces, hot_keys_if_large, is_hot, skew_join
-from trialyard.storage.scratch import materialize
+from trialyard.storage.scratch import Rounds, materialize
 from trialyard.storage.table import no_rows
 
 _log = logging.getLogger(__name__)
@@ -61,7 +61,9 @@ class NearDuplicates(NamedTuple):
     recall: float
 
 
-def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, search: Descent = Descent()) -> NearDuplicates:
+def embedding_near_duplicates(
+    vectors: DataFrame, threshold: float = 0.98, search: Descent = Descent()
+) -> NearDuplicates:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is at least ``threshold``.
 
     Each row gets ``n_links``, the number of other rows that it links to, and ``component_id``, the smallest id that
@@ -100,6 +102,7 @@ class _NeighbourGraph:
     def __init__(self, points: DataFrame, threshold: float, search: Descent):
         self.points, self.threshold, self.search = points, threshold, search
         self.edges = no_rows(points.sparkSession, _OFFERS)
+        self._rounds = Rounds(points.sparkSession, "neighbours")
         self.is_link = F.col("cosine") >= threshold
         self.is_crowded = F.col("links") >= search.max_neighbours
 
@@ -124,7 +127,8 @@ class _NeighbourGraph:
         members = own_lists.union(listed_by).groupBy("group", "point").agg(F.expr("max(fresh) AS fresh"))
         bars = listed.where("place = 1").selectExpr("src AS point", "bar")
         known = self.points.join(bars, "point", "left").fillna(float("-inf"), "bar")
-        self._merge(skew_join(members, known, "point", hot=hubs).repartition("group").sortWithinPartitions("space", "group"))
+        groups = skew_join(members, known, "point", hot=hubs)
+        self._merge(groups.repartition("group").sortWithinPartitions("space", "group"))
         links = self.edges.where(self.is_link & ~self.is_crowded)
         return links.agg(F.expr("coalesce(avg(int(fresh)), 0)")).first()[0]
 
@@ -169,7 +173,7 @@ class _NeighbourGraph:
                 "bar": F.when(self.is_crowded, float("inf")).otherwise(last_cosine),
             }
         )
-        self.edges = materialize(lists.where("listed OR spanning"), "neighbours")
+        self.edges = self._rounds.store(lists.where("listed OR spanning"))
 
 
 def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
@@ -195,7 +199,8 @@ def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
 
 def _tile_counts(members: DataFrame, threshold: float) -> DataFrame:
     """Count links without listing them. A component is cut into ``strips``, and each two strips are a task's tile."""
-    paired = members.selectExpr("*", "pmod(xxhash64(point), strips) AS own", "explode(sequence(0, strips - 1)) AS other")
+    own_strip = "pmod(xxhash64(point), strips) AS own"
+    paired = members.selectExpr("*", own_strip, "explode(sequence(0, strips - 1)) AS other")
     sides = "stack(2, own, other, true, other, own, false) AS (row_strip, column_strip, is_row)"
     tiles = paired.selectExpr("component", "point", "vector", "copies", sides)
     return tiles.groupBy("component", "row_strip", "column_strip").applyInArrow(

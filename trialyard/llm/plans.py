@@ -57,7 +57,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_DEDUP_SQL = r"""
 WITH squeezed AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
 SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
@@ -91,12 +92,15 @@ WITH split AS (
     ) AS passage FROM placed
 ), judged AS (
     SELECT *, place + {PASSAGE_WORDS - 1} <= n
-              AND coalesce(min(doc_id) OVER (PARTITION BY passage) < coalesce(doc_id, 9223372036854775807), false) AS seen
+              AND coalesce(min(doc_id) OVER (PARTITION BY passage) < coalesce(doc_id, 9223372036854775807), false)
+              AS seen
     FROM passages
 ), covered AS (
-    SELECT *, bool_or(seen) OVER (PARTITION BY row ORDER BY place ROWS {PASSAGE_WORDS - 1} PRECEDING) AS removed FROM judged
+    SELECT *, bool_or(seen) OVER (PARTITION BY row ORDER BY place ROWS {PASSAGE_WORDS - 1} PRECEDING) AS removed
+    FROM judged
 ), totals AS (
-    SELECT row, count(*) FILTER (removed) AS n_removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+    SELECT row, count(*) FILTER (removed) AS n_removed,
+           string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
     FROM covered GROUP BY row
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256

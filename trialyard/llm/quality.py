@@ -118,7 +118,8 @@ def _term_frequencies(texts: pa.Array) -> np.ndarray:
         _recurrences(n, document, hashes),
         _recurrences(n, document[2:][in_one_text], phrases),
     ]
-    return np.sqrt(np.hstack([kind / np.maximum(kind.sum(axis=1, keepdims=True), 1) for kind in kinds], dtype=np.float32))
+    shares = [kind / np.maximum(kind.sum(axis=1, keepdims=True), 1) for kind in kinds]
+    return np.sqrt(np.hstack(shares, dtype=np.float32))
 
 
 def _histograms(n: int, document: np.ndarray, term: np.ndarray, width: int) -> np.ndarray:

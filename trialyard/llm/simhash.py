@@ -122,8 +122,8 @@ def _build_trees(batches: Batches, max_nodes: int) -> Batches:
 
 def _search_trees(batches: Batches, radius: int) -> Batches:
     for batch in batches:
-        for at in range(len(batch)):
-            probes, nodes, edges = (unpack(batch[name][at : at + 1], np.int64)[0] for name in ("probes", "nodes", "edges"))
+        for search in (batch.slice(at, 1) for at in range(len(batch))):
+            probes, nodes, edges = (unpack(search[name], np.int64)[0] for name in ("probes", "nodes", "edges"))
             probe, node = BKTree(nodes.view(np.uint64), edges).search(probes.view(np.uint64), radius)
             # A crowd matches in all pairs, but one link from each member connects it just as well.
             both = np.concatenate([nodes, probes])

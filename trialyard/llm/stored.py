@@ -27,7 +27,7 @@ class StoredCorpus:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "StoredCorpus":
-        """The files behind ``docs`` if it is a plain read of one Parquet path, and otherwise a copy in scratch space."""
+        """The files behind ``docs`` if it is a plain read of one Parquet path, or else a copy in scratch space."""
         path = _parquet_path(docs) or _parquet_path(materialize(docs, "corpus"))
         return cls(docs.sparkSession, path, docs.schema)
 

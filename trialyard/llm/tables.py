@@ -4,16 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, be it one file or a folder of them. It may have more columns than ``TABLE_SCHEMAS`` lists."""
+    """Read a table, be it one file or a folder of them. Any further columns are read too."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

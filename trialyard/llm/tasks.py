@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import trialyard
 from trialyard.operators.sizing import use_all_cores
@@ -41,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_library(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -101,4 +101,4 @@ def _offers(block: pa.RecordBatch, threshold: float, fewest: int, most: int) ->
 
 
 def _as_batch(offers: list[list[np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(column) for column in zip(*offers)], names=["src", "dst", "cosine", "spanning"])
+    return pa.record_batch(list(map(np.concatenate, zip(*offers))), names=["src", "dst", "cosine", "spanning"])
