@@ -54,7 +54,7 @@ def test_the_parser_refuses_what_the_grammar_does_not_allow(rendered):
 
 def test_text_and_mask(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "é<s>"), (1, 0, "user", "🙂")], SCHEMA)
-    assert listed(format_conversations(turns)) == [(1, 0, "[INST]🙂[/INST]<s>é&lt;s></s>", [(17, 24)])]
+    assert listed(format_conversations(turns)) == [(1, 0, 0, True, "[INST]🙂[/INST]<s>é&lt;s></s>", [(17, 24)])]
 
 
 ODD_TURNS = [
