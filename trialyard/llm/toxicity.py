@@ -1,8 +1,8 @@
 """Toxicity from the clauses that a weighted finite-state grammar matches.
 
 A clause scores the sum, over its matches, of the grammar's weight times the severity of the head word. A document's
-log odds are the sum of its clause scores plus a baseline that falls with its length. The severities, and which
-further words and stems are insults, are learned from labelled documents.
+log odds are a baseline plus the sum of its clause scores, both lower in a longer text, where more matches by chance.
+The severities, and which further words and stems are insults, are learned from labelled documents.
 """
 
 from dataclasses import dataclass
@@ -26,14 +26,17 @@ STEM_LETTERS = 5
 # The model before any labels: the severity of the grammar's own words, and the log odds of a text without matches.
 SEED_SEVERITY, SEED_BASELINE = 3.0, -3.0
 
+# A clause counts in full in a text much shorter than this many tokens, and for this share in a much longer one.
+SHORT_TEXT_TOKENS, LEAST_PROMINENCE = 100, 0.2
+
 # Training keeps severities near those values by a squared penalty, and most learned ones at 0 by a linear one.
-_RIDGE, _LASSO, _STEPS, _STEP_SIZE = 0.02, 0.3, 600, 0.15
+_RIDGE, _LASSO, _STEPS, _STEP_SIZE = 0.005, 0.05, 600, 0.15
 
 _SYMBOL_OF_WORD = {word: symbol for symbol, words in WORDS.items() for word in words.split()} | {"\n": Symbol.LINE_END}
 _SEED_TERMS = [word for word, symbol in _SYMBOL_OF_WORD.items() if symbol in (Symbol.INSULT, Symbol.HARM)]
 
 # Typographic signs and their plain forms.
-_PLAIN_SIGNS = {"[“”„«»]": '"', "’": "'", "[…。]": ".", "[‘–—¡¿  ]": " "}
+_PLAIN_SIGNS = {"[“”„«»]": '"', "’": "'", "[…。]": ".", r"[‘–—¡¿\x{A0}\x{202F}]": " "}
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _IS_SIGN = np.isin(np.arange(256), list(b'.!?;"\n'))
 
@@ -54,8 +57,9 @@ class ToxicityModel:
         worst = np.zeros(len(texts))
         np.maximum.at(worst, document, clause_scores)
         expected = self.baseline + self.per_length * np.log(matches.n_tokens)
+        found = _prominence(matches.n_tokens) * np.bincount(document, clause_scores, len(texts))
         return {
-            "score": _sigmoid(expected + np.bincount(document, clause_scores, len(texts))),
+            "score": _sigmoid(expected + found),
             "n_clauses": np.bincount(document, minlength=len(texts)),
             "worst_clause": worst,
         }
@@ -188,7 +192,8 @@ def _regress(sample: pa.RecordBatch, terms: list[str]) -> ToxicityModel:
     """Logistic regression by Adam, with no negative severity. A term that only accompanies insults ends at 0."""
     label, length = sample["label"].to_numpy(), np.log(sample["n_tokens"].to_numpy())
     example = pc.list_parent_indices(sample["terms"]).to_numpy()
-    term, weight = sample["terms"].flatten().to_numpy(), sample["weights"].flatten().to_numpy()
+    term = sample["terms"].flatten().to_numpy()
+    weight = sample["weights"].flatten().to_numpy() * _prominence(sample["n_tokens"].to_numpy())[example]
     prior = np.array([SEED_BASELINE, 0.0, *(SEED_SEVERITY * (name in _SEED_TERMS) for name in terms)])
     fitted, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(1, _STEPS + 1):
@@ -203,5 +208,9 @@ def _regress(sample: pa.RecordBatch, terms: list[str]) -> ToxicityModel:
     return ToxicityModel(severities, *fitted[:2].tolist())
 
 
+def _prominence(n_tokens: np.ndarray) -> np.ndarray:
+    return LEAST_PROMINENCE + (1 - LEAST_PROMINENCE) * SHORT_TEXT_TOKENS / (SHORT_TEXT_TOKENS + n_tokens)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
