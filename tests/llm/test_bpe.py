@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag, read_rows
-from trialyard.llm import plans
+from trialyard.llm import plans, token_cache
 from trialyard.llm.bpe import SPLIT_PATTERN, BacktrackingEncoder, BytePairCodec, parse_ranks
 from trialyard.llm.tables import tokenizer_file
-from trialyard.llm.token_cache import TokenCache
+from trialyard.llm.token_cache import ID_LISTS, TokenCache
+from trialyard.llm.tokenizer_json import json_encoder
 
 
 def load(name):
@@ -35,14 +36,42 @@ def encoders(request):
 
 
 TRICKY = st.sampled_from([" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "a", "à", "the", "0", "="])
+TEXTS = st.lists(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=4)).map("".join))
+
+
+def cached(encode):
+    return TokenCache(lambda fragments: pa.array(map(encode, fragments.to_pylist()), ID_LISTS))
+
+
+def lists_by(encode, texts):
+    ids, offsets = encode(pa.array(texts, pa.string()))
+    return [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
+
+
+@pytest.fixture(scope="module")
+def from_json():
+    return json_encoder(Path(tokenizer_file(plans.TOKENIZER_FILE)).read_text(encoding="utf-8"))
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(st.lists(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=4)).map("".join)))
+@given(TEXTS)
 def test_cached_backtracking_equals_merging(encoders, texts):
     ours, library = encoders
-    ids, offsets = TokenCache(lambda fragments: map(ours.encode, fragments)).encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode_ordinary(t) for t in texts]
+    assert lists_by(cached(ours.encode).encode, texts) == list(map(library.encode_ordinary, texts))
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(TEXTS)
+def test_joining_fragments_changes_no_token(from_json, by_merging, texts):
+    assert lists_by(from_json, texts) == list(map(by_merging, texts))
+
+
+def test_a_full_cache_forgets_and_stays_right(by_merging, monkeypatch):
+    monkeypatch.setattr(token_cache, "CACHE_BYTES", 5000)
+    cache = cached(by_merging)
+    for text in (prose(seed, 100, vocabulary=2000) for seed in range(60)):
+        assert lists_by(cache.encode, [text]) == [by_merging(text)]
+    assert len(cache._ids) < 500
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "-", " ", "0", "臨", "thethere"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trialyard.llm.arrays import offsets_of, pack, unpack
 from trialyard.llm.tasks import ship_library, text_slices
-from trialyard.llm.token_cache import TokenCache
+from trialyard.llm.token_cache import ID_LISTS, TokenCache
 
 # Contractions, then runs of letters, of digits and of other signs, each with a leading space, then whitespace.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -143,4 +143,4 @@ def _tokens(rank_file: bytes) -> pa.Array:
 @lru_cache(1)
 def _token_cache(rank_file: bytes) -> TokenCache:
     encoder = BacktrackingEncoder(parse_ranks(rank_file))
-    return TokenCache(lambda fragments: map(encoder.encode, fragments))
+    return TokenCache(lambda fragments: pa.array(map(encoder.encode, fragments.to_pylist()), ID_LISTS))

@@ -7,11 +7,8 @@ Pieces of one length are interchangeable, so the whole corpus is packed from its
 depends on the capacity alone. Each piece finds its place by its rank among the pieces of its length.
 """
 
-import json
-import os
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
-from functools import lru_cache
+from collections.abc import Mapping
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,11 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from trialyard.llm.arrays import offsets_of, owners_of, pack, ranges
 from trialyard.llm.tasks import Batches, id_field, ids_and_texts, map_batches, text_slices
-from trialyard.llm.token_cache import TokenCache
+from trialyard.llm.tokenizer_json import json_encoder
 from trialyard.operators.skew import hot_key_pieces
 from trialyard.storage.scratch import materialize
 
@@ -53,7 +49,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Batches) -> Batches:
-        encode = _encoder(definition.value)
+        encode = json_encoder(definition.value)
         for part in text_slices(batches):
             ids, offsets = encode(part["text"])
             sizes = np.diff(offsets) + 1
@@ -101,9 +97,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 def build_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` of packed pieces with its ``ids`` joined, and the ``offsets`` at which its pieces start."""
     contents = packed.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, ids))) AS pieces"))
-    return contents.selectExpr(
-        "sequence_id", "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids", "pieces.offset AS offsets"
-    )
+    ids = "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids"
+    return contents.selectExpr("sequence_id", ids, "pieces.offset AS offsets")
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
@@ -171,34 +166,3 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw"))
     numbered = dealt.withColumn("in_lane", in_lane).join(lanes, ["length", "lane"])
     return numbered.selectExpr("length", "row", "lane_start + in_lane - 1 AS rank")
-
-
-@lru_cache(1)
-def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> list[list[int]]:
-        groups = (texts[at : at + 1024] for at in range(0, len(texts), 1024))
-        return [coded.ids for group in groups for coded in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pa.array(encode_each(texts.to_pylist()), pa.large_list(pa.uint32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    return TokenCache(encode_each).encode if _splits_before_whitespace(json.loads(definition)) else encode_whole
-
-
-def _splits_before_whitespace(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and all(token["special"] for token in definition["added_tokens"])
-    )

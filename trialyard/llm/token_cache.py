@@ -1,16 +1,17 @@
 """Tokenising a corpus by tokenising each of its distinct words once."""
 
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trialyard.llm.arrays import is_whitespace, pack, unpack
 
-# The cache is emptied when its fragments and their ids take about this much memory.
-CACHE_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 140
+# When the fragments and their ids take more memory than this, the half that was used longest ago is forgotten.
+CACHE_BYTES = 64 << 20
+
+ID_LISTS = pa.list_(pa.uint32())
 
 # The bytes in which the UTF-8 form of some whitespace character ends. The last of these characters is U+3000.
 _MAY_END_WHITESPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
@@ -19,13 +20,14 @@ _MAY_END_WHITESPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in rang
 class TokenCache:
     """Wraps a tokenizer that never joins whitespace to the non-whitespace before it, as byte-level BPE does not.
 
-    Texts are cut at such places into fragments, and ``encode_fragments`` gets only those not seen lately.
+    Texts are cut at such places into fragments. ``encode_fragments`` gets an array of only those not seen lately, and
+    returns their ``ID_LISTS``.
     """
 
-    def __init__(self, encode_fragments: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode_fragments: Callable[[pa.Array], pa.Array]):
         self._encode_fragments = encode_fragments
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        # Both are in order of last use, the latest last.
+        self._fragments = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all the never-null texts in a row, and the offsets of the texts among them."""
@@ -35,16 +37,20 @@ class TokenCache:
         is_cut[blanks[~_MAY_END_WHITESPACE[data[blanks - 1]]]] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pack(data, cuts).dictionary_encode()
-        coded = self._look_up(fragments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids, fragment_offsets = unpack(pa.array(coded, pa.large_binary()).take(fragments.indices), np.uint32)
+        ids, fragment_offsets = unpack(self._look_up(fragments.dictionary).take(fragments.indices), np.uint32)
         return ids, fragment_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, fragments: list[str]) -> list[bytes]:
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        coded = list(map(self._known.get, fragments))
-        missing = [at for at, ids in enumerate(coded) if ids is None]
-        for at, ids in zip(missing, self._encode_fragments([fragments[at] for at in missing])):
-            coded[at] = self._known[fragments[at]] = array("I", ids).tobytes()
-            self._size += _ENTRY_OVERHEAD + len(fragments[at]) + len(coded[at])
-        return coded
+    def _look_up(self, wanted: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments."""
+        # Hashing the few wanted fragments and probing with the many known ones is the cheaper way round.
+        place = pc.index_in(self._fragments, wanted)
+        found, unused = place.drop_null().to_numpy(), place.is_null()
+        missing = np.delete(np.arange(len(wanted)), found)
+        fresh = self._encode_fragments(wanted.take(missing).cast(pa.string()))
+        pieces = [self._ids.filter(place.is_valid()), pack(fresh.values.to_numpy(), fresh.offsets.to_numpy())]
+        ids = pa.concat_arrays(pieces).take(np.argsort(np.concatenate([found, missing])))
+        too_large = self._fragments.nbytes + self._ids.nbytes > CACHE_BYTES
+        kept = slice(len(self._ids) // 2 if too_large else 0, None)
+        self._fragments = pa.concat_arrays([self._fragments[kept].filter(unused[kept]), wanted])
+        self._ids = pa.concat_arrays([self._ids[kept].filter(unused[kept]), ids])
+        return ids
