@@ -64,8 +64,8 @@ def test_components(spark, links):
 def test_nearest_sources(spark, links, monkeypatch):
     sources = ["spoke7", "spoke3", "v1", "v2", "alone", "ring0", "ring40"]
     links += pairwise(f"ring{number % 100}" for number in range(101))
-    stored, store = [], graph.Rounds.store
-    monkeypatch.setattr(graph.Rounds, "store", lambda self, df: stored.append(df) or store(self, df))
+    stored, store = [], graph.Iterations.store
+    monkeypatch.setattr(graph.Iterations, "store", lambda self, df: stored.append(df) or store(self, df))
     ways = defaultdict(list)
     for source in sources:
         for vertex, hops in hops_from(source, neighbours_of(links)).items():

@@ -79,11 +79,11 @@ def test_temporary_scratch_removes_only_what_was_made_in_it(spark):
     assert kept.count() == 3
 
 
-def test_rounds_keep_only_the_latest_result(spark):
-    rounds = scratch.Rounds(spark, "numbers")
-    first = rounds.store(spark.range(3))
+def test_iterations_keep_only_the_latest_result(spark):
+    steps = scratch.Iterations(spark, "numbers")
+    first = steps.store(spark.range(3))
     files = first.inputFiles()
-    assert rounds.store(first.where("id > 0")).count() == 2
+    assert steps.store(first.where("id > 0")).count() == 2
     assert not any(local(file).exists() for file in files)
 
 

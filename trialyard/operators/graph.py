@@ -15,7 +15,7 @@ from trialyard.operators import graph_tasks
 from trialyard.operators.counts import group_count
 from trialyard.operators.sizing import estimated_bytes, fits_broadcast
 from trialyard.operators.skew import hot_keys, hot_keys_if_large, skew_join
-from trialyard.storage.scratch import Rounds, materialize
+from trialyard.storage.scratch import Iterations, materialize
 
 # PageRank iterations that run as one query, sharing one shuffle of the edges.
 ITERATIONS_PER_QUERY = 5
@@ -86,8 +86,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     search that goes on for long also gets shortcuts along chains, each twice as long as the last, so it crosses a
     chain in a number of steps that is logarithmic in its length. There is no limit on the hops.
     """
-    rounds = Rounds(edges.sparkSession, "ways")
-    ways = rounds.store(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"))
+    steps = Iterations(edges.sparkSession, "ways")
+    ways = steps.store(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"))
     moves, shortcuts = edges.withColumn("length", F.lit(1)), _chain_shortcuts(edges)
     hubs = hot_keys_if_large(edges, ["src"])
     for step in count():
@@ -98,7 +98,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             moves = moves.union(longer)
         offers = skew_join(moves, frontier, "src", hot=hubs).selectExpr("dst", "hops + length", "source", "true")
         best = ways.withColumn("fresh", F.lit(False)).union(offers).groupBy("vertex")
-        ways = rounds.store(best.agg(F.expr("min(struct(hops, source, fresh)) AS way")).select("vertex", "way.*"))
+        ways = steps.store(best.agg(F.expr("min(struct(hops, source, fresh)) AS way")).select("vertex", "way.*"))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:

@@ -95,8 +95,8 @@ def infer_types(text: DataFrame) -> dict[str, str]:
         F.bool_and(F.isnotnull(F.when(value.rlike(rf"\A(?:{form})\z"), value.try_cast(dtype)))).alias(dtype)
         for dtype, form in INFERRED_TYPES.items()
     )
-    verdicts = _values(text).groupBy("pos").agg(*fits).collect()
-    fitting = {text.columns[row.pos]: [dtype for dtype in INFERRED_TYPES if row[dtype]] for row in verdicts}
+    tried = _values(text).groupBy("pos").agg(*fits).collect()
+    fitting = {text.columns[row.pos]: [dtype for dtype in INFERRED_TYPES if row[dtype]] for row in tried}
     return {name: dtypes[0] for name, dtypes in fitting.items() if dtypes}
 
 

@@ -32,7 +32,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _stored(df, scratch_folder(df.sparkSession, label))
 
 
-class Rounds:
+class Iterations:
     """Scratch space for an iteration in which each result supersedes the one before."""
 
     def __init__(self, spark: SparkSession, label: str):
@@ -41,7 +41,7 @@ class Rounds:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Like ``materialize``, but the result that was stored before can no longer be read afterwards."""
-        folder = self._files.new_path(self._folder, "round")
+        folder = self._files.new_path(self._folder, "step")
         stored = _stored(df, folder)
         self._files.remove_own(self._folder, keep=[folder])
         return stored
