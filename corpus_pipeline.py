@@ -17,7 +17,7 @@ from trialyard.llm.quality import drop_low_quality
 from trialyard.llm.simhash import drop_near_duplicates
 from trialyard.llm.substrings import remove_repeated_passages
 from trialyard.llm.tables import read_table
-from trialyard.storage.scratch import Rounds
+from trialyard.storage.scratch import Iterations
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, and return the last one's result."""
-    rows, results = read_table(spark, sf_dir, "documents"), Rounds(spark, "stages")
+    rows, results = read_table(spark, sf_dir, "documents"), Iterations(spark, "stages")
     for _, stage in STAGES:
         rows = results.store(stage(spark, rows, sf_dir))
     return rows

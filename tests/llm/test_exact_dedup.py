@@ -10,7 +10,7 @@ from trialyard.llm import plans, stored
 from trialyard.llm.exact_dedup import ExactDedupStream, drop_exact_duplicates, exact_duplicates
 from trialyard.llm.stored import StoredCorpus
 
-VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
+DECISION = ["doc_id", "keep_id", "group_size", "kept"]
 
 
 def groups_of(rows):
@@ -30,8 +30,8 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_against_brute_force(spark, rows):
-    verdicts = exact_duplicates(documents(spark, rows, clashing=True))
-    assert bag(verdicts.select(*VERDICT, "digest")) == bag(brute_force(rows))
+    decisions = exact_duplicates(documents(spark, rows, clashing=True))
+    assert bag(decisions.select(*DECISION, "digest")) == bag(brute_force(rows))
 
 
 def test_dropping_from_a_hot_group_without_any_broadcast(spark, as_if_large, monkeypatch):
@@ -48,7 +48,7 @@ def test_colliding_digests_are_told_apart_by_their_bytes(spark, tmp_path):
     by_parity = lambda content: (F.length(content) % 2).cast("string").cast("binary")
     stream = ExactDedupStream(StoredCorpus.of(documents(spark, rows)), str(tmp_path), by_parity)
     stream.catch_up()
-    assert bag(stream.result().select(*VERDICT)) == bag([row[:4] for row in brute_force(rows)])
+    assert bag(stream.result().select(*DECISION)) == bag([row[:4] for row in brute_force(rows)])
 
 
 def test_state_outlives_batches_and_restarts(spark, tmp_path):
@@ -58,7 +58,7 @@ def test_state_outlives_batches_and_restarts(spark, tmp_path):
         arrived += delivery
         stream = ExactDedupStream(StoredCorpus(spark, inbox, "doc_id long, text string"), str(tmp_path / "job"))
         stream.catch_up(files_per_batch=2)
-        assert bag(stream.result().select(*VERDICT, "digest")) == bag(brute_force(arrived))
+        assert bag(stream.result().select(*DECISION, "digest")) == bag(brute_force(arrived))
     assert any((tmp_path / "job/index/state").rglob("*.changelog"))
 
 

@@ -61,9 +61,9 @@ class ExactDedupStream:
         self._run(index.writeStream.format("noop").outputMode("update"), "index")
 
     def result(self) -> DataFrame:
-        """The verdict on every row that has been caught up with; see ``exact_duplicates``.
+        """The decision on every row that has been caught up with; see ``exact_duplicates``.
 
-        A later, longer copy displaces the row that stayed, so verdicts are drawn from the state on demand. One
+        A later, longer copy displaces the row that stayed, so decisions are drawn from the state on demand. One
         scan fetches the texts of all hits.
         """
         sightings = self.spark.read.schema(_SIGHTINGS).parquet(escape_glob(f"{self.folder}/sightings"))
@@ -111,16 +111,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     repeated rows among them, the first in storage stays, so exactly one row of each group is ``kept``. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _verdicts(StoredCorpus.of(docs))
+    return _decisions(StoredCorpus.of(docs))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
     corpus = StoredCorpus.of(docs)
-    return corpus.without(_verdicts(corpus).where("NOT kept"))
+    return corpus.without(_decisions(corpus).where("NOT kept"))
 
 
-def _verdicts(corpus: StoredCorpus) -> DataFrame:
+def _decisions(corpus: StoredCorpus) -> DataFrame:
     stream = ExactDedupStream(corpus, scratch_folder(corpus.spark, "exact-dedup"))
     stream.catch_up()
     return stream.result()

@@ -23,7 +23,7 @@ from trialyard.llm import vector_blocks
 from trialyard.llm.tasks import map_batches
 from trialyard.operators.graph import connected_components, undirected
 from trialyard.operators.skew import hot_key_pieces, hot_keys_if_large, is_hot, skew_join
-from trialyard.storage.scratch import Rounds, materialize
+from trialyard.storage.scratch import Iterations, materialize
 from trialyard.storage.table import no_rows
 
 _log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ class _NeighbourGraph:
     def __init__(self, points: DataFrame, threshold: float, search: Descent):
         self.points, self.threshold, self.search = points, threshold, search
         self.edges = no_rows(points.sparkSession, _OFFERS)
-        self._rounds = Rounds(points.sparkSession, "neighbours")
+        self._graphs = Iterations(points.sparkSession, "neighbours")
         self.is_link = F.col("cosine") >= threshold
         self.is_crowded = F.col("links") >= search.max_neighbours
 
@@ -173,7 +173,7 @@ class _NeighbourGraph:
                 "bar": F.when(self.is_crowded, float("inf")).otherwise(last_cosine),
             }
         )
-        self.edges = self._rounds.store(lists.where("listed OR spanning"))
+        self.edges = self._graphs.store(lists.where("listed OR spanning"))
 
 
 def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:

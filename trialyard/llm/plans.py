@@ -51,8 +51,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in whitespace, and name the one that stays."""
-    verdicts = exact_duplicates(read_table(spark, data_dir, "documents"))
-    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
+    decisions = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return decisions.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
 EXACT_DEDUP_SQL = r"""
@@ -90,14 +90,14 @@ WITH split AS (
     SELECT *, string_agg(word, ' ') OVER (
         PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND {PASSAGE_WORDS - 1} FOLLOWING
     ) AS passage FROM placed
-), judged AS (
+), compared AS (
     SELECT *, place + {PASSAGE_WORDS - 1} <= n
               AND coalesce(min(doc_id) OVER (PARTITION BY passage) < coalesce(doc_id, 9223372036854775807), false)
               AS seen
     FROM passages
 ), covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY row ORDER BY place ROWS {PASSAGE_WORDS - 1} PRECEDING) AS removed
-    FROM judged
+    FROM compared
 ), totals AS (
     SELECT row, count(*) FILTER (removed) AS n_removed,
            string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
