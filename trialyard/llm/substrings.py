@@ -10,9 +10,10 @@ a name twice at most, so a passage in a third of all documents costs its bucket
 
 The short levels only screen, so their names are 32 bits within a bucket: a false match just stays a candidate for
 longer. The last level uses 64 bits within a bucket. Buckets multiply with the corpus, which keeps the expected
-number of false matches below one in 100 TB.
+number of false matches at about one in 100 TB.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +28,9 @@ from trialyard.llm.arrays import WordSpans, combine, offsets_of, owners_of, pack
 from trialyard.llm.tasks import ship_library
 from trialyard.operators.sizing import shuffle_partitions
 
-# The text that a task holds at a time, and the text whose windows make up one bucket.
-CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+# The least and the most text in a chunk. A task needs about 25 times as much memory.
+CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 32 << 20
+CHUNKS_PER_BUCKET = 4
 
 _MESSAGES = "chunk long, bucket long, names binary, owners binary"
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
@@ -38,7 +39,7 @@ _AFTER_ALL_IDS = np.iinfo(np.int64).max
 def remove_repeated_passages(docs: DataFrame, window: int = 13, first_window: int = 4) -> DataFrame:
     """Delete each word that lies in a run of ``window`` words which a document with a smaller ``doc_id`` has too.
 
-    Gives every row with its ``text`` cut, the ``n_words`` that it had and the ``n_removed``. Runs are judged on the
+    Gives every row with its ``text`` cut, the ``n_words`` that it had and the ``n_removed``. Runs are found in the
     input. A word goes with the whitespace after it, and a text that loses nothing is unchanged, even if null.
     Repeats within one document stay, as do those between rows with the same id; a null id comes after all others.
     Other columns are carried along, but for any named like the two new ones. An empty table gives no rows.
@@ -52,7 +53,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_window: in
     docs = docs.drop("n_words", "n_removed")
     # Rows count too, so that a chunk of very short texts is no larger than any other.
     size = docs.agg(F.expr("coalesce(sum(coalesce(octet_length(text), 0) + 64L), 0)")).first()[0]
-    chunks, buckets = (max(size // share + 1, shuffle_partitions(spark)) for share in (CHUNK_BYTES, BUCKET_BYTES))
+    # Beyond half a terabyte chunks grow, so that each still has a dozen or so names to pack for every bucket.
+    chunk_bytes = min(max(CHUNK_BYTES, math.isqrt(24 * size)), MAX_CHUNK_BYTES)
+    chunks, buckets = (max(size // (n * chunk_bytes) + 1, shuffle_partitions(spark)) for n in (1, CHUNKS_PER_BUCKET))
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS)).alias("owner"),

@@ -42,7 +42,7 @@ class TokenCache:
 
     def _look_up(self, wanted: pa.Array) -> pa.Array:
         """The packed ids of distinct fragments."""
-        # Hashing the few wanted fragments and probing with the many known ones is the cheaper way round.
+        # Hashing the few wanted fragments and probing with the many known ones is cheaper than the reverse.
         place = pc.index_in(self._fragments, wanted)
         found, unused = place.drop_null().to_numpy(), place.is_null()
         missing = np.delete(np.arange(len(wanted)), found)
