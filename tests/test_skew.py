@@ -10,7 +10,7 @@ from tests.support import bag, frame, listed
 from trialyard.operators import joins
 from trialyard.operators.counts import fill_missing_months, rank_all
 from trialyard.operators.ordered import OrderedGroups
-from trialyard.operators.skew import hot_keys, is_hot, skew_join
+from trialyard.operators.skew import hot_join_keys, hot_keys, is_hot, skew_join
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -89,3 +89,9 @@ def test_ranking_puts_a_null_key_last_among_equals(spark):
 def test_filled_months_are_in_order_and_keep_the_counts(spark):
     months = fill_missing_months(frame(spark, "month int, n bigint", [(12, 4), (2, 7)]))
     assert listed(months) == [(month, {2: 7, 12: 4}.get(month, 0)) for month in range(1, 13)]
+
+
+def test_a_key_is_hot_in_a_join_by_the_rows_that_it_gives(spark):
+    left, right = (spark.range(5000).selectExpr(f"if(id < {n}, -1, id) AS k") for n in (200, 300))
+    assert hot_keys(left, ["k"]) == hot_keys(right, ["k"]) == []
+    assert [len(keys) for keys in hot_join_keys(left, right, "k")] == [0, 1]

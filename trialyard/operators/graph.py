@@ -132,7 +132,7 @@ def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     inner = group_count(edges, "src").where("n = 2").select("src")
     ways = edges.selectExpr("src", "dst", "dst AS after_src", "src AS before_dst")
     onward = materialize(skew_join(ways, inner, "src", "left_semi"), "shortcuts")
-    # A ring could be gone round for ever, but no shortest way is longer than an int.
+    # Ways on a ring could be doubled for ever, but no shortest way is longer than an int.
     for doublings in range(1, 30):
         both = onward.join(onward.toDF("dst", "far", "after_dst", "before_far"), "dst").where("after_dst != before_dst")
         onward = materialize(both.selectExpr("src", "far AS dst", "after_src", "before_far AS before_dst"), "shortcuts")

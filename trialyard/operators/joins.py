@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.operators.sizing import fits_broadcast
-from trialyard.operators.skew import HotKeys, hot_keys, is_hot, skew_join
+from trialyard.operators.skew import HotKeys, hot_join_keys, is_hot, skew_join
 from trialyard.storage.scratch import materialize
 
 
@@ -19,15 +19,14 @@ def key_set(df: DataFrame, column: str, name: str) -> DataFrame:
 def left_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Each left row with each right row of equal key, or with nulls if there is none.
 
-    The two tables must have no column name in common. Either may have hot keys: for a key that is hot
-    only on the right, the sides swap roles so that it is the right rows that are spread out.
+    The two tables must have no column name in common. A key is hot by the rows that it gives, so also if it is only
+    moderately common on both sides. The side with more of its rows is the one that is spread out.
     """
     columns = [*left.columns, *right.columns]
     keyed = right.where(F.isnotnull(right_key)).withColumn(left_key, F.col(right_key))
     if fits_broadcast(keyed):
         return left.join(keyed, left_key, "left").select(*columns)
-    hot_left = hot_keys(left, [left_key])
-    hot_right = sorted(set(hot_keys(keyed, [left_key])) - set(hot_left))
+    hot_left, hot_right = hot_join_keys(left, keyed, left_key)
     swapped = is_hot([left_key], hot_right)
     usual = skew_join(left.where(~swapped), keyed.where(~swapped), left_key, "left", hot_left)
     matched = skew_join(keyed.where(swapped), left.where(swapped), left_key, "inner", hot_right)

@@ -31,9 +31,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     They are found with a sketch, in one pass that shuffles no rows, and there are at most twice as many as
     partitions. Now and then another key is taken for hot too, which costs a little and changes no result.
     """
-    spark = df.sparkSession
-    share = 1 / min(shuffle_partitions(spark), _MOST_SHARES)
-    floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    share, floor = _hot_share_and_floor(df.sparkSession)
     largest = heavy_hitters(df.select(F.xxhash64(*keys)).toDF("key"), "key", share, error=share / 3)
     return sorted(row.key for row in largest.where(f"n > {floor}").collect())
 
@@ -43,6 +41,17 @@ def hot_keys_if_large(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return [] if fits_broadcast(df) else hot_keys(df, keys)
 
 
+def hot_join_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list[int], list[int]]:
+    """Like ``hot_keys`` for the result of a left join: the keys with more left rows, and those with more right."""
+    share, floor = _hot_share_and_floor(left.sparkSession)
+    lefts, rights = (side.groupBy(key).count() for side in (left, right))
+    sizes = lefts.toDF("key", "n_left").join(rights.toDF("key", "n_right"), "key", "left").fillna(1, "n_right")
+    pairs = F.expr("double(n_left) * n_right")
+    busy = sizes.where((pairs > floor) & (pairs >= share * sizes.agg(F.sum(pairs)).scalar()))
+    hot = busy.selectExpr("xxhash64(key) AS key", "n_left >= n_right AS on_left").collect()
+    return sorted(row.key for row in hot if row.on_left), sorted(row.key for row in hot if not row.on_left)
+
+
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     """True for the rows whose key is among those that ``hot_keys`` found."""
     return F.xxhash64(*keys).isin(list(hot))
@@ -75,3 +84,8 @@ def skew_join(
     salted = left.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _hot_share_and_floor(spark: SparkSession) -> tuple[float, int]:
+    share = 1 / min(shuffle_partitions(spark), _MOST_SHARES)
+    return share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
