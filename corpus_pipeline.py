@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trialyard.llm import plans
 from trialyard.llm.exact_dedup import drop_exact_duplicates
+from trialyard.llm.packing import pack_pieces
 from trialyard.llm.quality import drop_low_quality
 from trialyard.llm.simhash import drop_near_duplicates
 from trialyard.llm.substrings import remove_repeated_passages
@@ -45,8 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return plans.packing_layout(docs)
+    """Give each piece of a document its token ``ids`` and its place in a sequence; ``build_sequences`` joins them."""
+    return pack_pieces(plans.token_pieces(docs), plans.SEQUENCE_TOKENS)
 
 
 STAGES = [

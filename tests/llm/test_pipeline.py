@@ -1,5 +1,6 @@
 import corpus_pipeline
 from tests.llm.corpora import prose, write_corpus
+from tests.llm.test_packing import expected_pieces
 from tests.support import bag
 from trialyard.llm.tables import read_table
 from trialyard.storage.scratch import materialize
@@ -23,7 +24,8 @@ def test_each_stage_takes_out_its_own_kind_of_waste(spark, tmp_path):
         assert (docs.dtypes, bag(docs.select("doc_id"))) == (columns, left), name
     survivors = clean | {54: own_part}
     assert bag(docs) == bag([(doc_id, text, None, "web", len(text), 1, 2, 3) for doc_id, text in survivors.items()])
-    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == set(survivors)
+    pieces = corpus_pipeline.run(spark, data_dir).select("doc_id", "piece", "start", "length", "ids")
+    assert bag(pieces) == bag(list(expected_pieces(survivors.items(), 1024)))
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

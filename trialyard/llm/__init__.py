@@ -1,6 +1,6 @@
 """Operators that turn a text corpus into training data for language models. ``README.md`` here describes them.
 
-Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text counts as empty,
-a text is read whole however long it is, every input row gives one output row even if its id is null or repeated,
-other columns are ignored whatever their names, and an empty table gives an empty result.
+Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text counts as
+empty, a text is read whole however long it is, every input row gives one output row even if its id is null or
+repeated, other columns are ignored whatever their names, and an empty table gives an empty result.
 """

@@ -7,9 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A word is a run of anything but these: space, tab, line feed, vertical tab, form feed and carriage return.
-WHITESPACE = " \t\n\v\f\r"
-
 # Odd multipliers with well-mixed bits, from SplitMix64.
 _SPREAD, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -49,7 +46,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 
 def is_whitespace(data: np.ndarray) -> np.ndarray:
-    """Which bytes are ``WHITESPACE``."""
+    """Which bytes part words: space, tab, line feed, vertical tab, form feed and carriage return."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 

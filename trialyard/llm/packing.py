@@ -79,7 +79,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    stored = materialize(pieces.drop("sequence_id", "offset").selectExpr("length", "struct(*) AS row"), "pieces")
+    rows = pieces.drop("sequence_id", "offset").selectExpr("length", "struct(*) AS row")
+    stored = materialize(rows.withColumn("draw", F.xxhash64(F.col("row").cast("string"))), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -159,8 +160,7 @@ class _Shelves:
 
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``rank`` from 0 within its length. Lengths are dealt into lanes, as one may hold most pieces."""
-    dealt = pieces.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
-    dealt = dealt.withColumn("lane", F.pmod("draw", F.lit(hot_key_pieces(pieces.sparkSession))))
+    dealt = pieces.withColumn("lane", F.pmod("draw", F.lit(hot_key_pieces(pieces.sparkSession))))
     lane_start = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = dealt.groupBy("length", "lane").count().select("length", "lane", lane_start.alias("lane_start"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw"))

@@ -138,13 +138,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece goes."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    return pack_pieces(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The place of every piece of these documents in a training sequence, with a checksum of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents cut into pieces that fit a sequence, each with its ids and their checksum."""
     pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE), END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
