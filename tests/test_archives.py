@@ -212,7 +212,9 @@ def test_long_names_come_back_unchanged(spark, tmp_path):
 
 def test_staged_exports_are_plain_files_that_the_table_report_takes(spark, delivery, tmp_path):
     (tmp_path / "landing" / "the autumn").mkdir(parents=True)
-    later = zipped({"z.csv": f"{LONG_LINE}\n{HEADER}", "marked.csv": f"\ufeff{LONG_LINE}"})
+    # The archive that sorts last is the larger one, which Spark reads first.
+    members = {"marked.csv": f"\ufeff{LONG_LINE}", "z.csv": f"{LONG_LINE}\n{HEADER}", "notes.txt": EXPORT * 3}
+    later = zipped(members, zipfile.ZIP_STORED)
     (tmp_path / "landing" / "the autumn" / "2.zip").write_bytes(later)
     (tmp_path / "landing" / "the autumn" / "1.zip").write_bytes(zipped({"z.csv": EXPORT}))
     staged = stage_exports(spark, str(tmp_path / "landing"), str(tmp_path / "staging"))

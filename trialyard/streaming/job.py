@@ -3,6 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -104,8 +105,12 @@ class RevisionJob(StreamJob):
 
 def first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
     """One row for each ``key``, ever. Tasks drop the repeats that they see, so a hot key hardly loads the shuffle."""
-    thinned = stream.mapInPandas(lambda frames: (frame.drop_duplicates(key) for frame in frames), stream.schema)
-    return thinned.dropDuplicates(key)
+
+    def distinct_rows(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(key)
 
 
 def new_with_copies(stream: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that follow each study through its revisions. A batch writes only what it changes."""
 
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +50,10 @@ class ClosedByMonth(RevisionJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Local functions travel to the executors with their code, so the package need not be installed there.
-        def thin_out(frames):
-            return (frame.sort_values(list(REVISION_ORDER)).drop_duplicates("id", keep="last") for frame in frames)
+        def thin_out(batches):
+            for batch in batches:
+                newest_first = batch.sort_by([(name, "descending") for name in REVISION_ORDER])
+                yield newest_first.take(pc.index_in(newest_first["id"].unique(), newest_first["id"]))
 
         def move(_, frames, state):
             before = tuple(state.get) if state.exists else None
@@ -68,7 +71,7 @@ class ClosedByMonth(RevisionJob):
             F.coalesce(F.when(~F.col("removed"), closure_month(self.year)), F.lit(0)).alias("month"),
             F.expr(f"int(status <=> '{COMPLETED}') AS completed"),
         )
-        by_study = placements.mapInPandas(thin_out, placements.schema).groupBy("id")
+        by_study = placements.mapInArrow(thin_out, placements.schema).groupBy("id")
         return by_study.applyInPandasWithState(move, self._COUNTS, self._PLACEMENT, "update", "NoTimeout")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
