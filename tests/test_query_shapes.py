@@ -68,5 +68,6 @@ def test_reports_draw_their_sections_from_one_tally(explain, plan):
 
 
 def test_lists_are_unnested_once(explain):
-    assert explain(conditions.condition_interventions).count("FileScan") == 1
+    text = explain(conditions.condition_interventions)
+    assert text.count("FileScan") == 2 and "Join" not in text, "one scan for the rows with long lists, one for the rest"
     assert "explode" not in explain(sponsors.pharma_backed_sponsors)

@@ -10,7 +10,7 @@ from tests.support import bag, frame, listed
 from trialyard.operators import joins
 from trialyard.operators.counts import fill_missing_months, rank_all
 from trialyard.operators.ordered import OrderedGroups
-from trialyard.operators.skew import hot_join_keys, hot_keys, is_hot, skew_join
+from trialyard.operators.skew import hot_join_keys, hot_keys, is_hot, skew_join, unnest_evenly
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -95,3 +95,11 @@ def test_a_key_is_hot_in_a_join_by_the_rows_that_it_gives(spark):
     left, right = (spark.range(5000).selectExpr(f"if(id < {n}, -1, id) AS k") for n in (200, 300))
     assert hot_keys(left, ["k"]) == hot_keys(right, ["k"]) == []
     assert [len(keys) for keys in hot_join_keys(left, right, "k")] == [0, 1]
+
+
+def test_one_long_list_is_unnested_into_many_tasks(spark):
+    rows = spark.range(0, 3, numPartitions=1).selectExpr("id", "sequence(1, if(id = 0, 500, 2)) AS items")
+    unnest = lambda some: some.select("id", F.explode("items").alias("item"))
+    spread = unnest_evenly(rows, unnest, "size(items) > 100", "item")
+    assert bag(spread) == bag(unnest(rows))
+    assert spread.where("id = 0").select(F.spark_partition_id()).distinct().count() == 8

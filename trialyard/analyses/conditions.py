@@ -12,10 +12,13 @@ from trialyard.operators.baskets import frequent_itemsets, pair_counts
 from trialyard.operators.counts import by_count, first_per_group, group_count
 from trialyard.operators.joins import anti_join
 from trialyard.operators.sizing import fits_broadcast
-from trialyard.operators.skew import hot_keys, skew_join
+from trialyard.operators.skew import hot_keys, skew_join, unnest_evenly
 from trialyard.schema import LIST_COLUMNS, LIST_SEPARATOR
 from trialyard.storage.scratch import materialize
 
+# A row whose two lists have a greater product of lengths, which is some 100,000 pairs, is shared out among tasks.
+LONG_LISTS_SQUARE_BYTES = 1 << 26
+
 
 def by_condition(rows: DataFrame) -> DataFrame:
     """Each row once for every ``condition`` that it names."""
@@ -49,7 +52,10 @@ def condition_interventions(trials: DataFrame) -> DataFrame:
 
     The kind is the text before the first ``': '``, and null without one.
     """
-    tried = by_condition(trials.withColumn("intervention", F.explode(distinct_items("interventions"))))
+    listed = trials.where("conditions != '' AND interventions != ''")
+    is_long = f"bigint(octet_length(conditions)) * octet_length(interventions) > {LONG_LISTS_SQUARE_BYTES}"
+    studied = unnest_evenly(listed, by_condition, is_long, "condition")
+    tried = studied.withColumn("intervention", F.explode(distinct_items("interventions")))
     # Each use counts for its intervention and, with a null in its place, for its kind as a whole.
     uses = tried.selectExpr(
         "condition",

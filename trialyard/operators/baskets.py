@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialyard.operators.counts import group_count
 from trialyard.operators.sizing import shuffle_partitions
-from trialyard.operators.skew import skew_join
+from trialyard.operators.skew import skew_join, unnest_evenly
 from trialyard.storage.scratch import materialize
 
 # A basket with more items is hashed into blocks of about this many.
@@ -44,7 +44,9 @@ def frequent_itemsets(items: DataFrame, min_count: int, max_size: int) -> DataFr
         if levels:
             followers = _item_lists(levels[-1], "prefix").toDF("prefix", "followers")
             rows = skew_join(rows, followers, "prefix").withColumn("items", F.array_intersect("items", "followers"))
-        rows = _extend_prefixes(rows)
+            rows = _extend_prefixes(rows)
+        else:
+            rows = unnest_evenly(rows, _extend_prefixes, f"size(items) > {BLOCK_ITEMS}", "prefix")
         counts = rows.selectExpr("prefix", "explode(items) AS item", "n").groupBy("prefix", "item")
         levels.append(materialize(counts.agg(F.expr("sum(n) AS n")).where(f"n >= {min_count}"), "itemsets"))
     return reduce(DataFrame.union, levels).selectExpr("concat(prefix, array(item)) AS itemset", "n")

@@ -1,6 +1,6 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,16 @@ def skew_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def unnest_evenly(rows: DataFrame, unnest: Callable[[DataFrame], DataFrame], is_long: str, key: str) -> DataFrame:
+    """``unnest(rows)``, ahead of a second unnesting that would keep one task busy with a single row for long.
+
+    What comes of the rows that meet the never-null SQL condition ``is_long`` is dealt over all tasks by ``key``. The
+    other rows are not shuffled.
+    """
+    dealt = unnest(rows.where(is_long)).repartition(shuffle_partitions(rows.sparkSession), key)
+    return unnest(rows.where(f"NOT ({is_long})")).union(dealt)
+
+
 def _hot_share_and_floor(spark: SparkSession) -> tuple[float, int]:
     share = 1 / min(shuffle_partitions(spark), _MOST_SHARES)
     return share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
