@@ -71,7 +71,7 @@ def test_a_full_cache_forgets_and_stays_right(by_merging, monkeypatch):
     cache = cached(by_merging)
     for text in (prose(seed, 100, vocabulary=2000) for seed in range(60)):
         assert lists_by(cache.encode, [text]) == [by_merging(text)]
-    assert len(cache._ids) < 500
+    assert sum(map(len, cache._known)) < 500
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "-", " ", "0", "臨", "thethere"])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from trialyard.llm.arrays import offsets_of, pack, unpack
-from trialyard.llm.tasks import ship_library, text_slices
+from trialyard.llm.tasks import ship_library, slices, text_slices
 from trialyard.llm.token_cache import ID_LISTS, TokenCache
 
 # Contractions, then runs of letters, of digits and of other signs, each with a leading space, then whitespace.
@@ -119,11 +119,9 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            tokens = _tokens(rank_file.value).take(lists.flatten())
-            if tokens.null_count:
-                raise ValueError("Some token ids are null or not in the vocabulary")
-            data, token_offsets = unpack(tokens)
-            return pack(data, token_offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+            # Decoding takes about as much memory for an id as other work does for four bytes of text.
+            parts = slices(lists, 4 * _list_lengths(lists))
+            return pa.concat_arrays([_decode(_tokens(rank_file.value), part) for part in parts])
 
         return decode_ids(ids)
 
@@ -135,6 +133,18 @@ def parse_ranks(rank_file: bytes) -> list[bytes | None]:
     return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
 
+def _decode(vocabulary: pa.Array, lists: pa.Array) -> pa.Array:
+    tokens = vocabulary.take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("Some token ids are null or not in the vocabulary")
+    data, token_offsets = unpack(tokens)
+    return pack(data, token_offsets[offsets_of(_list_lengths(lists))])
+
+
+def _list_lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
 @lru_cache(1)
 def _tokens(rank_file: bytes) -> pa.Array:
     return pa.array(parse_ranks(rank_file), pa.binary())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from trialyard.llm.arrays import WordSpans, combine, owners_of, pack, unpack
 from trialyard.llm.labelled import labelled_sample
-from trialyard.llm.tasks import Batches, map_batches, map_texts, text_slices
+from trialyard.llm.tasks import Batches, map_batches, map_texts, release_memory, text_slices
 
 # The columns of the term matrix that each kind of term takes.
 _WORDS, _SHAPES, _BYTES, _RECURRENCES = 480, 256, 256, 16
@@ -66,12 +66,14 @@ def fit_quality(
     """
     examples = labelled_sample(docs, labels, max_examples).selectExpr("xxhash64(text) AS draw", "text", "label")
     sample = map_batches(examples, _describe, "draw long, terms binary, label double").toArrow().sort_by("draw")
-    terms = unpack(sample["terms"], np.float16)[0].reshape(-1, TERMS).astype(np.float32)
+    release_memory()
+    terms = unpack(sample["terms"], np.float16)[0].reshape(-1, TERMS)
     rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _unit(terms * rarity)
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
+    blocks = np.array_split(terms, len(terms) // BLOCK_ROWS + 1)
+    _, directions = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit(block * rarity) for block in blocks)))
     projection = rarity[:, None] * directions[:, -dimensions:]
-    return QualityModel(projection, _unit(terms @ projection), sample["label"].to_numpy(), neighbours)
+    vectors = np.vstack([_unit(block @ projection) for block in blocks])
+    return QualityModel(projection, vectors, sample["label"].to_numpy(), neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialyard.llm.arrays import WordSpans, combine, offsets_of, owners_of, pack, unpack
-from trialyard.llm.tasks import ship_library
+from trialyard.llm.tasks import release_memory, ship_library
 from trialyard.operators.sizing import shuffle_partitions
 
 # The least and the most text in a chunk. A task needs about 25 times as much memory.
@@ -64,10 +64,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_window: in
     ).repartition("chunk")
 
     def visit_chunks(function, answers: DataFrame | None, schema: StructType | str) -> DataFrame:
+        def visit(chunk, heard):
+            result = function(chunk, heard)
+            release_memory()
+            return result
+
         if answers is None:
-            return rows.groupBy("chunk").applyInArrow(lambda chunk: function(chunk, None), schema)
-        together = rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-        return together.applyInArrow(lambda chunk, heard: function(chunk, heard), schema)
+            return rows.groupBy("chunk").applyInArrow(lambda chunk: visit(chunk, None), schema)
+        return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(visit, schema)
 
     def exchange(level: _Level, answers: DataFrame | None) -> DataFrame:
         questions = visit_chunks(level.ask, answers, _MESSAGES)

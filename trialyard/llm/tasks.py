@@ -21,7 +21,7 @@ from trialyard.storage.scratch import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 
 # A task works on about this much text at a time. A longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _supplied_applications: set[str] = set()
 
@@ -71,11 +71,21 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping], fields:
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are not empty and hold about ``SLICE_BYTES`` of ``text`` at most."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        share = filled[-1] // (1 + filled[-1] // SLICE_BYTES) + 1
-        cuts = np.flatnonzero(np.diff(filled // share)) + 1
-        for start, stop in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, stop - start)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+
+
+def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, sizes: np.ndarray) -> Iterator[Rows]:
+    """One or more rows in runs whose ``sizes`` add up to about ``SLICE_BYTES`` at most."""
+    filled = np.cumsum(sizes, dtype=np.int64)
+    share = filled[-1] // (1 + filled[-1] // SLICE_BYTES) + 1
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(filled // share)) + 1, len(rows)]):
+        yield rows.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would keep that from numpy, and from the worker's later tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def key_runs(batches: Batches, keys: Sequence[str], max_rows: int) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from trialyard.llm.arrays import is_whitespace, pack, unpack
 
-# When the fragments and their ids take more memory than this, the half that was used longest ago is forgotten.
-CACHE_BYTES = 64 << 20
+# Beyond this much memory, or this many calls back, the fragments that were used longest ago are forgotten.
+CACHE_BYTES, CACHE_CALLS = 32 << 20, 256
 
 ID_LISTS = pa.list_(pa.uint32())
 
@@ -26,8 +26,8 @@ class TokenCache:
 
     def __init__(self, encode_fragments: Callable[[pa.Array], pa.Array]):
         self._encode_fragments = encode_fragments
-        # Both are in order of last use, the latest last.
-        self._fragments = self._ids = pa.array([], pa.binary())
+        # For each recent call, the fragments that it was the last to use, with their packed ids.
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all the never-null texts in a row, and the offsets of the texts among them."""
@@ -43,14 +43,18 @@ class TokenCache:
     def _look_up(self, wanted: pa.Array) -> pa.Array:
         """The packed ids of distinct fragments."""
         # Hashing the few wanted fragments and probing with the many known ones is cheaper than the reverse.
-        place = pc.index_in(self._fragments, wanted)
-        found, unused = place.drop_null().to_numpy(), place.is_null()
+        place = pc.index_in(pa.chunked_array([known["fragment"] for known in self._known], pa.binary()), wanted)
+        found, is_wanted = place.drop_null().to_numpy(), place.is_valid().combine_chunks()
+        pieces = []
+        for call, known in enumerate(self._known):
+            used, is_wanted = is_wanted[: len(known)], is_wanted[len(known) :]
+            pieces.append(known["ids"].filter(used))
+            self._known[call] = known.filter(pc.invert(used))
         missing = np.delete(np.arange(len(wanted)), found)
         fresh = self._encode_fragments(wanted.take(missing).cast(pa.string()))
-        pieces = [self._ids.filter(place.is_valid()), pack(fresh.values.to_numpy(), fresh.offsets.to_numpy())]
+        pieces.append(pack(fresh.values.to_numpy(), fresh.offsets.to_numpy()))
         ids = pa.concat_arrays(pieces).take(np.argsort(np.concatenate([found, missing])))
-        too_large = self._fragments.nbytes + self._ids.nbytes > CACHE_BYTES
-        kept = slice(len(self._ids) // 2 if too_large else 0, None)
-        self._fragments = pa.concat_arrays([self._fragments[kept].filter(unused[kept]), wanted])
-        self._ids = pa.concat_arrays([self._ids[kept].filter(unused[kept]), ids])
+        self._known.append(pa.record_batch({"fragment": wanted, "ids": ids}))
+        while len(self._known) > CACHE_CALLS or sum(known.nbytes for known in self._known) > CACHE_BYTES:
+            del self._known[0]
         return ids
