@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from trialyard.llm.arrays import offsets_of, pack, unpack
-from trialyard.llm.tasks import ship_library, slices, text_slices
+from trialyard.llm.tasks import built_from, ship_library, slices, text_slices
 from trialyard.llm.token_cache import ID_LISTS, TokenCache
 
 # Contractions, then runs of letters, of digits and of other signs, each with a leading space, then whitespace.
@@ -107,7 +107,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_bytes(texts: pa.Array) -> pa.Array:
-            cache = _token_cache(rank_file.value)
+            cache = built_from(rank_file, _token_cache)
             coded = (cache.encode(part["text"]) for part in text_slices([pa.record_batch({"text": texts})]))
             return pa.concat_arrays([pa.ListArray.from_arrays(offsets, ids.view(np.int32)) for ids, offsets in coded])
 
@@ -121,7 +121,7 @@ class BytePairCodec:
         def decode_ids(lists: pa.Array) -> pa.Array:
             # Decoding takes about as much memory for an id as other work does for four bytes of text.
             parts = slices(lists, 4 * _list_lengths(lists))
-            return pa.concat_arrays([_decode(_tokens(rank_file.value), part) for part in parts])
+            return pa.concat_arrays([_decode(built_from(rank_file, _tokens), part) for part in parts])
 
         return decode_ids(ids)
 
@@ -145,12 +145,10 @@ def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
-@lru_cache(1)
 def _tokens(rank_file: bytes) -> pa.Array:
     return pa.array(parse_ranks(rank_file), pa.binary())
 
 
-@lru_cache(1)
 def _token_cache(rank_file: bytes) -> TokenCache:
     encoder = BacktrackingEncoder(parse_ranks(rank_file))
     return TokenCache(lambda fragments: pa.array(map(encoder.encode, fragments.to_pylist()), ID_LISTS))

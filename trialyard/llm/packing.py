@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialyard.llm.arrays import offsets_of, owners_of, pack, ranges
-from trialyard.llm.tasks import Batches, id_field, ids_and_texts, map_batches, text_slices
+from trialyard.llm.tasks import Batches, built_from, id_field, ids_and_texts, map_batches, text_slices
 from trialyard.llm.tokenizer_json import json_encoder
 from trialyard.operators.skew import hot_key_pieces
 from trialyard.storage.scratch import materialize
@@ -49,7 +49,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Batches) -> Batches:
-        encode = json_encoder(definition.value)
+        encode = built_from(definition, json_encoder)
         for part in text_slices(batches):
             ids, offsets = encode(part["text"])
             sizes = np.diff(offsets) + 1

@@ -124,16 +124,15 @@ class _Level:
     def answer(self, questions: pa.Table) -> pa.Table:
         """Send back the names that came twice, or in the end those with an earlier owner, along with the earliest."""
         name, offsets = unpack(questions["names"], self.name_type)
-        group = pa.array(name).dictionary_encode().indices.to_numpy()
         if self.decisive:
-            owner, _ = unpack(questions["owners"], np.int64)
-            earliest = np.full(len(name), _AFTER_ALL_IDS)
+            (distinct, group), (owner, _) = np.unique_inverse(name), unpack(questions["owners"], np.int64)
+            earliest = np.full(len(distinct), _AFTER_ALL_IDS)
             np.minimum.at(earliest, group, owner)
             repeats = earliest[group] < owner
             first_owner = earliest[group[repeats]]
         else:
-            repeats, first_owner = np.bincount(group)[group] > 1, None
-        counts = np.diff(offsets_of(repeats)[offsets])
+            repeats, first_owner = _occur_twice(name), None
+        counts = np.add.reduceat(repeats, offsets[:-1], dtype=np.int32)
         chunk, bucket = (questions[column].to_numpy()[counts > 0] for column in ("chunk", "bucket"))
         return _messages(chunk, bucket, counts[counts > 0], name[repeats], first_owner)
 
@@ -185,6 +184,14 @@ def _keys(bucket: np.ndarray, name: np.ndarray) -> np.ndarray:
     return (bucket << np.uint64(32)) ^ name
 
 
+def _occur_twice(name: np.ndarray) -> np.ndarray:
+    """Which names have an equal. Sorting takes a fraction of the memory that a hash table would."""
+    order = np.argsort(name)
+    same, repeats = np.diff(name[order]) == 0, np.zeros(len(name), bool)
+    repeats[order[:-1][same]] = repeats[order[1:][same]] = True
+    return repeats
+
+
 def _two_of_each(bucket: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """32-bit names in order of bucket, each no more than twice, which is enough to show that it repeats."""
     keys = np.sort(_keys(bucket, name))

@@ -5,10 +5,12 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +26,7 @@ Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 
 _supplied_applications: set[str] = set()
+_built: WeakKeyDictionary[Broadcast, dict] = WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -48,6 +51,14 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: S
     return df.mapInArrow(function, schema)
 
 
+def built_from[Built](shared: Broadcast, build: Callable[..., Built]) -> Built:
+    """``build(shared.value)``, made once in a worker and dropped when it gets a task without that broadcast."""
+    made = _built.setdefault(shared, {})
+    if build not in made:
+        made[build] = build(shared.value)
+    return made[build]
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null, ready for costly work on every core."""
     return use_all_cores(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
