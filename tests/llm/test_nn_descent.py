@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import bag, read_rows
-from trialyard.llm import plans
+from trialyard.llm import plans, vector_blocks
 from trialyard.llm.nn_descent import Descent, embedding_near_duplicates
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -37,6 +38,24 @@ def test_crowds_chains_and_copies_against_brute_force(spark, as_if_large):
     assert result.recall == 1
 
 
+def test_tight_loose_and_ring_shaped_crowds_of_different_lengths_against_brute_force(spark):
+    tight, loose = clustered([150], 0.02), clustered([200], 0.1, seed=1)
+    ring = [[math.cos(step * math.tau / 400), math.sin(step * math.tau / 400)] for step in range(400)]
+    long_rows = [(n, vector, 0) for n, vector in enumerate(tight + tight[:9] + loose + loose[:30])]
+    short_rows = [(1000 + n, vector, 0) for n, vector in enumerate(ring)]
+    search = Descent(neighbours=4, max_neighbours=8, tile_size=32)
+    result = embedding_near_duplicates(spark.createDataFrame(long_rows + short_rows, SCHEMA), search=search)
+    assert bag(result.rows) == bag(brute_force(long_rows) + brute_force(short_rows))
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 0.98, 0.999])
+def test_the_core_ends_just_inside_half_the_angle_of_a_link(threshold):
+    angles = math.acos(threshold) / 2 * np.array([0, 0.999, -0.999, 1, -1.001, 2])
+    rows = pa.record_batch({"vector": [[3 * math.cos(a), 3 * math.sin(a)] for a in angles], "centre": [[1.0, 0.0]] * 6})
+    (marked,) = vector_blocks.mark_core([rows], threshold)
+    assert marked["core"].to_pylist() == [True, True, True, False, False, False]
+
+
 def test_descent_finds_what_a_poor_start_misses_and_the_audit_tells_the_truth(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(clustered([14] * 30, 0.1))]
     # Blocks of eight in two trees hold about half of the links, and lists of two must grow to take the rest.

@@ -8,7 +8,8 @@ When the steps stop finding links, a sample of points is compared with all the o
 their links are missing, new trees are planted and the descent goes on.
 
 Lists stop growing at a limit, since a crowd of near copies has too many pairs to list. Every link that a step sees
-still connects its component, and the links of a crowded component are counted exactly, in tiles.
+still connects its component, and the links of a crowded component are counted exactly: by the triangle inequality
+among the points close to its centre, and in tiles for the others.
 """
 
 import logging
@@ -190,17 +191,42 @@ def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
 
     sparse = members.where("strips IS NULL").selectExpr("point AS dst", "copies AS partners")
     listed = undirected(graph.edges.where(graph.is_link & ~graph.is_crowded)).join(sparse, "dst")
-    found = _tile_counts(members.where("strips IS NOT NULL"), graph.threshold).union(listed.select("src", "partners"))
-    totals = found.groupBy("point").agg(F.expr("sum(partners) AS partners"))
+    counted = _crowd_counts(members.where("strips IS NOT NULL"), graph.threshold, graph.search.tile_size)
+    totals = counted.union(listed.select("src", "partners")).groupBy("point").agg(F.expr("sum(partners) AS partners"))
     return members.join(totals, "point", "left").selectExpr(
         "space", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
     )
 
 
+def _crowd_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Count links without listing them, as rows of a ``point`` and some of its ``partners``.
+
+    The points within half the threshold's angle of a component's centre are its ``core``, and the others its rim.
+    All of the core link with one another, so a tight crowd of any size is counted without comparing any two points.
+    """
+    hot = hot_keys_if_large(members, ["component"])
+    # Any centre gives exact counts, so one strip is enough to find it.
+    first_strip = members.where("pmod(xxhash64(point), strips) = 0 OR point = component").groupBy("component")
+    centres = first_strip.applyInArrow(lambda rows: vector_blocks.centre(rows), "component long, centre array<double>")
+    points = members.select("component", "point", "vector", "copies")
+    schema = f"{points.schema.toNullable().toDDL()}, core boolean"
+    centred = skew_join(points, centres, "component", hot=hot)
+    marked = materialize(map_batches(centred, partial(vector_blocks.mark_core, threshold=threshold), schema), "crowds")
+    sizes = marked.groupBy("component").agg(
+        F.expr("sum(if(core, copies, 0)) AS core_copies"),
+        F.expr(f"ceil(count_if(core) / {tile_size}) AS core_strips"),
+        F.expr(f"ceil(count_if(NOT core) / {tile_size}) AS rim_strips"),
+    )
+    sized = skew_join(marked, sizes, "component", hot=hot)
+    within_core = sized.where("core").selectExpr("point", "core_copies - copies AS partners")
+    return within_core.union(_tile_counts(sized.where("rim_strips > 0"), threshold))
+
+
 def _tile_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """Count links without listing them. A component is cut into ``strips``, and each two strips are a task's tile."""
-    own_strip = "pmod(xxhash64(point), strips) AS own"
-    paired = members.selectExpr("*", own_strip, "explode(sequence(0, strips - 1)) AS other")
+    """Compare each strip of a rim with every strip of its component, the rim's first. Two strips are a task's tile."""
+    own_strip = "if(core, rim_strips, 0) + pmod(xxhash64(point), if(core, core_strips, rim_strips)) AS own"
+    other_strip = "explode(sequence(0, rim_strips + if(core, 0, core_strips) - 1)) AS other"
+    paired = members.selectExpr("*", own_strip, other_strip)
     sides = "stack(2, own, other, true, other, own, false) AS (row_strip, column_strip, is_row)"
     tiles = paired.selectExpr("component", "point", "vector", "copies", sides)
     return tiles.groupBy("component", "row_strip", "column_strip").applyInArrow(

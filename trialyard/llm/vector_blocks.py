@@ -15,6 +15,9 @@ CODE_BITS = 62
 
 _BLOCK_ROWS = 4096
 
+# Far more than the rounding error of a cosine.
+_MARGIN = 1e-9
+
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length, scaled to length 1 in double precision."""
@@ -27,15 +30,12 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def add_codes(batches: Batches, trees: range) -> Batches:
     """Add ``codes``: for each tree, on which sides of its random hyperplanes the vector lies, first plane first."""
     bit_values = 1 << np.arange(CODE_BITS)[::-1]
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"])
-        for length in lengths.unique().to_pylist():
-            rows = batch.filter(pc.equal(lengths, length))
-            unit = unit_vectors(rows["vector"])
-            planes = (np.random.default_rng(tree).normal(size=(length, CODE_BITS)) for tree in trees)
-            codes = np.stack([(unit @ normals > 0) @ bit_values for normals in planes], axis=1)
-            offsets = np.arange(len(rows) + 1) * len(trees)
-            yield rows.append_column("codes", pa.ListArray.from_arrays(offsets, codes.ravel()))
+    for rows in _by_vector_length(batches):
+        unit = unit_vectors(rows["vector"])
+        planes = (np.random.default_rng(tree).normal(size=(unit.shape[1], CODE_BITS)) for tree in trees)
+        codes = np.stack([(unit @ normals > 0) @ bit_values for normals in planes], axis=1)
+        offsets = np.arange(len(rows) + 1) * len(trees)
+        yield rows.append_column("codes", pa.ListArray.from_arrays(offsets, codes.ravel()))
 
 
 def compare_within_groups(batches: Batches, threshold: float, fewest: int, most: int, block_size: int) -> Batches:
@@ -58,6 +58,21 @@ def compare_within_groups(batches: Batches, threshold: float, fewest: int, most:
         yield _as_batch(held)
 
 
+def centre(rows: pa.Table) -> pa.Table:
+    """The ``component`` of these rows and, as its ``centre``, their mean direction. It is never longer than 1."""
+    total = unit_vectors(rows["vector"]).sum(axis=0)
+    return pa.table({"component": rows["component"][:1], "centre": [total / max(np.linalg.norm(total), _MARGIN)]})
+
+
+def mark_core(batches: Batches, threshold: float) -> Batches:
+    """Replace ``centre`` by ``core``: whether the vector is so close to it that any two such vectors link."""
+    half_angle_cosine = np.sqrt((1 + threshold) / 2)
+    for rows in _by_vector_length(batches):
+        centres = np.asarray(pc.list_flatten(rows["centre"])).reshape(len(rows), -1)
+        cosines = (unit_vectors(rows["vector"]) * centres).sum(axis=1)
+        yield rows.drop_columns("centre").append_column("core", pa.array(cosines >= half_angle_cosine + _MARGIN))
+
+
 def count_tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each point that ``is_row``, the sum of the ``copies`` of the other points that it links to among the rest."""
     rows, columns = tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
@@ -80,6 +95,12 @@ def count_probe_links(batches: Batches, shared: Broadcast, threshold: float) ->
             yield pa.record_batch({"src": here["point"].to_numpy(), "expected": linked.sum(axis=1)})
 
 
+def _by_vector_length(batches: Batches) -> Batches:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        yield from (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())
+
+
 def _offers(block: pa.RecordBatch, threshold: float, fewest: int, most: int) -> list[np.ndarray]:
     point, fresh, unit = block["point"].to_numpy(), np.asarray(block["fresh"]), unit_vectors(block["vector"])
     cosines = unit @ unit.T
