@@ -48,6 +48,26 @@ def test_tight_loose_and_ring_shaped_crowds_of_different_lengths_against_brute_f
     assert bag(result.rows) == bag(brute_force(long_rows) + brute_force(short_rows))
 
 
+def touching_crowds(size, seed):
+    """Two crowds, each around a point on a circle, and one more member of each on the arc between them."""
+    random = np.random.default_rng(seed)
+    angles = np.array([*[0.0] * size, *[0.47] * size, 0.136, 0.334])
+    aside = random.normal(size=(len(angles), 22))
+    aside *= 0.14 / np.linalg.norm(aside, axis=1, keepdims=True)
+    aside[-2:] = 0
+    rotation = np.linalg.qr(random.normal(size=(24, 24))).Q
+    return (np.column_stack([np.cos(angles), np.sin(angles), aside]) @ rotation).tolist()
+
+
+def test_crowds_larger_than_a_block_are_joined_by_a_single_pair(spark):
+    labelled = [(vector, label) for label in range(4) for vector in touching_crowds(150, seed=label)]
+    rows = [(n, *row) for n, row in enumerate(labelled)]
+    search = Descent(neighbours=4, max_neighbours=8, trees=2, block_size=16, tile_size=64)
+    result = embedding_near_duplicates(spark.createDataFrame(rows, SCHEMA), search=search).rows.collect()
+    assert len({row.component_id for row in result}) == 4
+    assert sorted(map(tuple, result)) == brute_force(rows)
+
+
 @pytest.mark.parametrize("threshold", [0.0, 0.5, 0.98, 0.999])
 def test_the_core_ends_just_inside_half_the_angle_of_a_link(threshold):
     angles = math.acos(threshold) / 2 * np.array([0, 0.999, -0.999, 1, -1.001, 2])

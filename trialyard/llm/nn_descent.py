@@ -7,9 +7,10 @@ one another. A link is a pair at or above the threshold, and a list that holds n
 When the steps stop finding links, a sample of points is compared with all the others by brute force. If too many of
 their links are missing, new trees are planted and the descent goes on.
 
-Lists stop growing at a limit, since a crowd of near copies has too many pairs to list. Every link that a step sees
-still connects its component, and the links of a crowded component are counted exactly: by the triangle inequality
-among the points close to its centre, and in tiles for the others.
+Lists stop growing at a limit, since a crowd of near copies has too many pairs to list. A component with such a list
+is worked out exactly instead. It is compared with every outside point that is near enough to link, and merged with
+what it touches. Then its links are counted: by the triangle inequality among the points close to its centre, and in
+tiles for the others.
 """
 
 import logging
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trialyard.llm import vector_blocks
@@ -182,36 +183,99 @@ def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
     components = connected_components(materialize(undirected(graph.edges.where("spanning")), "spanning"))
     crowded = graph.edges.where(graph.is_crowded & (F.col("place") == 1)).selectExpr("src AS point", "true AS crowded")
     placed = points.join(components.toDF("point", "component"), "point", "left").join(crowded, "point", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "point")), "placed")
-    summaries = placed.groupBy("component").agg(
-        F.expr("min(first_id) AS component_id"),
-        F.expr(f"if(any(crowded), ceil(count(*) / {graph.search.tile_size}), NULL) AS strips"),
-    )
-    members = materialize(skew_join(placed, summaries, "component"), "members")
+    placed = placed.withColumn("component", F.coalesce("component", "point"))
+    members, crowds = _complete_crowds(placed, graph.threshold, graph.search.tile_size)
 
     sparse = members.where("strips IS NULL").selectExpr("point AS dst", "copies AS partners")
     listed = undirected(graph.edges.where(graph.is_link & ~graph.is_crowded)).join(sparse, "dst")
-    counted = _crowd_counts(members.where("strips IS NOT NULL"), graph.threshold, graph.search.tile_size)
+    counted = _crowd_counts(crowds, graph.threshold, graph.search.tile_size)
     totals = counted.union(listed.select("src", "partners")).groupBy("point").agg(F.expr("sum(partners) AS partners"))
     return members.join(totals, "point", "left").selectExpr(
         "space", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
     )
 
 
-def _crowd_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _complete_crowds(placed: DataFrame, threshold: float, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """Merge components until no link leaves a crowded one. Gives all points, and the marked ones of the crowds."""
+    while True:
+        placed = materialize(placed, "placed")
+        summaries = placed.groupBy("component").agg(
+            F.expr("min(first_id) AS component_id"),
+            F.expr(f"if(any(crowded), ceil(count(*) / {tile_size}), NULL) AS strips"),
+        )
+        members = materialize(skew_join(placed, summaries, "component"), "members")
+        marked, balls = _measure_crowds(members.where("strips IS NOT NULL"), threshold)
+        near = materialize(_near_outsiders(members, balls, threshold, tile_size), "near")
+        if near.isEmpty():
+            return members, marked
+        bridges = materialize(undirected(_bridges(members, marked, near, threshold, tile_size)), "bridges")
+        if bridges.isEmpty():
+            return members, marked
+        merged = skew_join(placed, connected_components(bridges).toDF("component", "merged"), "component", "left")
+        placed = merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
+def _measure_crowds(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The points with ``core`` and their ``angle`` to the centre, and each component's ``centre`` and ``radius``."""
+    # Any centre gives exact results, so one strip is enough to find it.
+    first_strip = members.where("pmod(xxhash64(point), strips) = 0 OR point = component").groupBy("component")
+    centres = first_strip.applyInArrow(lambda rows: vector_blocks.centre(rows), "component long, centre array<double>")
+    centres = materialize(centres, "centres")
+    points = members.select("component", "space", "strips", "point", "vector", "copies")
+    schema = f"{points.schema.toNullable().toDDL()}, core boolean, angle double"
+    centred = skew_join(points, centres, "component")
+    marked = materialize(map_batches(centred, partial(vector_blocks.mark_core, threshold=threshold), schema), "crowds")
+    radii = marked.groupBy("component", "space", "strips").agg(F.expr("max(angle) AS radius"))
+    return marked, radii.join(centres, "component")
+
+
+def _near_outsiders(members: DataFrame, balls: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each crowded ``component`` with every outside ``point`` that may link to it. Points meet centres in tiles."""
+    heights = members.groupBy("space").agg(F.expr(f"ceil(count(*) / {tile_size}) AS height"))
+    widths = balls.groupBy("space").agg(F.expr(f"ceil(count(*) / {tile_size}) AS width"))
+    points = members.select("space", "component", "strips", "point", "vector")
+    tiles = _tiles(points, balls.withColumn("point", F.col("component")), heights.join(widths, "space"), "space")
+    return tiles.applyInArrow(
+        lambda tile: vector_blocks.within_reach(tile, threshold),
+        "component long, strips long, point long, angle double",
+    )
+
+
+def _bridges(members: DataFrame, marked: DataFrame, near: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The pairs of components, ``src`` and ``dst``, that a link joins between a crowd and a point ``near`` it."""
+    grids = near.groupBy("component").agg(
+        F.expr(f"ceil(count(*) / {tile_size}) AS height"),
+        F.expr("max(strips) AS width"),
+        F.expr("min(angle) AS nearest"),
+    )
+    homes = members.selectExpr("point", "vector", "component AS home")
+    outside = skew_join(near.select("component", "point"), homes, "point")
+    inside = skew_join(marked, grids.select("component", "nearest"), "component")
+    exposed = inside.where(F.col("angle") + vector_blocks.link_reach(threshold) >= F.col("nearest"))
+    tiles = _tiles(outside, exposed.select("component", "point", "vector"), grids.drop("nearest"), "component")
+    return tiles.applyInArrow(lambda tile: vector_blocks.linked_homes(tile, threshold), "src long, dst long")
+
+
+def _tiles(rows: DataFrame, columns: DataFrame, grids: DataFrame, key: str) -> GroupedData:
+    """Groups in which each row meets each column of its ``key`` once. ``grids`` has ``height`` by ``width`` of them."""
+    grids = materialize(grids, "grids")
+    own, every = "pmod(xxhash64(point), {}) AS {}_strip", "explode(sequence(0, {} - 1)) AS {}_strip"
+    across = skew_join(rows, grids, key).selectExpr(
+        *rows.columns, own.format("height", "row"), every.format("width", "column"), "true AS is_row"
+    )
+    down = skew_join(columns, grids, key).selectExpr(
+        *columns.columns, every.format("height", "row"), own.format("width", "column"), "false AS is_row"
+    )
+    return across.unionByName(down, allowMissingColumns=True).groupBy(key, "row_strip", "column_strip")
+
+
+def _crowd_counts(marked: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Count links without listing them, as rows of a ``point`` and some of its ``partners``.
 
     The points within half the threshold's angle of a component's centre are its ``core``, and the others its rim.
     All of the core link with one another, so a tight crowd of any size is counted without comparing any two points.
     """
-    hot = hot_keys_if_large(members, ["component"])
-    # Any centre gives exact counts, so one strip is enough to find it.
-    first_strip = members.where("pmod(xxhash64(point), strips) = 0 OR point = component").groupBy("component")
-    centres = first_strip.applyInArrow(lambda rows: vector_blocks.centre(rows), "component long, centre array<double>")
-    points = members.select("component", "point", "vector", "copies")
-    schema = f"{points.schema.toNullable().toDDL()}, core boolean"
-    centred = skew_join(points, centres, "component", hot=hot)
-    marked = materialize(map_batches(centred, partial(vector_blocks.mark_core, threshold=threshold), schema), "crowds")
+    hot = hot_keys_if_large(marked, ["component"])
     sizes = marked.groupBy("component").agg(
         F.expr("sum(if(core, copies, 0)) AS core_copies"),
         F.expr(f"ceil(count_if(core) / {tile_size}) AS core_strips"),

@@ -15,8 +15,8 @@ CODE_BITS = 62
 
 _BLOCK_ROWS = 4096
 
-# Far more than the rounding error of a cosine.
-_MARGIN = 1e-9
+# Far more than the rounding error of a cosine, and of an angle that is worked out from one.
+_MARGIN, _ANGLE_MARGIN = 1e-9, 1e-5
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,17 +65,52 @@ def centre(rows: pa.Table) -> pa.Table:
 
 
 def mark_core(batches: Batches, threshold: float) -> Batches:
-    """Replace ``centre`` by ``core``: whether the vector is so close to it that any two such vectors link."""
+    """Replace ``centre`` by the ``angle`` to it and by ``core``: whether any two vectors so close to it link."""
     half_angle_cosine = np.sqrt((1 + threshold) / 2)
     for rows in _by_vector_length(batches):
         centres = np.asarray(pc.list_flatten(rows["centre"])).reshape(len(rows), -1)
         cosines = (unit_vectors(rows["vector"]) * centres).sum(axis=1)
-        yield rows.drop_columns("centre").append_column("core", pa.array(cosines >= half_angle_cosine + _MARGIN))
+        marked = rows.drop_columns("centre").append_column("core", pa.array(cosines >= half_angle_cosine + _MARGIN))
+        yield marked.append_column("angle", pa.array(_angles(cosines)))
+
+
+def link_reach(threshold: float) -> float:
+    """An angle that no link exceeds, whatever the rounding."""
+    return float(_angles(threshold)) + _ANGLE_MARGIN
+
+
+def within_reach(tile: pa.Table, threshold: float) -> pa.Table:
+    """Pair each point that ``is_row`` with the other components whose ``radius`` it misses by a link at most.
+
+    Two crowds need to be compared only once, so a point in one of them is paired only with those of a lower number.
+    """
+    points, balls = _sides(tile)
+    row, column, angles = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    if len(points) and len(balls):
+        centres = np.asarray(pc.list_flatten(balls["centre"])).reshape(len(balls), -1)
+        cosines = unit_vectors(points["vector"]) @ centres.T
+        reach = np.minimum(balls["radius"].to_numpy() + link_reach(threshold), np.pi)
+        sparse = np.asarray(pc.is_null(points["strips"]))
+        foreign = sparse[:, None] | (points["component"].to_numpy()[:, None] > balls["component"].to_numpy())
+        row, column = np.nonzero(foreign & (cosines >= np.cos(reach) - _MARGIN))
+        angles = _angles(cosines[row, column])
+    pairs = balls.select(["component", "strips"]).take(column)
+    return pairs.append_column("point", points["point"].take(row)).append_column("angle", pa.array(angles))
+
+
+def linked_homes(tile: pa.Table, threshold: float) -> pa.Table:
+    """The tile's component as ``src``, with each ``home`` of a point that ``is_row`` and links to it as ``dst``."""
+    rows, columns = _sides(tile)
+    linked = np.zeros(len(rows), bool)
+    if len(rows) and len(columns):
+        linked = (unit_vectors(rows["vector"]) @ unit_vectors(columns["vector"]).T >= threshold).any(axis=1)
+    homes = rows["home"].filter(pa.array(linked)).unique()
+    return pa.table({"src": pa.repeat(tile["component"][0], len(homes)), "dst": homes})
 
 
 def count_tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each point that ``is_row``, the sum of the ``copies`` of the other points that it links to among the rest."""
-    rows, columns = tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
+    rows, columns = _sides(tile)
     partners = np.zeros(len(rows), np.int64)
     if len(rows) and len(columns):
         linked = unit_vectors(rows["vector"]) @ unit_vectors(columns["vector"]).T >= threshold
@@ -95,6 +130,14 @@ def count_probe_links(batches: Batches, shared: Broadcast, threshold: float) ->
             yield pa.record_batch({"src": here["point"].to_numpy(), "expected": linked.sum(axis=1)})
 
 
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
+
+
 def _by_vector_length(batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
