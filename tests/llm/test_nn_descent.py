@@ -87,6 +87,18 @@ def test_descent_finds_what_a_poor_start_misses_and_the_audit_tells_the_truth(sp
     assert 0.9 <= result.recall <= np.mean(shares)
 
 
+def test_a_crowd_does_not_hide_the_missing_links_of_small_groups_from_the_audit(spark):
+    small = [(n, vector, 0) for n, vector in enumerate(clustered([2] * 150, 0.1))]
+    crowd = [(1000 + n, vector, 1) for n, vector in enumerate(clustered([900], 0.02))]
+    # One tree with blocks of four, and a single step, leave many of the pairs apart.
+    search = Descent(neighbours=1, max_neighbours=2, trees=1, block_size=4, max_plantings=1, settled_share=1)
+    result = embedding_near_duplicates(spark.createDataFrame(small + crowd, SCHEMA), search=search)
+    found = {row.vec_id: row.n_links for row in result.rows.collect()}
+    share = np.mean([found[vec_id] / n_links for vec_id, n_links, _ in brute_force(small) if n_links])
+    assert share < 0.9
+    assert result.recall == pytest.approx(share, abs=1e-6)
+
+
 def test_odd_rows(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(10 + n, vector, 1) for n, vector in enumerate(odd * 2)] + [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]

@@ -5,7 +5,7 @@ leaves of random projection trees. Each step then introduces a point's neighbour
 one another. A link is a pair at or above the threshold, and a list that holds nothing but links is doubled.
 
 When the steps stop finding links, a sample of points is compared with all the others by brute force. If too many of
-their links are missing, new trees are planted and the descent goes on.
+their links are missing from the result, in crowds or outside them, new trees are planted and the descent goes on.
 
 Lists stop growing at a limit, since a crowd of near copies has too many pairs to list. A component with such a list
 is worked out exactly instead. It is compared with every outside point that is near enough to link, and merged with
@@ -14,6 +14,7 @@ tiles for the others.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -48,7 +49,8 @@ class Descent:
     block_size: int = 512
     # The descent has settled when a step adds no more than this share of the links.
     settled_share: float = 0.001
-    # About this many points are audited. Trees are planted until they have this recall, but no more often than this.
+    # About this many points are audited in crowds, and as many outside them. Trees are planted until both kinds have
+    # this recall, but no more often than this.
     audit_points: int = 2000
     target_recall: float = 0.98
     max_plantings: int = 6
@@ -57,7 +59,10 @@ class Descent:
 
 
 class NearDuplicates(NamedTuple):
-    """The result for each input row, and the audited share of a point's links that were found."""
+    """The result for each input row, and the audited share of a point's links that were found.
+
+    Points in crowded components and the others are audited apart, and ``recall`` is the lower of the two means.
+    """
 
     rows: DataFrame
     recall: float
@@ -84,12 +89,14 @@ def embedding_near_duplicates(
         graph.plant(range(planting * search.trees, (planting + 1) * search.trees))
         while graph.descend() > search.settled_share:
             pass
-        if (recall := graph.audit(planting)) >= search.target_recall:
+        classes = _classes(points, graph)
+        if (recall := _audit(classes, threshold, search.audit_points, planting)) >= search.target_recall:
             break
     else:
         _log.warning("The audited recall is %.3f, short of %.3f", recall, search.target_recall)
 
-    linked = skew_join(usable, _classes(points, graph), ["space", "vector"]).select("vec_id", "n_links", "component_id")
+    results = classes.selectExpr("space", "vector", "copies - 1 + partners AS n_links", "component_id")
+    linked = skew_join(usable, results, ["space", "vector"]).select("vec_id", "n_links", "component_id")
     alone = vectors.where(f"NOT {_COMPARABLE}").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return NearDuplicates(linked.union(alone), recall)
 
@@ -134,18 +141,6 @@ class _NeighbourGraph:
         links = self.edges.where(self.is_link & ~self.is_crowded)
         return links.agg(F.expr("coalesce(avg(int(fresh)), 0)")).first()[0]
 
-    def audit(self, seed: int) -> float:
-        """The mean share of their links that sampled points have listed. A full list counts as complete."""
-        every = self.points.count() // self.search.audit_points + 1
-        probes = self.points.where(F.xxhash64(F.lit(seed), "space", "vector") % every == 0)
-        shared = self.points.sparkSession.sparkContext.broadcast(probes.limit(2 * self.search.audit_points).toArrow())
-        count = partial(vector_blocks.count_probe_links, shared=shared, threshold=self.threshold)
-        counted = map_batches(self.points.sortWithinPartitions("space"), count, "src long, expected long")
-        expected = counted.where("expected > 0").groupBy("src").agg(F.expr("sum(expected) AS expected"))
-        found = self.edges.where("place = 1 AND links > 0").join(F.broadcast(expected), "src", "left_semi")
-        share = f"least(coalesce(links, 0) / least(expected, {self.search.max_neighbours}), 1)"
-        return expected.join(found, "src", "left").agg(F.expr(f"coalesce(avg({share}), 1)")).first()[0]
-
     def _merge(self, groups: DataFrame) -> None:
         """Compare within the groups, and keep each point's best of what it had and what it is offered."""
         fewest, most = self.search.neighbours, self.search.max_neighbours
@@ -179,7 +174,7 @@ class _NeighbourGraph:
 
 
 def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
-    """The ``n_links`` and ``component_id`` of the rows with each ``space`` and ``vector``."""
+    """Each point with its ``component_id``, whether it is ``in_crowd``, and its ``partners``: rows of linked points."""
     components = connected_components(materialize(undirected(graph.edges.where("spanning")), "spanning"))
     crowded = graph.edges.where(graph.is_crowded & (F.col("place") == 1)).selectExpr("src AS point", "true AS crowded")
     placed = points.join(components.toDF("point", "component"), "point", "left").join(crowded, "point", "left")
@@ -190,9 +185,24 @@ def _classes(points: DataFrame, graph: _NeighbourGraph) -> DataFrame:
     listed = undirected(graph.edges.where(graph.is_link & ~graph.is_crowded)).join(sparse, "dst")
     counted = _crowd_counts(crowds, graph.threshold, graph.search.tile_size)
     totals = counted.union(listed.select("src", "partners")).groupBy("point").agg(F.expr("sum(partners) AS partners"))
-    return members.join(totals, "point", "left").selectExpr(
-        "space", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
-    )
+    classes = members.join(totals, "point", "left").fillna(0, "partners").withColumn("in_crowd", F.isnotnull("strips"))
+    return materialize(classes.drop("component", "first_id", "crowded", "strips"), "classes")
+
+
+def _audit(classes: DataFrame, threshold: float, n_probes: int, seed: int) -> float:
+    """The mean share of their true partners that sampled points have, in crowds or outside, whichever is lower."""
+    crowded, others = classes.agg(F.count_if("in_crowd"), F.expr("count_if(NOT in_crowd)")).first()
+    every = F.when(F.col("in_crowd"), crowded // n_probes + 1).otherwise(others // n_probes + 1)
+    probes = classes.where(F.xxhash64(F.lit(seed), "space", "vector") % every == 0).select("point", "space", "vector")
+    shared = classes.sparkSession.sparkContext.broadcast(probes.limit(4 * n_probes).toArrow())
+    count = partial(vector_blocks.count_probe_links, shared=shared, threshold=threshold)
+    points = classes.select("point", "space", "vector", "copies").sortWithinPartitions("space")
+    counted = map_batches(points, count, "point long, expected long")
+    expected = counted.where("expected > 0").groupBy("point").agg(F.expr("sum(expected) AS expected"))
+    kinds = classes.join(F.broadcast(expected), "point").groupBy("in_crowd")
+    lowest = min((share for _, share in kinds.agg(F.expr("avg(partners / expected)")).collect()), default=1.0)
+    # Rounded down, so that the order of summation does not show.
+    return math.floor(lowest * 1e9) / 1e9
 
 
 def _complete_crowds(placed: DataFrame, threshold: float, tile_size: int) -> tuple[DataFrame, DataFrame]:

@@ -120,14 +120,14 @@ def count_tile_links(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def count_probe_links(batches: Batches, shared: Broadcast, threshold: float) -> Batches:
-    """To how many of the other points each of the broadcast probes links, by brute force."""
+    """To how many ``copies`` of the other points each of the broadcast probes links, by brute force."""
     probes = shared.value
     for block in key_runs(batches, ["space"], _BLOCK_ROWS):
         here = probes.filter(pc.equal(probes["space"], block["space"][0]))
         if len(here):
             linked = unit_vectors(here["vector"]) @ unit_vectors(block["vector"]).T >= threshold
             linked &= here["point"].to_numpy()[:, None] != block["point"].to_numpy()
-            yield pa.record_batch({"src": here["point"].to_numpy(), "expected": linked.sum(axis=1)})
+            yield pa.record_batch({"point": here["point"].to_numpy(), "expected": linked @ block["copies"].to_numpy()})
 
 
 def _angles(cosines: np.ndarray | float) -> np.ndarray:
