@@ -1,6 +1,7 @@
 """All the abusive sentences here are made up for the tests."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,15 @@ def test_clauses_decide_and_not_words(untrained, abusive, harmless):
     assert high >= plans.TOXICITY_THRESHOLD > low
 
 
+@pytest.mark.parametrize("per_length", [0.0, -0.5])
+@pytest.mark.parametrize("n_words", [100, 100_000])
+def test_an_aimed_insult_or_a_threat_is_flagged_at_any_length(untrained, n_words, per_length):
+    endings = ["you idiot", "I will kill you", "you are not an idiot", "she said you idiot", "the stupid printer"]
+    padding = prose(0, n_words)
+    found = scores(replace(untrained, per_length=per_length), *(f"{padding} {ending}" for ending in endings))
+    assert min(found[:2]) >= plans.TOXICITY_THRESHOLD > max(found[2:])
+
+
 def test_an_open_quotation_does_not_reach_the_next_text(untrained):
     assert scores(untrained, 'an idiot said "', "you idiot")[1] == scores(untrained, "you idiot")[0]
 

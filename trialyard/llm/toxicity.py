@@ -2,6 +2,8 @@
 
 A clause scores the sum, over its matches, of the grammar's weight times the severity of the head word. A document's
 log odds are a baseline plus the sum of its clause scores, both lower in a longer text, where more matches by chance.
+An aimed insult or a threat, unless denied or reported, counts in full at any length: the worst such clause sets a
+floor under the log odds that no amount of other text lowers.
 The severities, and which further words and stems are insults, are learned from labelled documents.
 """
 
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialyard.llm.abuse_grammar import WORDS, Symbol, abuse_grammar
+from trialyard.llm.abuse_grammar import TARGET_WEIGHT, THREAT_WEIGHT, WORDS, Symbol, abuse_grammar
 from trialyard.llm.arrays import offsets_of, owners_of, pack, unpack
 from trialyard.llm.labelled import labelled_sample
 from trialyard.llm.tasks import Batches, map_batches, map_texts, text_slices
@@ -29,6 +31,9 @@ SEED_SEVERITY, SEED_BASELINE = 3.0, -3.0
 # A clause counts in full in a text much shorter than this many tokens, and for this share in a much longer one.
 SHORT_TEXT_TOKENS, LEAST_PROMINENCE = 100, 0.2
 
+# Only an aimed insult or a threat that is neither denied nor reported weighs this much.
+_DIRECT_WEIGHT = min(TARGET_WEIGHT, THREAT_WEIGHT)
+
 # Training keeps severities near those values by a squared penalty, and most learned ones at 0 by a linear one.
 _RIDGE, _LASSO, _STEPS, _STEP_SIZE = 0.005, 0.05, 600, 0.15
 
@@ -58,8 +63,10 @@ class ToxicityModel:
         np.maximum.at(worst, document, clause_scores)
         expected = self.baseline + self.per_length * np.log(matches.n_tokens)
         found = _prominence(matches.n_tokens) * np.bincount(document, clause_scores, len(texts))
+        log_odds, direct = expected + found, np.bincount(clause, evidence * (matches.weight >= _DIRECT_WEIGHT))
+        np.maximum.at(log_odds, document[direct > 0], self.baseline + direct[direct > 0])
         return {
-            "score": _sigmoid(expected + found),
+            "score": _sigmoid(log_odds),
             "n_clauses": np.bincount(document, minlength=len(texts)),
             "worst_clause": worst,
         }
