@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, lower_ascii, odd_rows, words_of
@@ -55,6 +56,21 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, as_if_large, broadc
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_every_common_word_of_a_large_vocabulary_has_its_own_symbol(spark):
+    words = [f"w{n}" for n in range(17_000)]
+    model = fit_language_model(documents(spark, [(n, " ".join(words)) for n in range(64)]))
+    assert len(set(model.network.look_up(pa.array(words))[1])) == len(words)
+
+
+def test_words_that_are_not_broadcast_spread_over_symbols_with_their_exact_shares(spark):
+    words = [f"wé{n}" for n in range(400)] + ["long" * 20]
+    model = fit_language_model(documents(spark, [(n, " ".join(words)) for n in range(64)]), broadcast_tokens=50)
+    symbols, unigram = model.network.look_up(pa.array([*words, ""]))[1], model.network.unigram
+    assert len(set(symbols)) > len(words) / 2
+    total = model.n_tokens + model.n_distinct + 1
+    assert unigram * total == pytest.approx(65 * np.bincount(symbols, minlength=len(unigram)), abs=0.01)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()

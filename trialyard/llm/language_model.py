@@ -3,14 +3,16 @@
 Tokens are the words of a text with A to Z in lower case, and then one end token. All training tokens are counted
 exactly. The counts give a unigram model with add-one smoothing and one extra share for unseen words.
 
-The log-bilinear model says how much the context raises or lowers that probability. The most frequent tokens are
-symbols of their own. All the others are one symbol, whose probability they share out by their counts, so the model
-stays a distribution over the whole vocabulary at a fixed size.
+The log-bilinear model says how much the context raises or lowers that probability. Its symbols grow in number with
+the corpus: there is one for every token that occurs often enough to train it. Rarer tokens, and those whose counts
+are not broadcast, find their symbols by a hash and share out each one's probability by their counts, so the model
+stays a distribution over the whole vocabulary.
 
 Every task trains a copy of the model on its own documents, and the copies are averaged.
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -44,9 +46,13 @@ _WEIGHTS_PER_BLOCK = 1 << 13
 
 @dataclass(frozen=True)
 class Network:
-    """What tasks need: the ``frequent`` tokens with their counts ``n``, and the log-bilinear model over the first."""
+    """What tasks need: the ``frequent`` tokens with their counts ``n``, and the log-bilinear model.
+
+    The first ``n_own`` of those tokens are symbols of their own. All other tokens are hashed to the remaining symbols.
+    """
 
     frequent: pa.Table
+    n_own: int
     unigram: np.ndarray
     context: int
     dimensions: int
@@ -58,7 +64,9 @@ class Network:
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's position in ``frequent``, or the position after its end, and each token's symbol."""
         positions = pc.index_in(tokens, self.frequent["token"]).fill_null(len(self.frequent)).to_numpy()
-        return positions, np.minimum(positions, len(self.unigram) - 1)
+        symbols, hashed = positions.copy(), positions >= self.n_own
+        symbols[hashed] = self.n_own + _buckets(tokens.filter(hashed), len(self.unigram) - self.n_own)
+        return positions, symbols
 
 
 @dataclass(frozen=True)
@@ -73,24 +81,30 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    symbols: int = 1 << 14,
+    min_symbols: int = 1 << 14,
     context: int = 4,
     dimensions: int = 16,
     averaged_at: Sequence[float] = (0.125, 1.0),
     broadcast_tokens: int = BROADCAST_TOKENS,
+    min_count: int = 64,
 ) -> LanguageModel:
     """Count and train on every token of ``docs`` once. Repeated rows count again, and null texts as empty.
 
+    Every token seen ``min_count`` times adds a symbol. A small corpus fills up to ``min_symbols`` with rarer tokens.
+
     The copies are averaged when they have seen each share of the corpus in ``averaged_at``. The early average gives
     them a common start, without which they would use the dimensions in different ways.
     """
     texts = ids_and_texts(docs).select("text")
     partial_counts = map_batches(texts, _count_tokens, "token string, n long")
     counts = materialize(partial_counts.groupBy("token").agg(F.expr("sum(n) AS n")), "counts")
-    n_tokens, n_distinct = counts.agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
+    totals = counts.selectExpr("coalesce(sum(n), 0)", "count(*)", f"count_if(n >= {min_count})")
+    n_tokens, n_distinct, n_common = totals.first()
     frequent = _most_frequent(counts, broadcast_tokens)
-    shares, total = frequent["n"].to_numpy()[: symbols - 1] + 1, n_tokens + n_distinct + 1
-    network = Network(frequent, np.append(shares, total - shares.sum()) / total, context, dimensions)
+    n_listed = int((frequent["n"].to_numpy() >= min_count).sum())
+    n_own = max(n_listed, min(min_symbols, len(frequent)))
+    n_hashed = n_common - n_listed + math.isqrt(n_distinct - n_own) + 1
+    network = Network(frequent, n_own, _unigram(counts, frequent[:n_own], n_hashed), context, dimensions)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     for start, stop in pairwise([0.0, *averaged_at]):
         copies = max(int(n_tokens * (stop - start)) // TOKENS_PER_COPY, 1)
@@ -158,6 +172,23 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(grade >= lowest).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
 
 
+def _buckets(tokens: pa.Array | pa.ChunkedArray, n: int) -> np.ndarray:
+    """The CRC-32 of each token modulo ``n``, which Spark can work out too."""
+    encoded = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, encoded), np.int64, len(encoded)) % n
+
+
+def _unigram(counts: DataFrame, own: pa.Table, n_hashed: int) -> np.ndarray:
+    """The probabilities of the ``own`` tokens and then of the hashed symbols, which split the share of unseen words."""
+    bucket = F.expr(f"crc32(token) % {n_hashed} AS bucket")
+    sums = counts.groupBy(bucket).agg(F.expr("sum(n + 1) AS share")).toArrow()
+    own_shares, hashed = own["n"].to_numpy() + 1, np.zeros(n_hashed, np.int64)
+    hashed[sums["bucket"].to_numpy()] = sums["share"].to_numpy()
+    np.subtract.at(hashed, _buckets(own["token"], n_hashed), own_shares)
+    shares = np.append(own_shares, hashed + 1 / n_hashed)
+    return shares / shares.sum()
+
+
 def _trained(network: Network, texts: DataFrame) -> Network:
     shared = texts.sparkSession.sparkContext.broadcast(network)
     copies = map_batches(texts, partial(_train_copy, shared=shared), "block long, n_tokens long, weights binary")

@@ -105,10 +105,7 @@ class LogBilinear:
         self._ascend(np.concatenate(rows), np.concatenate([*slopes, on_inputs, on_distances]))
 
     def _ascend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        touched = np.flatnonzero(np.bincount(rows))
-        slot = np.empty(len(self.weights), np.int64)
-        slot[touched] = np.arange(len(touched))
-        slots = slot[rows]
+        touched, slots = np.unique(rows, return_inverse=True)
         slope = np.stack([np.bincount(slots, column) for column in slopes.T], axis=1, dtype=np.float32)
         self._squares[touched] += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
         slope *= (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]
