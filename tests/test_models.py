@@ -7,7 +7,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, run_sql
-from trialyard.models import forecast, sponsors, studies
+from trialyard.models import forecast, sponsors, studies, tokens
 from trialyard.plans import estimates as plans
 from trialyard.plans.sql_parts import PARENTS, date_of, items_of
 from trialyard.schema import STUDY_TYPES
@@ -170,3 +170,30 @@ def test_the_rarest_of_many_tokens_still_moves_the_score(spark):
     risks = studies.termination_risk(frame(spark, "trials", rows)).toPandas()
     safe, risky = (risks[risks.id.str.startswith(word)].risk.median() for word in ("safe", "risky"))
     assert safe + 0.002 < risks.risk.mean() < risky - 0.002
+
+
+def many_words(spark, n):
+    """Two examples for each of ``n`` words, which alone tell the label."""
+    return spark.range(0, 2 * n, 1, 2).selectExpr("id % 2 AS label", f"array('all', 'w' || id % {n}) AS tokens")
+
+
+@pytest.mark.parametrize("learner", [tokens.logistic_regression, tokens.ridge_regression, tokens.naive_bayes])
+def test_a_large_vocabulary_is_learned_whole_with_few_weights_on_the_driver(spark, monkeypatch, learner):
+    monkeypatch.setattr(tokens, "COMMON_TOKENS", 1, raising=False)
+    rows, sizes = many_words(spark, 2000), []
+    model = tokens.fit_tokens(rows, lambda size: sizes.append(size) or learner(size))
+    assert sizes[0].features == 1024
+
+    output = F.col("prediction") if learner is tokens.ridge_regression else tokens.positive_probability()
+    scored = model.score(rows.union(spark.sql("SELECT 2, array('all', 'unseen')")), output).toPandas()
+    seen = scored[scored.label < 2]
+    assert len(seen) == 4000 and ((seen.score - 0.5) * (2 * seen.label - 1) > 0.01).all()
+    assert list(scored[scored.label == 2].score) == pytest.approx([0.5])
+
+
+def test_rare_tokens_that_occur_together_share_what_they_explain(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(tokens, "COMMON_TOKENS", 1)
+    rows = spark.range(0, 200, 1, 2).selectExpr("id % 2 AS label", "array('all', 'a' || label, 'b' || label) AS tokens")
+    scored = tokens.fit_tokens(rows, tokens.ridge_regression).score(rows, F.col("prediction")).collect()
+    # Two tokens in the same 100 examples, against a penalty of 2.
+    assert all(row.score == pytest.approx(0.5 + (row.label - 0.5) * 200 / 202, abs=1e-4) for row in scored)

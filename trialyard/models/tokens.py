@@ -1,26 +1,30 @@
 """Learning from rows that are described by sets of tokens, such as ``sponsor=Acme`` or ``title=pilot``.
 
-Every token reaches the model, however rare: tokens are hashed to features, and a penalty keeps the weights of rare
-ones in check. A null input gives no token and an unseen one has next to no weight, so every row can be scored.
+Every token reaches the model, however rare, and a penalty keeps the weights of rare ones in check. MLlib holds its
+weights on the driver, so it fits the commonest tokens, hashed to features. All others then get weights of their own
+in a table. A null input gives no token and an unseen one has next to no weight, so every row can be scored.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialyard.models.rare_tokens import add_weights, bayes_weights, ridge_weights
+from trialyard.operators.counts import group_count, top_k
+
 # Studies from this year on are held out from training, to test on.
 HOLDOUT_YEAR = 2022
 
-# There are about this many features for each distinct token, up to a number at which more tokens share one.
-FEATURES_PER_TOKEN, MAX_FEATURES = 8, 1 << 22
+# MLlib fits about this many tokens at most, and has about this many features for each.
+COMMON_TOKENS, FEATURES_PER_TOKEN = 1 << 14, 8
 
 _GAP = "\t"
 
@@ -86,11 +90,34 @@ def positive_probability() -> Column:
     return F.get(vector_to_array("probability"), 1)
 
 
+@dataclass(frozen=True)
+class TokenWeights:
+    """The ``common`` model and, if there were too many tokens for it, the ``rare`` weights of those in the ``tail``."""
+
+    hashing: HashingTF
+    common: Model
+    tail: StopWordsRemover | None
+    rare: DataFrame | None = None
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, and a classifier's ``probability``, from all the ``tokens``."""
+        scored = self.by_common_tokens(rows)
+        if self.rare is None:
+            return scored
+        narrow = scored.select(*rows.drop("tokens").columns, "rare", "margins")
+        return add_weights(narrow, self.rare, len(_margins(self.common))).withColumns(_outputs(self.common))
+
+    def by_common_tokens(self, rows: DataFrame) -> DataFrame:
+        """Add the outputs of the common model alone, and its ``margins``."""
+        scored = self.common.transform(self.hashing.transform(_split(rows, self.tail)))
+        return scored.withColumn("margins", F.array(*_margins(self.common)))
+
+
 @dataclass(frozen=True)
 class TokenModel:
     """A fitted model, or just a ``constant`` where the examples left nothing to learn."""
 
-    fitted: PipelineModel | None
+    fitted: TokenWeights | None
     constant: float
 
     def score(self, rows: DataFrame, output: Column) -> DataFrame:
@@ -102,21 +129,65 @@ class TokenModel:
 
 
 def fit_tokens(examples: DataFrame, learner: Callable[[TrainingSize], Estimator]) -> TokenModel:
-    """Fit to ``tokens`` and ``label``."""
+    """Fit to ``tokens`` and ``label``, with one of this module's learners."""
     examples = examples.selectExpr("tokens", "double(label) AS label").persist()
     try:
         varies, mean, n = examples.selectExpr("min(label) < max(label)", "coalesce(avg(label), 0d)", "count(*)").first()
         if not varies:
             return TokenModel(None, mean)
-        distinct = examples.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
-        features = min(1 << (1024 + FEATURES_PER_TOKEN * distinct).bit_length() - 1, MAX_FEATURES)
+        tokens = examples.selectExpr("explode(tokens) AS token")
+        distinct = tokens.agg(F.approx_count_distinct("token")).first()[0]
+        n_common, tail = min(distinct, COMMON_TOKENS), _tail_of(tokens) if distinct > COMMON_TOKENS else None
+        features = 1 << (1024 + FEATURES_PER_TOKEN * n_common).bit_length() - 1
         hashing = HashingTF(numFeatures=features, binary=True, inputCol="tokens", outputCol="features")
-        fitted = learner(TrainingSize(n, distinct, features)).fit(hashing.transform(examples))
-        return TokenModel(PipelineModel([hashing, _without_summary(fitted)]), mean)
+        estimator = learner(TrainingSize(n, n_common, features))
+        common = estimator.fit(hashing.transform(_split(examples, tail)))
+        fitted = TokenWeights(hashing, _without_summary(common), tail)
+        if tail is None:
+            return TokenModel(fitted, mean)
+        scored = fitted.by_common_tokens(examples)
+        if isinstance(common, NaiveBayesModel):
+            rare = bayes_weights(scored, common.numClasses)
+        else:
+            rare = ridge_weights(scored, n * estimator.getRegParam(), isinstance(common, LogisticRegressionModel))
+        return TokenModel(replace(fitted, rare=rare), mean)
     finally:
         examples.unpersist()
 
 
+def _tail_of(tokens: DataFrame) -> StopWordsRemover:
+    """A transformer that lists as ``rare`` those of a row's tokens that are not among the commonest."""
+    commonest = top_k(group_count(tokens, "token"), "token", COMMON_TOKENS).agg(F.collect_list("token")).first()[0]
+    return StopWordsRemover(stopWords=commonest, caseSensitive=True, inputCol="tokens", outputCol="rare")
+
+
+def _split(rows: DataFrame, tail: StopWordsRemover | None) -> DataFrame:
+    """Move the tail from ``tokens`` to ``rare``, as 64-bit hashes."""
+    if tail is None:
+        return rows
+    hashes = F.expr("transform(array_distinct(rare), token -> xxhash64(token))")
+    return tail.transform(rows).withColumns({"tokens": F.array_except("tokens", "rare"), "rare": hashes})
+
+
+def _margins(model: Model) -> list[Column]:
+    """The sums of weights behind a model's outputs."""
+    if isinstance(model, LinearRegressionModel):
+        return [F.col("prediction")]
+    raw = vector_to_array("rawPrediction")
+    return [raw[1]] if isinstance(model, LogisticRegressionModel) else [raw[n] for n in range(model.numClasses)]
+
+
+def _outputs(model: Model) -> dict[str, Column]:
+    """The outputs that a model gives for ``margins``."""
+    margins = [F.col("margins")[n] for n in range(len(_margins(model)))]
+    if isinstance(model, LinearRegressionModel):
+        return {"prediction": margins[0]}
+    logits = [F.lit(0.0), *margins] if isinstance(model, LogisticRegressionModel) else margins
+    likeliest = F.array_position(F.array(*logits), F.greatest(*logits)) - 1
+    shares = F.array(*(1 / sum(F.exp(other - own) for other in logits) for own in logits))
+    return {"prediction": likeliest.cast("double"), "probability": array_to_vector(shares)}
+
+
 def _without_summary(model: Model) -> Model:
     """A training summary holds the session, which Spark 4.1 cannot send to tasks once it has had an Observation."""
     if getattr(model, "hasSummary", False):
