@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialyard.operators.sizing import shuffle_partitions
 from trialyard.operators.skew import hot_keys, is_hot, skew_join
 from trialyard.storage.scratch import materialize
 
+# A sweep sorts both ends of a row once for each count, which takes far more memory than the shuffled bytes suggest.
+ROWS_PER_SWEEP = 150_000
+
 
 def open_intervals(df: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     """Where the number of open intervals changes, found without pairing them up or listing their points.
@@ -25,19 +29,25 @@ def with_open_at_start(df: DataFrame, counts: Mapping[str, Sequence[str]], first
     """Each distinct row with, under each name, how many rows with those keys in common contain its ``first``.
 
     The keys of each count must include those of the first count. Ordinary keys need a single shuffle, after
-    which windows sweep over the rows themselves. Hot keys are reduced to counts per point and joined back.
+    which windows sweep over the rows themselves, in tasks whose number grows with the rows. Keys that are too large
+    for such a task are reduced to counts per point and joined back.
     """
     widest = next(iter(counts.values()))
-    hot = hot_keys(df, widest)
+    rows = materialize(df, "intervals")
+    tasks = max(shuffle_partitions(df.sparkSession), 1 + rows.count() // ROWS_PER_SWEEP)
+    hot = hot_keys(rows, widest, tasks)
     if not hot:
-        return _count_by_windows(df, counts, first, last)
+        return _count_by_windows(rows, counts, first, last, tasks)
     crowded = is_hot(widest, hot)
-    ordinary = _count_by_windows(df.where(~crowded), counts, first, last)
-    return ordinary.unionByName(_count_by_points(df.where(crowded), counts, first, last))
+    ordinary = _count_by_windows(rows.where(~crowded), counts, first, last, tasks)
+    return ordinary.unionByName(_count_by_points(rows.where(crowded), counts, first, last))
 
 
-def _count_by_windows(df: DataFrame, counts: Mapping[str, Sequence[str]], first: str, last: str) -> DataFrame:
-    rows = df.repartition(*next(iter(counts.values()))).distinct()
+def _count_by_windows(
+    df: DataFrame, counts: Mapping[str, Sequence[str]], first: str, last: str, tasks: int
+) -> DataFrame:
+    # Adaptive execution does not merge partitions whose number is given.
+    rows = df.repartition(tasks, *next(iter(counts.values()))).distinct()
     ends = rows.selectExpr("*", f"posexplode(array({first}, {last})) AS (is_end, point)")
     change = F.sum(F.expr("1 - 2 * is_end"))
     sweeps = {name: change.over(Window.partitionBy(*keys).orderBy("point", "is_end")) for name, keys in counts.items()}

@@ -25,13 +25,13 @@ def hot_key_pieces(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold more rows than a shuffle partition's fair share.
+def hot_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
+    """Hashes of the keys that hold more rows than the fair share of one of ``partitions``, by default the session's.
 
     They are found with a sketch, in one pass that shuffles no rows, and there are at most twice as many as
     partitions. Now and then another key is taken for hot too, which costs a little and changes no result.
     """
-    share, floor = _hot_share_and_floor(df.sparkSession)
+    share, floor = _hot_share_and_floor(df.sparkSession, partitions)
     largest = heavy_hitters(df.select(F.xxhash64(*keys)).toDF("key"), "key", share, error=share / 3)
     return sorted(row.key for row in largest.where(f"n > {floor}").collect())
 
@@ -96,6 +96,6 @@ def unnest_evenly(rows: DataFrame, unnest: Callable[[DataFrame], DataFrame], is_
     return unnest(rows.where(f"NOT ({is_long})")).union(dealt)
 
 
-def _hot_share_and_floor(spark: SparkSession) -> tuple[float, int]:
-    share = 1 / min(shuffle_partitions(spark), _MOST_SHARES)
+def _hot_share_and_floor(spark: SparkSession, partitions: int | None = None) -> tuple[float, int]:
+    share = 1 / min(partitions or shuffle_partitions(spark), _MOST_SHARES)
     return share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
