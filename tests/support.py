@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import uuid
 import zipfile
 from collections import Counter
 from contextlib import contextmanager
@@ -96,6 +97,22 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, the metrics of the stages that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages.extend(map(core.statusStore().lastStageAttempt, known))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")

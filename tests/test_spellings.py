@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, frame, listed, read_rows
+from tests.support import bag, frame, listed, read_rows, stages_run
 from trialyard.analyses import resolution
 from trialyard.operators.similarity import similar_texts
 from trialyard.plans import spellings as plans
@@ -37,6 +37,23 @@ def test_every_near_pair_is_found(spark, max_distance, bucket_pairs):
     assert bag(similar_texts(*sides, max_distance, bucket_pairs)) == bag(expected)
 
 
+@pytest.mark.parametrize("bucket_pairs", [10**6, 30])
+def test_a_table_joined_to_itself_gives_every_pair_both_ways(spark, bucket_pairs):
+    rng = random.Random(4)
+    texts = {mutated(rng, rng.choice(["", "ab", "abababab", "University of Oak"])) for _ in range(200)}
+    expected = [(a, b, distance) for a in texts for b in texts if 0 < (distance := edit_distance(a, b)) <= 2]
+    table = frame(spark, "name string", [(text,) for text in texts])
+    assert bag(similar_texts(table, table, 2, bucket_pairs)) == bag(expected)
+
+
+def test_texts_that_meet_only_themselves_are_not_stored_for_comparison(spark):
+    rng = random.Random(6)
+    table = frame(spark, "name string", [("".join(rng.choices("abcdefgh", k=36)),) for _ in range(500)])
+    with stages_run(spark) as stages:
+        assert similar_texts(table, table, 2).isEmpty()
+    assert 0 < sum(stage.outputRecords() for stage in stages) <= 2 * 500
+
+
 def test_long_texts_are_compared_whole(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=5000))
     left = frame(spark, "name string", [("X" + text[:-1],), (text[:-3] + "XYZ",)])

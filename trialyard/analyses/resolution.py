@@ -15,7 +15,7 @@ from trialyard.operators.counts import first_per_group, group_count, most_freque
 from trialyard.operators.graph import follow_to_roots
 from trialyard.operators.joins import semi_join
 from trialyard.operators.similarity import similar_texts
-from trialyard.operators.skew import skew_join
+from trialyard.operators.skew import hot_keys, hot_keys_if_large, skew_join
 from trialyard.schema import LIST_SEPARATOR
 from trialyard.storage.scratch import materialize
 
@@ -182,11 +182,18 @@ def _with_shared_context(candidates: DataFrame, names: DataFrame, context: DataF
     keyed = skew_join(mentions, materialize(involved.toDF("name", "key"), "involved"), "name")
     own_items = keyed.selectExpr("key", "explode(array_remove(items, name)) AS item")
     overall = group_count(context.selectExpr("explode(items) AS item"), "item").toDF("item", "n_overall")
-    uses = materialize(group_count(own_items, "key", "item").join(overall, "item"), "context")
-    own = skew_join(uses, candidates.select("key", "other"), "key")
-    both = own.join(uses.selectExpr("key AS other", "item", "n AS other_n"), ["other", "item"], "left")
+    # Cached as they were counted, by key and item, the uses need no second shuffle to be looked up as the other's.
+    uses = group_count(own_items, "key", "item").persist()
+    try:
+        hot = hot_keys(uses, ["key"])
+        own = skew_join(uses, candidates.select("key", "other"), "key", hot=hot)
+        others = uses.selectExpr("key AS other", "item", "n AS other_n").hint("merge")
+        both = materialize(own.join(others, ["other", "item"], "left"), "context")
+    finally:
+        uses.unpersist()
     distinctive = f"n + other_n >= {DISTINCTIVE_SHARE} * n_overall"
-    shared = both.groupBy("key", "other").agg(
+    compared = skew_join(both, overall, "item", hot=hot_keys_if_large(both, ["item"]))
+    shared = compared.groupBy("key", "other").agg(
         F.expr(f"count_if({distinctive}) AS n_shared"), F.expr(f"sum(if({distinctive}, n, 0)) / sum(n) AS shared")
     )
     return candidates.join(shared, ["key", "other"], "left")

@@ -26,24 +26,27 @@ _BIGRAMS = """aggregate(regexp_extract_all(text, '(?s)(?=(..)).', 1), 0L,
 def similar_texts(left: DataFrame, right: DataFrame, max_distance: int, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
     """Every ``left_text`` and ``right_text`` at a Levenshtein ``distance`` from 1 to ``max_distance``.
 
-    Each input is one column of distinct texts. The right one costs several times more per row.
+    Each input is one column of distinct texts. The right one costs several times more per row. Pass the same
+    DataFrame twice to join it to itself, which is cheaper: only the longer or later text of a pair looks for the other.
     """
+    mirrored = left is right
     texts = left.toDF("text").selectExpr("text", "false AS seeks").union(right.toDF("text").selectExpr("text", "true"))
     texts = use_all_cores(materialize(texts, "texts")).withColumn("bigrams", F.expr(_BIGRAMS))
     # A right text seeks partners of every length in range; it is longer than they are by ``surplus``.
-    surpluses = f"if(seeks, sequence({-max_distance}, {max_distance}), array(0))"
+    surpluses = f"if(seeks, sequence({0 if mirrored else -max_distance}, {max_distance}), array(0))"
     entries = texts.selectExpr("*", f"explode({surpluses}) AS surplus", "text AS rest", "0L AS bucket")
     settled = []
     while True:
         split = _split_buckets(entries, max_distance)
-        shared = materialize(_shared_buckets(split, bucket_pairs), "buckets")
+        shared = materialize(_shared_buckets(split, bucket_pairs, mirrored), "buckets")
         # Spark cannot tell how much the splitting multiplies the rows, and must not broadcast them.
         members = skew_join(split, F.broadcast(shared) if fits_broadcast(shared) else shared.hint("merge"), "bucket")
-        members = materialize(members, "members")
+        members = materialize(members.withColumn("rest", F.expr("if(crowded, rest, NULL)")), "members")
         settled.append(members.where("NOT crowded"))
         if shared.where("crowded").isEmpty():
             # Stored, or Spark would push the caller's filters down and try them on every candidate.
-            return materialize(_compare(reduce(DataFrame.union, settled), max_distance), "similar-texts")
+            pairs = materialize(_compare(reduce(DataFrame.union, settled), max_distance, mirrored), "similar-texts")
+            return pairs.union(pairs.select("right_text", "left_text", "distance")) if mirrored else pairs
         entries = use_all_cores(members.where("crowded"))
 
 
@@ -70,18 +73,22 @@ def _split_buckets(entries: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _shared_buckets(split: DataFrame, bucket_pairs: int) -> DataFrame:
+def _shared_buckets(split: DataFrame, bucket_pairs: int, mirrored: bool) -> DataFrame:
     sizes = split.groupBy("bucket").agg(
         F.expr("double(count_if(seeks)) * count_if(NOT seeks) AS pairs"), F.expr("bool_and(divisible) AS divisible")
     )
-    return sizes.where("pairs > 0").selectExpr("bucket", f"divisible AND pairs > {bucket_pairs} AS crowded")
+    # A text that is on both sides meets itself in each of its buckets, most of which hold nothing else.
+    shared = sizes.where(f"pairs > {1 if mirrored else 0}")
+    return shared.selectExpr("bucket", f"divisible AND pairs > {bucket_pairs} AS crowded")
 
 
-def _compare(members: DataFrame, k: int) -> DataFrame:
+def _compare(members: DataFrame, k: int, mirrored: bool) -> DataFrame:
     lefts = members.where("NOT seeks").selectExpr("bucket", "text AS left_text", "bigrams AS a")
     rights = members.where("seeks").selectExpr("bucket", "text AS right_text", "bigrams AS b")
+    ascending = "(length(left_text), left_text) < (length(right_text), right_text)"
+    wanted = ascending if mirrored else "left_text != right_text"
     # An edit destroys two bigrams at most. That rules out most candidates at a fraction of the cost of measuring.
-    possible = f"bit_count(a & ~b) <= {2 * k} AND bit_count(b & ~a) <= {2 * k} AND left_text != right_text"
+    possible = f"bit_count(a & ~b) <= {2 * k} AND bit_count(b & ~a) <= {2 * k} AND {wanted}"
     distance = f"if({possible}, levenshtein(left_text, right_text, {k}), -1) AS distance"
     measured = lefts.join(rights, "bucket").selectExpr("left_text", "right_text", distance)
     return measured.where("distance > 0").distinct()
