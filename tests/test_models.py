@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -197,3 +198,8 @@ def test_rare_tokens_that_occur_together_share_what_they_explain(spark, as_if_la
     scored = tokens.fit_tokens(rows, tokens.ridge_regression).score(rows, F.col("prediction")).collect()
     # Two tokens in the same 100 examples, against a penalty of 2.
     assert all(row.score == pytest.approx(0.5 + (row.label - 0.5) * 200 / 202, abs=1e-4) for row in scored)
+
+
+@pytest.mark.parametrize("learner", [tokens.logistic_regression, tokens.ridge_regression])
+def test_scoring_a_row_does_not_walk_through_all_coefficients(spark, learner):
+    assert isinstance(tokens.fit_tokens(many_words(spark, 20), learner).fitted.common.coefficients, DenseVector)

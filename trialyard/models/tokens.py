@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialyard.models.rare_tokens import add_weights, bayes_weights, ridge_weights
@@ -142,7 +142,7 @@ def fit_tokens(examples: DataFrame, learner: Callable[[TrainingSize], Estimator]
         hashing = HashingTF(numFeatures=features, binary=True, inputCol="tokens", outputCol="features")
         estimator = learner(TrainingSize(n, n_common, features))
         common = estimator.fit(hashing.transform(_split(examples, tail)))
-        fitted = TokenWeights(hashing, _without_summary(common), tail)
+        fitted = TokenWeights(hashing, _for_scoring(common), tail)
         if tail is None:
             return TokenModel(fitted, mean)
         scored = fitted.by_common_tokens(examples)
@@ -188,8 +188,13 @@ def _outputs(model: Model) -> dict[str, Column]:
     return {"prediction": likeliest.cast("double"), "probability": array_to_vector(shares)}
 
 
-def _without_summary(model: Model) -> Model:
-    """A training summary holds the session, which Spark 4.1 cannot send to tasks once it has had an Observation."""
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return model
+def _for_scoring(model: Model) -> Model:
+    """The same model with dense coefficients and no training summary.
+
+    MLlib stores coefficients sparsely if most are zero, and then walks through all the others for every row. A summary
+    holds the session, which Spark 4.1 cannot send to tasks once it has had an Observation.
+    """
+    if not isinstance(model, LinearRegressionModel | LogisticRegressionModel):
+        return model
+    kind, dense = model._java_obj.getClass().getName(), model._java_obj.coefficients().toDense()
+    return type(model)(model._new_java_obj(kind, model.uid, dense, model.intercept))
