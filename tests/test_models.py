@@ -7,7 +7,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, run_sql
+from tests.support import bag, frame, run_sql, stages_run
 from trialyard.models import forecast, sponsors, studies, tokens
 from trialyard.plans import estimates as plans
 from trialyard.plans.sql_parts import PARENTS, date_of, items_of
@@ -203,3 +203,13 @@ def test_rare_tokens_that_occur_together_share_what_they_explain(spark, as_if_la
 @pytest.mark.parametrize("learner", [tokens.logistic_regression, tokens.ridge_regression])
 def test_scoring_a_row_does_not_walk_through_all_coefficients(spark, learner):
     assert isinstance(tokens.fit_tokens(many_words(spark, 20), learner).fitted.common.coefficients, DenseVector)
+
+
+def test_more_distinct_tokens_send_no_more_to_the_driver(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(tokens, "COMMON_TOKENS", 1, raising=False)
+    sent = []
+    for words in (2000, 40_000):
+        with stages_run(spark) as stages:
+            tokens.fit_tokens(many_words(spark, words), tokens.logistic_regression)
+        sent.append(sum(stage.resultSize() for stage in stages))
+    assert 0 < sent[1] < 2 * sent[0]
