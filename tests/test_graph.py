@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import arrow_table, bag, frame, listed
+from tests.support import arrow_table, bag, frame, listed, stages_run
 from trialyard.operators import graph, graph_tasks
 from trialyard.storage.scratch import materialize
 
@@ -75,6 +75,15 @@ def test_nearest_sources(spark, links, monkeypatch):
     assert len(stored) < 25
 
 
+def test_a_search_does_not_shuffle_the_edges_in_every_step(spark, as_if_large):
+    layers = [[f"{depth}-{n:02}" for n in range(40)] for depth in range(6)]
+    edges = edges_of(spark, [(a, b) for upper, lower in pairwise(layers) for a in upper for b in lower])
+    with stages_run(spark) as stages:
+        found = bag(graph.nearest_sources(edges, frame(spark, "vertex string", [(name,) for name in layers[0]])))
+    assert found == bag((name, hops, "0-00" if hops else name) for hops, layer in enumerate(layers) for name in layer)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2 * edges.count()
+
+
 def test_page_rank(spark, as_if_large):
     neighbours = neighbours_of(LINKS)
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))

@@ -5,7 +5,9 @@ step gathers the neighbours of a vertex, and joins salt the hubs, so a vertex ma
 Iterations are written to shared scratch space, so a lost executor costs a part of one of them at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from trialyard.operators import graph_tasks
 from trialyard.operators.counts import group_count
-from trialyard.operators.sizing import estimated_bytes, fits_broadcast
-from trialyard.operators.skew import hot_keys, hot_keys_if_large, skew_join
+from trialyard.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from trialyard.operators.skew import hot_keys, hot_keys_if_large, is_hot, skew_join
 from trialyard.storage.scratch import Iterations, materialize
 
 # PageRank iterations that run as one query, sharing one shuffle of the edges.
@@ -82,23 +84,24 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``vertex`` within reach of ``sources``, the ``hops`` to the nearest, and the lowest such ``source``.
 
-    Each step joins only the vertices that have just improved to the stored edges, which are never rewritten. A
-    search that goes on for long also gets shortcuts along chains, each twice as long as the last, so it crosses a
-    chain in a number of steps that is logarithmic in its length. There is no limit on the hops.
+    The search goes breadth first over edges that are shuffled once, and each step stores only the vertices that it
+    adds. One that goes on for long continues with shortcuts on just the part of the graph that is left, so it crosses
+    a chain in a number of steps that is logarithmic in its length. There is no limit on the hops.
     """
-    steps = Iterations(edges.sparkSession, "ways")
-    ways = steps.store(sources.selectExpr("vertex", "0 AS hops", "vertex AS source", "true AS fresh"))
-    moves, shortcuts = edges.withColumn("length", F.lit(1)), _chain_shortcuts(edges)
-    hubs = hot_keys_if_large(edges, ["src"])
-    for step in count():
-        frontier = ways.where("fresh").selectExpr("vertex AS src", "hops", "source")
-        if frontier.isEmpty():
-            return ways.drop("fresh")
-        if step >= STEPS_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
-            moves = moves.union(longer)
-        offers = skew_join(moves, frontier, "src", hot=hubs).selectExpr("dst", "hops + length", "source", "true")
-        best = ways.withColumn("fresh", F.lit(False)).union(offers).groupBy("vertex")
-        ways = steps.store(best.agg(F.expr("min(struct(hops, source, fresh)) AS way")).select("vertex", "way.*"))
+    levels = [materialize(sources.selectExpr("vertex", "0 AS hops", "vertex AS source").distinct(), "level")]
+    with _joins_on_src(edges) as join_edges:
+        for hops in range(1, STEPS_BEFORE_SHORTCUTS + 1):
+            offers = join_edges(levels[-1], "inner").selectExpr("dst AS vertex", "hops + 1 AS hops", "source")
+            # Links run both ways, so a neighbour that is not new is in one of the last two levels.
+            ways = _best_ways(reduce(DataFrame.union, levels[-2:], offers))
+            level = materialize(ways.where(f"hops = {hops}"), "level")
+            settled = reduce(DataFrame.union, levels)
+            if level.isEmpty():
+                return settled
+            levels.append(level)
+        onward = materialize(join_edges(settled, "left_anti"), "edges")
+    remaining = materialize(skew_join(onward, levels[-2].selectExpr("vertex AS dst"), "dst", "left_anti"), "edges")
+    return settled.union(_search_with_shortcuts(remaining.select("src", "dst"), levels[-1]))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
@@ -124,6 +127,54 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
             return state.selectExpr("node", "if(done, top, NULL) AS root", "if(done, int(depth), NULL) AS depth")
 
 
+@contextmanager
+def _joins_on_src(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that joins the edges' ``src`` to a table with one row per ``vertex``, and leaves the edges in place.
+
+    They are cached by ``src``. Only those of the few hubs stay spread out, and have their partners broadcast.
+    """
+    if fits_broadcast(edges):
+        yield lambda vertices, how: edges.join(vertices.withColumnRenamed("vertex", "src"), "src", how)
+        return
+    hubs = hot_keys(edges, ["src"])
+    is_hub = is_hot(["src"], hubs)
+    placed = edges.where(~is_hub).repartition(shuffle_partitions(edges.sparkSession), "src").sortWithinPartitions("src")
+
+    def join(vertices: DataFrame, how: str) -> DataFrame:
+        partners = vertices.withColumnRenamed("vertex", "src")
+        joined = placed.join(partners.hint("merge"), "src", how)
+        if not hubs:
+            return joined
+        return joined.union(edges.where(is_hub).join(F.broadcast(partners.where(is_hub)), "src", how))
+
+    try:
+        # Spark relies on a cache's partitioning only once it is filled.
+        placed.persist().count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
+def _search_with_shortcuts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Carry on the ways in ``starts`` until none improves. Each step adds shortcuts twice as long as the last."""
+    steps = Iterations(edges.sparkSession, "ways")
+    ways = starts.withColumn("fresh", F.lit(True))
+    moves, shortcuts = edges.withColumn("length", F.lit(1)), _chain_shortcuts(edges)
+    hubs = hot_keys_if_large(edges, ["src"])
+    while not (frontier := ways.where("fresh").selectExpr("vertex AS src", "hops", "source")).isEmpty():
+        if (longer := next(shortcuts, None)) is not None:
+            moves = moves.union(longer)
+        offers = skew_join(moves, frontier, "src", hot=hubs).selectExpr("dst", "hops + length", "source", "true")
+        ways = steps.store(_best_ways(ways.withColumn("fresh", F.lit(False)).union(offers)))
+    return ways.drop("fresh")
+
+
+def _best_ways(ways: DataFrame) -> DataFrame:
+    """The lowest row of each ``vertex``, by the other columns in their order."""
+    lowest = F.min(F.struct(*ways.drop("vertex").columns))
+    return ways.groupBy("vertex").agg(lowest.alias("way")).select("vertex", "way.*")
+
+
 def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """The ways of 2, 4, 8... links whose inner vertices have just two links, by pointer doubling.
 
