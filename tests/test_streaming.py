@@ -147,3 +147,22 @@ def test_a_new_company_list_ranks_all_sponsors_again(spark, tmp_path):
         pharma = frame(spark, "pharma", [("unit", parent) for parent in parents])
         job = NonPharmaSponsors(spark, str(tmp_path / "job"), pharma, k=1)
         assert listed(job.catch_up(str(tmp_path / "inbox"), files_per_batch=1)) == [(leader, 1)]
+
+
+def test_monthly_counts_follow_a_study_without_a_python_call_for_it(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    job, study = ClosedByMonth(spark, str(tmp_path / "job")), made_up_revisions([1]).to_pylist()[0]
+    for update_id, change, expected in (
+        (2, {}, [(4, 1, 0)]),
+        (3, {"status": "TERMINATED", "completion_date": "2023-09"}, [(9, 0, 1)]),
+        (4, {"removed": True}, []),
+        (1, {}, []),
+    ):
+        revision = arrow_table("trial_updates", [study | change | {"update_id": update_id}])
+        pq.write_table(revision, tmp_path / "inbox" / f"{update_id}.parquet")
+        query = job.start(str(tmp_path / "inbox"), files_per_batch=1)
+        query.awaitTermination()
+        assert [row for row in listed(job.result()) if any(row[1:])] == expected
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan

@@ -1,7 +1,5 @@
 """Jobs that follow each study through its revisions. A batch writes only what it changes."""
 
-import pandas as pd
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,12 @@ from trialyard.operators.counts import fill_missing_months
 from trialyard.operators.joins import semi_join
 from trialyard.schema import COMPLETED, REPORT_YEAR, TABLE_SCHEMAS, TRIAL_COLUMNS
 from trialyard.storage.scratch import materialize
+from trialyard.storage.table import Table
 from trialyard.streaming.job import RevisionJob
 
+# A batch with more studies than this touches so many pages of a table that it may as well scan.
+MAX_LOOKUPS = 20_000
+
 
 class CurrentStudies(RevisionJob):
     """Keeps every study's current record.
@@ -38,10 +40,11 @@ class CurrentStudies(RevisionJob):
 class ClosedByMonth(RevisionJob):
     """Keeps a year's monthly counts of completed and terminated studies, going by current records.
 
-    The state store holds where each study is counted. When a newer revision moves it, one count falls and one rises.
+    The state store holds where each study's latest revision places it, and a table where it is counted so far, if it
+    ever was. When a newer revision moves it, one count falls and one rises.
     """
 
-    _PLACEMENT = "revised_at bigint, update_id bigint, month int, completed int"
+    _PLACEMENTS = "bucket int, id string, month int, completed int"
     _COUNTS = "month int, n_completed bigint, n_terminated bigint"
 
     def __init__(self, spark: SparkSession, folder: str, year: int = REPORT_YEAR):
@@ -49,35 +52,21 @@ class ClosedByMonth(RevisionJob):
         self.year = year
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # Local functions travel to the executors with their code, so the package need not be installed there.
-        def thin_out(batches):
-            for batch in batches:
-                newest_first = batch.sort_by([(name, "descending") for name in REVISION_ORDER])
-                yield newest_first.take(pc.index_in(newest_first["id"].unique(), newest_first["id"]))
-
-        def move(_, frames, state):
-            before = tuple(state.get) if state.exists else None
-            after = max(row[1:] for frame in frames for row in frame.itertuples(index=False, name=None))
-            if before is None or after > before:
-                state.update(after)
-                counted = [(*place[2:], by) for place, by in ((before, -1), (after, 1)) if place and place[2]]
-                if changes := [(month, by * done, by * (1 - done)) for month, done, by in counted]:
-                    yield pd.DataFrame(changes, columns=["month", "n_completed", "n_terminated"])
-
-        placements = feed.select(
-            "id",
-            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', revised_at) AS revised_at"),
-            "update_id",
-            F.coalesce(F.when(~F.col("removed"), closure_month(self.year)), F.lit(0)).alias("month"),
-            F.expr(f"int(status <=> '{COMPLETED}') AS completed"),
-        )
-        by_study = placements.mapInArrow(thin_out, placements.schema).groupBy("id")
-        return by_study.applyInPandasWithState(move, self._COUNTS, self._PLACEMENT, "update", "NoTimeout")
+        month = F.when(~F.col("removed"), closure_month(self.year)).alias("month")
+        revisions = feed.select("id", *REVISION_ORDER, month, F.expr(f"int(status <=> '{COMPLETED}') AS completed"))
+        latest = F.max(F.struct(*REVISION_ORDER, "month", "completed")).alias("latest")
+        touched = revisions.groupBy("id").agg(latest, F.expr("bool_or(month IS NOT NULL) AS ever_closed"))
+        return touched.where("ever_closed").selectExpr("hash(id) AS bucket", "id", "latest.month", "latest.completed")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        counts = self.table("counts")
-        totals = counts.read(self._COUNTS).union(rows).groupBy("month")
+        counts, placements = self.table("counts"), self.table("placements")
+        before = _rows_of(rows, placements, self._PLACEMENTS)
+        moves = rows.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        changes = moves.where("month IS NOT NULL").selectExpr("month", "sign * completed", "sign * (1 - completed)")
+        totals = counts.read(self._COUNTS).union(changes).groupBy("month")
         counts.replace(totals.agg(*(F.sum(name).alias(name) for name in ("n_completed", "n_terminated"))), batch=batch)
+        # Last, so that a batch that is repeated before its counts are stored still finds the earlier placements.
+        placements.upsert(rows, ["bucket", "id"], batch=batch)
 
     def result(self) -> DataFrame:
         return fill_missing_months(self.table("counts").read(self._COUNTS))
@@ -93,9 +82,6 @@ class StatusChanges(RevisionJob):
     hash of the study, the ``bucket``, which lets a batch skip the pages that hold none of its studies.
     """
 
-    # A batch with more studies than this touches so many pages that it may as well scan.
-    MAX_LOOKUPS = 20_000
-
     _LINKS = "bucket int, update_id bigint, id string, revised_at timestamp_ntz, status string, from_status string"
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -111,12 +97,16 @@ class StatusChanges(RevisionJob):
 
     def history_of(self, studies: DataFrame) -> DataFrame:
         """All stored links, changes or not, of the studies with these values of ``id``."""
-        buckets = studies.select(F.hash("id")).distinct().limit(self.MAX_LOOKUPS + 1).collect()
-        listed = f"bucket IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})"
-        wanted = listed if len(buckets) <= self.MAX_LOOKUPS else "true"
-        links = self.table("links")
-        return links.look_up(lambda stored: semi_join(stored.where(wanted), studies, "id", "id"), self._LINKS)
+        return _rows_of(studies, self.table("links"), self._LINKS)
 
     def result(self) -> DataFrame:
         changes = self.table("links").read(self._LINKS)
         return changes.selectExpr("update_id", "id", "revised_at", "from_status", "status AS to_status")
+
+
+def _rows_of(studies: DataFrame, table: Table, schema: str) -> DataFrame:
+    """The rows with these values of ``id``, from a table that is sorted by their hash, the ``bucket``."""
+    buckets = studies.select(F.hash("id")).distinct().limit(MAX_LOOKUPS + 1).collect()
+    listed = f"bucket IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})"
+    wanted = listed if len(buckets) <= MAX_LOOKUPS else "true"
+    return table.look_up(lambda stored: semi_join(stored.where(wanted), studies, "id", "id"), schema)
