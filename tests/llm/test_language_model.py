@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, lower_ascii, odd_rows, words_of
-from tests.support import bag, read_rows
+from tests.support import bag, read_rows, stages_run
 from trialyard.llm import plans
 from trialyard.llm.language_model import fit_language_model, score_documents
 from trialyard.llm.log_bilinear import LogBilinear
@@ -71,6 +71,15 @@ def test_words_that_are_not_broadcast_spread_over_symbols_with_their_exact_share
     assert unigram * total == pytest.approx(65 * np.bincount(symbols, minlength=len(unigram)), abs=0.01)
 
 
+def test_shuffled_weights_grow_with_the_text_and_not_with_the_copies(spark, monkeypatch):
+    monkeypatch.setattr("trialyard.llm.language_model.TOKENS_PER_COPY", 1000)
+    docs = documents(spark, [(n, " ".join(f"w{word}" for word in range(n, n + 2000))) for n in range(64)])
+    with stages_run(spark) as stages:
+        model = fit_language_model(docs, averaged_at=(1.0,))
+    averaging = max((stage for stage in stages if stage.shuffleWriteBytes()), key=lambda stage: stage.stageId())
+    assert model.network.weights.nbytes / 2 < averaging.shuffleWriteBytes() < 5 * model.n_tokens
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()

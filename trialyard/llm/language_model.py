@@ -63,10 +63,23 @@ class Network:
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's position in ``frequent``, or the position after its end, and each token's symbol."""
-        positions = pc.index_in(tokens, self.frequent["token"]).fill_null(len(self.frequent)).to_numpy()
+        encoded = tokens.dictionary_encode()
+        distinct, which = encoded.dictionary, encoded.indices.to_numpy()
+        # A slice has far fewer distinct tokens than are frequent, so it is the side that gets a hash table.
+        found = pc.index_in(self.frequent["token"], distinct).fill_null(-1).to_numpy()
+        listed, positions = np.flatnonzero(found >= 0), np.full(len(distinct), len(self.frequent))
+        positions[found[listed]] = listed
         symbols, hashed = positions.copy(), positions >= self.n_own
-        symbols[hashed] = self.n_own + _buckets(tokens.filter(hashed), len(self.unigram) - self.n_own)
-        return positions, symbols
+        symbols[hashed] = self.n_own + _buckets(distinct.filter(hashed), len(self.unigram) - self.n_own)
+        return positions.take(which), symbols.take(which)
+
+    def copies_for(self, n_tokens: int) -> int:
+        """How many copies to train on so many tokens.
+
+        A copy shuffles two vectors for each symbol, so it sees at least a token for each of those weights. Otherwise
+        the shuffle would grow with the corpus times its vocabulary.
+        """
+        return max(n_tokens // max(TOKENS_PER_COPY, 2 * len(self.unigram) * self.dimensions), 1)
 
 
 @dataclass(frozen=True)
@@ -107,7 +120,7 @@ def fit_language_model(
     network = Network(frequent, n_own, _unigram(counts, frequent[:n_own], n_hashed), context, dimensions)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     for start, stop in pairwise([0.0, *averaged_at]):
-        copies = max(int(n_tokens * (stop - start)) // TOKENS_PER_COPY, 1)
+        copies = network.copies_for(int(n_tokens * (stop - start)))
         network = _trained(network, texts.where((draw >= start) & (draw < stop)).coalesce(copies))
     return LanguageModel(counts, n_tokens, n_distinct, network)
 

@@ -42,6 +42,7 @@ class LogBilinear:
         # With no weight beyond this, no logit exceeds 80, and its exponential fits a float.
         self._limit = np.float32((80 / (context * dimensions)) ** (1 / 3))
         self._squares = np.ones(len(self.weights), np.float32)
+        self._slots = np.zeros(len(self.weights), np.int32)
 
     def train(self, symbols: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad over the texts."""
@@ -105,12 +106,20 @@ class LogBilinear:
         self._ascend(np.concatenate(rows), np.concatenate([*slopes, on_inputs, on_distances]))
 
     def _ascend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        touched, slots = np.unique(rows, return_inverse=True)
+        touched, slots = self._distinct(rows)
         slope = np.stack([np.bincount(slots, column) for column in slopes.T], axis=1, dtype=np.float32)
         self._squares[touched] += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
         slope *= (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]
         self.weights[touched] = (self.weights.take(touched, 0) + slope).clip(-self._limit, self._limit)
 
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows and the position of each row among them, found without sorting."""
+        places = np.arange(len(rows), dtype=np.int32)
+        self._slots[rows] = places
+        touched = rows[self._slots.take(rows) == places]
+        self._slots[touched] = places[: len(touched)]
+        return touched, self._slots.take(rows).astype(np.intp)
+
 
 def _contrast(predictions: np.ndarray, real: np.ndarray, true: np.ndarray, noise: np.ndarray) -> list[np.ndarray]:
     """The slopes of the noise-contrastive objective in the true vectors, the noise vectors and the predictions."""
@@ -125,6 +134,7 @@ def _contrast(predictions: np.ndarray, real: np.ndarray, true: np.ndarray, noise
 
 
 def _log_lift(predictions: np.ndarray, outputs: np.ndarray, prior: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    logits = predictions @ outputs.T
-    picked = logits[np.arange(len(logits)), chosen]
-    return picked - np.log(np.exp(logits, out=logits) @ prior.astype(np.float32))
+    # In base 2, whose powers cost about half as much.
+    logits = predictions @ (outputs / math.log(2)).T
+    picked = logits[np.arange(len(logits)), chosen] * math.log(2)
+    return picked - np.log(np.exp2(logits, out=logits) @ prior.astype(np.float32))
