@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,38 @@ def test_context_does_not_cross_texts(counting_model):
     assert together[3:] == pytest.approx(counting_model.log_lifts(np.array([4, 5]), np.array([2])), abs=1e-5)
 
 
+@pytest.mark.parametrize("dimensions", [7, 8])
+def test_training_takes_an_odd_or_even_number_of_dimensions(dimensions):
+    model = LogBilinear(np.full(30, 1 / 30), context=3, dimensions=dimensions)
+    model.train(np.arange(600_000) % 30, np.full(6000, 100), np.random.default_rng(0))
+    assert model.log_lifts(np.arange(30), np.array([30])).mean() > math.log(10)
+
+
+def test_a_large_vocabulary_is_normalised_exactly_with_few_logits_at_a_time(monkeypatch):
+    # Without AVX-512, numpy's exp2 is not vectorised.
+    monkeypatch.delattr(np, "exp2")
+    random, side = np.random.default_rng(0), 500
+    unigram = random.dirichlet(np.ones(side * side)).reshape(side, side)
+    inputs, scale, outputs, classes = (random.normal(0, 1, (n, 4)) for n in (side * side + 1, 1, side * side, side))
+    model = LogBilinear(unigram.ravel(), 1, 4, np.concatenate([inputs, scale, outputs, classes]))
+    symbols = np.append(random.integers(side, size=2500), random.integers(side * side, size=500))
+    tracemalloc.start()
+    try:
+        lifts = model.log_lifts(symbols, np.array([len(symbols)]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << 20
+
+    expected = []
+    for prediction, group, member in zip(inputs[[-1, *symbols[:-1]]] * scale, *divmod(symbols, side)):
+        of_class = unigram[group].sum() * np.exp(classes[group] @ prediction)
+        of_class /= unigram.sum(axis=1) @ np.exp(classes @ prediction)
+        within = unigram[group] * np.exp(outputs.reshape(side, side, -1)[group] @ prediction)
+        expected.append(math.log(of_class * within[member] / within.sum() / unigram[group, member]))
+    assert lifts == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_tokens", [50, 100_000])
 def test_counts_are_exact_whether_broadcast_or_joined(spark, as_if_large, broadcast_tokens):
     training, rows = odd_rows(), [*odd_rows(), (50, "never seen w1 " * 50)]

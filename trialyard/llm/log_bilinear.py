@@ -9,6 +9,7 @@ the vocabulary. Scoring normalises exactly, over classes of symbols and then wit
 import math
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from trialyard.llm.arrays import offsets_of
 
@@ -16,8 +17,8 @@ from trialyard.llm.arrays import offsets_of
 GROUPS, GROUP_TOKENS, NOISE_SYMBOLS = 64, 64, 16
 LEARNING_RATE = 0.2
 
-# Predictions that are normalised in one matrix product.
-BLOCK_TOKENS = 2048
+# Scoring sorts this many tokens by class at a time, and holds no more logits than fit a processor's cache.
+STRETCH_TOKENS, BLOCK_LOGITS = 1 << 17, 60_000
 
 
 class LogBilinear:
@@ -55,8 +56,7 @@ class LogBilinear:
 
     def log_lifts(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each symbol, the natural log of its normalised probability in its place over its unigram probability."""
-        padded = self._padded(symbols, counts)
-        step = 64 * BLOCK_TOKENS
+        padded, step = self._padded(symbols, counts), STRETCH_TOKENS
         stretches = (padded[at : at + self.context + step] for at in range(0, len(padded) - self.context, step))
         return np.concatenate([self._log_lifts(stretch) for stretch in stretches])
 
@@ -66,23 +66,23 @@ class LogBilinear:
         order = np.argsort((targets[real] // self.class_size).astype(np.uint16), kind="stable")
         predictions, targets = self._predict(self._inputs.take(stretch, 0)).take(real[order], 0), targets[real[order]]
         bounds = offsets_of(np.bincount(targets // self.class_size))
-        lifts = np.empty(len(targets))
+        logits = np.einsum("td,td->t", predictions, self._outputs.take(targets, 0))
+        totals = np.empty_like(logits)
         for group in np.flatnonzero(np.diff(bounds)):
             members = slice(group * self.class_size, (group + 1) * self.class_size)
+            block = slice(bounds[group], bounds[group + 1])
             within = self.unigram[members] / self.class_unigram[group]
-            for start in range(bounds[group], bounds[group + 1], BLOCK_TOKENS):
-                block = slice(start, min(start + BLOCK_TOKENS, bounds[group + 1]))
-                of_class = _log_lift(predictions[block], self._classes, self.class_unigram, group)
-                chosen = targets[block] - members.start
-                lifts[order[block]] = of_class + _log_lift(predictions[block], self._outputs[members], within, chosen)
+            logits[block] += predictions[block] @ self._classes[group]
+            totals[block] = _normalisers(predictions[block], self._outputs[members], within)
+        lifts = np.empty(len(targets))
+        lifts[order] = logits - np.log(totals) - np.log(_normalisers(predictions, self._classes, self.class_unigram))
         return lifts
 
     def _padded(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.insert(symbols, np.repeat(offsets_of(counts)[:-1], self.context), self.size)
 
     def _predict(self, vectors: np.ndarray) -> np.ndarray:
-        n = len(vectors) - self.context
-        return sum(vectors[place : place + n] * scale for place, scale in enumerate(self._distances))
+        return _window_sums(vectors[:-1], self._distances)
 
     def _step(self, stretch: np.ndarray, noise: np.ndarray) -> None:
         vectors = self._inputs.take(stretch, 0)
@@ -103,11 +103,11 @@ class LogBilinear:
             on_inputs[place : place + len(pull)] += pull * scale
             on_distances[place] = np.einsum("td,td->d", pull, vectors[place : place + len(pull)])
         rows += [stretch, self._first_distance + np.arange(self.context)]
-        self._ascend(np.concatenate(rows), np.concatenate([*slopes, on_inputs, on_distances]))
+        self._ascend(np.concatenate(rows), np.concatenate([*slopes, on_inputs, on_distances], dtype=np.float64))
 
     def _ascend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         touched, slots = self._distinct(rows)
-        slope = np.stack([np.bincount(slots, column) for column in slopes.T], axis=1, dtype=np.float32)
+        slope = _row_sums(slopes, slots, len(touched)).astype(np.float32)
         self._squares[touched] += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
         slope *= (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]
         self.weights[touched] = (self.weights.take(touched, 0) + slope).clip(-self._limit, self._limit)
@@ -121,6 +121,19 @@ class LogBilinear:
         return touched, self._slots.take(rows).astype(np.intp)
 
 
+def _window_sums(vectors: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """For each run of as many vectors as there are ``scales``, the sum of their products with those."""
+    return np.einsum("tdc,cd->td", sliding_window_view(vectors, len(scales), axis=0), scales)
+
+
+def _row_sums(rows: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
+    """Sum rows of doubles into ``n`` slots. Read as complex numbers, two columns are added at a time."""
+    cells = rows if rows.shape[1] % 2 else rows.view(np.complex128)
+    sums = np.zeros(n * cells.shape[1], cells.dtype)
+    np.add.at(sums, np.arange(len(sums)).reshape(n, -1).take(slots, 0).ravel(), cells.ravel())
+    return sums.view(np.float64).reshape(n, -1)
+
+
 def _contrast(predictions: np.ndarray, real: np.ndarray, true: np.ndarray, noise: np.ndarray) -> list[np.ndarray]:
     """The slopes of the noise-contrastive objective in the true vectors, the noise vectors and the predictions."""
     grouped = predictions.reshape(GROUPS, GROUP_TOKENS, -1)
@@ -133,8 +146,14 @@ def _contrast(predictions: np.ndarray, real: np.ndarray, true: np.ndarray, noise
     return [missed * predictions, on_noise, missed * true + (mistaken @ noise).reshape(predictions.shape)]
 
 
-def _log_lift(predictions: np.ndarray, outputs: np.ndarray, prior: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    # In base 2, whose powers cost about half as much.
-    logits = predictions @ (outputs / math.log(2)).T
-    picked = logits[np.arange(len(logits)), chosen] * math.log(2)
-    return picked - np.log(np.exp2(logits, out=logits) @ prior.astype(np.float32))
+def _normalisers(predictions: np.ndarray, outputs: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """For each prediction, the sum over all ``outputs`` of their ``prior`` times the exponential of their logit."""
+    columns, prior = np.ascontiguousarray(outputs.T), prior.astype(np.float32)
+    step = max(BLOCK_LOGITS // len(outputs), 1)
+    held, totals = np.empty((step, len(outputs)), np.float32), np.empty(len(predictions), np.float32)
+    for start in range(0, len(predictions), step):
+        block = predictions[start : start + step]
+        logits = np.matmul(block, columns, out=held[: len(block)])
+        # Not in base 2: numpy vectorises exp2 only with AVX-512, and elsewhere takes one number at a time.
+        np.matmul(np.exp(logits, out=logits), prior, out=totals[start : start + step])
+    return totals
