@@ -8,12 +8,16 @@ from trialyard.cleaning import TOO_LONG, WRAPPING, clean_records, clean_trials,
 from trialyard.functions.text import field_count, split_literal
 from trialyard.operators.counts import first_per_group, group_count
 from trialyard.operators.joins import flag_matches, semi_join
-from trialyard.operators.skew import skew_join
+from trialyard.operators.sizing import shuffle_partitions
+from trialyard.operators.skew import hot_keys, is_hot, skew_join
 from trialyard.schema import DETAIL_COLUMNS, FIELD_SEPARATOR, TRIAL_COLUMNS
 from trialyard.storage.scratch import materialize
 
 LINE_CLASSES = ("header", "blank", "short", "whole", "long")
 
+# A task that collapses studies holds its whole rows in memory, so a larger table gets more tasks.
+ROWS_PER_COLLAPSE = 100_000
+
 
 def preview_files(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every file."""
@@ -68,15 +72,16 @@ def one_row_per_study(trials: DataFrame) -> DataFrame:
     """Each study's most complete row, with its numbers of rows, distinct rows and filled columns.
 
     Of equally complete rows, the one whose values sort last is taken, so the choice is repeatable.
+
+    One shuffle by id serves both the count of versions and the choice among them. Only a study with too many rows for
+    that is spread over the tasks by version, and each of them passes its best row on to a second shuffle.
     """
-    versions = group_count(trials.where("id != ''"), *TRIAL_COLUMNS)
-    filled = " + ".join(f"if({name} != '', 1, 0)" for name in TRIAL_COLUMNS)
-    studies = versions.groupBy("id").agg(
-        F.expr(f"max(struct({filled} AS n_filled, {', '.join(DETAIL_COLUMNS)})) AS best"),
-        F.expr("sum(n) AS n_rows"),
-        F.expr("count(*) AS n_versions"),
-    )
-    return studies.select("id", *(f"best.{name}" for name in DETAIL_COLUMNS), "n_rows", "n_versions", "best.n_filled")
+    rows = trials.where("id != ''")
+    # A task does the work of both sides of a shuffle here, so it gets at most half the usual share of the rows.
+    tasks = max(2 * shuffle_partitions(trials.sparkSession), 1 + trials.count() // ROWS_PER_COLLAPSE)
+    # Several large studies may meet in one task, so a quarter of its share already counts as hot.
+    hot = is_hot(["id"], hot_keys(rows, ["id"], 4 * tasks))
+    return _collapse(rows.where(~hot).repartition(tasks, "id")).union(_collapse(rows.where(hot)))
 
 
 def export_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -123,6 +128,17 @@ def dataset_status_shifts(lines: DataFrame) -> DataFrame:
     return group_count(moves, "from_dataset", "to_dataset", "from_status", "to_status")
 
 
+def _collapse(rows: DataFrame) -> DataFrame:
+    versions = group_count(rows, *TRIAL_COLUMNS)
+    filled = " + ".join(f"if({name} != '', 1, 0)" for name in TRIAL_COLUMNS)
+    studies = versions.groupBy("id").agg(
+        F.expr(f"max(struct({filled} AS n_filled, {', '.join(DETAIL_COLUMNS)})) AS best"),
+        F.expr("sum(n) AS n_rows"),
+        F.expr("count(*) AS n_versions"),
+    )
+    return studies.select("id", *(f"best.{name}" for name in DETAIL_COLUMNS), "n_rows", "n_versions", "best.n_filled")
+
+
 def _changed_columns(versions: DataFrame) -> DataFrame:
     cells = versions.select("id", "n_old", "n_new", F.posexplode(F.array(*DETAIL_COLUMNS)))
     values = cells.groupBy("id", "pos", "col").agg(F.expr("max(n_old) = 0 OR max(n_new) = 0 AS one_sided"))
