@@ -8,17 +8,30 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trialyard.analyses.conditions import by_condition
 from trialyard.operators.counts import by_count, first_per_group, group_count, sort_by_count, top_k
 from trialyard.operators.joins import anti_join
+from trialyard.session import default_settings
 from trialyard.streaming.job import RevisionJob, first_deliveries, new_with_copies
 
 # A revision is late if the feed first sent it more than this many hours after the edit.
 LATE_AFTER_HOURS = 168
 
+STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
-class NonPharmaSponsors(RevisionJob):
+
+class RankingJob(RevisionJob):
+    """A job that ranks counts of first deliveries, and so spends most of its time adding keys to the state store."""
+
+    def start(self, inbox: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
+        # To report its number of rows in the query's progress, the store would look up each key again as it writes it.
+        with default_settings(self.spark, {STATE_ROWS_SETTING: "false"}):
+            return super().start(inbox, files_per_batch, interval)
+
+
+class NonPharmaSponsors(RankingJob):
     """Keeps the non-pharmaceutical sponsors with the most studies that have ever been revised under their name.
 
     All sponsors' counts are stored, and are ranked in full again when the company list or ``k`` has changed.
@@ -53,7 +66,7 @@ class NonPharmaSponsors(RevisionJob):
         return sort_by_count(self.table("ranking").read(self._RANKING).drop("screened_by"), "sponsor")
 
 
-class WeeklyConditions(RevisionJob):
+class WeeklyConditions(RankingJob):
     """Keeps the conditions with the most revisions in each week from Monday to Sunday. ``k`` is fixed for a folder."""
 
     _RANKING = "week_start date, place int, condition string, n bigint"
