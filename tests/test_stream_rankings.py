@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, frame, listed, settings
+from tests.support import arrow_table, bag, frame, listed, settings, stages_run
 from trialyard.streaming.monitors import NonPharmaSponsors, WeeklyConditions
 
 MONDAY = date(2024, 1, 1)
@@ -57,3 +57,19 @@ def test_weeks_with_nulls_blanks_and_copies(spark, tmp_path, run_batch):
         run_batch(job, batch)
     expected = [(MONDAY, 1, "a", 3), (MONDAY, 2, " a", 1), (MONDAY, 3, "A", 1), (None, 1, "C5", 1)]
     assert bag(job.result()) == bag(expected)
+
+
+def test_old_counts_of_leaders_keep_no_newcomer_out_of_a_week(spark, tmp_path, run_batch):
+    job = WeeklyConditions(spark, str(tmp_path / "job"), k=3)
+    run_batch(job, [revision(n, conditions=cell) for n, cell in enumerate(["a|b|c", "a|b", "a|b"])])
+    run_batch(job, [revision(n, conditions=cell) for n, cell in enumerate(["a|b|d|e", "d|e"], start=3)])
+    assert bag(job.result()) == bag([(MONDAY, 1, "a", 4), (MONDAY, 2, "b", 4), (MONDAY, 3, "d", 2)])
+
+
+def test_only_the_highest_counts_of_a_week_are_shuffled(spark, tmp_path):
+    job = WeeklyConditions(spark, str(tmp_path / "job"), k=2)
+    counts = spark.range(0, 2000, 1, 4).selectExpr(f"DATE'{MONDAY}' AS week_start", "'C' || id AS condition", "id AS n")
+    with stages_run(spark) as stages:
+        job.apply(counts, batch=0)
+    assert bag(job.result()) == bag([(MONDAY, 1, "C1999", 1999), (MONDAY, 2, "C1998", 1998)])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 50

@@ -82,10 +82,13 @@ class WeeklyConditions(RankingJob):
         return group_count(by_condition(first_deliveries(revisions, ["update_id"])), "week_start", "condition")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        before = self.result()
-        rivals = _highest(before.drop("place").union(rows))
-        leaders = first_per_group(rivals, ["week_start"], by_count("condition"), self.k)
-        self.table("ranking").replace(leaders.select(*before.columns), batch=batch)
+        ranking, before, order = self.table("ranking"), self.result(), by_count("condition")
+        # A count behind k other changed counts of its week cannot lead it, so it is dropped before any shuffle.
+        leaders = first_per_group(rows, ["week_start"], order, self.k)
+        if ranking.exists():
+            rivals = _highest(before.unionByName(leaders).drop("place"))
+            leaders = first_per_group(rivals, ["week_start"], order, self.k)
+        ranking.replace(leaders.select(*before.columns), batch=batch)
 
     def result(self) -> DataFrame:
         return self.table("ranking").read(self._RANKING)
