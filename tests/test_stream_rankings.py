@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, frame, listed, settings, stages_run
+from tests.support import AS_IF_LARGE, arrow_table, bag, frame, listed, settings, stages_run
 from trialyard.streaming.monitors import NonPharmaSponsors, WeeklyConditions
 
 MONDAY = date(2024, 1, 1)
@@ -73,3 +73,40 @@ def test_only_the_highest_counts_of_a_week_are_shuffled(spark, tmp_path):
         job.apply(counts, batch=0)
     assert bag(job.result()) == bag([(MONDAY, 1, "C1999", 1999), (MONDAY, 2, "C1998", 1998)])
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
+@pytest.mark.parametrize("values", [{}, AS_IF_LARGE], ids=["ordinary", "no broadcasts"])
+def test_sponsors_with_nulls_blanks_and_copies(spark, tmp_path, run_batch, values):
+    pharma = frame(spark, "pharma", [("unit", parent) for parent in ("Lab", "Lab", None)])
+    job = NonPharmaSponsors(spark, str(tmp_path / "job"), pharma)
+    rows = [revision(n, sponsor=name) for n, name in enumerate([None, "", "Lab", "Lab", "lab", "Lab "])]
+    rows += [revision(6, sponsor="lab", id=None), revision(7, sponsor="lab", id="S4")]
+    rows += [revision(8, removed=True), revision(9, removed=None)]
+    with settings(spark, values):
+        for batch in ([], rows + rows, rows):
+            run_batch(job, batch)
+    assert listed(job.result()) == [("lab", 2), ("", 1), ("Lab ", 1)]
+
+
+@pytest.mark.parametrize("n_parents", [2, 3, 9])
+def test_leading_parents_keep_no_sponsor_out(spark, tmp_path, monkeypatch, n_parents):
+    monkeypatch.setattr("trialyard.streaming.monitors.SPARE_PLACES", 2)
+    labs = [f"Lab {n}" for n in range(n_parents)]
+    job = NonPharmaSponsors(spark, str(tmp_path / "job"), frame(spark, "pharma", [("unit", lab) for lab in labs]), k=3)
+    batches = [
+        ([("a", 5), ("b", 5), ("c", 1), ("d", 1)], [("a", 5), ("b", 5), ("c", 1)]),
+        ([("a", 6), ("b", 7), ("d", 2), ("e", 2)], [("b", 7), ("a", 6), ("d", 2)]),
+    ]
+    for batch, (counts, expected) in enumerate(batches):
+        job.apply(frame(spark, "sponsor string, n bigint", counts + [(lab, 10 + batch) for lab in labs]), batch)
+        assert listed(job.result()) == expected
+
+
+def test_neither_all_sponsors_nor_all_parents_are_shuffled(spark, tmp_path):
+    numbers = spark.range(0, 40_000, 1, 2)
+    job = NonPharmaSponsors(spark, str(tmp_path / "job"), numbers.selectExpr("'P' || 2 * id AS parent_company"), k=2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), stages_run(spark) as stages:
+        for batch in range(2):
+            job.apply(numbers.selectExpr("'P' || id AS sponsor", f"id + {batch} AS n"), batch)
+    assert listed(job.result()) == [("P39999", 40_000), ("P39997", 39_998)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20_000

@@ -12,13 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialyard.analyses.conditions import by_condition
 from trialyard.operators.counts import by_count, first_per_group, group_count, sort_by_count, top_k
-from trialyard.operators.joins import anti_join
+from trialyard.operators.joins import anti_join, semi_join
 from trialyard.session import default_settings
+from trialyard.storage.scratch import materialize
 from trialyard.streaming.job import RevisionJob, first_deliveries, new_with_copies
 
 # A revision is late if the feed first sent it more than this many hours after the edit.
 LATE_AFTER_HOURS = 168
 
+# How many pharmaceutical parents the shortlist of leading sponsors has room for. With more, all sponsors are screened.
+SPARE_PLACES = 1000
+
 STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
@@ -47,8 +51,9 @@ class NonPharmaSponsors(RankingJob):
     @cached_property
     def _screen(self) -> str:
         """A fingerprint of what the ranking depends on besides the counts."""
-        parents = self.pharma.select("parent_company").distinct()
-        return f"{self.k}:{parents.agg(F.expr('bit_xor(xxhash64(parent_company))')).first()[0]}"
+        # Repeated parents do not cancel out in a sum, so the list needs no shuffle to make them distinct.
+        checksum = F.sum(F.xxhash64("parent_company").cast("decimal(19, 0)"))
+        return f"{self.k}:{self.pharma.agg(checksum).first()[0]}"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         studies = feed.where("NOT removed AND sponsor IS NOT NULL").select("sponsor", "id")
@@ -58,13 +63,21 @@ class NonPharmaSponsors(RankingJob):
         counts, ranking = self.table("counts"), self.table("ranking")
         counts.upsert(rows, ["sponsor"], batch=batch)
         leaders = ranking.read(self._RANKING).where(F.col("screened_by") == self._screen).drop("screened_by")
-        rivals = counts.read() if leaders.isEmpty() else _highest(leaders.union(rows))
-        others = anti_join(rivals, self.pharma, "sponsor", "parent_company", hot=())
+        rivals, parents = self._shortlisted(counts.read() if leaders.isEmpty() else leaders.union(rows))
+        others = anti_join(_highest(rivals), parents, "sponsor", "parent_company", hot=())
         ranking.replace(top_k(others, "sponsor", self.k).withColumn("screened_by", F.lit(self._screen)), batch=batch)
 
     def result(self) -> DataFrame:
         return sort_by_count(self.table("ranking").read(self._RANKING).drop("screened_by"), "sponsor")
 
+    def _shortlisted(self, rivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The highest counts and the parents among them, or all counts and parents if too few others might remain."""
+        # Each of the k leaders may take two places, with its old count and its new one.
+        shortlist = materialize(top_k(rivals, "sponsor", 2 * self.k + SPARE_PLACES), "shortlist")
+        listed = semi_join(self.pharma.select("parent_company"), shortlist, "parent_company", "sponsor")
+        parents = materialize(listed.distinct(), "parents")
+        return (shortlist, parents) if parents.count() <= SPARE_PLACES else (rivals, self.pharma)
+
 
 class WeeklyConditions(RankingJob):
     """Keeps the conditions with the most revisions in each week from Monday to Sunday. ``k`` is fixed for a folder."""
