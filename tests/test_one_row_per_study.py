@@ -1,10 +1,16 @@
 """Collapsing made-up studies to one row each: the result on odd rows, and what is shuffled on the way."""
 
+import random
+
 import pytest
 
 from tests.support import AS_IF_LARGE, bag, frame, settings, stages_run
 from trialyard.analyses.deliveries import one_row_per_study
 from trialyard.operators.skew import HOT_ROWS_SETTING
+from trialyard.storage.table import Table
+
+# No table counts as small, but broadcasts are still allowed.
+WITH_FILTER = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def collapsed(spark, rows):
@@ -12,7 +18,11 @@ def collapsed(spark, rows):
     return one_row_per_study(trials).select("id", "status", "sponsor", "n_rows", "n_versions", "n_filled")
 
 
-@pytest.mark.parametrize("values", [{}, AS_IF_LARGE], ids=["ordinary", "hot"])
+@pytest.mark.parametrize(
+    "values",
+    [{}, AS_IF_LARGE, WITH_FILTER, AS_IF_LARGE | WITH_FILTER],
+    ids=["ordinary", "hot", "filtered", "hot and filtered"],
+)
 def test_nulls_blanks_copies_and_ties(spark, values):
     rows = [(None, "A", "x"), ("", "A", "x"), ("copied", "A", None)] * 3
     rows += [("bare", None, None), ("blank", None, None), ("blank", "", None), ("Blank", None, "")]
@@ -50,3 +60,32 @@ def test_the_versions_of_a_hot_study_are_shared_out(spark):
 def test_more_rows_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("trialyard.analyses.deliveries.ROWS_PER_COLLAPSE", 10)
     assert collapsed(spark, [(f"S{n}",) for n in range(400)]).rdd.getNumPartitions() >= 40
+
+
+@pytest.mark.parametrize("n_studies", [1900, 2000])
+def test_of_a_single_row_only_the_id_is_shuffled(spark, n_studies):
+    rows = [(f"S{n % n_studies}", "A", random.Random(n).randbytes(500).hex()) for n in range(2000)]
+    with settings(spark, WITH_FILTER), stages_run(spark) as stages:
+        result = bag(collapsed(spark, rows))
+    assert result == bag(collapsed(spark, rows))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(len(sponsor) for *_, sponsor in rows) / 5
+
+
+def test_an_overfull_filter_stays_small_and_changes_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trialyard.analyses.deliveries.REPEAT_FILTER_WORDS", 4)
+    monkeypatch.setattr("trialyard.analyses.deliveries.scratch_folder", lambda *_: str(tmp_path))
+    rows = [(f"S{n % 900}", "A", f"P{n % 7}") for n in range(1000)]
+    with settings(spark, WITH_FILTER):
+        result = bag(collapsed(spark, rows))
+    assert result == bag(collapsed(spark, rows))
+    assert Table(spark, str(tmp_path)).read().count() == 4
+
+
+@pytest.mark.parametrize("n_studies, max_ids", [(50, 1000), (90, 9)], ids=["most rows", "too many ids"])
+def test_no_filter_is_built_for_too_many_repeats(spark, monkeypatch, capsys, n_studies, max_ids):
+    monkeypatch.setattr("trialyard.analyses.deliveries.MAX_REPEATED_IDS", max_ids)
+    with settings(spark, WITH_FILTER):
+        result = collapsed(spark, [(f"S{n % n_studies}",) for n in range(100)])
+        result.explain()
+        assert result.count() == n_studies
+    assert "Join" not in capsys.readouterr().out

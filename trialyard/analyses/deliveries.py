one_row_per_study: shuffle whole rows only for ids that may repeat

Symptom: Collapsing a table of 0.06 GB writes and reads 224 MB of shuffle.
Evidence: All 14 columns of 999,500 rows went through the exchange to give 969,571 studies, so nearly every row was alone with its id.
Fix: Count ids first, and let rows bypass the shuffle when a broadcast Bloom filter of the repeated ids, at most 4 MB of bits, rules them out; small tables and those with too many repeats keep the single shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 545 -> 410 s, shuffle 4.55 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.26 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 470 -> 101 MB; at 6 GB of input CPU 1969 -> 1207 s, shuffle 27.36 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 7.56 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 101 MB; with hot keys, at 1 GB of input CPU 509 -> 459 s, shuffle 4.51 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -6,18 +6,27 @@ from pyspark.sql import functions as F
 from trialyard.analyses.overview import sponsor_counts
 from trialyard.cleaning import TOO_LONG, WRAPPING, clean_records, clean_trials, parse_export
 from trialyard.functions.text import field_count, split_literal
+from trialyard.operators.bloom import BloomFilter
 from trialyard.operators.counts import first_per_group, group_count
 from trialyard.operators.joins import flag_matches, semi_join
-from trialyard.operators.sizing import shuffle_partitions
+from trialyard.operators.sizing import broadcasts_allowed, fits_broadcast, shuffle_partitions
 from trialyard.operators.skew import hot_keys, is_hot, skew_join
 from trialyard.schema import DETAIL_COLUMNS, FIELD_SEPARATOR, TRIAL_COLUMNS
-from trialyard.storage.scratch import materialize
+from trialyard.storage.scratch import materialize, scratch_folder
+from trialyard.storage.table import Table
 
 LINE_CLASSES = ("header", "blank", "short", "whole", "long")
 
 # A task that collapses studies holds its whole rows in memory, so a larger table gets more tasks.
 ROWS_PER_COLLAPSE = 100_000
 
+# The filter of repeated ids is broadcast, so it never has more than 4 MB of bits.
+REPEAT_FILTER_WORDS = 500_000
+# With more ids than this in it, the filter takes too many others for repeated to be worth its scan.
+MAX_REPEATED_IDS = 16 * REPEAT_FILTER_WORDS
+
+_N_FILLED = " + ".join(f"if({name} != '', 1, 0)" for name in TRIAL_COLUMNS) + " AS n_filled"
+
 
 def preview_files(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every file."""
@@ -73,15 +82,19 @@ def one_row_per_study(trials: DataFrame) -> DataFrame:
 
     Of equally complete rows, the one whose values sort last is taken, so the choice is repeatable.
 
+    A study's only row is its result, so where it pays, only the rows whose id may repeat are shuffled.
+
     One shuffle by id serves both the count of versions and the choice among them. Only a study with too many rows for
     that is spread over the tasks by version, and each of them passes its best row on to a second shuffle.
     """
-    rows = trials.where("id != ''")
+    rows, n_rows = trials.where("id != ''"), trials.count()
     # A task does the work of both sides of a shuffle here, so it gets at most half the usual share of the rows.
-    tasks = max(2 * shuffle_partitions(trials.sparkSession), 1 + trials.count() // ROWS_PER_COLLAPSE)
+    tasks = max(2 * shuffle_partitions(trials.sparkSession), 1 + n_rows // ROWS_PER_COLLAPSE)
     # Several large studies may meet in one task, so a quarter of its share already counts as hot.
     hot = is_hot(["id"], hot_keys(rows, ["id"], 4 * tasks))
-    return _collapse(rows.where(~hot).repartition(tasks, "id")).union(_collapse(rows.where(hot)))
+    single, others = _split_off_single_rows(rows.where(~hot).select(*TRIAL_COLUMNS), n_rows, tasks)
+    collapsed = _collapse(others.repartition(tasks, "id")).union(_collapse(rows.where(hot)))
+    return collapsed.union(single.selectExpr("*", "1L AS n_rows", "1L AS n_versions", _N_FILLED))
 
 
 def export_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -128,11 +141,30 @@ def dataset_status_shifts(lines: DataFrame) -> DataFrame:
     return group_count(moves, "from_dataset", "to_dataset", "from_status", "to_status")
 
 
+def _split_off_single_rows(rows: DataFrame, table_rows: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to be alone with their id, and all others. Only ids are shuffled to tell them apart.
+
+    A Bloom filter misses no repeated id, and a single row that it takes for repeated just stays among the others.
+    All rows stay there if the table is small, broadcasts are off, or too many ids repeat for the filter to pay.
+    """
+    spark, unsplit = rows.sparkSession, (rows.limit(0), rows)
+    if fits_broadcast(rows) or not broadcasts_allowed(spark):
+        return unsplit
+    # Counting ahead of the shuffle would merge few ids, and hold all those of a file in memory.
+    repeated = materialize(group_count(rows.select("id").repartition(tasks, "id"), "id").where("n > 1"), "repeated")
+    n_ids, n_rows = repeated.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    if n_ids > MAX_REPEATED_IDS or n_rows > table_rows / 2:
+        return unsplit
+    repeats = BloomFilter(Table(spark, scratch_folder(spark, "repeat-filter")), REPEAT_FILTER_WORDS)
+    repeats.build(repeated, "id")
+    screened = repeats.screen(rows, "id", "may_repeat")
+    return screened.where("NOT may_repeat").drop("may_repeat"), screened.where("may_repeat").drop("may_repeat")
+
+
 def _collapse(rows: DataFrame) -> DataFrame:
     versions = group_count(rows, *TRIAL_COLUMNS)
-    filled = " + ".join(f"if({name} != '', 1, 0)" for name in TRIAL_COLUMNS)
     studies = versions.groupBy("id").agg(
-        F.expr(f"max(struct({filled} AS n_filled, {', '.join(DETAIL_COLUMNS)})) AS best"),
+        F.expr(f"max(struct({_N_FILLED}, {', '.join(DETAIL_COLUMNS)})) AS best"),
         F.expr("sum(n) AS n_rows"),
         F.expr("count(*) AS n_versions"),
     )

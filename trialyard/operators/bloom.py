@@ -15,16 +15,22 @@ class BloomFilter:
 
     All the bits of a key lie in one word. So building is a group-by and asking is a join, and the filter may
     be larger than any one machine's memory.
+
+    With ``max_words``, the filter errs more often rather than grow beyond that size. It is then broadcast, so the
+    rows that are screened are not shuffled and their keys may repeat.
     """
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, max_words: int | None = None):
         self.table = table
+        self.max_words = max_words
 
     def build(self, df: DataFrame, column: str) -> None:
         """Replace the filter by one of the non-null values of ``column``."""
         # A repeated key sets the same bits again, so the keys are never shuffled to make them distinct.
         keys = df.where(F.isnotnull(column))
         n_words = 64 + keys.agg(F.approx_count_distinct(column)).first()[0] * BLOOM_BITS_PER_KEY // 64
+        if self.max_words:
+            n_words = min(n_words, self.max_words)
         words = keys.select(*_word_and_bits(column, n_words)).groupBy("word").agg(F.expr("bit_or(bits) AS set_bits"))
         self.table.replace(words.withColumn("n_words", F.lit(n_words)))
 
@@ -33,6 +39,8 @@ class BloomFilter:
         words = self.table.read()
         any_word = words.first()
         probes = df.select("*", *_word_and_bits(column, any_word.n_words if any_word else 1))
+        if self.max_words:
+            words = F.broadcast(words)
         found = probes.join(words.drop("n_words"), "word", "left")
         return found.selectExpr(*df.columns, f"(set_bits & bits) <=> bits AS {flag}")
 

@@ -21,6 +21,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """False if the session has turned broadcast joins off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() >= 0
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Ahead of costly work per row, spread a table that is too small to give every core a task. Others stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism
