@@ -123,7 +123,8 @@ def rows_read_by(spark, query):
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which have read nothing.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
